@@ -1,0 +1,126 @@
+"""Numeric routines that make several passes over each group, for groups of any size.
+
+Spark first reduces every group to its distinct points and their counts. A routine then sees its
+group only through `Points.measure`. For a group with few enough points the routine runs inside
+one task, where a pass is a NumPy call. A larger group stays spread over the cluster, and the same
+routine drives it with one Spark job per pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyframe.columns import Names, as_names
+from tallyframe.plans.joins import join_on_keys, lookup
+from tallyframe.plans.sizing import max_group_rows
+from tallyframe.plans.staging import stage, stage_counted
+
+CONCURRENT_GROUPS = 8
+
+Measurement = Callable[..., Sequence[float]]
+
+
+class Points(Protocol):
+    """The distinct points of one group, held in one or more non-empty parts."""
+
+    def measure(self, measurement: Measurement) -> np.ndarray:
+        """Call `measurement(*coordinates, counts)` on each part; one row of numbers per part."""
+
+
+@dataclass(frozen=True)
+class LocalPoints:
+    """A group inside one task, sorted by its coordinates."""
+
+    arrays: list[np.ndarray]
+
+    def measure(self, measurement: Measurement) -> np.ndarray:
+        return np.array([measurement(*self.arrays)], dtype=float)
+
+
+@dataclass(frozen=True)
+class SpreadPoints:
+    """A group in a stored table; each file split is one part."""
+
+    table: DataFrame
+
+    def measure(self, measurement: Measurement) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := [batch for batch in batches if batch.num_rows]:
+                numbers = measurement(*_arrays(pa.Table.from_batches(batches)))
+                yield pa.record_batch({"numbers": [np.asarray(numbers, dtype=float)]})
+
+        parts = self.table.mapInArrow(run, "numbers array<double>").collect()
+        return np.array([part.numbers for part in parts])
+
+
+def solve_groups(
+    frame: DataFrame, by: Names, columns: Names, routine: Callable[[Points], Sequence], schema: str
+) -> DataFrame:
+    """One row per group: its keys and the values, declared in `schema`, that `routine` returns.
+
+    `columns` are the coordinates of the points. They must be numeric and never missing.
+    """
+    by = as_names(by)
+    spark = frame.sparkSession
+    axes = {f"_axis_{i}": F.col(name).cast("double") for i, name in enumerate(as_names(columns))}
+    counted = frame.withColumns(axes).groupBy(*by, *axes).agg(F.count("*").alias("_count"))
+    points, total_points = stage_counted(counted)
+    fields = StructType.fromDDL(schema).fields
+    limit = max_group_rows(spark)
+    if total_points <= limit:
+        return _solve_in_tasks(points, by, routine, fields)
+
+    sizes = points.groupBy(*by).agg(F.count("*").alias("_points"))
+    group_id = F.monotonically_increasing_id().alias("_large")
+    large = stage(sizes.where(F.col("_points") > limit).select(*by, group_id))
+    ids = [row[0] for row in large.select("_large").collect()]
+    if not ids:
+        return _solve_in_tasks(points, by, routine, fields)
+
+    labelled = lookup(points, large, by, null_safe=True)
+    small = labelled.where(F.col("_large").isNull()).drop("_large")
+    spread = labelled.where(F.col("_large").isNotNull()).drop(*by)
+    solved = join_on_keys(large, _solve_spread(spread, ids, routine, schema), "_large")
+    return _solve_in_tasks(small, by, routine, fields).unionByName(solved.drop("_large"))
+
+
+def _solve_in_tasks(points: DataFrame, by: list[str], routine: Callable, fields: list) -> DataFrame:
+    result = StructType([*(points.schema[name] for name in by), *fields])
+    arrow_result = to_arrow_schema(result)
+
+    def solve(group: pa.Table) -> pa.Table:
+        own = group.drop_columns(by)
+        own = own.sort_by([(name, "ascending") for name in own.column_names])
+        values = [[value] for value in routine(LocalPoints(_arrays(own)))]
+        return pa.table([*(group[name][:1] for name in by), *values], schema=arrow_result)
+
+    return points.groupBy(*by).applyInArrow(solve, result)
+
+
+def _solve_spread(points: DataFrame, ids: list[int], routine: Callable, schema: str) -> DataFrame:
+    # Stored by group, so that a pass skips the other groups' row groups by their statistics.
+    stored = stage(points.hint("rebalance", "_large").sortWithinPartitions("_large"))
+
+    def solve(group: int) -> list:
+        own = stored.where(F.col("_large") == group).drop("_large")
+        return [group, *routine(SpreadPoints(own))]
+
+    with ThreadPoolExecutor(CONCURRENT_GROUPS) as pool:
+        rows = list(pool.map(solve, ids))
+    result = StructType.fromDDL(f"_large bigint, {schema}")
+    table = pa.table([list(column) for column in zip(*rows)], schema=to_arrow_schema(result))
+    return points.sparkSession.createDataFrame(table, result)
+
+
+def _arrays(table: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in table.columns]
