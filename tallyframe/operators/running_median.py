@@ -1,0 +1,93 @@
+"""The exact median of all values so far, for groups of any size.
+
+A median cannot be merged from partial medians. But a slice of m values can move the median of the
+history before it by at most m/2 places, and dropping equally many values from both ends of that
+history changes none of the slice's medians. So each slice of a hot group is seeded with just the
+middle m + 2 or so values of its history, and is then handled like a group of its own.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from tallyframe.plans.joins import join_on_keys, lookup
+from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
+from tallyframe.plans.staging import stage, stage_counted
+
+
+def running_median(groups: OrderedGroups, value: Column, name: str) -> OrderedGroups:
+    """Add the median of the group's non-null values up to and including each row."""
+    groups = groups.with_columns({"_x": value.cast("double")})
+    rows = groups.rows.withColumn("_seeds", F.lit(None).cast("long"))
+    if groups.is_sliced:
+        # Seeds have no order key, so they come before the slice's own rows.
+        rows = rows.unionByName(_seeds(groups), allowMissingColumns=True)
+    schema = StructType([*rows.drop("_x", "_seeds").schema, StructField(name, DoubleType())])
+
+    def add_medians(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        copies = table["_seeds"].fill_null(1).to_numpy()
+        ends = np.cumsum(copies)
+        values = np.repeat(table["_x"].to_numpy(), copies)
+        history = _Histories(starts=(ends - copies)[starts])
+        medians = pd.Series(values).rolling(history, min_periods=1).median().to_numpy()[ends - 1]
+        table = table.append_column(name, pa.array(medians, from_pandas=True))
+        return table.filter(table["_seeds"].is_null()).drop_columns(["_x", "_seeds"])
+
+    return groups.with_rows(groups.with_rows(rows).map_slices(add_medians, schema))
+
+
+class _Histories(pd.api.indexers.BaseIndexer):
+    """Windows that grow from the latest of `starts`, so that one call serves many groups."""
+
+    def get_window_bounds(self, num_values=0, min_periods=None, center=None, closed=None, step=None):
+        lengths = np.diff(self.starts, append=num_values)
+        return np.repeat(self.starts, lengths), np.arange(1, num_values + 1)
+
+
+def _seeds(groups: OrderedGroups) -> DataFrame:
+    """For each slice of a hot group, the middle values `_x` of its history and their counts."""
+    by = groups.by
+    present = groups.rows.where(groups.hot & F.col("_x").isNotNull())
+    counts = present.groupBy(*by, F.col(SLICE).alias("_source"), "_x")
+    counts, rows = stage_counted(counts.agg(F.count("*").alias("_n")))
+    # Bands cut the value axis as slices cut the order, so a slice fetches only a few of them.
+    banded = ordered(counts, ["_x", "_source"], by, total_rows=rows).rows
+    banded = banded.withColumnRenamed(SLICE, "_band")
+
+    fetched = lookup(banded, stage(_needed_bands(banded, by)), [*by, "_band"], "inner", null_safe=True)
+    history = fetched.where(F.col("_source") < F.col(SLICE))
+    in_order = Window.partitionBy(*by, SLICE).orderBy("_x", "_source")
+    up_to = F.min("_below").over(in_order) + F.sum("_n").over(in_order)
+    within = F.least(up_to, F.col("_stop")) - F.greatest(up_to - F.col("_n"), F.col("_start"))
+    return history.select(*by, SLICE, "_x", within.alias("_seeds")).where(F.col("_seeds") > 0)
+
+
+def _needed_bands(banded: DataFrame, by: list[str]) -> DataFrame:
+    """The bands that hold places `_start` to `_stop` of each slice's sorted history.
+
+    `_below` counts the values of that history in lower bands.
+    """
+    cells = banded.groupBy(*by, "_band", F.col("_source").alias(SLICE))
+    cells = stage(cells.agg(F.sum("_n").alias("_n")))
+    slices = cells.groupBy(*by, SLICE).agg(F.sum("_n").alias("_own"))
+    extent = slices.groupBy(*by).agg(F.collect_list(F.struct(SLICE, "_own")).alias("_slices"))
+    bands = cells.select(*by, "_band", F.lit(0).alias("_all")).distinct()
+    grid = join_on_keys(bands, extent.withColumn("_all", F.lit(0)), [*by, "_all"], "inner")
+    grid = grid.select(*by, "_band", F.inline("_slices"))
+    grid = join_on_keys(grid, cells, [*by, "_band", SLICE])
+
+    earlier = Window.partitionBy(*by, "_band").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    grid = grid.withColumn("_n", F.sum("_n").over(earlier)).where(F.col("_n") > 0)
+    history = Window.partitionBy(*by, SLICE)
+    size, up_to = F.sum("_n").over(history), F.sum("_n").over(history.orderBy("_band"))
+    trimmed = F.greatest(F.floor((size - F.col("_own")) / 2) - 1, F.lit(0))
+    grid = grid.withColumns(
+        {"_below": up_to - F.col("_n"), "_start": trimmed, "_stop": size - trimmed}
+    )
+    overlaps = (F.col("_below") < F.col("_stop")) & (F.col("_below") + F.col("_n") > F.col("_start"))
+    return grid.where(overlaps).select(*by, "_band", SLICE, "_below", "_start", "_stop")
