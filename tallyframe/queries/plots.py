@@ -1,0 +1,317 @@
+"""The data behind charts of the rides and the fleet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyframe.charts import categories, clustering, distributions, timelines
+from tallyframe.charts.error_bars import bootstrap_means
+from tallyframe.columns import not_null
+from tallyframe.functions.dates import HOUR
+from tallyframe.functions.missing import finite, is_finite
+from tallyframe.operators.resampling import resample
+from tallyframe.operators.sampling import sample_rows
+from tallyframe.queries.inputs import money, unique_rides
+from tallyframe.sources.tables import read_table
+
+STARS = range(1, 6)
+
+
+def bar_pie_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten promo codes that brought the most revenue, and all other codes as one slice."""
+    rides = unique_rides(spark, data_dir, "promo_code", "fare").where(F.col("fare") > 0)
+    return categories.top_categories(rides, "promo_code", "fare", top=10).select(
+        "place",
+        "label",
+        F.col("categories").alias("codes"),
+        F.col("rows").alias("rides"),
+        money("total").alias("revenue"),
+        "share",
+    )
+
+
+BAR_PIE_TOP_SQL = """
+WITH codes AS (
+    SELECT promo_code, count(*) AS n, sum(fare) AS fares,
+           least(row_number() OVER (ORDER BY sum(fare) DESC, promo_code), 11) AS place
+    FROM (SELECT DISTINCT * FROM rides) WHERE promo_code IS NOT NULL AND fare > 0
+    GROUP BY promo_code
+)
+SELECT place, if(place = 11, 'other', min(promo_code)) AS label, count(*) AS codes,
+       sum(n)::BIGINT AS rides, sum(fares) AS revenue,
+       sum(fares)::DOUBLE / (sum(sum(fares)) OVER ())::DOUBLE AS share
+FROM codes GROUP BY place
+"""
+
+
+def stacked_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split of star ratings in each city, for a grouped, stacked or 100% bar chart."""
+    rides = unique_rides(spark, data_dir, "city", "rating")
+    return categories.stacked_counts(rides, "city", "rating", STARS)
+
+
+STACKED_BAR_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, rating FROM rides
+    WHERE city IS NOT NULL AND rating BETWEEN 1 AND 5
+), cells AS (
+    SELECT city, rating, count(ride_id) AS n
+    FROM (SELECT DISTINCT city, unnest(range(1, 6)) AS rating FROM r)
+    LEFT JOIN r USING (city, rating) GROUP BY ALL
+)
+SELECT *, (sum(n) OVER (PARTITION BY city ORDER BY rating) - n)::BIGINT AS n_below,
+       n / sum(n) OVER bar AS share, n_below / sum(n) OVER bar AS share_below
+FROM cells WINDOW bar AS (PARTITION BY city)
+"""
+
+
+def bootstrap_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's mean rating with a 95% interval from 1,000 repeatable bootstrap resamples."""
+    rides = unique_rides(spark, data_dir, "city", "rating").where(F.col("rating").isin(*STARS))
+    return bootstrap_means(rides, "rating", "city", seed=42)
+
+
+def line_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's top speeds over time, reduced to what a line 400 pixels wide can show."""
+    rides = read_table(spark, data_dir, "rides")
+    return timelines.downsample_line(rides, "started_at", "top_speed", "ride_id", 400, by="city")
+
+
+LINE_DOWNSAMPLE_SQL = """
+WITH points AS (
+    SELECT city, ride_id, started_at AS t, top_speed AS y,
+           epoch_us(t) - min(epoch_us(t)) OVER () AS elapsed
+    FROM rides WHERE city IS NOT NULL AND isfinite(top_speed)
+)
+SELECT city, pixel, min(t) AS first_at, first(y ORDER BY t, ride_id) AS first_y,
+       max(t) AS last_at, last(y ORDER BY t, ride_id) AS last_y,
+       first(t ORDER BY y, t) AS low_at, min(y) AS low_y,
+       first(t ORDER BY y DESC, t) AS high_at, max(y) AS high_y
+FROM (SELECT *, least(400 * elapsed::HUGEINT // greatest(max(elapsed) OVER (), 1), 399)::INTEGER
+             AS pixel FROM points)
+GROUP BY city, pixel
+"""
+
+
+def stacked_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per vehicle kind as stacked bands on one calendar, with gaps as zero."""
+    rides = unique_rides(spark, data_dir, "started_at", "vehicle_kind", "fare")
+    bands = timelines.stacked_area(
+        rides.where(F.col("fare") > 0), "started_at", "vehicle_kind", "fare"
+    )
+    return bands.select(
+        F.col("date").alias("ride_date"),
+        "vehicle_kind",
+        money("total").alias("revenue"),
+        money("band_low"),
+        money("band_high"),
+    )
+
+
+STACKED_AREA_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, started_at::DATE AS ride_date, vehicle_kind, fare FROM rides
+    WHERE vehicle_kind IS NOT NULL AND fare > 0
+), grid AS (
+    SELECT unnest((SELECT generate_series(min(ride_date), max(ride_date), INTERVAL 1 DAY) FROM r))
+               ::DATE AS ride_date, vehicle_kind
+    FROM (SELECT DISTINCT vehicle_kind FROM r)
+), days AS (
+    SELECT ride_date, vehicle_kind, coalesce(sum(fare), 0) AS revenue
+    FROM grid LEFT JOIN r USING (ride_date, vehicle_kind) GROUP BY ALL
+)
+SELECT *, sum(revenue) OVER w - revenue AS band_low, sum(revenue) OVER w AS band_high
+FROM days WINDOW w AS (PARTITION BY ride_date ORDER BY vehicle_kind)
+"""
+
+
+def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's rides and distances for every clock hour, the empty ones included."""
+    rides = unique_rides(spark, data_dir, "city", "started_at", "distance_km")
+    hours = resample(
+        rides.withColumn("km", finite("distance_km")),
+        "started_at",
+        HOUR,
+        "city",
+        rides=("ride_id", "size"),
+        km_sum=("km", "sum"),
+        km_mean=("km", "mean"),
+        km_max=("km", "max"),
+        carry={"km_mean_carried": "km_mean"},
+    )
+    return hours.withColumnRenamed("started_at", "hour_start")
+
+
+RESAMPLE_HOURLY_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, date_trunc('hour', started_at) AS hour_start,
+           CASE WHEN isfinite(distance_km) THEN distance_km END AS km
+    FROM rides WHERE city IS NOT NULL
+), grid AS (
+    SELECT city, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+               AS hour_start
+    FROM r GROUP BY city
+), hours AS (
+    SELECT city, hour_start, count(ride_id) AS rides, coalesce(sum(km), 0) AS km_sum,
+           avg(km) AS km_mean, max(km) AS km_max
+    FROM grid LEFT JOIN r USING (city, hour_start) GROUP BY ALL
+)
+SELECT *, last_value(km_mean IGNORE NULLS) OVER (PARTITION BY city ORDER BY hour_start)
+           AS km_mean_carried
+FROM hours
+"""
+
+
+def heat_map_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's demand and mean fare on the full grid of weekdays and hours."""
+    rides = unique_rides(spark, data_dir, "city", "started_at", "fare")
+    cells = timelines.week_heat_map(rides, "started_at", "city", mean_fare=("fare", "mean"))
+    return cells.withColumnsRenamed({"weekday": "weekday_no", "hour": "start_hour", "n": "rides"})
+
+
+HEAT_MAP_WEEK_HOUR_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, fare, (isodow(started_at) - 1) * 24 + hour(started_at) AS cell
+    FROM rides WHERE city IS NOT NULL
+)
+SELECT city, cell // 24 AS weekday_no, cell % 24 AS start_hour, count(ride_id) AS rides,
+       avg(fare) AS mean_fare,
+       count(ride_id) / max(count(ride_id)) OVER (PARTITION BY city) AS intensity
+FROM (SELECT city, unnest(range(168)) AS cell FROM (SELECT DISTINCT city FROM r))
+LEFT JOIN r USING (city, cell) GROUP BY city, cell
+"""
+
+
+def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable, unbiased sample of 2,000 rides for a scatter plot of fare against distance."""
+    rides = read_table(spark, data_dir, "rides", "ride_id", "distance_km", "fare", "vehicle_kind")
+    points = rides.where(is_finite("distance_km") & not_null("fare"))
+    return sample_rows(points, "ride_id", 2000, seed=42)
+
+
+def pair_grid_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 20 by 20 histogram for each pair of sensors: a scatter matrix of all readings."""
+    sensors = ["battery_pct", "temp_c", "voltage"]
+    return distributions.pair_histograms(read_table(spark, data_dir, "telemetry"), sensors, 20)
+
+
+PAIR_GRID_BINS_SQL = """
+WITH readings AS (
+    SELECT reading_id, name, v FROM telemetry UNPIVOT (v FOR name IN (battery_pct, temp_c, voltage))
+    WHERE isfinite(v)
+), axes AS (
+    SELECT name, min(v) - if(min(v) = max(v), 0.5, 0) AS lo,
+           max(v) + if(min(v) = max(v), 0.5, 0) AS hi
+    FROM readings GROUP BY name
+), edges AS (
+    SELECT name, bin, lo + bin * (hi - lo) / 20 AS low
+    FROM (SELECT *, unnest(range(20)) AS bin FROM axes)
+), binned AS (
+    SELECT reading_id, name, least(floor((v - lo) * 20 / (hi - lo)), 19) AS bin
+    FROM readings JOIN axes USING (name)
+), counts AS (
+    SELECT a.name AS x, b.name AS y, a.bin AS x_bin, b.bin AS y_bin, count(*) AS n
+    FROM binned a JOIN binned b USING (reading_id) GROUP BY ALL
+), grid AS (
+    SELECT a.name AS x, b.name AS y, a.bin AS x_bin, b.bin AS y_bin, a.low AS x_low, b.low AS y_low
+    FROM edges a JOIN edges b ON a.name < b.name
+)
+SELECT grid.*, coalesce(n, 0) AS n FROM grid LEFT JOIN counts USING (x, y, x_bin, y_bin)
+"""
+
+
+def histogram_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top speeds per vehicle kind on 30 shared bins, as counts, density and cumulative share."""
+    rides = read_table(spark, data_dir, "rides")
+    return distributions.histogram(rides, "top_speed", 30, by="vehicle_kind")
+
+
+HISTOGRAM_BY_GROUP_SQL = """
+WITH speeds AS (
+    SELECT vehicle_kind, v, least_v - margin AS lo, most_v + margin AS hi
+    FROM (SELECT vehicle_kind, top_speed AS v, min(v) OVER () AS least_v, max(v) OVER () AS most_v,
+                 if(least_v = most_v, 0.5, 0) AS margin
+          FROM rides WHERE vehicle_kind IS NOT NULL AND isfinite(top_speed))
+), cells AS (
+    SELECT vehicle_kind, bin, lo, (hi - lo) / 30 AS w,
+           count(*) FILTER (least(floor((v - lo) * 30 / (hi - lo)), 29) = bin) AS n
+    FROM (SELECT *, unnest(range(30)) AS bin FROM speeds) GROUP BY vehicle_kind, bin, lo, hi
+)
+SELECT vehicle_kind, bin, lo + bin * w AS bin_low, bin_low + w AS bin_high, n,
+       n / (w * sum(n) OVER kind) AS density,
+       sum(n) OVER (kind ORDER BY bin) / sum(n) OVER kind AS cumulative_share
+FROM cells WINDOW kind AS (PARTITION BY vehicle_kind)
+"""
+
+
+def box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and the most extreme outliers of ride duration per city."""
+    return distributions.box_plot(read_table(spark, data_dir, "rides"), "duration_s", "city")
+
+
+BOX_PLOT_SQL = """
+WITH boxed AS (
+    SELECT city, duration_s AS v, quantile_cont(v, 0.25) OVER w AS q1,
+           quantile_cont(v, 0.5) OVER w AS median, quantile_cont(v, 0.75) OVER w AS q3
+    FROM rides WHERE city IS NOT NULL AND duration_s IS NOT NULL WINDOW w AS (PARTITION BY city)
+)
+SELECT city, count(*) AS n, q1, median, q3, min(v) FILTER (inside) AS whisker_low,
+       max(v) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS n_outliers,
+       coalesce(list(v ORDER BY abs(v - median) DESC, v) FILTER (NOT inside), [])[:10] AS fliers
+FROM (SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM boxed)
+GROUP BY city, q1, median, q3
+"""
+
+
+def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth density curves of top speed per vehicle kind, for density and violin plots."""
+    rides = read_table(spark, data_dir, "rides")
+    return distributions.density_curve(rides, "top_speed", bandwidth=0.8, by="vehicle_kind")
+
+
+DENSITY_CURVE_SQL = """
+WITH speeds AS (
+    SELECT vehicle_kind, top_speed AS v, min(v) OVER () - 2.4 AS lo, max(v) OVER () + 2.4 AS hi
+    FROM rides WHERE vehicle_kind IS NOT NULL AND isfinite(top_speed)
+), curve AS (
+    SELECT vehicle_kind, point, x, avg(exp(-pow((x - v) / 0.8, 2) / 2)) / (0.8 * sqrt(2 * pi())) AS d
+    FROM (SELECT *, lo + point * (hi - lo) / 199 AS x
+          FROM (SELECT *, unnest(range(200)) AS point FROM speeds))
+    GROUP BY vehicle_kind, point, x
+)
+SELECT vehicle_kind, point, x, if(d < 1e-12, 0, d) AS density FROM curve
+"""
+
+
+def sunburst_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides by city, district and station, each with its share of its parent and of the whole."""
+    rides = unique_rides(spark, data_dir, "station_id")
+    stations = read_table(spark, data_dir, "stations", "city", "district", "station_id")
+    counts = rides.groupBy("station_id").agg(F.count("*").alias("rides"))
+    placed = counts.join(stations.fillna({"district": "unknown"}), "station_id")
+    return categories.hierarchy(placed, stations.columns, "rides")
+
+
+SUNBURST_LEVELS_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, s.city, coalesce(district, 'unknown') AS district, station_id
+    FROM rides JOIN stations s USING (station_id)
+), nodes AS (
+    SELECT 3 - grouping(district) - grouping(station_id) AS depth, city, district, station_id,
+           count(*) AS rides
+    FROM r GROUP BY city, ROLLUP (district, station_id)
+)
+SELECT *, rides / sum(rides) OVER siblings AS parent_share,
+       rides / sum(rides) OVER (PARTITION BY depth) AS total_share
+FROM nodes
+WINDOW siblings AS (PARTITION BY depth, if(depth > 1, city, NULL), if(depth > 2, district, NULL))
+"""
+
+
+def clustered_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree that groups stations by how their rides spread over the hours of the day."""
+    rides = unique_rides(spark, data_dir, "station_id", "started_at")
+    hourly = rides.withColumn("hour", F.hour("started_at"))
+    profiles = clustering.share_profiles(hourly, "station_id", "hour", range(24))
+    return clustering.average_linkage(profiles, "station_id").withColumnRenamed("size", "n_stations")
