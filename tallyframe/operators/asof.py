@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.columns import Names, as_names, choose, not_null
+from tallyframe.columns import Names, aliased, as_names, choose, not_null
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import ordered
 
@@ -40,18 +40,20 @@ def merge_asof(
     left_order: Names,
     right_order: Names,
     by: Names = (),
-    sample_from: DataFrame | None = None,
+    drop_copies: bool = False,
     **into: Match,
 ) -> DataFrame:
     """Add to `left` one struct column per named match: the matching right row, or null.
 
     Each order is a time column followed by columns that break ties. Among right rows of one time,
     looking backward finds the last and looking forward the first. Null keys and times match
-    nothing. `sample_from` may name a cheaper frame with about the same keys as `left`.
+    nothing. `drop_copies` is as in `ordered`.
     """
     by = as_names(by)
-    left_time, *left_ties = as_names(left_order)
-    right_time, *right_ties = right_order = as_names(right_order)
+    left_order, right_order = as_names(left_order), as_names(right_order)
+    left_time, right_time = left_order[0], right_order[0]
+    left_ties = {f"_left_{name}": F.col(name) for name in left_order[1:]}
+    right_ties = {f"_match_{name}": F.col(name) for name in right_order[1:]}
     # The order columns come first, so that the structs compare as the rows do.
     others = [name for name in right.columns if name not in (*by, *right_order)]
     search = _Search(right_time)
@@ -61,20 +63,12 @@ def merge_asof(
         *by,
         F.col(right_time).alias("_time"),
         F.explode(F.lit(sorted(search.sides))).alias("_side"),
-        F.xxhash64(right_time, *right_ties).alias("_spread"),
+        *aliased(right_ties),
         F.struct(*right_order, *others).alias("_match"),
     )
-
-    def with_candidates(rows: DataFrame) -> DataFrame:
-        place = {
-            "_time": F.col(left_time),
-            "_side": F.lit(0),
-            "_spread": F.xxhash64(left_time, *left_ties),
-        }
-        return rows.withColumns(place).unionByName(candidates, allowMissingColumns=True)
-
-    sample = None if sample_from is None else with_candidates(sample_from)
-    both = ordered(with_candidates(left), ["_time", "_side", "_spread"], by, sample_from=sample)
+    seekers = left.withColumns({"_time": F.col(left_time), "_side": F.lit(0), **left_ties})
+    both = seekers.unionByName(candidates, allowMissingColumns=True)
+    both = ordered(both, ["_time", "_side", *left_ties, *right_ties], by, drop_copies=drop_copies)
     scanned = both.scan(running=search.backward, remaining=search.forward).frame
     return scanned.where(F.col("_side") == 0).withColumns(matches).select(*left.columns, *matches)
 

@@ -22,7 +22,7 @@ def rank(
     /,
     *,
     descending: bool = False,
-    sample_from: DataFrame | None = None,
+    drop_copies: bool = False,
     **into: str,
 ) -> DataFrame:
     """Add ranks of `column` within each group, from 1; only numbers can be ranked `descending`.
@@ -30,18 +30,14 @@ def rank(
     Tied values get their lowest place (`min`), their highest (`max`) or the mean (`average`), a
     place each in the order of `tie_break` (`first`), or the number of the value (`dense`). `share`
     is the average rank over the number of ranked rows. Rows with a missing value or a null key
-    take no place.
+    take no place. `drop_copies` is as in `ordered`.
     """
     by = as_names(by)
     value = known(frame, column)
     value = F.when(not_null(*by), -value if descending else value)
     keys = {"_value": value, "_ranked": value.isNotNull()}
-    groups = ordered(
-        frame.withColumns(keys),
-        ["_value", *as_names(tie_break)],
-        [*by, "_ranked"],
-        sample_from=None if sample_from is None else sample_from.withColumns(keys),
-    )
+    order = ["_value", *as_names(tie_break)]
+    groups = ordered(frame.withColumns(keys), order, [*by, "_ranked"], drop_copies=drop_copies)
     low, high = F.col("_places.low"), F.col("_places.high")
     methods = {
         "min": low,
@@ -70,7 +66,7 @@ def _with_places(groups: OrderedGroups) -> DataFrame:
     """Rank each slice on its own, then shift the ranks by what lies outside the slice."""
     piece = Window.partitionBy(*groups.slice_keys)
     by_value = piece.orderBy("_value")
-    rows = groups.rows.withColumn("_own", F.row_number().over(piece.orderBy(*groups.order_by)))
+    rows = groups.rows.withColumn("_own", F.row_number().over(groups.window()))
     rows = rows.withColumns(
         {
             "_low": F.rank().over(by_value),
@@ -110,6 +106,8 @@ def _surroundings(groups: OrderedGroups) -> DataFrame:
     )
     group = Window.partitionBy(*groups.by)
     forward = group.orderBy(SLICE)
+    # With the widest window first, the finer ones below need no shuffles of their own.
+    slices = slices.withColumn("_all_rows", F.sum("_rows").over(group))
 
     def tied(own_end: str, their_end: str, order: Column) -> Column:
         same_value = Window.partitionBy(*groups.by, f"{their_end}.value").orderBy(order)
@@ -129,7 +127,7 @@ def _surroundings(groups: OrderedGroups) -> DataFrame:
     )
     new_values = F.col("_values") - (F.col("_tied_before") > 0).cast("int")
     around = record(
-        rows=F.sum("_rows").over(group),
+        rows="_all_rows",
         rows_before=F.sum("_rows").over(forward) - F.col("_rows"),
         values_before=F.sum(new_values).over(forward) - F.col("_values"),
         tied_before="_tied_before",

@@ -60,9 +60,9 @@ def balanced_join(
     if not hot:
         return left.join(right, condition, how)
 
-    # The salt depends on the row's content alone, so a retried task deals its rows the same way.
-    content = F.xxhash64(*(name for name, kind in left.dtypes if "map<" not in kind))
-    salt = F.when(group_hash(keys).isin(hot), F.pmod(content, F.lit(ways)).cast("int"))
+    # The number of the sending task spreads even exact copies, and unlike a random salt it is the
+    # same when a lost task runs again.
+    salt = F.when(group_hash(keys).isin(hot), F.spark_partition_id() % ways)
     as_left_types = [F.col(b).try_cast(left.schema[a].dataType) for a, b in keys.items()]
     last_salt = F.when(group_hash(as_left_types).isin(hot), ways - 1).otherwise(0)
     salted = left.withColumn("_salt", salt.otherwise(0))

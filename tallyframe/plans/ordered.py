@@ -16,20 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tallyframe.columns import ColumnOrName, Names, aliased, as_names, record
+from tallyframe.plans.cuts import choose_cuts
 from tallyframe.plans.folds import Fold
 from tallyframe.plans.joins import join_on_keys
-from tallyframe.plans.sizing import SplitRule, group_hash
 
 SLICE = "_slice"
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 def ordered(
@@ -37,64 +33,26 @@ def ordered(
     order_by: Names,
     by: Names = (),
     *,
-    sample_from: DataFrame | None = None,
+    drop_copies: bool = False,
     total_rows: int | None = None,
 ) -> OrderedGroups:
     """Group `frame` by `by` and order each group by `order_by`, ascending with nulls first.
 
-    `order_by` should tell all rows of a group apart; end it with an id. A null key forms a group
-    like any other. `sample_from` may name a cheaper frame with about the same keys, such as the
-    table before its copies were dropped, and `total_rows` saves counting it.
+    `order_by` should tell all rows of a group apart; end it with an id. With `drop_copies`, rows
+    that it cannot tell apart must be exact copies, and count once; that usually costs no shuffle
+    of its own. A null key forms a group like any other. `total_rows` saves counting the frame.
     """
     by, order_by = as_names(by), as_names(order_by)
-    keys = (frame if sample_from is None else sample_from).select(*by, *order_by)
-    total_rows = keys.count() if total_rows is None else total_rows
-    rule = SplitRule.for_table(frame.sparkSession, total_rows)
-    place = record(group=group_hash(by), order=F.struct(*order_by))
-    places = keys.select(place.alias("place"))
-    cuts = _choose_cuts(places, rule) if total_rows > rule.hot_rows else []
-    if not cuts:
-        return OrderedGroups(frame.withColumn(SLICE, F.lit(0)), by, order_by, hot=None)
-
-    # The cuts enter the plan as one constant, so every task and every retry sees the same slices.
-    listed = F.lit("[" + ",".join(text for _, text in cuts) + "]")
-    kind = ArrayType(places.schema["place"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(listed, kind, _FULL_PRECISION))
-    hot = group_hash(by).isin(sorted({group for group, _ in cuts}))
-    number = F.when(hot, _count_up_to(sorted_cuts, len(cuts), place)).otherwise(0)
-    return OrderedGroups(frame.withColumn(SLICE, number), by, order_by, hot)
-
-
-def _choose_cuts(places: DataFrame, rule: SplitRule) -> list[tuple[int, str]]:
-    """The group and the JSON text of each place where a slice starts; about `MAX_SLICES` at most.
-
-    The first cut of a group has no order key and so lies before all of its rows.
-    """
-    group = Window.partitionBy("group")
-    sample = rule.sample(places).select("place.*")
-    numbered = sample.withColumns(
-        {
-            "index": F.row_number().over(group.orderBy("order")) - 1,
-            "sampled": F.count("*").over(group),
-        }
-    )
-    is_cut = (F.col("sampled") > rule.sampled_hot_rows) & (
-        F.col("index") % rule.sampled_slice_rows == 0
-    )
-    cut = record(group="group", order=F.when(F.col("index") > 0, F.col("order")))
-    chosen = numbered.where(is_cut).select("group", F.to_json(cut, _FULL_PRECISION))
-    return sorted({tuple(row) for row in chosen.collect()})
-
-
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of `sorted_values` are at most `value`, by binary search."""
-
-    def advance(found: Column, stride: Column) -> Column:
-        reached = F.get(sorted_values, found + stride - 1) <= value
-        return F.when(reached, found + stride).otherwise(found)
-
-    strides = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    cuts = choose_cuts(frame, by, order_by, total_rows)
+    if drop_copies and cuts.has_flood:
+        # No cut can divide a flood of copies, so they must be reduced before any shuffle.
+        frame, drop_copies = frame.distinct(), False
+    groups = OrderedGroups(cuts.number_slices(frame, SLICE), by, order_by, cuts.hot)
+    if not drop_copies:
+        return groups
+    key = F.struct(*order_by)
+    marked = groups.rows.withColumn("_copy", F.lag(key).over(groups.window()).eqNullSafe(key))
+    return groups.with_rows(marked.where(~F.col("_copy")).drop("_copy"))
 
 
 @dataclass(frozen=True)
@@ -124,6 +82,11 @@ class OrderedGroups:
         """Columns that partition the rows into pieces small enough for a task."""
         return [*self.by, SLICE] if self.is_sliced else self.by
 
+    def window(self, backward: bool = False) -> WindowSpec:
+        """The rows of one slice, in order."""
+        order = [F.desc(name) if backward else F.asc(name) for name in self.order_by]
+        return Window.partitionBy(*self.slice_keys).orderBy(*order)
+
     def select(self, *columns: ColumnOrName) -> DataFrame:
         return self.rows.select(*columns)
 
@@ -155,8 +118,8 @@ class OrderedGroups:
         spans = {"running": running or {}, "remaining": remaining or {}, "whole": whole or {}}
         wanted = [(span, name, fold) for span in spans for name, fold in spans[span].items()]
         inside = {
-            "running": self._window().rowsBetween(_FIRST, 0),
-            "remaining": self._window(backward=True).rowsBetween(_FIRST, 0),
+            "running": self.window().rowsBetween(_FIRST, 0),
+            "remaining": self.window(backward=True).rowsBetween(_FIRST, 0),
             "whole": Window.partitionBy(*self.slice_keys),
         }
         rows = self.rows.withColumns(
@@ -183,7 +146,7 @@ class OrderedGroups:
             if self.is_sliced and reach > 0:
                 lent = self._lent_rows(reach, backward)
                 rows = rows.unionByName(lent.withColumn("_borrowed", F.lit(True)))
-        rows = rows.withColumns(dict(build(self._window())))
+        rows = rows.withColumns(dict(build(self.window())))
         return self.with_rows(rows.where(~F.col("_borrowed")).drop("_borrowed"))
 
     def map_slices(
@@ -199,13 +162,9 @@ class OrderedGroups:
                 starts = np.flatnonzero(table["_opens"].to_numpy())
                 yield from function(table.drop_columns("_opens"), starts).to_batches()
 
-        marked = self.rows.withColumn("_opens", F.row_number().over(self._window()) == 1)
+        marked = self.rows.withColumn("_opens", F.row_number().over(self.window()) == 1)
         return marked.sortWithinPartitions(*self.slice_keys, *self.order_by).mapInArrow(run, schema)
 
-    def _window(self, backward: bool = False, keys: list[str] | None = None) -> WindowSpec:
-        order = [F.desc(name) if backward else F.asc(name) for name in self.order_by]
-        return Window.partitionBy(*(self.slice_keys if keys is None else keys)).orderBy(*order)
-
     def _other_slices(self, wanted: list[tuple[str, str, Fold]]) -> DataFrame:
         """For each slice of a hot group, the folds over the earlier slices, later ones, or both."""
         parts = {f"_part_{name}": fold.aggregate(fold.value) for _, name, fold in wanted}
@@ -226,10 +185,11 @@ class OrderedGroups:
 
         A row can go to several slices, because a slice may be shorter than `reach`.
         """
-        from_end = F.row_number().over(self._window(not backward))
+        from_end = F.row_number().over(self.window(not backward))
         closing = self.rows.where(self.hot).withColumn("_from_end", from_end)
         closing = closing.where(F.col("_from_end") <= reach).drop("_from_end")
-        ahead = F.collect_set(SLICE).over(self._window(backward, self.by).rowsBetween(1, reach))
+        across_slices = self.window(backward).partitionBy(*self.by)
+        ahead = F.collect_set(SLICE).over(across_slices.rowsBetween(1, reach))
         addressed = closing.withColumn("_needed_by", F.array_remove(ahead, F.col(SLICE)))
         return addressed.withColumn(SLICE, F.explode("_needed_by")).drop("_needed_by")
 

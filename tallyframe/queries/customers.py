@@ -112,7 +112,7 @@ def app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far app visits get on the way from opening the app to a finished ride."""
     events = read_table(spark, data_dir, "app_log", "log_id", "rider_id", "logged_at", "event_name")
     events = events.where(not_null("rider_id"))
-    histories = ordered(events.distinct(), ["logged_at", "log_id"], "rider_id", sample_from=events)
+    histories = ordered(events, ["logged_at", "log_id"], "rider_id", drop_copies=True)
     histories = sessionize(histories, VISIT_GAP, "visit_start")
     visits = funnel_depth(histories, "visit_start", "event_name", FUNNEL_STAGES)
     visits = visits.withColumn("visit_month", month_start("visit_start"))

@@ -11,10 +11,10 @@ from tallyframe.functions.dates import month_start
 from tallyframe.functions.missing import finite, is_finite
 from tallyframe.operators import correlation, grouping, quantiles
 from tallyframe.operators.outliers import sigma_clip
-from tallyframe.operators.sorting import top_per_group
+from tallyframe.operators.windows import number_rows
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import ordered
-from tallyframe.queries.inputs import RIDE_ORDER, money, unique_rides
+from tallyframe.queries.inputs import RIDE_ORDER, money, rider_histories, unique_rides
 from tallyframe.sources.tables import read_table
 
 MEASURES = ("distance_km", "duration_s", "fare", "rating", "top_speed")
@@ -104,7 +104,7 @@ def share_of_group(spark: SparkSession, data_dir: str) -> DataFrame:
     named = {"rider_total": "sum", "rider_mean": "mean", "share": "share", "z_score": "z_score"}
     shown = (F.when(not_null("rider_id"), F.col(name)).alias(name) for name in named)
     return (
-        ordered(rides.distinct(), "ride_id", "rider_id", sample_from=rides)
+        ordered(rides, "ride_id", "rider_id", drop_copies=True)
         .transform(grouping.compare_with_group, "fare", **named)
         .select("ride_id", "rider_id", *shown)
     )
@@ -140,27 +140,28 @@ WHERE rider_id IN (SELECT rider_id FROM rides GROUP BY rider_id
 
 def group_pick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's first, third, last, longest and cheapest ride, and first and last rating."""
-    columns = ["rider_id", "started_at", "distance_km", "fare", "rating"]
-    rides = unique_rides(spark, data_dir, *columns).where(not_null("rider_id"))
+    columns = ["rider_id", *RIDE_ORDER, "distance_km", "fare", "rating"]
+    rides = read_table(spark, data_dir, "rides", *columns).where(not_null("rider_id"))
+    rides = number_rows(rider_histories(rides), "place").frame
     rides = rides.withColumn("shortness", -finite("distance_km"))
 
+    def ride_at(place: int) -> folds.Fold:
+        return folds.highest(F.when(F.col("place") == place, F.col("ride_id")))
+
     def ride_with_least(measure: str) -> folds.Fold:
-        return folds.first_known(F.when(not_null(measure), F.col("ride_id")), [measure, *RIDE_ORDER])
+        return folds.first_known(F.when(not_null(measure), F.col("ride_id")), [measure, "place"])
 
     picks = {
-        "first_ride_id": folds.first_known("ride_id", RIDE_ORDER),
-        "last_ride_id": folds.last_known("ride_id", RIDE_ORDER),
+        "first_ride_id": ride_at(1),
+        "third_ride_id": ride_at(3),
+        "last_ride_id": folds.last_known("ride_id", "place"),
         "longest_ride_id": ride_with_least("shortness"),
         "longest_km": folds.highest(finite("distance_km")),
         "cheapest_ride_id": ride_with_least("fare"),
-        "first_rating": folds.first_known("rating", RIDE_ORDER),
-        "last_rating": folds.last_known("rating", RIDE_ORDER),
+        "first_rating": folds.first_known("rating", "place"),
+        "last_rating": folds.last_known("rating", "place"),
     }
-    picked = rides.groupBy("rider_id").agg(*(f.of_group().alias(name) for name, f in picks.items()))
-    third = top_per_group(rides, "rider_id", RIDE_ORDER, 3).where(F.col("place") == 3)
-    third = third.select("rider_id", F.col("ride_id").alias("third_ride_id"))
-    first, *rest = picks
-    return picked.join(third, "rider_id", "left").select("rider_id", first, "third_ride_id", *rest)
+    return rides.groupBy("rider_id").agg(*(f.of_group().alias(name) for name, f in picks.items()))
 
 
 GROUP_PICK_ROWS_SQL = """

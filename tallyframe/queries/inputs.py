@@ -21,7 +21,7 @@ def unique_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def rider_histories(rides: DataFrame) -> OrderedGroups:
     """Each rider's rides in time order, without copies."""
-    return ordered(rides.distinct(), RIDE_ORDER, "rider_id", sample_from=rides)
+    return ordered(rides, RIDE_ORDER, "rider_id", drop_copies=True)
 
 
 def sensor_series(spark: SparkSession, data_dir: str, *sensors: str) -> OrderedGroups:

@@ -239,12 +239,12 @@ def asof_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "forward": Match("forward"),
     }
     merged = merge_asof(
-        rides.distinct(),
+        rides,
         read_table(spark, data_dir, "telemetry", "vehicle_id", *READING_ORDER, "battery_pct"),
         left_order=RIDE_ORDER,
         right_order=READING_ORDER,
         by="vehicle_id",
-        sample_from=rides,
+        drop_copies=True,
         **matches,
     )
     return merged.select(

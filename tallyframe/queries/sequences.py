@@ -43,9 +43,7 @@ def rank_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's rank by distance within its city, under five tie rules and as a share."""
     rides = read_table(spark, data_dir, "rides", "ride_id", "city", "distance_km")
     ranks = {f"rank_{rule}": rule for rule in ("average", "min", "max", "first", "dense", "share")}
-    ranked = ranking.rank(
-        rides.distinct(), "distance_km", "ride_id", "city", sample_from=rides, **ranks
-    )
+    ranked = ranking.rank(rides, "distance_km", "ride_id", "city", drop_copies=True, **ranks)
     return ranked.select("ride_id", "city", *ranks)
 
 
@@ -229,7 +227,7 @@ def global_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_rating": folds.last_known("rating", RIDE_ORDER),
     }
     series = (
-        ordered(rides.distinct(), RIDE_ORDER, sample_from=rides)
+        ordered(rides, RIDE_ORDER, drop_copies=True)
         .transform(windows.compare_rows, "started_at", gap=("diff", 1))
         .transform(windows.rolling, "duration_s", 100, min_periods=50, moving_duration="mean")
         .scan(running=running)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyframe.columns import Names, as_names, choose
 
 # Spark's defaults cut times to milliseconds.
-_TIMES = {
+FULL_PRECISION_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -25,7 +25,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-FORMATS = {"csv": {**_CSV, **_TIMES}, "json": _TIMES, "parquet": {}}
+FORMATS = {"csv": {**_CSV, **FULL_PRECISION_TIMES}, "json": FULL_PRECISION_TIMES, "parquet": {}}
 
 
 def write_files(
