@@ -35,6 +35,7 @@ def _defined_in(module: ModuleType) -> dict[str, Runnable]:
     for name, function in inspect.getmembers(module, inspect.isfunction):
         parameters = inspect.signature(function).parameters.values()
         needed = [p.name for p in parameters if p.default is p.empty]
-        if function.__module__ == module.__name__ and needed == ["spark", "data_dir"]:
+        is_offered = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_offered and needed == ["spark", "data_dir"]:
             found[name] = function
     return found

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import Names, as_names, not_null, record
 from tallyframe.functions import statistics
 from tallyframe.functions.categories import Bins
-from tallyframe.functions.missing import finite, is_finite
+from tallyframe.functions.missing import finite, measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
 from tallyframe.operators.inspection import value_ranges
@@ -38,7 +38,7 @@ def histogram(frame: DataFrame, column: str, bins: int | Bins, by: Names = ()) -
     them are left out.
     """
     by = as_names(by)
-    used = _plottable(frame, column, by)
+    used = measured(frame, by, column)
     if isinstance(bins, Bins):
         used = used.where(F.col(column).between(bins.low, bins.high))
     else:
@@ -91,6 +91,24 @@ def pair_histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> Data
     return filled.select("x", "y", "x_bin", "y_bin", "x_low", "y_low", "n")
 
 
+def hexagon_bins(frame: DataFrame, x: str, y: str, width: float, height: float) -> DataFrame:
+    """The count `n` in each occupied hexagon of a honeycomb, named by its centre `x` and `y`.
+
+    Centres lie on a grid of `width` by `height` through the origin, and on a second one shifted by
+    half of each. A point belongs to the nearer of its two candidates, in a tie to the first.
+    """
+    u, v = F.col(x).cast("double") / width, F.col(y).cast("double") / height
+    candidates = [
+        record(x=F.rint(u - shift) + shift, y=F.rint(v - shift) + shift) for shift in (0.0, 0.5)
+    ]
+    first, second = ((u - c["x"]) ** 2 + 3 * (v - c["y"]) ** 2 for c in candidates)
+    centre = F.when(first <= second, candidates[0]).otherwise(candidates[1])
+    cells = measured(frame, [], x, y).groupBy(
+        (centre["x"] * width).alias("x"), (centre["y"] * height).alias("y")
+    )
+    return cells.agg(F.count("*").alias("n"))
+
+
 def box_plot(
     frame: DataFrame, column: str, by: Names = (), whisker: float = 1.5, max_fliers: int = 10
 ) -> DataFrame:
@@ -100,7 +118,7 @@ def box_plot(
     the median first, and a repeated value repeatedly.
     """
     by = as_names(by)
-    values = distribution(_plottable(frame, column, by), column, by)
+    values = distribution(measured(frame, by, column), column, by)
     values = with_quantiles(values, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     value, reach = F.col("value"), (F.col("q3") - F.col("q1")) * whisker
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
@@ -130,7 +148,7 @@ def density_curve(
     Equal values are counted first, and each reaches only the grid points that it can affect.
     """
     by = as_names(by)
-    used = _plottable(frame, column, by)
+    used = measured(frame, by, column)
     counts = stage(used.groupBy(*by, F.col(column).cast("double").alias("_value")).count())
     lowest, highest = value_ranges(counts, "_value").get("_value", (0.0, 0.0))
     low, high = lowest - CURVE_MARGIN * bandwidth, highest + CURVE_MARGIN * bandwidth
@@ -163,7 +181,7 @@ def concentration_curve(frame: DataFrame, column: str, by: Names = ()) -> DataFr
     """
     by = as_names(by)
     amount = folds.total(F.col("value") * F.col("count").cast("decimal(15,0)"))
-    values = distribution(_plottable(frame, column, by), column, by)
+    values = distribution(measured(frame, by, column), column, by)
     return values.scan(running={"_so_far": amount}, whole={"_all": amount}).select(
         *by,
         "value",
@@ -171,7 +189,3 @@ def concentration_curve(frame: DataFrame, column: str, by: Names = ()) -> DataFr
         ratio("up_to", "total").alias("row_share"),
         ratio("_so_far", "_all").alias("sum_share"),
     )
-
-
-def _plottable(frame: DataFrame, column: str, by: list[str]) -> DataFrame:
-    return frame.where(not_null(*by) & is_finite(column))

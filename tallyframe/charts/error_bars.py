@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.columns import Names, as_names, not_null
-from tallyframe.functions.missing import is_finite
+from tallyframe.columns import Names, as_names
+from tallyframe.functions.missing import measured
 from tallyframe.functions.numbers import clip, ratio
 from tallyframe.functions.statistics import sorted_quantile
 
@@ -34,7 +34,7 @@ def bootstrap_means(
     values, and the draws depend only on the group, the value and the seed.
     """
     by = as_names(by)
-    used = frame.where(not_null(*by) & is_finite(column))
+    used = measured(frame, by, column)
     counts = used.groupBy(*by, F.col(column).cast("double").alias("_value"))
     counts = counts.agg(F.count("*").alias("_count"))
     seeded = counts.withColumn("_seed", F.xxhash64(F.lit(seed), *by, "_value"))

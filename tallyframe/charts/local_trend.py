@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.charts.trends import scatter_points
+from tallyframe.columns import doubles
 from tallyframe.functions import statistics
 from tallyframe.functions.categories import Bins
 from tallyframe.functions.numbers import clip, ratio
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.operators.quantiles import accumulate_counts, value_at
-from tallyframe.plans.staging import stage, stage_counted
+from tallyframe.plans.staging import stage
 
 # The resolution of the histogram that brackets each radius before it is found exactly.
 BRACKET_BINS = 4096
@@ -35,20 +36,27 @@ def local_trend(
     grid = low + np.arange(points) * (high - low) / (points - 1)
     radii = _radii(sums, grid, share)
 
-    near = sums.select("*", F.posexplode(F.lit(grid)).alias("point", "x"))
-    near = near.withColumn("radius", F.get(F.lit(radii), "point"))
+    near = sums.select("*", F.posexplode(doubles(grid)).alias("point", "x"))
+    near = near.withColumn("radius", F.get(doubles(radii), "point"))
     u = F.col("_x") - F.col("x")
-    within = F.abs(u) < F.col("radius")
-    weight = F.when(within, (1 - (F.abs(u) / F.col("radius")) ** 3) ** 3)
-    total = F.sum(weight * F.col("count"))
-    mean_u, mean_y = F.sum(weight * F.col("count") * u) / total, F.sum(weight * F.col("_y")) / total
-    spread = F.sum(weight * F.col("count") * u * u) / total - mean_u * mean_u
-    slope = ratio(F.sum(weight * F.col("_y") * u) / total - mean_u * mean_y, spread)
-    has_line = statistics.varies(F.when(within, F.col("_x"))) & (total > 0)
+    near = near.withColumn("_w", F.when(F.abs(u) < F.col("radius"), _tricube(u / F.col("radius"))))
+    w, count, y_sum = F.col("_w"), F.col("count"), F.col("_y")
+
+    def mean(term: Column) -> Column:
+        return ratio(F.sum(w * term), F.sum(w * count))
+
+    mean_u, mean_y = mean(count * u), mean(y_sum)
+    slope = ratio(mean(y_sum * u) - mean_u * mean_y, mean(count * u * u) - mean_u * mean_u)
+    has_line = statistics.varies(F.when(w > 0, F.col("_x")))
     fitted = F.when(has_line, mean_y - F.coalesce(slope, F.lit(0.0)) * mean_u)
     return near.groupBy("point", "x", "radius").agg(fitted.alias("fitted"))
 
 
+def _tricube(offset: Column) -> Column:
+    closeness = 1 - F.abs(offset * offset * offset)
+    return closeness * closeness * closeness
+
+
 def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
     """For each grid point, the exact distance within which the given share of the rows lies.
 
@@ -71,11 +79,10 @@ def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
     if np.array_equal(least, most):
         return most
 
-    spread = sums.select("*", F.posexplode(F.lit(grid)).alias("point", "x"))
-    bracket = (F.get(F.lit(end), "point") for end in (least, most))
+    spread = sums.select("*", F.posexplode(doubles(grid)).alias("point", "x"))
+    bracket = (F.get(doubles(end), "point") for end in (least, most))
     distance = clip(F.abs(F.col("_x") - F.col("x")), *bracket)
     tallies = spread.groupBy("point", distance.alias("value")).agg(F.sum("count").alias("count"))
-    tallies, rows = stage_counted(tallies)
-    distances = accumulate_counts(tallies, "point", rows).frame
+    distances = accumulate_counts(tallies, "point").frame
     found = distances.groupBy("point").agg(F.max(value_at(F.lit(wanted - 1))))
     return np.array([radius for _, radius in sorted(found.collect())])

@@ -1,18 +1,23 @@
-"""Line, area, weekly heat map and cohort charts."""
+"""Charts over time: lines, candles, autocorrelation, areas, weekly heat maps and cohorts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null, record
 from tallyframe.functions import statistics
-from tallyframe.functions.dates import date_of, epoch_micros, month_start, months_apart
-from tallyframe.functions.missing import is_finite, known
+from tallyframe.functions.dates import date_of, epoch_micros, floor_time, month_start, months_apart
+from tallyframe.functions.missing import finite, known, measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
 from tallyframe.operators.grouping import Aggregate, aggregates
 from tallyframe.operators.inspection import value_ranges
+from tallyframe.plans import folds
+from tallyframe.plans.ordered import OrderedGroups
 from tallyframe.plans.staging import stage
 
 
@@ -26,7 +31,7 @@ def downsample_line(
     (Jugel et al., VLDB 2014).
     """
     by = as_names(by)
-    used = frame.where(not_null(*by, time) & is_finite(value))
+    used = measured(frame, [*by, time], value)
     ends = used.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
     start, end = ends[0] or 0, ends[1] or 0
     # Whole numbers keep the pixel borders exact; decimals are needed only for ages-long axes.
@@ -47,6 +52,41 @@ def downsample_line(
     return found.select(*by, "pixel", *aliased(fields))
 
 
+def candles(
+    frame: DataFrame, time: str, value: str, tie_break: str, step: timedelta, by: Names = ()
+) -> DataFrame:
+    """The `open`, `high`, `low` and `close` of the `n` finite values in each step that has any."""
+    by, order = as_names(by), [time, tie_break]
+    prices = {
+        "n": folds.size(),
+        "open": folds.first_known(value, order),
+        "high": folds.highest(value),
+        "low": folds.lowest(value),
+        "close": folds.last_known(value, order),
+    }
+    steps = measured(frame, [*by, time], value).groupBy(*by, floor_time(time, step).alias("start"))
+    return steps.agg(*(fold.of_group().alias(name) for name, fold in prices.items()))
+
+
+def autocorrelation(series: OrderedGroups, column: str, lags: Sequence[int]) -> DataFrame:
+    """Per group and `lag`: the correlation `r` of a regular series with itself so many rows back.
+
+    `n` counts the pairs in which both values are finite.
+    """
+    value = finite(F.col(column).cast("double"))
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {f"_lag_{lag}": F.lag(value, lag).over(window) for lag in lags}
+
+    listed = F.array(*(record(lag=F.lit(lag), _earlier=f"_lag_{lag}") for lag in lags))
+    shifted = series.windowed(earlier, before=max(lags))
+    pairs = shifted.select(*series.by, value.alias("_value"), F.inline(listed))
+    return pairs.groupBy(*series.by, "lag").agg(
+        F.count(F.col("_value") + F.col("_earlier")).alias("n"),
+        statistics.correlation("_value", "_earlier").alias("r"),
+    )
+
+
 def stacked_area(frame: DataFrame, time: str, series: str, value: str) -> DataFrame:
     """Each series' `total` for every `date` of one shared calendar, stacked in the series' order.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null
 from tallyframe.functions import statistics
-from tallyframe.functions.missing import is_finite
+from tallyframe.functions.missing import measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.plans.points import Points, solve_groups
 
@@ -116,9 +116,8 @@ def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> Da
 
 def scatter_points(frame: DataFrame, x: str, y: str, by: Names = ()) -> DataFrame:
     """The group keys and the coordinates `_x` and `_y` of the rows that have all of them."""
-    used = frame.where(not_null(*as_names(by)) & is_finite(x) & is_finite(y))
     coordinates = {"_x": F.col(x).cast("double"), "_y": F.col(y).cast("double")}
-    return used.select(*as_names(by), *aliased(coordinates))
+    return measured(frame, by, x, y).select(*as_names(by), *aliased(coordinates))
 
 
 def evenly_spaced(low: Column, high: Column, points: int) -> Column:

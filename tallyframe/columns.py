@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 ColumnOrName = Column | str
 Names = str | Sequence[str]
@@ -32,6 +34,20 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*aliased(fields))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant list of doubles."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
+def constant(value: Any, kind: DataType) -> Column:
+    """A value that was fetched from a column of type `kind`, as a literal of that type.
+
+    A plain literal would read a wall-clock time as an instant in the machine's own zone.
+    """
+    is_wall_clock = isinstance(kind, TimestampNTZType) and value is not None
+    return F.lit(value.isoformat() if is_wall_clock else value).cast(kind)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

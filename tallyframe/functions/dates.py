@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from tallyframe.columns import ColumnOrName, as_column
+from tallyframe.columns import ColumnOrName, as_column, constant
 
+EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,6 +20,11 @@ DAY = timedelta(days=1)
 _LAYOUT_PARTS = {"yyyy": 1970, "MM": 1, "dd": 1, "HH": 0, "mm": 0, "ss": 0}
 
 
+def wall_clock(time: date | datetime) -> Column:
+    """A constant `timestamp_ntz`; a date stands for its midnight."""
+    return constant(time, TimestampNTZType())
+
+
 def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
@@ -47,7 +54,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
-    elapsed = as_column(time).cast("timestamp_ntz") - _epoch()
+    elapsed = as_column(time).cast("timestamp_ntz") - wall_clock(EPOCH)
     return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
@@ -59,7 +66,7 @@ def step_number(time: ColumnOrName, step: timedelta) -> Column:
 
 def step_start(number: ColumnOrName, step: timedelta) -> Column:
     """The time at which a step numbered by `step_number` begins."""
-    return _epoch() + F.lit(step) * as_column(number)
+    return wall_clock(EPOCH) + F.lit(step) * as_column(number)
 
 
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
@@ -93,7 +100,3 @@ def parse_time(text: ColumnOrName, layout: str) -> Column:
 
 def parse_date(text: ColumnOrName, layout: str) -> Column:
     return date_of(parse_time(text, layout))
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tallyframe.columns import ColumnOrName, as_column
+from tallyframe.columns import ColumnOrName, Names, all_of, as_column, as_names, not_null
 
 
 def is_floating(frame: DataFrame, name: str) -> bool:
@@ -39,3 +39,8 @@ def is_finite(number: ColumnOrName) -> Column:
 def finite(number: ColumnOrName) -> Column:
     """The number if it is finite, else null."""
     return F.when(is_finite(number), as_column(number))
+
+
+def measured(frame: DataFrame, by: Names, *numbers: str) -> DataFrame:
+    """The rows that have all the keys `by`, and a finite value in each of the given columns."""
+    return frame.where(not_null(*as_names(by)) & all_of(map(is_finite, numbers)))

@@ -11,12 +11,13 @@ from tallyframe.functions.dates import date_of
 from tallyframe.functions.numbers import ratio
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.combining import stack
-from tallyframe.operators.quantiles import distribution, quantile
+from tallyframe.operators.quantiles import quantiles
 from tallyframe.plans.staging import cached
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
 
 NEEDED_COLUMNS = ("ride_id", "city", "vehicle_kind", "started_at", "duration_s", "fare")
+CHART_COLUMNS = {"series": "string", "x": "string", "rides": "bigint", "y": "double"}
 BIN_MINUTES = 5
 LAST_BIN_MINUTES = 60
 
@@ -36,7 +37,8 @@ def publish_charts(rides: DataFrame, store: Store) -> None:
     usable = rides.where(not_null("city") & (F.col("duration_s") > 0)).distinct().drop("ride_id")
     with cached(usable), store.commit() as draft:
         for chart, build in CHARTS.items():
-            draft.replace(chart, build(usable))
+            typed = [F.col(name).cast(kind) for name, kind in CHART_COLUMNS.items()]
+            draft.replace(chart, build(usable).select(*typed))
 
 
 def _mean_duration_bars(rides: DataFrame) -> DataFrame:
@@ -57,18 +59,16 @@ def _duration_histogram(rides: DataFrame) -> DataFrame:
 
 def _median_duration_heat_map(rides: DataFrame) -> DataFrame:
     cells = _cells(rides, F.weekday(date_of("started_at")), F.hour("started_at"))
-    durations = distribution(cells, "duration_s", ["series", "x"]).frame
-    return _tally(durations, quantile(0.5), rides=F.sum("count"))
+    medians = quantiles(cells, "duration_s", {"y": 0.5}, ["series", "x"])
+    return medians.withColumnRenamed("n", "rides")
 
 
 def _cells(rides: DataFrame, series: Column, x: Column) -> DataFrame:
     return rides.withColumns({"series": series, "x": x})
 
 
-def _tally(cells: DataFrame, y: Column, rides: Column | None = None) -> DataFrame:
-    rides = F.count("*") if rides is None else rides
-    table = cells.groupBy("series", "x").agg(rides.alias("rides"), y.cast("double").alias("y"))
-    return table.withColumns({axis: F.col(axis).cast("string") for axis in ("series", "x")})
+def _tally(cells: DataFrame, y: Column) -> DataFrame:
+    return cells.groupBy("series", "x").agg(F.count("*").alias("rides"), y.alias("y"))
 
 
 CHARTS = {

@@ -6,13 +6,13 @@ its new rides started on, computes just those days again, and leaves all others
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import statistics
-from tallyframe.functions.dates import DAY, date_of, month_start
+from tallyframe.functions.dates import DAY, date_of, month_start, wall_clock
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.sources.store import Store
@@ -40,20 +40,17 @@ def refresh_summary(rides: DataFrame, store: Store, loaded_up_to: datetime) -> N
 
     The corrected days and the new load mark are one commit. Without new rides there is none.
     """
-    loaded = rides.where(F.col("loaded_at") <= _wall_clock(loaded_up_to.isoformat()))
+    loaded = rides.where(F.col("loaded_at") <= wall_clock(loaded_up_to))
     touched = _not_yet_counted(loaded, store).select(date_of("started_at")).distinct()
     days = sorted(row[0] for row in touched.collect())
     if not days:
         return
 
-    # The range is implied by the list of days, but only the range lets Parquet skip row groups.
-    start, end = _wall_clock(days[0].isoformat()), _wall_clock(days[-1].isoformat()) + F.lit(DAY)
-    on_those_days = F.col("started_at").between(start, end) & date_of("started_at").isin(days)
-    rows = summarise_days(loaded.where(on_those_days))
+    rows = summarise_days(loaded.where(_is_on(days, "started_at")))
     with store.commit(loaded_up_to=loaded_up_to.isoformat()) as draft:
         if "summary" in draft.state.tables:
             in_those_months = F.col("ride_month").isin({day.replace(day=1) for day in days})
-            others = draft.read("summary").where(in_those_months & ~F.col("ride_date").isin(days))
+            others = draft.read("summary").where(in_those_months & ~_is_on(days, "ride_date"))
             rows = rows.unionByName(others)
         draft.replace_partitions("summary", rows.repartition("ride_month"), "ride_month")
 
@@ -80,8 +77,13 @@ FROM (SELECT DISTINCT * FROM rides) GROUP BY ALL
 
 def _not_yet_counted(rides: DataFrame, store: Store) -> DataFrame:
     mark = store.latest().progress.get("loaded_up_to")
-    return rides if mark is None else rides.where(F.col("loaded_at") > _wall_clock(mark))
+    if mark is None:
+        return rides
+    return rides.where(F.col("loaded_at") > wall_clock(datetime.fromisoformat(mark)))
 
 
-def _wall_clock(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _is_on(days: list[date], column: str) -> Column:
+    """The range is implied by the sorted list, but only the range lets Parquet skip row groups."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    in_range = F.col(column).between(wall_clock(days[0]), wall_clock(days[-1]) + F.lit(DAY))
+    return in_range & F.expr(f"CAST({column} AS DATE) IN ({listed})")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.missing import known
-from tallyframe.operators.quantiles import distribution, quantile
+from tallyframe.operators.quantiles import distribution, quantiles
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,8 @@ class Binning:
 
 def fit_bins(frame: DataFrame, column: str, parts: int = 4) -> Binning:
     """Find the range of a column and the exact quantiles that divide it into `parts`."""
-    wanted = [quantile(part / parts) for part in range(parts + 1)]
-    edges = distribution(frame, column).frame.agg(*wanted).first()
+    wanted = {f"edge_{part}": part / parts for part in range(parts + 1)}
+    edges = quantiles(frame, column, wanted).select(*wanted).first()
     return Binning(known(frame, column), [edge or 0.0 for edge in edges])
 
 

@@ -14,8 +14,8 @@ from tallyframe.functions.missing import finite
 from tallyframe.operators.ranking import mean_place
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.ordered import ordered
-from tallyframe.plans.staging import stage, stage_counted
+from tallyframe.plans.ordered import ordered_summary
+from tallyframe.plans.staging import stage
 
 
 def pearson(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,12 +57,13 @@ def _ranks_per_partner(numbers: DataFrame) -> DataFrame:
     present = {f"_with_{name}": F.col(name).isNotNull() for name in columns}
     cells = numbers.withColumns(present).unpivot(list(present), columns, "_column", "_value")
     counts = cells.where(F.col("_value").isNotNull()).groupBy("_column", "_value")
-    counts, rows = stage_counted(counts.agg(*(F.count_if(flag).alias(flag) for flag in present)))
-    added = ordered(counts, "_value", "_column", total_rows=rows).scan(
+    counts = counts.agg(*(F.count_if(flag).alias(flag) for flag in present))
+    added = ordered_summary(counts, "_value", "_column").scan(
         running={f"_up_to_{name}": folds.total(f"_with_{name}") for name in columns}
     )
     ranks = record(**{name: mean_place(f"_up_to_{name}", f"_with_{name}") for name in columns})
-    return stage(added.select("_column", "_value", ranks.alias("_ranks")))
+    # In folders of their own, the ranks of a column with few values are seen to be small.
+    return stage(added.select("_value", ranks.alias("_ranks"), "_column"), partition_by="_column")
 
 
 def _correlate(frame: DataFrame, pairs: dict[tuple[str, str], tuple[Column, Column]]) -> DataFrame:

@@ -52,7 +52,7 @@ def fill_from_group(frame: DataFrame, column: str, by: Names, /, **into: str) ->
     by = as_names(by)
     options = {"mean": weighted_mean(), "median": quantile(0.5)}
     fills = {f"_fill_{name}": choose(options, how, name) for name, how in into.items()}
-    values = distribution(frame.where(not_null(*by)), column, by).frame
+    values = distribution(frame.where(not_null(*by)), column, by, only_for=[0.5]).frame
     per_group = stage(values.groupBy(*by).agg(*aliased(fills)))
     filled = {name: F.coalesce(known(frame, column), f"_fill_{name}") for name in into}
     return lookup(frame, per_group, by).withColumns(filled).drop(*fills)

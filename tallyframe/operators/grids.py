@@ -42,4 +42,4 @@ def full_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     blocks = max(math.ceil(levels / LEVELS_PER_BLOCK), 1)
     dealt = columns.withColumn("_block", F.pmod(F.hash(*columns.columns), F.lit(blocks)))
     visits = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return lookup(visits, dealt, "_block", "inner")
+    return lookup(visits, dealt, "_block", "inner").drop("_block")

@@ -13,8 +13,7 @@ from tallyframe.columns import Names, aliased, as_names, not_null, record
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import finite, is_floating, is_missing, known
 from tallyframe.functions.numbers import ratio
-from tallyframe.operators.quantiles import distribution, quantile, weighted_mean
-from tallyframe.plans import folds
+from tallyframe.operators.quantiles import quantiles
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # 2^15 registers give a standard error of 0.6%, in a sketch of 16 KB.
@@ -72,13 +71,15 @@ def profile(frame: DataFrame) -> DataFrame:
         ranges[f"min_{name}"], ranges[f"max_{name}"] = F.min(value), F.max(value)
     found = counts.groupBy("_column").agg(*aliased(tallies), *aliased(ranges))
 
+    # Starting from the schema keeps every column in the profile of an empty table.
     listed = [
         record(_column=F.lit(index), column_name=F.lit(name), data_type=F.lit(kind))
         for index, (name, kind) in enumerate(frame.dtypes)
     ]
     zero_filled = {name: F.coalesce(name, F.lit(0)) for name in tallies}
     return (
-        _listing(frame, listed)
+        frame.sparkSession.range(0, 1, 1, 1)
+        .select(F.inline(F.array(*listed)))
         .join(F.broadcast(found), "_column", "left")
         .select("column_name", "data_type", *aliased(zero_filled), *ranges)
     )
@@ -89,24 +90,17 @@ def describe(
 ) -> DataFrame:
     """One row per numeric column: count, sum, mean, spread and exact quantiles of finite values."""
     numbers = frame.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
-    values = distribution(numbers.unpivot([], columns, "column_name", "x"), "x", "column_name")
-    values = values.scan(whole={"_sum": folds.total(F.col("value") * F.col("count"))})
-
-    n = F.sum("count")
-    squares = F.sum(F.col("count") * (F.col("value") - F.col("_sum") / F.col("total")) ** 2)
-    results = {
-        "n": n,
-        "total": F.max("_sum"),
-        "mean": weighted_mean(),
-        "std": F.when(statistics.varies("value"), F.sqrt(squares / (n - 1))).when(n > 1, 0.0),
-        "minimum": F.min("value"),
-        **{name: quantile(p) for name, p in percentiles.items()},
-        "maximum": F.max("value"),
-    }
-    found = values.frame.groupBy("column_name").agg(*aliased(results))
-    listed = _listing(frame, [record(column_name=F.lit(name)) for name in columns])
-    filled = {"n": F.coalesce("n", F.lit(0)), "total": F.coalesce("total", F.lit(0.0))}
-    return listed.join(F.broadcast(found), "column_name", "left").withColumns(filled)
+    moments = {"n": "count", "total": "sum", "mean": "mean", "std": "std", "minimum": "min"}
+
+    def summary(name: str) -> Column:
+        results = {label: statistics.BY_NAME[how](name) for label, how in moments.items()}
+        return record(column_name=F.lit(name), **results, maximum=F.max(name))
+
+    summaries = numbers.agg(F.array(*map(summary, columns)).alias("_all")).select(F.inline("_all"))
+    cells = numbers.unpivot([], list(columns), "column_name", "x")
+    found = quantiles(cells, "x", percentiles, "column_name").drop("n")
+    described = summaries.join(F.broadcast(found), "column_name", "left")
+    return described.select("column_name", *moments, *percentiles, "maximum")
 
 
 def value_counts(frame: DataFrame, columns: Names, dropna: bool = False) -> DataFrame:
@@ -175,8 +169,3 @@ def approximate_distinct(frame: DataFrame, columns: Sequence[str], by: Names) ->
         F.sum("n_present").alias("n_present"),
         F.least(estimate, F.sum("n_present")).alias("estimate"),
     )
-
-
-def _listing(frame: DataFrame, rows: list[Column]) -> DataFrame:
-    """One row per described column, so that columns without values appear as well."""
-    return frame.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))

@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyframe.columns import Names, as_names, not_null
-from tallyframe.functions.missing import is_finite
+from tallyframe.columns import Names
+from tallyframe.functions.missing import measured
 from tallyframe.plans.points import Points, solve_groups
 
 _SCHEMA = """
@@ -39,8 +39,7 @@ def sigma_clip(frame: DataFrame, column: str, by: Names = (), sigmas: float = 3.
             kept, removals = rest, removals + 1
         return [everything.n, kept.n, removals, *kept[1:]]
 
-    used = frame.where(not_null(*as_names(by)) & is_finite(column))
-    return solve_groups(used, by, column, clip, _SCHEMA)
+    return solve_groups(measured(frame, by, column), by, column, clip, _SCHEMA)
 
 
 def _remaining(points: Points, before: _Kept, sigmas: float) -> _Kept:

@@ -8,40 +8,62 @@ is read off the one or two values whose places cover its position.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.columns import Names, aliased, as_names
+from tallyframe.columns import ColumnOrName, Names, aliased, as_column, as_names, doubles
 from tallyframe.functions.missing import is_missing, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.functions.statistics import interpolate
 from tallyframe.plans import folds
-from tallyframe.plans.ordered import OrderedGroups, ordered
-from tallyframe.plans.staging import stage_counted
+from tallyframe.plans.ordered import OrderedGroups, ordered_summary
+
+# A group's sketches, one per reading task, are merged by one task; this bounds their number.
+MAX_SKETCHES = 8192
 
 
 def distribution(
-    frame: DataFrame, column: str, by: Names = (), dropna: bool = True
+    frame: DataFrame,
+    column: str,
+    by: Names = (),
+    *,
+    dropna: bool = True,
+    only_for: Iterable[float] | None = None,
 ) -> OrderedGroups:
     """The sorted frequency table of each group's known values.
 
-    Each distinct `value` comes with its `count`, the number of the group's values `up_to` and
-    including it, and the group's `total` number of values. Without `dropna` there is also a row
-    that counts the missing values, which take no place among the others.
+    Each distinct `value` has its `count` and the number of the group's values `up_to` and including
+    it. Every row repeats the group's `total` number of values, their `sum`, and its `size`, which
+    without `dropna` includes the missing values. `only_for` lists all the quantiles that will be
+    read, so that stretches of a large group that hold none of them are left out and never sorted.
     """
     used = frame.where(~is_missing(frame, column)) if dropna else frame
     counts = used.groupBy(*as_names(by), known(frame, column).alias("value")).count()
-    counts, rows = stage_counted(counts)
-    return accumulate_counts(counts, by, rows)
+    return accumulate_counts(counts, by, only_for)
+
+
+def accumulate_counts(
+    counts: DataFrame, by: Names, only_for: Iterable[float] | None = None
+) -> OrderedGroups:
+    """`distribution` for a table that already has one `count` per group and `value`."""
+    values = folds.total(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0))
+    whole = {
+        "total": values,
+        "sum": folds.total(F.col("value").cast("double") * F.col("count")),
+        "size": folds.total("count"),
+    }
 
+    def holds_a_quantile(own: Column, others: Column) -> Column:
+        start = F.coalesce(others["up_to"], F.lit(0))
+        total = own["total"] + F.coalesce(others["total"], F.lit(0))
+        end = start + own["total"]
+        return F.exists(doubles(only_for), lambda p: _position(p, total).between(start - 1, end))
 
-def accumulate_counts(counts: DataFrame, by: Names, rows: int | None = None) -> OrderedGroups:
-    """`distribution` for a stored table that already has one `count` per group and `value`."""
-    added = folds.total(_known_count())
-    groups = ordered(counts, "value", by, total_rows=rows)
-    return groups.scan(running={"up_to": added}, whole={"total": added})
+    keep_slice = None if only_for is None else holds_a_quantile
+    groups = ordered_summary(counts, "value", by)
+    return groups.scan(running={"up_to": values}, whole=whole, keep_slice=keep_slice)
 
 
 def value_at(place: Column) -> Column:
@@ -50,7 +72,7 @@ def value_at(place: Column) -> Column:
     return F.when(covers, F.col("value"))
 
 
-def quantile(p: float) -> Column:
+def quantile(p: float | Column) -> Column:
     """Aggregate of a distribution: the quantile, interpolated at position p(n-1)."""
     below, above = _neighbours(p)
     return interpolate(F.max(below), F.max(above), F.max(_position(p)) % 1)
@@ -58,7 +80,7 @@ def quantile(p: float) -> Column:
 
 def weighted_mean() -> Column:
     """Aggregate of a distribution: the mean."""
-    return ratio(F.sum(F.col("value").cast("double") * F.col("count")), F.sum(_known_count()))
+    return ratio(F.max("sum"), F.max("total"))
 
 
 def with_quantiles(values: OrderedGroups, wanted: Mapping[str, float]) -> OrderedGroups:
@@ -75,8 +97,19 @@ def quantiles(
     frame: DataFrame, column: str, wanted: Mapping[str, float], by: Names = ()
 ) -> DataFrame:
     """Per group with known values: their number `n` and the named exact quantiles."""
-    results = {"n": F.sum("count"), **{name: quantile(p) for name, p in wanted.items()}}
-    return distribution(frame, column, by).frame.groupBy(*as_names(by)).agg(*aliased(results))
+    results = {"n": F.max("total"), **{name: quantile(p) for name, p in wanted.items()}}
+    values = distribution(frame, column, by, only_for=wanted.values())
+    return values.frame.groupBy(*as_names(by)).agg(*aliased(results))
+
+
+def quantile_rows(frame: DataFrame, column: str, ps: Sequence[float], by: Names = ()) -> DataFrame:
+    """`quantiles` in long form, for many at once: one row per group and `p`, with `quantile`."""
+    values = distribution(frame, column, by, only_for=ps)
+    spread = values.select("*", F.explode(doubles(ps)).alias("p"))
+    near = spread.where(F.coalesce(*_neighbours(F.col("p"))).isNotNull())
+    return near.groupBy(*as_names(by), "p").agg(
+        F.max("total").alias("n"), quantile(F.col("p")).alias("quantile")
+    )
 
 
 def approximate_quantiles(
@@ -88,22 +121,18 @@ def approximate_quantiles(
     """
     # The sketch is built for half the allowed error, which leaves room for merging sketches.
     sketch = F.percentile_approx(column, list(ps), math.ceil(2 / rank_error))
-    present = frame.where(~is_missing(frame, column))
+    present = frame.where(~is_missing(frame, column)).coalesce(MAX_SKETCHES)
     found = present.groupBy(*as_names(by)).agg(F.count("*").alias("n"), sketch.alias("estimate"))
-    paired = found.withColumn("p", F.lit([float(p) for p in ps]))
+    paired = found.withColumn("p", doubles(ps))
     return paired.select(*as_names(by), "n", F.inline(F.arrays_zip("p", "estimate")))
 
 
-def _known_count() -> Column:
-    return F.when(F.col("value").isNotNull(), F.col("count"))
-
-
-def _position(p: float) -> Column:
-    if not 0 <= p <= 1:
+def _position(p: float | Column, total: ColumnOrName = "total") -> Column:
+    if not isinstance(p, Column) and not 0 <= p <= 1:
         raise ValueError(f"a quantile must lie between 0 and 1; got {p}")
-    return (F.col("total") - 1) * float(p)
+    return (as_column(total) - 1).cast("double") * p
 
 
-def _neighbours(p: float) -> tuple[Column, Column]:
+def _neighbours(p: float | Column) -> tuple[Column, Column]:
     position = _position(p)
     return value_at(F.floor(position)), value_at(F.ceil(position))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, as_names, choose, not_null, record
-from tallyframe.functions.missing import known
+from tallyframe.functions.missing import is_missing, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.quantiles import distribution
-from tallyframe.plans.joins import join_on_keys
-from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
+from tallyframe.plans import folds
+from tallyframe.plans.joins import join_on_keys, lookup
+from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered, ordered_summary
 from tallyframe.plans.staging import stage
 
 
@@ -51,6 +52,13 @@ def rank(
     return _with_places(groups).withColumns(ranks).drop(*keys, "_places", SLICE)
 
 
+def factorize(frame: DataFrame, column: str, name: str) -> DataFrame:
+    """Number the distinct values of a column from 0 in ascending order; a missing one gets -1."""
+    values = ordered_summary(frame.where(~is_missing(frame, column)).select(column).distinct(), column)
+    codes = stage(values.scan(running={name: folds.size()}).frame)
+    return lookup(frame, codes, column).withColumn(name, F.coalesce(name, F.lit(0)) - 1)
+
+
 def rank_table(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Each known value of `column` with its average rank, stored and ready to be looked up."""
     values = distribution(frame, column)

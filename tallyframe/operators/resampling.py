@@ -12,8 +12,7 @@ from tallyframe.columns import Names, aliased, as_names, not_null
 from tallyframe.functions.dates import step_number, step_start
 from tallyframe.operators.grouping import aggregates
 from tallyframe.plans import folds
-from tallyframe.plans.ordered import ordered
-from tallyframe.plans.staging import stage_counted
+from tallyframe.plans.ordered import ordered_summary
 
 # The statistics that are 0, not null, in a step without rows.
 _ZERO_WHEN_EMPTY = ("size", "count", "nunique", "sum")
@@ -47,9 +46,7 @@ def resample(
     by, carry = as_names(by), carry or {}
     used = frame.where(not_null(*by, time))
     filled = used.groupBy(*by, step_number(time, step).alias("_step")).agg(*aggregates(used, named))
-    filled, rows = stage_counted(filled)
-
-    steps = ordered(filled, "_step", by, total_rows=rows)
+    steps = ordered_summary(filled, "_step", by)
     steps = steps.windowed(lambda window: {"_next": F.lead("_step").over(window)}, after=1)
     if carry:
         latest = {name: folds.last_known(source, "_step") for name, source in carry.items()}

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyframe.plans.joins import join_on_keys, lookup
-from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
-from tallyframe.plans.staging import stage, stage_counted
+from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered_summary
+from tallyframe.plans.sizing import shuffle_partitions
+from tallyframe.plans.staging import stage
 
 
 def running_median(groups: OrderedGroups, value: Column, name: str) -> OrderedGroups:
@@ -52,11 +53,10 @@ class _Histories(pd.api.indexers.BaseIndexer):
 def _seeds(groups: OrderedGroups) -> DataFrame:
     """For each slice of a hot group, the middle values `_x` of its history and their counts."""
     by = groups.by
-    present = groups.rows.where(groups.hot & F.col("_x").isNotNull())
-    counts = present.groupBy(*by, F.col(SLICE).alias("_source"), "_x")
-    counts, rows = stage_counted(counts.agg(F.count("*").alias("_n")))
+    counts = groups.rows.where(groups.hot).groupBy(*by, F.col(SLICE).alias("_source"), "_x")
+    counts = counts.agg(F.count("_x").alias("_n"))
     # Bands cut the value axis as slices cut the order, so a slice fetches only a few of them.
-    banded = ordered(counts, ["_x", "_source"], by, total_rows=rows).rows
+    banded = ordered_summary(counts, ["_x", "_source"], by).rows
     banded = banded.withColumnRenamed(SLICE, "_band")
 
     fetched = lookup(banded, stage(_needed_bands(banded, by)), [*by, "_band"], "inner", null_safe=True)
@@ -74,11 +74,14 @@ def _needed_bands(banded: DataFrame, by: list[str]) -> DataFrame:
     """
     cells = banded.groupBy(*by, "_band", F.col("_source").alias(SLICE))
     cells = stage(cells.agg(F.sum("_n").alias("_n")))
-    slices = cells.groupBy(*by, SLICE).agg(F.sum("_n").alias("_own"))
-    extent = slices.groupBy(*by).agg(F.collect_list(F.struct(SLICE, "_own")).alias("_slices"))
-    bands = cells.select(*by, "_band", F.lit(0).alias("_all")).distinct()
-    grid = join_on_keys(bands, extent.withColumn("_all", F.lit(0)), [*by, "_all"], "inner")
-    grid = grid.select(*by, "_band", F.inline("_slices"))
+    slices = cells.groupBy(*by, SLICE).agg(
+        F.sum("_n").alias("_own"), F.min("_band").alias("_low"), F.max("_band").alias("_high")
+    )
+    # Both axes are bounded by `MAX_SLICES`, and a group's bands are numbered consecutively.
+    group = Window.partitionBy(*by)
+    extent = {"_low": F.min("_low").over(group), "_high": F.max("_high").over(group)}
+    slices = slices.withColumns(extent).repartition(shuffle_partitions(cells.sparkSession), SLICE)
+    grid = slices.select(*by, SLICE, "_own", F.explode(F.sequence("_low", "_high")).alias("_band"))
     grid = join_on_keys(grid, cells, [*by, "_band", SLICE])
 
     earlier = Window.partitionBy(*by, "_band").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

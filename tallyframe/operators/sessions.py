@@ -1,14 +1,14 @@
-"""Cutting event logs into sessions, and following sessions through a funnel."""
+"""Event logs as sequences: sessions, runs of equal values, transitions and funnels."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyframe.columns import record
+from tallyframe.columns import not_null, record
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import SLICE, OrderedGroups
 
@@ -20,7 +20,7 @@ def sessionize(groups: OrderedGroups, gap: timedelta, name: str) -> OrderedGroup
     """
     time = F.col(groups.order_by[0])
 
-    def beginnings(window) -> dict[str, Column]:
+    def beginnings(window: WindowSpec) -> dict[str, Column]:
         continues = time - F.lag(time).over(window) <= F.lit(gap)
         return {"_begins": F.when(continues, None).otherwise(time)}
 
@@ -28,6 +28,38 @@ def sessionize(groups: OrderedGroups, gap: timedelta, name: str) -> OrderedGroup
     return marked.scan(running={name: folds.highest("_begins")}).drop("_begins")
 
 
+def runs(groups: OrderedGroups, column: str) -> DataFrame:
+    """One row per unbroken run of a value, where null equals null.
+
+    Each has its number `run` in the group from 1, its `length`, and the first order column at its
+    `start` and at its `end`.
+    """
+    value, time = F.struct(column), groups.order_by[0]
+
+    def changes(window: WindowSpec) -> dict[str, Column]:
+        return {"_changes": (~value.eqNullSafe(F.lag(value).over(window))).cast("int")}
+
+    numbered = groups.windowed(changes, before=1).scan(running={"run": folds.total("_changes")})
+    return numbered.rows.groupBy(*groups.by, "run", column).agg(
+        F.count("*").alias("length"), F.min(time).alias("start"), F.max(time).alias("end")
+    )
+
+
+def transitions(groups: OrderedGroups, column: str, gap: timedelta) -> DataFrame:
+    """How often, `n`, each known value `source` is directly followed by `target` within `gap`.
+
+    These are the links of a Sankey diagram. The first order column is the time.
+    """
+    time = F.col(groups.order_by[0])
+
+    def successor(window: WindowSpec) -> dict[str, Column]:
+        is_soon = F.lead(time).over(window) - time <= F.lit(gap)
+        return {"_target": F.when(is_soon, F.lead(column).over(window))}
+
+    links = groups.windowed(successor, after=1).select(column, "_target").toDF("source", "target")
+    return links.where(not_null(*links.columns)).groupBy(*links.columns).agg(F.count("*").alias("n"))
+
+
 def funnel_depth(groups: OrderedGroups, session: str, event: str, stages: Sequence[str]) -> DataFrame:
     """One row per group and session: the `depth` to which its events pass the stages in order.
 

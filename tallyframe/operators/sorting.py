@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.columns import Names, any_of, as_names, record
+from tallyframe.columns import Names, any_of, as_names, constant
 from tallyframe.functions.missing import is_missing, known
 from tallyframe.plans.numbering import number_stored_rows
 from tallyframe.plans.sizing import shuffle_partitions
 
 # Spark pads the numbers in file names to five digits, so more files would not sort by name.
 MAX_SORTED_FILES = 100_000
+BUCKETS_PER_PLACE = 4
 
 
 @dataclass(frozen=True)
@@ -104,19 +106,23 @@ def contenders(frame: DataFrame, keys: Order, n: int) -> DataFrame:
     keys = [_as_key(key) for key in keys]
     if any(key.missing_first for key in keys):
         return frame
-    values = [known(frame, key.column) for key in keys]
-    bucket = F.pmod(F.xxhash64(*frame.columns), F.lit(4 * n))
-    bests, bounds = {}, {}
-    for index, (key, value) in enumerate(zip(keys, values)):
-        name = f"key_{index}"
-        bests[name] = (F.max if key.descending else F.min)(value).alias(name)
-        bounds[name] = F.get(F.sort_array(F.collect_list(name), not key.descending), n - 1)
-    found = frame.groupBy(bucket).agg(*bests.values()).agg(record(**bounds)).scalar()
-    may_place = [
-        found[name].isNull() | (value >= found[name] if key.descending else value <= found[name])
-        for name, key, value in zip(bounds, keys, values)
-    ]
-    return frame.where(any_of(may_place))
+    bests, bounds = [], []
+    for index, key in enumerate(keys):
+        best = (F.max if key.descending else F.min)(known(frame, key.column))
+        bests.append(best.alias(f"_best_{index}"))
+        reports = F.sort_array(F.collect_list(f"_best_{index}"), asc=not key.descending)
+        bounds.append(F.get(reports, n - 1))
+    bucket = F.pmod(F.xxhash64(*frame.columns), F.lit(BUCKETS_PER_PLACE * n))
+    found = frame.groupBy(bucket).agg(*bests).agg(*bounds).first()
+    if any(bound is None for bound in found):
+        return frame
+
+    def is_as_good(key: Key, bound: Any) -> Column:
+        bound = constant(bound, frame.schema[key.column].dataType)
+        value = known(frame, key.column)
+        return value >= bound if key.descending else value <= bound
+
+    return frame.where(any_of(map(is_as_good, keys, found)))
 
 
 def _as_key(key: str | Key) -> Key:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import aliased, choose, record
 from tallyframe.functions.dates import MICROSECOND, epoch_micros
-from tallyframe.functions.missing import known
+from tallyframe.functions.missing import is_floating, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.functions.statistics import sorted_quantile
 from tallyframe.operators.running_median import running_median
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
+from tallyframe.plans.staging import stage
 
 # The widest ratio of weights within one block of an exponentially weighted sum.
 _BLOCK_WEIGHT_RANGE = 1e30
@@ -86,16 +87,23 @@ def rolling(
     for that quantile. A missing value uses up a place. With fewer than `min_periods` values, by
     default `size`, all but the count are null.
     """
-    value = known(groups.rows, column)
+    value, sums_exactly = known(groups.rows, column), not is_floating(groups.rows, column)
 
     def build(window: WindowSpec) -> dict[str, Column]:
         span = window.rowsBetween(1 - size, 0)
-        n = F.count(value).over(span)
+
+        def by_difference(term: Column) -> Column:
+            """Spark adds up a sliding frame anew for every row, but a growing frame only once."""
+            upper, lower = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -size))
+            return F.sum(term).over(upper) - F.coalesce(F.sum(term).over(lower), F.lit(0))
+
+        n = by_difference(value.isNotNull().cast("int"))
+        total = F.when(n > 0, by_difference(value)) if sums_exactly else F.sum(value).over(span)
         in_order = F.sort_array(F.collect_list(value).over(span))
         options = {
             "count": n,
-            "sum": F.sum(value).over(span),
-            "mean": ratio(F.sum(value).over(span), n),
+            "sum": total,
+            "mean": ratio(total, n),
             "min": F.min(value).over(span),
             "max": F.max(value).over(span),
             "median": sorted_quantile(in_order, 0.5),
@@ -253,7 +261,8 @@ def _span_totals_by_probes(
     """
     time, *tie_break = groups.order_by
     is_probe = F.col("_probe")
-    both = groups.rows.where(groups.hot).withColumn("_probe", F.explode(F.lit([False, True])))
+    hot_rows = stage(groups.rows.where(groups.hot))
+    both = hot_rows.withColumn("_probe", F.explode(F.lit([False, True])))
     placed = both.select(
         *groups.by,
         F.when(is_probe, F.col(time) - F.lit(span)).otherwise(F.col(time)).alias(time),

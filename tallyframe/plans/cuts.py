@@ -53,17 +53,12 @@ class Cuts:
         return computed_once(numbered, name, F.col(name)).drop("_place")
 
 
-def choose_cuts(
-    frame: DataFrame, by: list[str], order_by: list[str], total_rows: int | None = None
-) -> Cuts:
+def choose_cuts(frame: DataFrame, by: list[str], order_by: list[str], rule: SplitRule) -> Cuts:
     """Sample the keys, and cut each hot group at evenly spaced rows of its sorted sample."""
-    keys = frame.select(*by, *order_by)
-    total_rows = keys.count() if total_rows is None else total_rows
-    rule = SplitRule.for_table(frame.sparkSession, total_rows)
-    if total_rows <= rule.hot_rows:
+    if not rule.may_split:
         return Cuts(by, order_by, [])
 
-    sample = rule.sample(keys).select(
+    sample = rule.sample(frame.select(*by, *order_by)).select(
         group_hash(by).alias("group"), F.struct(*order_by).alias("order")
     )
     group = Window.partitionBy("group")

@@ -73,9 +73,8 @@ def balanced_join(
 
 def _hot_keys(frame: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """Hashes of the hot keys, and the number of ways in which the hottest must be split."""
-    total_rows = frame.count()
-    rule = SplitRule.for_table(frame.sparkSession, total_rows)
-    if total_rows <= rule.hot_rows:
+    rule = SplitRule.for_table(frame.sparkSession, frame.count())
+    if not rule.may_split:
         return [], 1
     counts = rule.sample(frame.select(*keys)).groupBy(group_hash(keys)).count()
     hot = dict(counts.where(F.col("count") > rule.sampled_hot_rows).collect())

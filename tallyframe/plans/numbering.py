@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import Names, as_names
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.ordered import ordered
-from tallyframe.plans.staging import stage_counted
+from tallyframe.plans.ordered import ordered_summary
 
 
 def number_stored_rows(rows: DataFrame, block: Names, index: str, name: str) -> DataFrame:
@@ -19,8 +18,7 @@ def number_stored_rows(rows: DataFrame, block: Names, index: str, name: str) ->
     """
     block = as_names(block)
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.min(index).alias("_first"))
-    sizes, blocks = stage_counted(sizes)
-    added = ordered(sizes, block, total_rows=blocks).scan(running={"_end": folds.total("_rows")})
+    added = ordered_summary(sizes, block).scan(running={"_end": folds.total("_rows")})
     offset = F.col("_end") - F.col("_rows") - F.col("_first") + 1
     placed = lookup(rows, added.select(*block, offset.alias("_offset")), block)
     return placed.withColumn(name, F.col(index) + F.col("_offset")).drop("_offset")

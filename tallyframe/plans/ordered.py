@@ -22,6 +22,8 @@ from tallyframe.columns import ColumnOrName, Names, aliased, as_names, record
 from tallyframe.plans.cuts import choose_cuts
 from tallyframe.plans.folds import Fold
 from tallyframe.plans.joins import join_on_keys
+from tallyframe.plans.sizing import MIN_SPLIT_SUMMARY_ROWS, SplitRule
+from tallyframe.plans.staging import stage_counted
 
 SLICE = "_slice"
 
@@ -29,21 +31,16 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def ordered(
-    frame: DataFrame,
-    order_by: Names,
-    by: Names = (),
-    *,
-    drop_copies: bool = False,
-    total_rows: int | None = None,
+    frame: DataFrame, order_by: Names, by: Names = (), *, drop_copies: bool = False
 ) -> OrderedGroups:
     """Group `frame` by `by` and order each group by `order_by`, ascending with nulls first.
 
     `order_by` should tell all rows of a group apart; end it with an id. With `drop_copies`, rows
     that it cannot tell apart must be exact copies, and count once; that usually costs no shuffle
-    of its own. A null key forms a group like any other. `total_rows` saves counting the frame.
+    of its own. A null key forms a group like any other.
     """
     by, order_by = as_names(by), as_names(order_by)
-    cuts = choose_cuts(frame, by, order_by, total_rows)
+    cuts = choose_cuts(frame, by, order_by, SplitRule.for_table(frame.sparkSession, frame.count()))
     if drop_copies and cuts.has_flood:
         # No cut can divide a flood of copies, so they must be reduced before any shuffle.
         frame, drop_copies = frame.distinct(), False
@@ -55,6 +52,15 @@ def ordered(
     return groups.with_rows(marked.where(~F.col("_copy")).drop("_copy"))
 
 
+def ordered_summary(summary: DataFrame, order_by: Names, by: Names = ()) -> OrderedGroups:
+    """`ordered` for the result of an aggregation, which is staged so that it is computed once."""
+    by, order_by = as_names(by), as_names(order_by)
+    summary, rows = stage_counted(summary)
+    rule = SplitRule.for_table(summary.sparkSession, rows, MIN_SPLIT_SUMMARY_ROWS)
+    cuts = choose_cuts(summary, by, order_by, rule)
+    return OrderedGroups(cuts.number_slices(summary, SLICE), by, order_by, cuts.hot)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """A table with a grouping and an order, as made by `ordered`.
@@ -109,30 +115,39 @@ class OrderedGroups:
         running: Mapping[str, Fold] | None = None,
         remaining: Mapping[str, Fold] | None = None,
         whole: Mapping[str, Fold] | None = None,
+        keep_slice: Callable[[Column, Column], Column] | None = None,
     ) -> OrderedGroups:
         """Add folds over the group up to each row, from each row on, or over all of it.
 
         Each slice is folded on its own and merged with a fold of the slices around it. That side
         table has one row per slice of a hot group, and is therefore safe to broadcast.
+
+        A caller who needs only some rows can spare the others the shuffle: `keep_slice` is asked
+        with the folds of a slice itself and of those around it, each as a struct.
         """
         spans = {"running": running or {}, "remaining": remaining or {}, "whole": whole or {}}
         wanted = [(span, name, fold) for span in spans for name, fold in spans[span].items()]
-        inside = {
+        frames = {
             "running": self.window().rowsBetween(_FIRST, 0),
             "remaining": self.window(backward=True).rowsBetween(_FIRST, 0),
-            "whole": Window.partitionBy(*self.slice_keys),
+            "whole": self.window().rowsBetween(_FIRST, _LAST),
         }
-        rows = self.rows.withColumns(
-            {name: fold.aggregate(fold.value).over(inside[span]) for span, name, fold in wanted}
-        )
-        merged = {name: F.col(name) for _, name, _ in wanted}
+        inside = {name: fold.aggregate(fold.value).over(frames[span]) for span, name, fold in wanted}
+        rows = self.rows.withColumns(inside)
+        merged = {name: F.col(name) for name in inside}
         if self.is_sliced:
-            rows = join_on_keys(rows, F.broadcast(self._other_slices(wanted)), self.slice_keys)
             for _, name, fold in wanted:
                 both = fold.merge(F.col("_others")[name], F.col(name))
                 merged[name] = both.cast(rows.schema[name].dataType)
+            slices = F.broadcast(self._slice_folds(wanted))
+            if keep_slice is None:
+                rows = join_on_keys(rows, slices, self.slice_keys)
+            else:
+                is_kept = F.col("_own").isNull() | keep_slice(F.col("_own"), F.col("_others"))
+                kept = join_on_keys(self.rows, slices, self.slice_keys).where(is_kept)
+                rows = kept.withColumns(inside)
         finished = {name: fold.finish(merged[name]) for _, name, fold in wanted}
-        return self.with_rows(rows.withColumns(finished).drop("_others"))
+        return self.with_rows(rows.withColumns(finished).drop("_own", "_others"))
 
     def windowed(
         self, build: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
@@ -144,7 +159,8 @@ class OrderedGroups:
         rows = self.rows.withColumn("_borrowed", F.lit(False))
         for reach, backward in ((before, False), (after, True)):
             if self.is_sliced and reach > 0:
-                lent = self._lent_rows(reach, backward)
+                # If the rows are already dealt by slice, dealing these alike saves a shuffle.
+                lent = self._lent_rows(reach, backward).repartition(*self.slice_keys)
                 rows = rows.unionByName(lent.withColumn("_borrowed", F.lit(True)))
         rows = rows.withColumns(dict(build(self.window())))
         return self.with_rows(rows.where(~F.col("_borrowed")).drop("_borrowed"))
@@ -165,8 +181,8 @@ class OrderedGroups:
         marked = self.rows.withColumn("_opens", F.row_number().over(self.window()) == 1)
         return marked.sortWithinPartitions(*self.slice_keys, *self.order_by).mapInArrow(run, schema)
 
-    def _other_slices(self, wanted: list[tuple[str, str, Fold]]) -> DataFrame:
-        """For each slice of a hot group, the folds over the earlier slices, later ones, or both."""
+    def _slice_folds(self, wanted: list[tuple[str, str, Fold]]) -> DataFrame:
+        """Per slice of a hot group: its `_own` folds, and those of the `_others` in each span."""
         parts = {f"_part_{name}": fold.aggregate(fold.value) for _, name, fold in wanted}
         per_slice = self.rows.where(self.hot).groupBy(*self.slice_keys).agg(*aliased(parts))
         slices = Window.partitionBy(*self.by).orderBy(SLICE)
@@ -178,7 +194,8 @@ class OrderedGroups:
             later = part.over(reverse.rowsBetween(_FIRST, -1))
             sides = {"running": earlier, "remaining": later, "whole": fold.merge(earlier, later)}
             others[name] = sides[span]
-        return per_slice.select(*self.slice_keys, record(**others).alias("_others"))
+        own = record(**{name: f"_part_{name}" for name in others}).alias("_own")
+        return per_slice.select(*self.slice_keys, own, record(**others).alias("_others"))
 
     def _lent_rows(self, reach: int, backward: bool) -> DataFrame:
         """Copies of each slice's closing rows, labelled with the following slices that need them.

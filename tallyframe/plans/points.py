@@ -26,6 +26,8 @@ from tallyframe.plans.sizing import max_group_rows
 from tallyframe.plans.staging import stage, stage_counted
 
 CONCURRENT_GROUPS = 8
+# A large group starts as this many files; Spark merges or splits them to a good size.
+FILES_PER_GROUP = 32
 
 Measurement = Callable[..., Sequence[float]]
 
@@ -108,8 +110,9 @@ def _solve_in_tasks(points: DataFrame, by: list[str], routine: Callable, fields:
 
 
 def _solve_spread(points: DataFrame, ids: list[int], routine: Callable, schema: str) -> DataFrame:
-    # Stored by group, so that a pass skips the other groups' row groups by their statistics.
-    stored = stage(points.hint("rebalance", "_large").sortWithinPartitions("_large"))
+    # In a folder of many files per group, a pass reads only its own group, and in parallel.
+    dealt = points.withColumn("_file", F.pmod(F.hash(*points.columns), F.lit(FILES_PER_GROUP)))
+    stored = stage(dealt.hint("rebalance", "_large", "_file").drop("_file"), partition_by="_large")
 
     def solve(group: int) -> list:
         own = stored.where(F.col("_large") == group).drop("_large")

@@ -15,6 +15,8 @@ MAX_GROUP_ROWS_SETTING = "spark.tallyframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Below this size a group costs less to process in one piece than to split.
 MIN_SPLIT_ROWS = 20_000
+# An aggregated table is narrow, and cheap beside the scan that made it.
+MIN_SPLIT_SUMMARY_ROWS = 200_000
 # Slices grow rather than multiply beyond this number, which bounds every per-slice table.
 MAX_SLICES = 65_536
 SLICES_PER_TASK = 4
@@ -51,16 +53,24 @@ def group_hash(keys: Iterable[ColumnOrName]) -> Column:
 class SplitRule:
     """Groups of more than `hot_rows` rows are hot, and are split into about `slice_rows` each."""
 
+    total_rows: int
     hot_rows: int
     slice_rows: int
 
     @classmethod
-    def for_table(cls, spark: SparkSession, total_rows: int) -> SplitRule:
+    def for_table(
+        cls, spark: SparkSession, total_rows: int, min_rows: int = MIN_SPLIT_ROWS
+    ) -> SplitRule:
         """A group is hot when it exceeds a task's fair share of the table, or the set maximum."""
-        fair_share = max(total_rows // max(shuffle_partitions(spark), 2), MIN_SPLIT_ROWS)
+        fair_share = max(total_rows // max(shuffle_partitions(spark), 2), min_rows)
         hot_rows = min(fair_share, max_group_rows(spark))
         slice_rows = max(hot_rows // SLICES_PER_TASK, math.ceil(total_rows / MAX_SLICES), 1)
-        return cls(max(hot_rows, slice_rows), slice_rows)
+        return cls(total_rows, max(hot_rows, slice_rows), slice_rows)
+
+    @property
+    def may_split(self) -> bool:
+        """False if the whole table is too small to hold a hot group."""
+        return self.total_rows > self.hot_rows
 
     @property
     def sample_fraction(self) -> float:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.columns import Names
 from tallyframe.sources.files import read_files, write_files
 from tallyframe.sources.folders import Folder
 
@@ -33,19 +34,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: Names = ()) -> DataFrame:
     """Compute `frame` once into a scratch Parquet table and return that table.
 
     The copy outlives any executor and cuts the lineage. Its real size is known afterwards, which
     lets a following join decide whether it may be broadcast.
     """
-    return stage_counted(frame)[0]
+    return stage_counted(frame, partition_by)[0]
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+def stage_counted(frame: DataFrame, partition_by: Names = ()) -> tuple[DataFrame, int]:
     """Like `stage`, and count the rows while they are written."""
     path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
-    rows = write_files(frame, path)
+    rows = write_files(frame, path, "parquet", partition_by)
     return read_files(frame.sparkSession, path, frame.schema), rows
 
 

@@ -11,6 +11,7 @@ from tallyframe.columns import aliased
 from tallyframe.functions import categories, dates, lists, numbers, text
 from tallyframe.functions.missing import is_finite
 from tallyframe.operators.binning import fit_bins
+from tallyframe.operators.ranking import factorize
 from tallyframe.operators.selection import (
     between,
     coerce,
@@ -181,6 +182,18 @@ FROM rides
 """
 
 
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's promo code as a small integer, numbered in code point order; -1 without one."""
+    return factorize(unique_rides(spark, data_dir, "promo_code"), "promo_code", "code")
+
+
+CATEGORY_CODES_SQL = """
+SELECT DISTINCT ride_id, promo_code,
+       if(promo_code IS NULL, -1, dense_rank() OVER (ORDER BY promo_code NULLS LAST) - 1) AS code
+FROM rides
+"""
+
+
 def bin_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's duration as a named band, as one of 100 equal bins, and as a quartile."""
     edges, labels = [0, 300, 900, 1800, 3600], ["short", "medium", "long", "very_long"]

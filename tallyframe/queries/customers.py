@@ -12,8 +12,8 @@ from tallyframe.columns import not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import date_of, month_start
 from tallyframe.operators.binning import fit_rank_scores
-from tallyframe.operators.sessions import funnel_depth, sessionize
-from tallyframe.plans.ordered import ordered
+from tallyframe.operators.sessions import funnel_depth, sessionize, transitions
+from tallyframe.plans.ordered import OrderedGroups, ordered
 from tallyframe.plans.staging import stage
 from tallyframe.queries.inputs import unique_rides
 from tallyframe.sources.tables import read_table
@@ -110,10 +110,7 @@ FROM scored LEFT JOIN riders USING (rider_id)
 
 def app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far app visits get on the way from opening the app to a finished ride."""
-    events = read_table(spark, data_dir, "app_log", "log_id", "rider_id", "logged_at", "event_name")
-    events = events.where(not_null("rider_id"))
-    histories = ordered(events, ["logged_at", "log_id"], "rider_id", drop_copies=True)
-    histories = sessionize(histories, VISIT_GAP, "visit_start")
+    histories = sessionize(_app_histories(spark, data_dir), VISIT_GAP, "visit_start")
     visits = funnel_depth(histories, "visit_start", "event_name", FUNNEL_STAGES)
     visits = visits.withColumn("visit_month", month_start("visit_start"))
     stages = categories.funnel(visits, "depth", FUNNEL_STAGES, "visit_month")
@@ -141,3 +138,25 @@ SELECT visit_month, stage, ['open', 'map', 'scan', 'unlock', 'finish'][stage] AS
            AS conversion
 FROM trails GROUP BY visit_month, stage
 """
+
+
+def event_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each app event directly follows each other within a visit, for a Sankey chart."""
+    return transitions(_app_histories(spark, data_dir), "event_name", VISIT_GAP)
+
+
+EVENT_FLOWS_SQL = """
+SELECT source, target, count(*) AS n
+FROM (SELECT event_name AS source, lead(event_name) OVER w AS target,
+             lead(logged_at) OVER w - logged_at AS pause
+      FROM (SELECT DISTINCT * FROM app_log) WHERE rider_id IS NOT NULL
+      WINDOW w AS (PARTITION BY rider_id ORDER BY logged_at, log_id))
+WHERE source IS NOT NULL AND target IS NOT NULL AND pause <= INTERVAL 30 MINUTES GROUP BY ALL
+"""
+
+
+def _app_histories(spark: SparkSession, data_dir: str) -> OrderedGroups:
+    """Each signed-in rider's events in time order, without copies."""
+    events = read_table(spark, data_dir, "app_log", "log_id", "rider_id", "logged_at", "event_name")
+    signed_in = events.where(not_null("rider_id"))
+    return ordered(signed_in, ["logged_at", "log_id"], "rider_id", drop_copies=True)

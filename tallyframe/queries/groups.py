@@ -126,9 +126,10 @@ FROM r LEFT JOIN per_rider USING (rider_id)
 
 def keep_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rides of the riders who have at least 20 rides in at least three cities."""
-    rides = unique_rides(spark, data_dir, "rider_id", "city", "started_at", "fare")
-    is_traveller = (F.count("*") >= 20) & (F.count_distinct("city") >= 3)
-    return grouping.keep_groups(rides, "rider_id", is_traveller)
+    columns = ["ride_id", "rider_id", "city", "started_at", "fare"]
+    rides = read_table(spark, data_dir, "rides", *columns)
+    is_traveller = (F.count_distinct("ride_id") >= 20) & (F.count_distinct("city") >= 3)
+    return grouping.keep_groups(rides, "rider_id", is_traveller).distinct()
 
 
 KEEP_GROUPS_SQL = """

@@ -32,11 +32,11 @@ def nation_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"order_year": F.year("o_orderdate"), "price": finite("o_totalprice")})
     )
     by = ["n_name", "order_year"]
-    prices = quantiles.distribution(placed, "price", by, dropna=False).frame
+    prices = quantiles.distribution(placed, "price", by, dropna=False, only_for=[0.5]).frame
     # The first rounding removes the noise of summation, which would tip exact halves at random.
     mean = F.round(F.round(quantiles.weighted_mean(), 7), 2)
     return prices.groupBy(*by).agg(
-        F.sum("count").alias("n_orders"),
+        F.max("size").alias("n_orders"),
         mean.alias("mean_price"),
         quantiles.quantile(0.5).alias("median_price"),
     )

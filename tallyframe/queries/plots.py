@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.charts import categories, clustering, distributions, timelines
+from tallyframe.charts import categories, clustering, distributions, quantile_plots, timelines
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.columns import not_null
-from tallyframe.functions.dates import HOUR
+from tallyframe.functions.dates import DAY, HOUR
 from tallyframe.functions.missing import finite, is_finite
 from tallyframe.operators.resampling import resample
 from tallyframe.operators.sampling import sample_rows
+from tallyframe.plans.ordered import ordered_summary
 from tallyframe.queries.inputs import money, unique_rides
 from tallyframe.sources.tables import read_table
 
@@ -94,6 +95,21 @@ GROUP BY city, pixel
 """
 
 
+def battery_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's first, highest, lowest and last battery level of every day, as candles."""
+    readings = read_table(spark, data_dir, "telemetry")
+    days = timelines.candles(readings, "read_at", "battery_pct", "reading_id", DAY, "vehicle_id")
+    return days.withColumnRenamed("start", "day_start")
+
+
+BATTERY_CANDLES_SQL = """
+SELECT vehicle_id, read_at::DATE::TIMESTAMP AS day_start, count(*) AS n,
+       first(battery_pct ORDER BY read_at, reading_id) AS open, max(battery_pct) AS high,
+       min(battery_pct) AS low, last(battery_pct ORDER BY read_at, reading_id) AS close
+FROM telemetry WHERE isfinite(battery_pct) GROUP BY ALL
+"""
+
+
 def stacked_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per vehicle kind as stacked bands on one calendar, with gaps as zero."""
     rides = unique_rides(spark, data_dir, "started_at", "vehicle_kind", "fare")
@@ -163,6 +179,24 @@ FROM hours
 """
 
 
+def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each city's hourly demand repeats itself after hours, days and a week."""
+    rides = unique_rides(spark, data_dir, "city", "started_at")
+    hours = resample(rides, "started_at", HOUR, "city", rides=("ride_id", "size"))
+    series = ordered_summary(hours, "started_at", "city")
+    return timelines.autocorrelation(series, "rides", lags=[1, 2, 3, 6, 12, 24, 48, 168])
+
+
+DEMAND_AUTOCORRELATION_SQL = f"""
+WITH hours AS ({RESAMPLE_HOURLY_SQL})
+SELECT a.city, lag, count(b.rides) AS n,
+       if(isfinite(corr(a.rides, b.rides)), corr(a.rides, b.rides), NULL) AS r
+FROM (SELECT *, unnest([1, 2, 3, 6, 12, 24, 48, 168]) AS lag FROM hours) a
+LEFT JOIN hours b ON a.city = b.city AND a.hour_start - to_hours(lag) = b.hour_start
+GROUP BY a.city, lag
+"""
+
+
 def heat_map_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's demand and mean fare on the full grid of weekdays and hours."""
     rides = unique_rides(spark, data_dir, "city", "started_at", "fare")
@@ -190,6 +224,25 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rows(points, "ride_id", 2000, seed=42)
 
 
+def hexagon_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare against distance as a honeycomb of counts: a scatter plot in which every ride shows."""
+    rides = unique_rides(spark, data_dir, "distance_km", "fare")
+    return distributions.hexagon_bins(rides, "distance_km", "fare", width=1.0, height=40.0)
+
+
+HEXAGON_DENSITY_SQL = """
+WITH placed AS (
+    SELECT DISTINCT ride_id, distance_km AS u, fare::DOUBLE / 40 AS v,
+           round_even(u, 0) AS u1, round_even(v, 0) AS v1,
+           round_even(u - 0.5, 0) + 0.5 AS u2, round_even(v - 0.5, 0) + 0.5 AS v2,
+           pow(u - u1, 2) + 3 * pow(v - v1, 2) <= pow(u - u2, 2) + 3 * pow(v - v2, 2) AS is_first
+    FROM rides WHERE isfinite(distance_km) AND fare IS NOT NULL
+)
+SELECT if(is_first, u1, u2) AS x, if(is_first, v1, v2) * 40 AS y, count(*) AS n
+FROM placed GROUP BY ALL
+"""
+
+
 def pair_grid_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20 by 20 histogram for each pair of sensors: a scatter matrix of all readings."""
     sensors = ["battery_pct", "temp_c", "voltage"]
@@ -264,6 +317,30 @@ GROUP BY city, q1, median, q3
 """
 
 
+def letter_value_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested boxes of ride duration per vehicle kind, which reach far into the long tail."""
+    rides = read_table(spark, data_dir, "rides")
+    return quantile_plots.letter_values(rides, "duration_s", "vehicle_kind")
+
+
+LETTER_VALUE_PLOT_SQL = """
+WITH ends AS (
+    SELECT vehicle_kind, count(*) AS n, unnest(range(1, 9)) AS level,
+           quantile_cont(duration_s, [pow(0.5, k) FOR k IN range(2, 10)]) AS lows,
+           quantile_cont(duration_s, [1 - pow(0.5, k) FOR k IN range(2, 10)]) AS highs
+    FROM rides WHERE vehicle_kind IS NOT NULL AND duration_s IS NOT NULL GROUP BY vehicle_kind
+)
+SELECT vehicle_kind, level, pow(0.5, level + 1) AS tail, lows[level] AS low, highs[level] AS high
+FROM ends WHERE n * tail >= 1
+"""
+
+
+def normal_quantile_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentiles of top speed per vehicle kind against those of a normal distribution."""
+    rides = read_table(spark, data_dir, "rides")
+    return quantile_plots.normal_quantiles(rides, "top_speed", "vehicle_kind")
+
+
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of top speed per vehicle kind, for density and violin plots."""
     rides = read_table(spark, data_dir, "rides")

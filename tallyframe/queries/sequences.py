@@ -9,10 +9,12 @@ from tallyframe.columns import not_null
 from tallyframe.functions.dates import DAY
 from tallyframe.functions.missing import is_finite
 from tallyframe.operators import ranking, sorting, windows
+from tallyframe.operators.sessions import runs
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.ordered import ordered
 from tallyframe.queries.inputs import (
+    READING_ORDER,
     RIDE_ORDER,
     money,
     rider_histories,
@@ -279,3 +281,21 @@ FROM (
     FROM (SELECT DISTINCT * FROM rides) WHERE rider_id IS NOT NULL AND isfinite(distance_km)
     WINDOW w AS (PARTITION BY rider_id ORDER BY started_at, ride_id ROWS 400 PRECEDING))
 """
+
+
+def state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's readings condensed to the unbroken stretches of one lock state."""
+    readings = read_table(spark, data_dir, "telemetry", "vehicle_id", *READING_ORDER, "lock_state")
+    stretches = runs(ordered(readings, READING_ORDER, "vehicle_id"), "lock_state")
+    return stretches.toDF("vehicle_id", "run_no", "lock_state", "readings", "first_at", "last_at")
+
+
+STATE_RUNS_SQL = """
+SELECT vehicle_id, run_no, lock_state, count(*) AS readings, min(read_at) AS first_at,
+       max(read_at) AS last_at
+FROM (SELECT *, count(*) FILTER (changes) OVER (PARTITION BY vehicle_id ORDER BY place) AS run_no
+      FROM (SELECT *, row_number() OVER w AS place,
+                   [lock_state] IS DISTINCT FROM lag([lock_state]) OVER w AS changes
+            FROM telemetry WINDOW w AS (PARTITION BY vehicle_id ORDER BY read_at, reading_id)))
+GROUP BY ALL
+"""

@@ -34,12 +34,13 @@ def parse_json_lines(
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     marked = F.regexp_replace(column, _JSON_STRING, f'"{_MARK}$1')
     # Inside a list with a known last element, trailing text and second records come to light.
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',"{_END}"]'))
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":0}}]'))
     reader = _Reader(frame)
-    items = reader.hold(F.from_json(wrapped, "array<string>", _STANDARD_JSON))
-    text = F.get(items, 0)
-    is_object = (F.array_size(items) == 2) & (F.get(items, 1) == _END) & text.startswith("{")
-    value = reader.read_members(text, schema, prefix="")
+    listed = T.ArrayType(_members_as_text(schema).add(_END, T.StringType()))
+    items = reader.hold(F.from_json(wrapped, listed, _STANDARD_JSON))
+    members, last = F.get(items, 0), F.get(items, 1)
+    is_object = (F.array_size(items) == 2) & members.isNotNull() & last[_END].isNotNull()
+    value = reader.read_members(members, schema, prefix="")
 
     reason = F.when(F.col(column).isNull(), "no record")
     reason = reason.when(~F.coalesce(is_object, F.lit(False)), "not one well-formed JSON object")
@@ -63,17 +64,18 @@ class _Reader:
         self.frame = computed_once(self.frame, name, parsed)
         return F.col(name)
 
-    def read_members(self, text: Column, schema: T.StructType, prefix: str) -> Column:
-        as_text = T.StructType([T.StructField(_MARK + f.name, T.StringType()) for f in schema])
-        members = self.hold(F.from_json(F.when(text.startswith("{"), text), as_text))
-        return record(
-            **{f.name: self.read(members[_MARK + f.name], f.dataType, prefix + f.name) for f in schema}
-        )
+    def read_members(self, members: Column, schema: T.StructType, prefix: str) -> Column:
+        values = {}
+        for field in schema:
+            text = members[_MARK + field.name]
+            values[field.name] = self.read(text, field.dataType, prefix + field.name)
+        return record(**values)
 
     def read(self, text: Column, kind: T.DataType, path: str) -> Column:
         if isinstance(kind, T.StructType):
             self.checks.append((~text.startswith("{"), f"{path} is not an object"))
-            return F.when(text.isNotNull(), self.read_members(text, kind, f"{path}."))
+            parsed = F.from_json(F.when(text.startswith("{"), text), _members_as_text(kind))
+            return F.when(text.isNotNull(), self.read_members(self.hold(parsed), kind, f"{path}."))
         if isinstance(kind, T.ArrayType):
             items = self.hold(F.from_json(F.when(text.startswith("["), text), "array<string>"))
             has_wrong_item = F.exists(items, lambda item: _is_wrong(item, kind.elementType))
@@ -85,6 +87,10 @@ class _Reader:
         return value
 
 
+def _members_as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(_MARK + field.name, T.StringType()) for field in schema])
+
+
 def _is_wrong(text: Column, kind: T.DataType) -> Column:
     return text.isNotNull() & _scalar(text, kind).isNull()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions import statistics
-from tallyframe.functions.dates import HOUR, floor_time, month_start
+from tallyframe.functions.dates import HOUR, floor_time, month_start, wall_clock
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.plans.staging import cached
 from tallyframe.sources.store import Draft, Store
@@ -56,6 +56,5 @@ def _unseen(batch: DataFrame, draft: Draft) -> DataFrame:
         return rides
     counted = draft.read("counted")
     if times := value_ranges(batch, "started_at").get("started_at"):
-        first, last = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in times)
-        counted = counted.where(F.col("started_at").between(first, last))
+        counted = counted.where(F.col("started_at").between(*map(wall_clock, times)))
     return rides.join(counted.select("ride_id"), "ride_id", "anti")
