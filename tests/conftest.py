@@ -5,6 +5,7 @@ import pytest
 
 from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING
 from tallyframe.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import settings
 
 
@@ -15,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -23,18 +25,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return str(data_root / "sf0.01")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
 @pytest.fixture(params=["whole", "sliced"])

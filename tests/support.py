@@ -6,13 +6,17 @@ import math
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyframe.sources.folders import Folder
+
 NAN, INF = math.nan, math.inf
 
 
@@ -31,6 +35,29 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def stop_before_commit(number: int):
+    """Interrupt a job when it has written the files of a commit, but not the commit itself."""
+    return _stop_at_commit(number, is_written=False)
+
+
+def stop_after_commit(number: int):
+    """Interrupt a job at the moment that a commit has become visible."""
+    return _stop_at_commit(number, is_written=True)
+
+
+def _stop_at_commit(number: int, is_written: bool):
+    create_text = Folder.create_text
+
+    def create_or_stop(folder, name, text):
+        is_last = int(Path(name).stem) == number
+        if is_written or not is_last:
+            create_text(folder, name, text)
+        if is_last:
+            raise InterruptedError
+
+    return mock.patch.object(Folder, "create_text", create_or_stop)
+
+
 def table(spark, schema: str, rows) -> DataFrame:
     """A small frame from tuples, or from plain values if it has one column."""
     struct = StructType.fromDDL(schema)
@@ -40,11 +67,12 @@ def table(spark, schema: str, rows) -> DataFrame:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB, with each table of the folder as a view."""
+    """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            if path.stem in sql:
+                # Read by Arrow, because DuckDB can overlook NaN when it trusts Parquet statistics.
+                database.from_arrow(pq.read_table(path)).create(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
