@@ -86,7 +86,7 @@ def pair_histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> Data
         )
         for at, (x, y) in enumerate(pairs)
     ]
-    grid = frame.sparkSession.range(0, bins * bins, 1, 1).select(F.inline(F.array(*layout)))
+    grid = frame.sparkSession.range(bins * bins).select(F.inline(F.array(*layout)))
     filled = grid.where(not_null("_pair")).join(F.broadcast(counts), keys, "left").fillna({"n": 0})
     return filled.select("x", "y", "x_bin", "y_bin", "x_low", "y_low", "n")
 

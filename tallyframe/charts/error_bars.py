@@ -41,7 +41,8 @@ def bootstrap_means(
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = max(DRAWS_PER_BATCH // resamples, 1)
-        for batch in (whole.slice(at, rows) for whole in batches for at in range(0, len(whole), rows)):
+        pieces = (whole.slice(at, rows) for whole in batches for at in range(0, len(whole), rows))
+        for batch in pieces:
             pairs = zip(batch["_seed"].to_pylist(), batch["_count"].to_pylist())
             # The first entry is the observed count, so the data itself is resample 0.
             taken = [

@@ -138,7 +138,7 @@ def cohort_retention(frame: DataFrame, member: str, time: str) -> DataFrame:
     counts = stage(months.groupBy("cohort", "_month").agg(F.count("*").alias("active")))
     _, last = value_ranges(counts, "_month").get("_month", (None, None))
 
-    cells = counts.select("cohort", months_apart("cohort", "_month").alias("months_after"), "active")
+    cells = counts.withColumn("months_after", months_apart("cohort", "_month")).drop("_month")
     ages = F.sequence(F.lit(0), months_apart("cohort", F.lit(last).cast("date")))
     cells = fill_levels(cells, "cohort", "months_after", ages).fillna({"active": 0})
     size = F.max("active").over(Window.partitionBy("cohort"))

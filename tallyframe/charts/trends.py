@@ -172,8 +172,9 @@ def _best_line(
         if gradient @ step <= 1e-22 * (1 + best[0]):
             break
         tried = evaluate(line - step)
-        # Near the optimum the gain is below rounding, and the gradient must judge instead.
-        if tried[0] < best[0] or abs(tried[1:3] @ step) < 1e-2 * (gradient @ step) < 1e-13 * best[0]:
+        # Near the optimum the gain is below rounding, and the gradient must decide instead.
+        is_flatter = abs(tried[1:3] @ step) < 1e-2 * (gradient @ step) < 1e-13 * best[0]
+        if tried[0] < best[0] or is_flatter:
             line, best, caution = line - step, tried, caution / 10
         elif caution < 1:
             caution = min(caution * 4, 1.0)

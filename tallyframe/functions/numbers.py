@@ -59,7 +59,9 @@ def parse_count(text: ColumnOrName, max_digits: int = 9) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("int"))
 
 
-def parse_amount(text: ColumnOrName, precision: int = 10, scale: int = 2, mark: str = ",") -> Column:
+def parse_amount(
+    text: ColumnOrName, precision: int = 10, scale: int = 2, mark: str = ","
+) -> Column:
     """Read an amount with exactly `scale` digits after the decimal `mark`; else null."""
     text = as_column(text)
     shape = rf"\A-?[0-9]{{1,{precision - scale}}}\Q{mark}\E[0-9]{{{scale}}}\z"

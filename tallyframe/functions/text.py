@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import ColumnOrName, any_of, as_column
 
 # White space as people type it: space, tab, CR, LF and no-break space.
-_SPACE = r"[ \t\r\n ]"
+_SPACE = r"[ \t\r\n\u00a0]"
 # A no-break space does not end a word.
 _WORD = r"[^ \t\r\n]++"
 _BETWEEN_WORDS = r"[ \t\r\n]*+"

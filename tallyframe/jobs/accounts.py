@@ -79,7 +79,8 @@ def read_accounts(store: Store) -> DataFrame:
 RIDERS_UPSERT_SQL = """
 WITH latest AS (
     SELECT rider_id, max(changed_at) AS last_changed_at,
-           last(home_city ORDER BY changed_at, update_id) FILTER (home_city IS NOT NULL) AS home_city,
+           last(home_city ORDER BY changed_at, update_id) FILTER (home_city IS NOT NULL)
+               AS home_city,
            last(tariff ORDER BY changed_at, update_id) FILTER (tariff IS NOT NULL) AS tariff,
            last(balance ORDER BY changed_at, update_id) FILTER (NOT isnan(balance)) AS balance
     FROM rider_updates GROUP BY rider_id

@@ -22,7 +22,9 @@ BIN_MINUTES = 5
 LAST_BIN_MINUTES = 60
 
 
-def chart_tables_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def chart_tables_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the tables of a bar chart, a line chart, a histogram and a heat map of the rides.
 
     Each has one row per `series` and `x`, with its number of `rides` and the plotted `y`.

@@ -64,7 +64,8 @@ RIDES_CLEAN_PUBLISH_SQL = """
 WITH repaired AS (
     SELECT ride_id, count(*) AS copies, date_trunc('month', started_at)::DATE AS start_month,
            coalesce(r.city, s.city) AS city,
-           coalesce(nullif(nullif(lower(trim(pay_method, ' ')), ''), 'n/a'), 'unknown') AS pay_method,
+           coalesce(nullif(nullif(lower(trim(pay_method, ' ')), ''), 'n/a'), 'unknown')
+               AS pay_method,
            duration_s,
            CASE WHEN isfinite(distance_km) AND distance_km >= 0 THEN distance_km END AS distance_km,
            fare, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating

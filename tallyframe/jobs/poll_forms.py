@@ -32,11 +32,13 @@ def publish_forms(answers: DataFrame, store: Store, strict: bool = False) -> Non
     with cached(answers), store.commit() as draft:
         forms = pivot(answers, "response_id", "question", "answer", QUESTIONS, strict)
         draft.replace("forms", forms)
-        draft.replace("repeated_answers", rows_of_repeated_cells(answers, "response_id", "question"))
+        repeated = rows_of_repeated_cells(answers, "response_id", "question")
+        draft.replace("repeated_answers", repeated)
 
 
 PIVOT_ANSWERS_STRICT_SQL = """
-SELECT response_id, refused, CASE WHEN NOT refused THEN COLUMNS(* EXCLUDE (response_id, refused)) END
+SELECT response_id, refused,
+       CASE WHEN NOT refused THEN COLUMNS(* EXCLUDE (response_id, refused)) END
 FROM (
     SELECT response_id, count(*) > count(DISTINCT question) AS refused,
            max(answer) FILTER (question = 'purpose') AS purpose,

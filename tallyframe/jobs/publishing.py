@@ -29,4 +29,5 @@ def account_for_rows(draft: Draft, read: int, **outcomes: int) -> None:
         raise ReconciliationError(f"Rows do not add up: {counts}")
     log.info("Rows for %s: %s", draft.store.root.path, counts)
     columns = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
-    draft.replace("counts", draft.store.spark.range(0, 1, 1, 1).select(*columns), file_format="json")
+    row = draft.store.spark.range(1, numPartitions=1).select(*columns)
+    draft.replace("counts", row, file_format="json")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, choose, record
@@ -178,7 +178,7 @@ def _key_pairs(on: Keys) -> dict[str, str]:
 
 def _counts_per_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row of either table, matched by position, with its count in each."""
-    both = left.withColumn("_is_left", F.lit(True)).union(right.withColumn("_is_left", F.lit(False)))
+    both = left.withColumn("_is_left", F.lit(True)).union(right.select("*", F.lit(False)))
     return both.groupBy(*left.columns).agg(
         F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
     )

@@ -73,7 +73,7 @@ def _correlate(frame: DataFrame, pairs: dict[tuple[str, str], tuple[Column, Colu
     spread = frame.select(F.posexplode(F.array(*points)))
     # One empty point per pair keeps the pair in the result when the table has no rows.
     blanks = F.array_repeat(record(a=nothing, b=nothing), len(pairs))
-    spread = spread.union(frame.sparkSession.range(0, 1, 1, 1).select(F.posexplode(blanks)))
+    spread = spread.union(frame.sparkSession.range(1, numPartitions=1).select(F.posexplode(blanks)))
 
     results = {
         "n": F.count(F.col("col.a") + F.col("col.b")),
@@ -81,4 +81,5 @@ def _correlate(frame: DataFrame, pairs: dict[tuple[str, str], tuple[Column, Colu
         "r": statistics.correlation("col.a", "col.b"),
     }
     xs, ys = (F.get(F.lit(list(names)), "pos") for names in zip(*pairs))
-    return spread.groupBy("pos").agg(*aliased(results)).select(xs.alias("x"), ys.alias("y"), *results)
+    per_pair = spread.groupBy("pos").agg(*aliased(results))
+    return per_pair.select(xs.alias("x"), ys.alias("y"), *results)

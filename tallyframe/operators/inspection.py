@@ -78,7 +78,7 @@ def profile(frame: DataFrame) -> DataFrame:
     ]
     zero_filled = {name: F.coalesce(name, F.lit(0)) for name in tallies}
     return (
-        frame.sparkSession.range(0, 1, 1, 1)
+        frame.sparkSession.range(1, numPartitions=1)
         .select(F.inline(F.array(*listed)))
         .join(F.broadcast(found), "_column", "left")
         .select("column_name", "data_type", *aliased(zero_filled), *ranges)

@@ -48,13 +48,15 @@ def rank(
         "dense": F.col("_places.dense"),
         "share": ratio((low + high) / 2, "_places.rows"),
     }
-    ranks = {name: F.when(F.col("_ranked"), choose(methods, how, name)) for name, how in into.items()}
+    is_ranked = F.col("_ranked")
+    ranks = {name: F.when(is_ranked, choose(methods, how, name)) for name, how in into.items()}
     return _with_places(groups).withColumns(ranks).drop(*keys, "_places", SLICE)
 
 
 def factorize(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Number the distinct values of a column from 0 in ascending order; a missing one gets -1."""
-    values = ordered_summary(frame.where(~is_missing(frame, column)).select(column).distinct(), column)
+    present = frame.where(~is_missing(frame, column))
+    values = ordered_summary(present.select(column).distinct(), column)
     codes = stage(values.scan(running={name: folds.size()}).frame)
     return lookup(frame, codes, column).withColumn(name, F.coalesce(name, F.lit(0)) - 1)
 
@@ -83,11 +85,13 @@ def _with_places(groups: OrderedGroups) -> DataFrame:
             "_rows": F.count("*").over(piece),
         }
     )
-    local = {name: F.col(f"_{name}").cast("long") for name in ("own", "low", "high", "dense", "rows")}
+    parts = ("own", "low", "high", "dense", "rows")
+    local = {name: F.col(f"_{name}").cast("long") for name in parts}
     places = local
     if groups.is_sliced:
         rows = join_on_keys(rows, F.broadcast(_surroundings(groups)), groups.slice_keys)
-        zeros = dict.fromkeys(("rows_before", "values_before", "tied_before", "tied_after"), F.lit(0))
+        outside = ("rows_before", "values_before", "tied_before", "tied_after")
+        zeros = dict.fromkeys(outside, F.lit(0))
         around = F.coalesce("_around", record(rows=local["rows"], **zeros))
         tied_before = F.when(local["low"] == 1, around["tied_before"]).otherwise(0)
         tied_after = F.when(local["high"] == local["rows"], around["tied_after"]).otherwise(0)
@@ -119,7 +123,8 @@ def _surroundings(groups: OrderedGroups) -> DataFrame:
 
     def tied(own_end: str, their_end: str, order: Column) -> Column:
         same_value = Window.partitionBy(*groups.by, f"{their_end}.value").orderBy(order)
-        so_far = record(value=f"{their_end}.value", rows=F.sum(f"{their_end}.rows").over(same_value))
+        rows = F.sum(f"{their_end}.rows").over(same_value)
+        so_far = record(value=f"{their_end}.value", rows=rows)
         return so_far.alias(f"{own_end}_meets")
 
     slices = slices.select(
@@ -128,7 +133,8 @@ def _surroundings(groups: OrderedGroups) -> DataFrame:
 
     def continued(own_end: str, offset: int) -> Column:
         neighbour = F.lag(f"{own_end}_meets", offset).over(forward)
-        return F.when(neighbour["value"] == F.col(f"{own_end}.value"), neighbour["rows"]).otherwise(0)
+        is_tied = neighbour["value"] == F.col(f"{own_end}.value")
+        return F.when(is_tied, neighbour["rows"]).otherwise(0)
 
     slices = slices.withColumns(
         {"_tied_before": continued("_opening", 1), "_tied_after": continued("_closing", -1)}

@@ -110,7 +110,11 @@ def crosstab(frame: DataFrame, rows: str, columns: str, weight: str | None = Non
 
 
 def melt(
-    frame: DataFrame, ids: Names, values: Sequence[str], name: str = "variable", value: str = "value"
+    frame: DataFrame,
+    ids: Names,
+    values: Sequence[str],
+    name: str = "variable",
+    value: str = "value",
 ) -> DataFrame:
     """Wide to long: one row per input row and value column. Missing values keep a row, as null."""
     cleaned = frame.withColumns({column: known(frame, column) for column in values})

@@ -45,7 +45,7 @@ def running_median(groups: OrderedGroups, value: Column, name: str) -> OrderedGr
 class _Histories(pd.api.indexers.BaseIndexer):
     """Windows that grow from the latest of `starts`, so that one call serves many groups."""
 
-    def get_window_bounds(self, num_values=0, min_periods=None, center=None, closed=None, step=None):
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
         lengths = np.diff(self.starts, append=num_values)
         return np.repeat(self.starts, lengths), np.arange(1, num_values + 1)
 
@@ -59,7 +59,8 @@ def _seeds(groups: OrderedGroups) -> DataFrame:
     banded = ordered_summary(counts, ["_x", "_source"], by).rows
     banded = banded.withColumnRenamed(SLICE, "_band")
 
-    fetched = lookup(banded, stage(_needed_bands(banded, by)), [*by, "_band"], "inner", null_safe=True)
+    needed = stage(_needed_bands(banded, by))
+    fetched = lookup(banded, needed, [*by, "_band"], "inner", null_safe=True)
     history = fetched.where(F.col("_source") < F.col(SLICE))
     in_order = Window.partitionBy(*by, SLICE).orderBy("_x", "_source")
     up_to = F.min("_below").over(in_order) + F.sum("_n").over(in_order)
@@ -84,7 +85,8 @@ def _needed_bands(banded: DataFrame, by: list[str]) -> DataFrame:
     grid = slices.select(*by, SLICE, "_own", F.explode(F.sequence("_low", "_high")).alias("_band"))
     grid = join_on_keys(grid, cells, [*by, "_band", SLICE])
 
-    earlier = Window.partitionBy(*by, "_band").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    band = Window.partitionBy(*by, "_band").orderBy(SLICE)
+    earlier = band.rowsBetween(Window.unboundedPreceding, -1)
     grid = grid.withColumn("_n", F.sum("_n").over(earlier)).where(F.col("_n") > 0)
     history = Window.partitionBy(*by, SLICE)
     size, up_to = F.sum("_n").over(history), F.sum("_n").over(history.orderBy("_band"))
@@ -92,5 +94,6 @@ def _needed_bands(banded: DataFrame, by: list[str]) -> DataFrame:
     grid = grid.withColumns(
         {"_below": up_to - F.col("_n"), "_start": trimmed, "_stop": size - trimmed}
     )
-    overlaps = (F.col("_below") < F.col("_stop")) & (F.col("_below") + F.col("_n") > F.col("_start"))
+    below = F.col("_below")
+    overlaps = (below < F.col("_stop")) & (below + F.col("_n") > F.col("_start"))
     return grid.where(overlaps).select(*by, "_band", SLICE, "_below", "_start", "_stop")

@@ -43,7 +43,9 @@ def rename(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return frame.toDF(*(names.get(name, name) for name in frame.columns))
 
 
-def coerce(frame: DataFrame, column: str, parse: Callable[[Column], Column], into: str) -> DataFrame:
+def coerce(
+    frame: DataFrame, column: str, parse: Callable[[Column], Column], into: str
+) -> DataFrame:
     """Convert typed-in text without failing; outer spaces are ignored.
 
     `parse` gives null for text that it cannot read. `<into>_state` says `ok`, `blank` or `bad`.

@@ -57,10 +57,13 @@ def transitions(groups: OrderedGroups, column: str, gap: timedelta) -> DataFrame
         return {"_target": F.when(is_soon, F.lead(column).over(window))}
 
     links = groups.windowed(successor, after=1).select(column, "_target").toDF("source", "target")
-    return links.where(not_null(*links.columns)).groupBy(*links.columns).agg(F.count("*").alias("n"))
+    known_links = links.where(not_null("source", "target"))
+    return known_links.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def funnel_depth(groups: OrderedGroups, session: str, event: str, stages: Sequence[str]) -> DataFrame:
+def funnel_depth(
+    groups: OrderedGroups, session: str, event: str, stages: Sequence[str]
+) -> DataFrame:
     """One row per group and session: the `depth` to which its events pass the stages in order.
 
     Other events may come before and between them. A session can span slices, so each piece of it

@@ -23,6 +23,7 @@ from tallyframe.plans import folds
 from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
 from tallyframe.plans.staging import stage
 
+_FIRST = Window.unboundedPreceding
 # The widest ratio of weights within one block of an exponentially weighted sum.
 _BLOCK_WEIGHT_RANGE = 1e30
 
@@ -39,7 +40,8 @@ def compare_rows(groups: OrderedGroups, column: str, /, **into: tuple[str, int])
         results = {}
         for name, (how, periods) in into.items():
             other = F.lag(value, periods).over(window)
-            ways = {"shift": other, "diff": value - other, "pct_change": ratio(value - other, other)}
+            change = value - other
+            ways = {"shift": other, "diff": change, "pct_change": ratio(change, other)}
             results[name] = choose(ways, how, name)
         return results
 
@@ -94,7 +96,7 @@ def rolling(
 
         def by_difference(term: Column) -> Column:
             """Spark adds up a sliding frame anew for every row, but a growing frame only once."""
-            upper, lower = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -size))
+            upper, lower = window.rowsBetween(_FIRST, 0), window.rowsBetween(_FIRST, -size)
             return F.sum(term).over(upper) - F.coalesce(F.sum(term).over(lower), F.lit(0))
 
         n = by_difference(value.isNotNull().cast("int"))
@@ -184,7 +186,9 @@ def rolling_span(
     return groups.with_rows(rows.withColumns(results).drop(*terms))
 
 
-def smooth_exponentially(groups: OrderedGroups, column: str, decay: float, name: str) -> OrderedGroups:
+def smooth_exponentially(
+    groups: OrderedGroups, column: str, decay: float, name: str
+) -> OrderedGroups:
     """Add the mean of the known values so far, where the one k values back weighs `decay ** k`.
 
     Within a block of values, the weighted sum is a running sum of rescaled values. Each block
@@ -220,7 +224,7 @@ def smooth_exponentially(groups: OrderedGroups, column: str, decay: float, name:
 
     # Handed-on totals have no order key, so they come before the block's own rows.
     block = Window.partitionBy(*groups.by, "_block").orderBy("_n", *groups.order_by)
-    weighted = F.sum("_term").over(block.rowsBetween(Window.unboundedPreceding, 0)) * weight(offset)
+    weighted = F.sum("_term").over(block.rowsBetween(_FIRST, 0)) * weight(offset)
     weights = (1 - weight(F.col("_n"))) / (1 - decay)
     smoothed = rows.unionByName(handed_on, allowMissingColumns=True).withColumn(
         name, ratio(weighted, weights)
@@ -232,7 +236,8 @@ def _when_enough(options: dict[str, Column], into: dict, min_periods: int) -> di
     results = {}
     for name, how in into.items():
         result = choose(options, str(how), name)
-        results[name] = result if how == "count" else F.when(options["count"] >= min_periods, result)
+        has_enough = options["count"] >= min_periods
+        results[name] = result if how == "count" else F.when(has_enough, result)
     return results
 
 
@@ -241,8 +246,8 @@ def _span_totals_in_place(
 ) -> DataFrame:
     """For whole groups, where both running totals are found in the same task."""
     group = Window.partitionBy(*groups.by)
-    to_row = group.orderBy("_micros", *groups.order_by[1:]).rowsBetween(Window.unboundedPreceding, 0)
-    to_start = group.orderBy("_micros").rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
+    to_row = group.orderBy("_micros", *groups.order_by[1:]).rowsBetween(_FIRST, 0)
+    to_start = group.orderBy("_micros").rangeBetween(_FIRST, -(span // MICROSECOND))
     timed = rows.withColumn("_micros", epoch_micros(groups.order_by[0]))
     totals = {
         name: F.sum(term).over(to_row) - F.coalesce(F.sum(term).over(to_start), F.lit(0))

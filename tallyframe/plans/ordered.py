@@ -132,7 +132,9 @@ class OrderedGroups:
             "remaining": self.window(backward=True).rowsBetween(_FIRST, 0),
             "whole": self.window().rowsBetween(_FIRST, _LAST),
         }
-        inside = {name: fold.aggregate(fold.value).over(frames[span]) for span, name, fold in wanted}
+        inside = {
+            name: fold.aggregate(fold.value).over(frames[span]) for span, name, fold in wanted
+        }
         rows = self.rows.withColumns(inside)
         merged = {name: F.col(name) for name in inside}
         if self.is_sliced:

@@ -128,7 +128,8 @@ WITH dictionary(spelling, meaning) AS (VALUES
     ('наличные', 'cash'), ('wallet', 'prepaid'), ('pass', 'prepaid'), ('n/a', NULL))
 SELECT DISTINCT ride_id,
        CASE WHEN spelling IS NULL THEN pay_method ELSE meaning END AS replaced,
-       CASE WHEN spelling IS NULL AND pay_method IS NOT NULL THEN 'other' ELSE meaning END AS mapped,
+       CASE WHEN spelling IS NULL AND pay_method IS NOT NULL THEN 'other' ELSE meaning END
+           AS mapped,
        CASE WHEN s.station_id IS NULL AND end_station_id IS NOT NULL THEN 'unlisted'
             ELSE district END AS end_district
 FROM rides LEFT JOIN dictionary ON pay_method = spelling

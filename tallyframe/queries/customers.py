@@ -43,7 +43,8 @@ GROUP BY spend WINDOW w AS (ORDER BY spend)
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many riders come back in each month after that of their first ride."""
-    return timelines.cohort_retention(read_table(spark, data_dir, "rides"), "rider_id", "started_at")
+    rides = read_table(spark, data_dir, "rides")
+    return timelines.cohort_retention(rides, "rider_id", "started_at")
 
 
 COHORT_RETENTION_SQL = """
@@ -100,7 +101,8 @@ WITH activity AS (
     SELECT *, ceil(2 * (rank() OVER r + count(*) OVER r) / n)::INTEGER AS r_score,
            ceil(2 * (rank() OVER f + count(*) OVER f) / n)::INTEGER AS f_score,
            ceil(2 * (rank() OVER m + count(*) OVER m) / n)::INTEGER AS m_score
-    FROM activity WINDOW r AS (ORDER BY idle_days DESC), f AS (ORDER BY rides), m AS (ORDER BY spend)
+    FROM activity
+    WINDOW r AS (ORDER BY idle_days DESC), f AS (ORDER BY rides), m AS (ORDER BY spend)
 )
 SELECT rider_id, tariff, idle_days, rides, spend, r_score, f_score, m_score,
        concat(r_score, f_score, m_score) AS segment
@@ -123,7 +125,7 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM app_log) WHERE rider_id IS NOT NULL
     WINDOW w AS (PARTITION BY rider_id ORDER BY logged_at, log_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY rider_id ORDER BY logged_at, log_id) AS visit,
+    SELECT *, count_if(opens) OVER (PARTITION BY rider_id ORDER BY logged_at, log_id) AS visit,
            list_position(['open', 'map', 'scan', 'unlock', 'finish'], event_name) AS step
     FROM marked
 ), trails AS (

@@ -23,7 +23,8 @@ WITH r AS (
     FROM rides WHERE vehicle_kind IS NOT NULL AND isfinite(distance_km) AND fare IS NOT NULL
     WINDOW w AS (PARTITION BY vehicle_kind)
 ), fits AS (
-    SELECT vehicle_kind, slope, intercept, count(*) AS n, min(km) AS lo, max(km) AS hi, avg(km) AS m,
+    SELECT vehicle_kind, slope, intercept, count(*) AS n,
+           min(km) AS lo, max(km) AS hi, avg(km) AS m,
            regr_sxx(y, km) AS s, CASE WHEN min(y) < max(y) THEN regr_r2(y, km) END AS r_squared,
            sum(pow(y - intercept - slope * km, 2)) / (n - 2) AS v, unnest(range(20)) AS point
     FROM r GROUP BY vehicle_kind, slope, intercept HAVING n >= 3 AND lo < hi
@@ -56,7 +57,8 @@ def local_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOCAL_TREND_CURVE_SQL = """
 WITH readings AS (
-    SELECT battery_pct, voltage AS y, min(battery_pct) OVER () AS lo, max(battery_pct) OVER () AS hi,
+    SELECT battery_pct, voltage AS y,
+           min(battery_pct) OVER () AS lo, max(battery_pct) OVER () AS hi,
            (2 * count(*) OVER () + 2) // 3 AS k
     FROM telemetry WHERE isfinite(battery_pct) AND isfinite(voltage)
 ), spread AS (
@@ -72,6 +74,7 @@ WITH readings AS (
 )
 SELECT point, x, radius,
        CASE WHEN count(DISTINCT u) FILTER (w > 0) > 1 THEN mean_y
-            - mean_u * sum(w * (u - mean_u) * (y - mean_y)) / sum(w * pow(u - mean_u, 2)) END AS fitted
+            - mean_u * sum(w * (u - mean_u) * (y - mean_y)) / sum(w * pow(u - mean_u, 2))
+       END AS fitted
 FROM weighted GROUP BY point, x, radius, mean_u, mean_y
 """

@@ -51,7 +51,8 @@ SELECT reading_id,
        coalesce(battery_pct, -1) AS battery_pct, coalesce(voltage, 0) AS voltage,
        coalesce(temp_c, 15) AS temp_c, odometer_km, coalesce(lock_state, 'unknown') AS lock_state
 FROM (SELECT reading_id, lock_state, if(isnan(battery_pct), NULL, battery_pct) AS battery_pct,
-             if(isnan(voltage), NULL, voltage) AS voltage, if(isnan(temp_c), NULL, temp_c) AS temp_c,
+             if(isnan(voltage), NULL, voltage) AS voltage,
+             if(isnan(temp_c), NULL, temp_c) AS temp_c,
              if(isnan(odometer_km), NULL, odometer_km) AS odometer_km FROM telemetry)
 WHERE n_present >= 3
 """

@@ -203,7 +203,8 @@ SELECT 'customer' AS origin, c_custkey AS party_id, c_name AS party_name, c_nati
        if(isnan(c_acctbal), NULL, c_acctbal) AS acctbal, c_mktsegment AS mktsegment
 FROM customer
 UNION ALL
-SELECT 'supplier', s_suppkey, s_name, s_nationkey, if(isnan(s_acctbal), NULL, s_acctbal), NULL FROM supplier
+SELECT 'supplier', s_suppkey, s_name, s_nationkey, if(isnan(s_acctbal), NULL, s_acctbal), NULL
+FROM supplier
 """
 
 

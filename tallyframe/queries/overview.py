@@ -77,7 +77,8 @@ VALUE_COUNTS_SQL = """
 SELECT column_name, category, count(*) AS n,
        count(*) / sum(count(*)) OVER w AS share_all,
        nullif(count(category), 0) / sum(count(category)) OVER w AS share_known
-FROM rides UNPIVOT INCLUDE NULLS (category FOR column_name IN (pay_method, promo_code, vehicle_kind))
+FROM rides
+UNPIVOT INCLUDE NULLS (category FOR column_name IN (pay_method, promo_code, vehicle_kind))
 GROUP BY column_name, category WINDOW w AS (PARTITION BY column_name)
 """
 

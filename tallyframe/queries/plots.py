@@ -352,7 +352,8 @@ WITH speeds AS (
     SELECT vehicle_kind, top_speed AS v, min(v) OVER () - 2.4 AS lo, max(v) OVER () + 2.4 AS hi
     FROM rides WHERE vehicle_kind IS NOT NULL AND isfinite(top_speed)
 ), curve AS (
-    SELECT vehicle_kind, point, x, avg(exp(-pow((x - v) / 0.8, 2) / 2)) / (0.8 * sqrt(2 * pi())) AS d
+    SELECT vehicle_kind, point, x,
+           avg(exp(-pow((x - v) / 0.8, 2) / 2)) / (0.8 * sqrt(2 * pi())) AS d
     FROM (SELECT *, lo + point * (hi - lo) / 199 AS x
           FROM (SELECT *, unnest(range(200)) AS point FROM speeds))
     GROUP BY vehicle_kind, point, x
@@ -391,4 +392,5 @@ def clustered_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = unique_rides(spark, data_dir, "station_id", "started_at")
     hourly = rides.withColumn("hour", F.hour("started_at"))
     profiles = clustering.share_profiles(hourly, "station_id", "hour", range(24))
-    return clustering.average_linkage(profiles, "station_id").withColumnRenamed("size", "n_stations")
+    joins = clustering.average_linkage(profiles, "station_id")
+    return joins.withColumnRenamed("size", "n_stations")

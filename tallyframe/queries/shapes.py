@@ -72,7 +72,8 @@ WITH r AS (
     FROM grid LEFT JOIN r USING (tariff, vehicle_kind) GROUP BY ALL
 )
 SELECT *, n / sum(n) OVER (PARTITION BY tariff) AS row_share,
-       n / sum(n) OVER (PARTITION BY vehicle_kind) AS column_share, n / sum(n) OVER () AS total_share
+       n / sum(n) OVER (PARTITION BY vehicle_kind) AS column_share,
+       n / sum(n) OVER () AS total_share
 FROM cells
 """
 

@@ -23,7 +23,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session or join the running one. Without `master`, the launcher's choice stands."""
-    builder = SparkSession.builder.appName("tallyframe").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tallyframe").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -160,7 +160,9 @@ class Draft:
             groups = rows.repartition(partition_by).groupBy(partition_by, *as_names(keys))
             return self.replace_partitions(table, groups.agg(*aliased(combine)), partition_by)
 
-    def _write(self, table: str, frame: DataFrame, partition_by: str | None, file_format: str) -> int:
+    def _write(
+        self, table: str, frame: DataFrame, partition_by: str | None, file_format: str
+    ) -> int:
         write = f"written=c{self.state.number + 1}-{uuid.uuid4().hex[:12]}"
         folder = self.store.root / f"{table}/{write}"
         rows = write_files(frame, folder.path, file_format, partition_by or ())

@@ -22,7 +22,8 @@ def start_duration_histogram(
 
     def add_rides(batch: DataFrame, draft: Draft) -> None:
         # Counting before the join leaves even the busiest rider with one row per bin.
-        counts = batch.groupBy("rider_id", _duration_bin().alias("bin")).agg(F.count("*").alias("n"))
+        binned = batch.withColumn("bin", _duration_bin())
+        counts = binned.groupBy("rider_id", "bin").agg(F.count("*").alias("n"))
         rows = counts.join(tariffs, "rider_id", "left").fillna({"tariff": "unknown"})
         rows = rows.select("tariff", "bin", "n")
         if "histogram" in draft.state.tables:

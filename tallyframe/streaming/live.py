@@ -25,7 +25,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that arrive in `inbox`, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(schema_of(table))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE).parquet(inbox)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    return reader.parquet(inbox)
 
 
 def fold_into_store(

@@ -45,5 +45,6 @@ def any_group_size(request, spark):
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every table too large to broadcast, and every key with over 8 rows hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "8"}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS_SETTING: "8"}
+    with settings(spark, limits):
         yield

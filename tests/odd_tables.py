@@ -8,7 +8,6 @@ third of the rows or more.
 
 from __future__ import annotations
 
-import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -24,16 +23,20 @@ from tests.support import INF, NAN
 CITIES = ["Aston", "Aston", "Aston", "aston", "Élmo", "Ярск", "", "unknown", None]
 KINDS = ["scooter", "scooter", "bike", "ebike", "cargo", "tandem", "", None]
 TARIFFS = ["free", "plus", "", "unknown", None]
-PAY_METHODS = ["card", "CARD", " Card ", "карта", "НАЛИЧНЫЕ", "pass", "n/a", " N/A", "", "\tx", None]
+PAY_METHODS = ["card", "CARD", " Card ", "карта", "НАЛИЧНЫЕ", "pass", "n/a", " N/A"]
+PAY_METHODS += ["", "\tx", None]
 CODES = [None, None, None, "", "other", "a", "A", "a ", *"bcdefghijklm"]
-NAMES = [" anna-maria  o'neil\t", "ИВАН пЕТРОВ", "renée x2y", "\r\n", "", "ⅷ th", None]
-MAILS = [" A@Mail.Example ", "a@b@c.test", "@x.test", "a@", "none", "я@Почта.test\n", " ", None]
-BIRTHS = [" 29.02.2000 ", "29.02.1900", "7.3.1990", "01.01.0000", "01.01.0001", "10.10.1582", "", None]
-HEIGHTS = ["170", " +1.7e2 ", ".5", "5.", ".", "1,75", "NaN", "1e999", "1d", "١٧", "17\n", " ", None]
+VOUCHERS = [None, "a", "a", "b", "z", ""]
+NAMES = [" anna-maria  o'neil\t", "ИВАН\u00a0пЕТРОВ", "rene\u0301e x2y", "\r\n", "", "ⅷ th", None]
+MAILS = [" A@Mail.Example\u00a0", "a@b@c.test", "@x.test", "a@", "none", "я@Почта.test\n", " ", None]
+BIRTHS = [" 29.02.2000 ", "29.02.1900", "7.3.1990", "01.01.0000", "01.01.0001", "10.10.1582"]
+BIRTHS += ["", None]
+HEIGHTS = ["170", " +1.7e2 ", ".5", "5."]
+HEIGHTS += [".", "1,75", "NaN", "1e999", "1d", "١٧", "17\n", " ", None]
 PASSES = ["0000-0000 0018", "000000000019", "1234567890123", "12", "١٢٣٤٥٦٧٨٩٠١٢", " - ", "x", None]
 BODIES = [
     "Re: BRAKE failed, case # 4 #0123 or #7?",
-    " re: ТОРМОЗА плохие ?\n",
+    " re: ТОРМОЗА\u00a0плохие ?\n",
     'He said "no", twice;\r\nC:\\new\\ \t🙂',
     "\r",
     '"',
@@ -44,16 +47,24 @@ BODIES = [
     None,
 ]
 TOPICS = [None, [], [None], ["price", "Price", "", None, "ЦЕНА"], ["b", "a", "b"]]
-SCORES = [None, [], [None, (None, 3)], [("comfort", 2), ("x", 5), ("comfort", None)], [("comfort", 4)]]
+SCORES = [
+    None,
+    [],
+    [None, (None, 3)],
+    [("comfort", 2), ("x", 5), ("comfort", None)],
+    [("comfort", 4)],
+]
 KIOSK_FIELDS = [
-    ["01.02.2024 10:05"] * 12 + ['"10.03.2024 02:30"'] * 8 + ["30.02.2024 10:00", "1.2.2024 1:05", ""],
+    ["01.02.2024 10:05"] * 12
+    + ['"10.03.2024 02:30"'] * 8
+    + ["30.02.2024 10:00", "1.2.2024 1:05", ""],
     ["S1", "S2", '"S3"', "S1 ", "nowhere", ""],
     ["14", "007", '"3"', ""] * 4 + ["1234567", "-1", "١"],
     ["102,00", "-0,50", '"99999999,99"', ""] * 4 + ["1.50", "1,5", "123456789,00"],
     ["", '""', " ok ", '"a;b"', '"say ""hi"""', "a\\"] * 3 + ['a"b', '"open', '"a"b', "a;b"],
 ]
 PAYLOADS = [
-    json.dumps({"device": {"os": "é\n", "app": {"version": "4.2", "build": 4}}, "flags": ["a", None]}),
+    '{"device": {"os": "é\\n", "app": {"version": "4.2", "build": 4}}, "flags": ["a", null]}',
     '{"geo":{"lat":1,"lon":-2.5e1},"latency_ms":95,"trace":[{"x":"]"}]}',
     '{"device":null}',
     '{"latency_ms":"95"}',
@@ -154,10 +165,12 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "app_log": with_copies([event(number) for number in range(500)]),
         "stations": [station(number) for number in (1, 2, 3, 4, 5, 6, 20)],
         "weather": [report(number) for number in range(90)],
-        "promos": [(at, code, "spring", pick(CITIES), 5) for at, code in enumerate([None, *"aabz", ""])],
-        "orders": [(n, key(12), "F", measure(1, 900), pick([moment(), None]), "") for n in range(150)],
+        "promos": [(at, code, "spring", pick(CITIES), 5) for at, code in enumerate(VOUCHERS)],
+        "orders": [
+            (n, key(12), "F", measure(1, 900), pick([moment(), None]), "") for n in range(150)
+        ],
         "lineitem": [(whole(100, 200), *[None] * 10) for _ in range(80)],
-        "customer": [(n, "Made-up Ltd", key(4), measure(-9, 9), pick(TARIFFS)) for n in range(1, 11)],
+        "customer": [(n, "Firm", key(4), measure(-9, 9), pick(TARIFFS)) for n in range(1, 11)],
         "supplier": [(n, None, key(4), measure(-9, 9)) for n in range(1, 6)],
         "nation": [(n, f"NATION_{n}", 0) for n in range(1, 4)],
     }

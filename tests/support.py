@@ -104,7 +104,7 @@ def _sort_key(row: tuple):
     """Exact values decide first, so that rounding cannot pair up the wrong rows."""
     inexact = (float, Decimal, type(None))
     exact = [repr(value) if not isinstance(value, inexact) else "" for value in row]
-    numbers = [repr(value and float(f"{value:.6g}") or 0) for value in row if isinstance(value, inexact)]
+    numbers = [f"{float(value or 0):.6g}" for value in row if isinstance(value, inexact)]
     return exact, [value is None for value in row], numbers
 
 
@@ -112,5 +112,6 @@ def _close(a, b, rel: float, absolute: float) -> bool:
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y, rel, absolute) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=absolute) or (math.isnan(a) and math.isnan(b))
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
     return a == b

@@ -31,7 +31,8 @@ def arrays_by_group(data_dir, sql):
 
 def test_a_tenth_is_sampled_in_every_city(spark, sample_dir):
     sql = "SELECT DISTINCT ride_id, city, started_at, fare FROM rides"
-    rides, chosen = rows_of(run_sql(sample_dir, sql)), rows_of(overview.repeatable_sample(spark, sample_dir))
+    rides = rows_of(run_sql(sample_dir, sql))
+    chosen = rows_of(overview.repeatable_sample(spark, sample_dir))
     assert len(set(chosen)) == len(chosen) and set(chosen) <= set(rides)
     sampled = Counter(row[1] for row in chosen)
     for city, n in Counter(row[1] for row in rides).items():
@@ -41,7 +42,8 @@ def test_a_tenth_is_sampled_in_every_city(spark, sample_dir):
 def test_scatter_points_mirror_the_vehicle_kinds(spark, sample_dir):
     sql = """SELECT DISTINCT ride_id, distance_km, fare, vehicle_kind FROM rides
              WHERE isfinite(distance_km) AND fare IS NOT NULL"""
-    points, chosen = rows_of(run_sql(sample_dir, sql)), rows_of(plots.scatter_sample(spark, sample_dir))
+    points = rows_of(run_sql(sample_dir, sql))
+    chosen = rows_of(plots.scatter_sample(spark, sample_dir))
     assert len(set(chosen)) == len(chosen) == 2000 and set(chosen) <= set(points)
     sampled = Counter(row[3] for row in chosen)
     for kind, n in Counter(row[3] for row in points).items():
@@ -50,10 +52,12 @@ def test_scatter_points_mirror_the_vehicle_kinds(spark, sample_dir):
 
 
 def test_samples_ignore_partitioning_and_copies(spark):
-    plain, shuffled = spark.range(0, 900, 1, 1), spark.range(900).union(spark.range(300)).repartition(8)
+    plain = spark.range(900, numPartitions=1)
+    shuffled = spark.range(900).union(spark.range(300)).repartition(8)
     assert_rows(sample_rows(plain, "id", 50, seed=1), sample_rows(shuffled, "id", 50, seed=1))
-    assert_rows(sample_fraction(plain, "id", 0.2, 1), sample_fraction(shuffled, "id", 0.2, 1).distinct())
-    assert rows_of(sample_rows(plain, "id", 50, seed=1)) != rows_of(sample_rows(plain, "id", 50, seed=2))
+    fifths = [sample_fraction(frame, "id", 0.2, seed=1).distinct() for frame in (plain, shuffled)]
+    assert_rows(*fifths)
+    assert rows_of(sample_rows(plain, "id", 50, 1)) != rows_of(sample_rows(plain, "id", 50, 2))
     assert sample_rows(shuffled, "id", 5000, seed=1).count() == 900
 
 
@@ -65,7 +69,8 @@ def test_approximate_quantiles_keep_their_rank_error_across_many_tasks(spark):
 
 
 def test_approximate_distances_are_actual_values_near_their_place(spark, odd_dir):
-    cities = arrays_by_group(odd_dir, "SELECT city, distance_km FROM rides WHERE isfinite(distance_km)")
+    sql = "SELECT city, distance_km FROM rides WHERE isfinite(distance_km)"
+    cities = arrays_by_group(odd_dir, sql)
     found = rows_of(groups.approx_quantiles(spark, odd_dir))
     assert len(found) == 6 * len(cities)
     for city, percent, n, estimate in found:
@@ -76,8 +81,10 @@ def test_approximate_distances_are_actual_values_near_their_place(spark, odd_dir
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_distinct_counts_are_estimated_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rides = run_sql(data_dir, "SELECT *, strftime(started_at, '%Y-%m') AS month FROM rides").to_pydict()
-    present = {(c, period): [] for c in schema_of("rides").names for period in {"all", *rides["month"]}}
+    sql = "SELECT *, strftime(started_at, '%Y-%m') AS month FROM rides"
+    rides = run_sql(data_dir, sql).to_pydict()
+    periods = {"all", *rides["month"]}
+    present = {(column, period): [] for column in schema_of("rides").names for period in periods}
     for column in schema_of("rides").names:
         for value, month in zip(rides[column], rides["month"]):
             if value is not None and not (isinstance(value, float) and math.isnan(value)):
@@ -93,7 +100,8 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, table
 
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, sample_dir):
     sql = "SELECT city, rating FROM (SELECT DISTINCT * FROM rides) WHERE rating BETWEEN 1 AND 5"
-    cities, found = arrays_by_group(sample_dir, sql), rows_of(plots.bootstrap_error_bars(spark, sample_dir))
+    cities = arrays_by_group(sample_dir, sql)
+    found = rows_of(plots.bootstrap_error_bars(spark, sample_dir))
     assert len(found) == len(cities)
     for city, n, mean, low, high in found:
         (ratings,) = cities[city]
@@ -141,7 +149,8 @@ def huber_loss(x, y, intercept, slope):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_no_line_has_a_lower_huber_loss(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = "SELECT vehicle_kind, duration_s / 60, fare FROM rides WHERE duration_s > 0 AND fare NOTNULL"
+    sql = """SELECT vehicle_kind, duration_s / 60, fare FROM rides
+             WHERE duration_s > 0 AND fare IS NOT NULL"""
     kinds, found = arrays_by_group(data_dir, sql), rows_of(fits.robust_trend(spark, data_dir))
     assert len(found) == len(kinds)
     for kind, n, intercept, slope, loss in found:
@@ -156,7 +165,8 @@ def test_no_line_has_a_lower_huber_loss(spark, request, tables):
 def test_robust_line_on_special_groups(spark, any_group_size):
     exact = [("exact", 1e6 + x, 3.0 + 2 * x) for x in range(12)]
     pulled = [("pulled", float(x), 5.0 * x + (1e7 if x == 30 else 0)) for x in range(61)]
-    frame = table(spark, "k string, x double, y double", [*exact, *pulled, *[("flat", 1.0, 2.0)] * 3])
+    one_x = [("one x", 1.0, 2.0)] * 3
+    frame = table(spark, "k string, x double, y double", exact + pulled + one_x)
     found = trends.robust_trend(frame, "x", "y", 1.0, "k").select("k", "slope")
     assert_rows(found, [("exact", 2.0), ("pulled", 5.0)], rel=1e-6)
 
@@ -172,7 +182,8 @@ def test_the_logistic_fit_has_no_gradient_left(spark, request, tables):
         x, good = kinds[kind]
         chance = 1 / (1 + np.exp(-intercept - slope * x))
         assert (n, n_good) == (len(x), good.sum())
-        assert [np.mean(chance - good), np.mean((chance - good) * x)] == pytest.approx([0, 0], abs=1e-9)
+        gradient = [np.mean(chance - good), np.mean((chance - good) * x)]
+        assert gradient == pytest.approx([0, 0], abs=1e-9)
         assert loss == pytest.approx(-np.log(np.where(good, chance, 1 - chance)).mean())
 
 
@@ -185,7 +196,8 @@ def test_no_logistic_fit_where_the_outcomes_are_separated(spark):
     }
     rows = [(key, *row) for key, own in outcomes.items() for row in own]
     found = trends.logistic_trend(table(spark, "k string, x int, y boolean", rows), "x", "y", "k")
-    assert_rows(found.select("k", F.col("slope") > 0), [(k, k == "barely mixed" or None) for k in outcomes])
+    expected = [("alike", None), ("apart", None), ("touching", None), ("barely mixed", True)]
+    assert_rows(found.select("k", F.col("slope") > 0), expected)
 
 
 def test_local_trend_on_values_that_never_repeat(spark):

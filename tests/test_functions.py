@@ -39,7 +39,12 @@ CASES = {
     "parse_date": (
         "string",
         lambda v: dates.parse_date(v, "dd.MM.yyyy"),
-        [("31.12.2024", date(2024, 12, 31)), ("2024-12-31", None), ("31.04.1990", None), ("", None)],
+        [
+            ("31.12.2024", date(2024, 12, 31)),
+            ("2024-12-31", None),
+            ("31.04.1990", None),
+            ("", None),
+        ],
     ),
     "parse_time": (
         "string",
@@ -53,7 +58,10 @@ CASES = {
     "floor_time": (
         "timestamp_ntz",
         lambda v: dates.floor_time(v, timedelta(minutes=15)),
-        [(BEFORE_1970, datetime(1969, 12, 31, 23, 45)), (datetime(9999, 1, 1), datetime(9999, 1, 1))],
+        [
+            (BEFORE_1970, datetime(1969, 12, 31, 23, 45)),
+            (datetime(9999, 1, 1), datetime(9999, 1, 1)),
+        ],
     ),
     "ceil_time": (
         "timestamp_ntz",
@@ -65,10 +73,14 @@ CASES = {
         text.title_case,
         [("o'NEIL-smith", "O'Neil-Smith"), ("ёЖ 2х", "Ёж 2Х"), ("", ""), (None, None)],
     ),
-    "strip": ("string", text.strip, [("  a  b\t\r\n", "a  b"), (" \n", "")]),
+    "strip": ("string", text.strip, [("\u00a0 a  b\t\r\n", "a  b"), (" \n", "")]),
     "zero_fill": ("string", lambda v: text.zero_fill(v, 3), [("7", "007"), ("1234", "1234")]),
     "word_at": ("string", lambda v: text.word_at(v, 2), [(" a\tb\n c d", "c"), ("abc de", None)]),
-    "list_mean": ("array<int>", lists.list_mean, [([1, None, 2], 1.5), ([None], None), (None, None)]),
+    "list_mean": (
+        "array<int>",
+        lists.list_mean,
+        [([1, None, 2], 1.5), ([None], None), (None, None)],
+    ),
     "cut": (
         "double",
         lambda v: categories.cut(v, [0, 2, 10]),
@@ -111,7 +123,8 @@ def test_cut_refuses_bad_edges_and_labels(spark):
 def test_moments_agree_with_pandas(spark):
     values = pd.Series([1.0, 2.0, 2.0, 9.5, -4.0, 30.0])
     names = ["var", "std", "sem", "skew", "kurt"]
-    found = table(spark, "v double", [*values, None]).agg(*(statistics.BY_NAME[n]("v") for n in names))
+    frame = table(spark, "v double", [*values, None])
+    found = frame.agg(*(statistics.BY_NAME[name]("v") for name in names))
     assert_rows(found, [tuple(float(values.agg(name)) for name in names)])
 
 

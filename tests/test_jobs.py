@@ -62,7 +62,7 @@ def test_the_city_report_is_csv_and_accounts_for_every_line(spark, odd_dir, kios
     report = kiosk_exports.export_city_report(spark, odd_dir, output, kiosk_files)
     store = Store(spark, output)
     assert_rows(report.select("priced", "median_fare"), [(1, 50.0), (0, None)])
-    outcomes = {"skipped": 2, "invalid": 1, "superseded": 1, "without_station": 1, "with_station": 1}
+    outcomes = dict(skipped=2, invalid=1, superseded=1, without_station=1, with_station=1)
     assert counts(store) == {"read": 6, **outcomes}
     (written,) = Path(*store.paths("report")).glob("*.csv")
     assert written.read_text().splitlines()[0] == ",".join(report.columns)
@@ -86,7 +86,8 @@ def test_cleaning_rides_after_a_stop(spark, odd_dir, output):
 
 
 def test_charts_are_not_built_from_a_mistyped_table(spark, tmp_path):
-    table(spark, "ride_id bigint, fare double", [(1, 2.0)]).write.parquet(f"{tmp_path}/rides.parquet")
+    mistyped = table(spark, "ride_id bigint, fare double", [(1, 2.0)])
+    mistyped.write.parquet(f"{tmp_path}/rides.parquet")
     with pytest.raises(SchemaError, match="city is absent.*fare is double"):
         chart_tables_publish(spark, str(tmp_path))
 

@@ -74,7 +74,8 @@ def test_quantiles_agree_with_pandas(spark, any_group_size):
 def test_bins_of_a_constant_column(spark):
     frame = table(spark, "v int", [4, 4, None])
     bins = fit_bins(frame, "v")
-    assert_rows(frame.select(bins.by_width(10), bins.by_frequency()), [(1, 1), (1, 1), (None, None)])
+    found = frame.select(bins.by_width(10), bins.by_frequency())
+    assert_rows(found, [(1, 1), (1, 1), (None, None)])
 
 
 @pytest.mark.parametrize(
@@ -95,14 +96,17 @@ def test_leading_rows_are_not_crowded_out_by_copies(spark):
     assert_rows(found, [("low", v + 1, v) for v in range(4)])
 
 
-@pytest.mark.parametrize("keep, kept", [("first", [1, 4, 5, 7]), ("last", [3, 4, 6, 7]), ("none", [4, 7])])
+@pytest.mark.parametrize(
+    "keep, kept", [("first", [1, 4, 5, 7]), ("last", [3, 4, 6, 7]), ("none", [4, 7])]
+)
 def test_drop_duplicates(gappy, keep, kept):
     assert_rows(drop_duplicates(gappy, "k", "t", keep).select("t"), [(t,) for t in kept])
 
 
 def test_marking_a_large_group_of_duplicates(spark, any_group_size):
     marked = mark_duplicates(ordered(spark.range(41).withColumn("k", F.col("id") < 40), "id", "k"))
-    expected = [(at, 40, at == 0, at == 39, False) for at in range(40)] + [(40, 1, True, True, True)]
+    expected = [(at, 40, at == 0, at == 39, False) for at in range(40)]
+    expected.append((40, 1, True, True, True))
     assert_rows(marked.select("id", "group_size", "keep_first", "keep_last", "keep_none"), expected)
 
 
@@ -159,7 +163,10 @@ def test_patch_can_overwrite_with_known_values(spark):
 
 
 def test_an_inner_stack_keeps_shared_columns(spark):
-    frames = {"a": table(spark, "x int, y int", [(1, 2)]), "b": table(spark, "z int, x int", [(3, 4)])}
+    frames = {
+        "a": table(spark, "x int, y int", [(1, 2)]),
+        "b": table(spark, "z int, x int", [(3, 4)]),
+    }
     assert_rows(combining.stack(frames, "origin", join="inner"), [("a", 1), ("b", 4)])
 
 
@@ -192,7 +199,8 @@ def test_resampling_fills_empty_steps(spark):
     start = datetime(2024, 1, 1)
     rows = [(start + timedelta(minutes=10), 1.0), (start + timedelta(minutes=150), 2.0)]
     frame = table(spark, "at timestamp_ntz, v double", rows)
-    found = resample(frame, "at", HOUR, total=("v", "sum"), mean=("v", "mean"), carry={"last": "mean"})
+    named = {"total": ("v", "sum"), "mean": ("v", "mean")}
+    found = resample(frame, "at", HOUR, carry={"last": "mean"}, **named)
     values = [(1.0, 1.0, 1.0), (0.0, None, 1.0), (2.0, 2.0, 2.0)]
     assert_rows(found, [(start + at * HOUR, *row) for at, row in enumerate(values)])
     assert_rows(date_range(spark, start, rows[1][0], HOUR), found.select("at"))

@@ -23,9 +23,9 @@ def skewed(spark):
 
 @pytest.fixture
 def odd_keys(spark):
-    chance = random.Random(3)
+    pick = random.Random(3).choice
     rows = [
-        (chance.choice(["a", "a", "a", None, "", f"k{at % 9}"]), chance.choice([None, NAN, -0.0, 1.5]), at)
+        (pick(["a", "a", "a", None, "", f"k{at % 9}"]), pick([None, NAN, -0.0, 1.5]), at)
         for at in range(150)
     ]
     frame = table(spark, "key string, time double, id int", rows)
@@ -119,7 +119,10 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how, null_safe):
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
-    without_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    without_help = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with settings(spark, without_help):
         joined = balanced_join(skewed, spark.range(20_000).toDF("other"), {"key": "other"})
         loads = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]

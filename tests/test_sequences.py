@@ -69,7 +69,8 @@ def test_expanding_spread_survives_a_large_offset(spark):
 
 @pytest.mark.parametrize("decay", [0.9, 0.01])
 def test_exponential_smoothing(spark, series, any_group_size, decay):
-    found = windows.smooth_exponentially(ordered(to_spark(spark, series), "t", "k"), "v", decay, "s")
+    groups = ordered(to_spark(spark, series), "t", "k")
+    found = windows.smooth_exponentially(groups, "v", decay, "s")
     expected = series.groupby("k")["v"].ewm(alpha=1 - decay, ignore_na=True).mean()
     assert_columns(found.frame, {"s": expected})
 
@@ -79,7 +80,8 @@ def test_ranks(spark, series, any_group_size, descending):
     rules = {rule: rule for rule in ("average", "min", "max", "first", "dense")}
     found = rank(to_spark(spark, series), "v", "t", descending=descending, share="share", **rules)
     expected = {rule: series["v"].rank(method=rule, ascending=not descending) for rule in rules}
-    assert_columns(found, {**expected, "share": series["v"].rank(ascending=not descending, pct=True)})
+    expected["share"] = series["v"].rank(ascending=not descending, pct=True)
+    assert_columns(found, expected)
 
 
 def test_merge_asof(spark, any_group_size):
@@ -87,16 +89,23 @@ def test_merge_asof(spark, any_group_size):
 
     def events(count):
         minutes = sorted(chance.randint(0, 60) for _ in range(count))
-        return [(at, chance.choice("aab"), START + timedelta(minutes=m)) for at, m in enumerate(minutes)]
+        times = [START + timedelta(minutes=minute) for minute in minutes]
+        return [(number, chance.choice("aab"), time) for number, time in enumerate(times)]
 
     left = table(spark, "t int, k string, at timestamp_ntz", events(60))
     right = table(spark, "id int, k string, at timestamp_ntz", events(40))
+    variants = {
+        "plain": {},
+        "strict": {"allow_exact": False},
+        "close": {"tolerance": timedelta(minutes=2)},
+    }
     matches = {
-        f"{direction}_{exact}_{minutes}": Match(direction, exact, minutes and timedelta(minutes=minutes))
+        f"{direction}_{variant}": Match(direction, **options)
         for direction in ("backward", "forward", "nearest")
-        for exact, minutes in ((True, None), (False, None), (True, 2))
+        for variant, options in variants.items()
     }
-    found = merge_asof(left, right, left_order=["at", "t"], right_order=["at", "id"], by="k", **matches)
+    orders = {"left_order": ["at", "t"], "right_order": ["at", "id"]}
+    found = merge_asof(left, right, by="k", **orders, **matches)
     sides = left.toPandas(), right.toPandas()
     expected = {
         name: pd.merge_asof(

@@ -84,7 +84,7 @@ def test_lines_are_numbered_across_files_and_file_splits(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_files_give_back_every_short_text_of_awkward_characters(spark, tmp_path, file_format):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", "🙂"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "🙂"]
     texts = ["".join(chars) for n in range(4) for chars in itertools.product(alphabet, repeat=n)]
     times = itertools.cycle([datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), None])
     rows = [(at, next(times), text) for at, text in enumerate([*texts, "NULL", "null", "\\N", None])]
