@@ -55,7 +55,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
     elapsed = as_column(time).cast("timestamp_ntz") - wall_clock(EPOCH)
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", elapsed, F.lit(MICROSECOND))
 
 
 def step_number(time: ColumnOrName, step: timedelta) -> Column:

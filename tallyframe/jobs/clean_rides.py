@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.columns import not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import month_start
 from tallyframe.functions.missing import finite
 from tallyframe.jobs.publishing import account_for_rows, output_store
+from tallyframe.operators.combining import stack
 from tallyframe.operators.duplicates import count_copies
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.staging import cached
+from tallyframe.plans.ordered import ordered
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
 
@@ -32,16 +34,20 @@ def rides_clean_publish(spark: SparkSession, data_dir: str, output: str | None =
 
 def publish_clean_rides(rides: DataFrame, stations: DataFrame, store: Store) -> None:
     """Publish `rides` in folders by start month, `quarantine`, and the `counts` of all rows."""
-    with cached(clean_rides(rides, stations)) as cleaned, store.commit() as draft:
-        is_usable = F.col("reason").isNull()
-        kept = draft.replace("rides", cleaned.where(is_usable).drop("reason"), "start_month")
-        rejected = draft.replace("quarantine", cleaned.where(~is_usable))
-        repeated = cleaned.agg(statistics.total(F.col("copies") - 1)).first()[0]
+    repaired = repair_rides(rides, stations)
+    usable = repaired.where(F.col("reason").isNull()).drop("reason")
+    # One shuffle drops the copies and leaves each task a few long runs of a month to write.
+    months = ordered(usable, "ride_id", "start_month", count_copies="copies").frame
+    with store.commit() as draft:
+        kept = draft.replace("rides", months, "start_month", rebalance=False)
+        rejected = draft.replace("quarantine", count_copies(repaired.where(not_null("reason"))))
+        written = stack({name: draft.read(name) for name in ("rides", "quarantine")}, "table")
+        repeated = written.agg(statistics.total(F.col("copies") - 1)).first()[0]
         account_for_rows(draft, rides.count(), repeated=repeated, rejected=rejected, kept=kept)
 
 
-def clean_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:
-    """One repaired row per ride, with its `copies` and the `reason`, if any, not to use it."""
+def repair_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows with standard values, their `start_month`, and any `reason` not to use them."""
     station_cities = stations.select("station_id", F.col("city").alias("station_city"))
     method = F.lower(F.trim("pay_method"))
     repairs = {
@@ -56,7 +62,7 @@ def clean_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("duration_s") <= 0, "duration_s is not above 0")
         .when(F.col("city").isNull(), "city is unknown")
     )
-    placed = lookup(count_copies(rides), station_cities, "station_id", sample_from=rides)
+    placed = lookup(rides, station_cities, "station_id")
     return placed.withColumns(repairs).drop("station_city").withColumn("reason", reason)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import Names, aliased, as_names, choose, record
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import known
-from tallyframe.plans.joins import balanced_join
+from tallyframe.plans.joins import balanced_join, lookup
 from tallyframe.plans.staging import stage
 
 Keys = Names | Mapping[str, str]
@@ -78,6 +78,13 @@ def merge(
     return merged.withColumnRenamed("_found", indicator) if indicator else merged.drop("_found")
 
 
+def with_match(left: DataFrame, right: DataFrame, on: Keys, present: bool = True) -> DataFrame:
+    """The left rows whose key is `present` in `right`, or else absent. Null matches nothing."""
+    keys = _key_pairs(on)
+    listed = right.select(*aliased(keys)).distinct()
+    return lookup(left, listed, list(keys), "semi" if present else "anti")
+
+
 def merge_report(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """What a merge would do, from the counts per key and without running it. Null matches null.
 

@@ -99,24 +99,20 @@ def rolling(
             upper, lower = window.rowsBetween(_FIRST, 0), window.rowsBetween(_FIRST, -size)
             return F.sum(term).over(upper) - F.coalesce(F.sum(term).over(lower), F.lit(0))
 
-        n = by_difference(value.isNotNull().cast("int"))
-        total = F.when(n > 0, by_difference(value)) if sums_exactly else F.sum(value).over(span)
-        in_order = F.sort_array(F.collect_list(value).over(span))
-        options = {
-            "count": n,
-            "sum": total,
-            "mean": ratio(total, n),
-            "min": F.min(value).over(span),
-            "max": F.max(value).over(span),
-            "median": sorted_quantile(in_order, 0.5),
-            "var": F.var_samp(value).over(span),
-            "std": F.sqrt(F.var_samp(value).over(span)),
+        return {
+            "_n": by_difference(value.isNotNull().cast("int")),
+            "_sum": by_difference(value) if sums_exactly else F.sum(value).over(span),
+            "_low": F.min(value).over(span),
+            "_high": F.max(value).over(span),
+            "_variance": F.var_samp(value).over(span),
+            "_sorted": F.sort_array(F.collect_list(value).over(span)),
         }
-        fractions = [how for how in into.values() if not isinstance(how, str)]
-        options |= {str(p): sorted_quantile(in_order, p) for p in fractions}
-        return _when_enough(options, into, size if min_periods is None else min_periods)
 
-    return groups.windowed(build, before=size - 1)
+    fractions = {str(how): how for how in into.values() if not isinstance(how, str)}
+    fractions["median"] = 0.5
+    quantiles = {name: sorted_quantile("_sorted", p) for name, p in fractions.items()}
+    summed = groups.windowed(build, before=size - 1)
+    return _name_statistics(summed, quantiles, into, size if min_periods is None else min_periods)
 
 
 def expanding(
@@ -138,24 +134,16 @@ def expanding(
     # Squares are taken around the group's first value, so that a large offset cancels no digits.
     step = value.cast("double") - F.col("_origin").cast("double")
     moments = {"_steps": folds.total(step), "_squares": folds.total(step * step)}
-    groups = groups.scan(running=basics).scan(running=moments)
-
-    n = F.col("_n")
-    variance = ratio(F.abs(F.col("_squares") - ratio(F.col("_steps") ** 2, n)), n - 1)
-    options = {
-        "count": n,
-        "sum": F.col("_sum"),
-        "mean": ratio("_sum", n),
-        "min": F.col("_low"),
-        "max": F.col("_high"),
-        "median": F.col("_median"),
-        "var": variance,
-        "std": F.sqrt(variance),
-    }
+    around_mean = F.abs(F.col("_squares") - ratio(F.col("_steps") * F.col("_steps"), "_n"))
+    summed = (
+        groups.scan(running=basics)
+        .scan(running=moments)
+        .with_columns({"_variance": ratio(around_mean, F.col("_n") - 1)})
+        .drop("_origin", *moments)
+    )
     if "median" in into.values():
-        groups = running_median(groups, value, "_median")
-    results = _when_enough(options, into, min_periods)
-    return groups.with_columns(results).drop(*basics, *moments, "_median")
+        summed = running_median(summed, value, "_median")
+    return _name_statistics(summed, {"median": F.col("_median")}, into, min_periods)
 
 
 def rolling_span(
@@ -232,13 +220,27 @@ def smooth_exponentially(
     return groups.with_rows(smoothed.where(F.col("_n").isNotNull()).drop("_n", "_block", "_term"))
 
 
-def _when_enough(options: dict[str, Column], into: dict, min_periods: int) -> dict[str, Column]:
+def _name_statistics(
+    summed: OrderedGroups, quantiles: dict[str, Column], into: dict, min_periods: int
+) -> OrderedGroups:
+    """Turn the working columns of `rolling` and `expanding` into the statistics asked for."""
+    options = {
+        "count": F.col("_n"),
+        "sum": F.col("_sum"),
+        "mean": ratio("_sum", "_n"),
+        "min": F.col("_low"),
+        "max": F.col("_high"),
+        "var": F.col("_variance"),
+        "std": F.sqrt("_variance"),
+        **quantiles,
+    }
+    has_enough = F.col("_n") >= max(min_periods, 1)
     results = {}
     for name, how in into.items():
         result = choose(options, str(how), name)
-        has_enough = options["count"] >= min_periods
         results[name] = result if how == "count" else F.when(has_enough, result)
-    return results
+    working = ("_n", "_sum", "_low", "_high", "_variance", "_sorted", "_median")
+    return summed.with_columns(results).drop(*working)
 
 
 def _span_totals_in_place(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class Cuts:
     places: list[tuple[int, str]]
     has_flood: bool = False
 
-    @property
+    @cached_property
     def hot(self) -> Column | None:
         """True on the rows of groups that are cut; None if there are no such groups."""
         groups = sorted({group for group, _ in self.places})

@@ -31,25 +31,40 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def ordered(
-    frame: DataFrame, order_by: Names, by: Names = (), *, drop_copies: bool = False
+    frame: DataFrame,
+    order_by: Names,
+    by: Names = (),
+    *,
+    drop_copies: bool = False,
+    count_copies: str | None = None,
 ) -> OrderedGroups:
     """Group `frame` by `by` and order each group by `order_by`, ascending with nulls first.
 
-    `order_by` should tell all rows of a group apart; end it with an id. With `drop_copies`, rows
-    that it cannot tell apart must be exact copies, and count once; that usually costs no shuffle
-    of its own. A null key forms a group like any other.
+    `order_by` should tell all rows of a group apart; end it with an id. A null key forms a group
+    like any other. The keys are counted and sampled at once, so stage a costly `frame` first.
+
+    With `drop_copies`, rows that the order cannot tell apart must be exact copies, and count once.
+    That usually costs no shuffle of its own. `count_copies` does the same, and names a column for
+    their number.
     """
     by, order_by = as_names(by), as_names(order_by)
     cuts = choose_cuts(frame, by, order_by, SplitRule.for_table(frame.sparkSession, frame.count()))
-    if drop_copies and cuts.has_flood:
-        # No cut can divide a flood of copies, so they must be reduced before any shuffle.
-        frame, drop_copies = frame.distinct(), False
     groups = OrderedGroups(cuts.number_slices(frame, SLICE), by, order_by, cuts.hot)
-    if not drop_copies:
+    if not (drop_copies or count_copies):
         return groups
-    key = F.struct(*order_by)
-    marked = groups.rows.withColumn("_copy", F.lag(key).over(groups.window()).eqNullSafe(key))
-    return groups.with_rows(marked.where(~F.col("_copy")).drop("_copy"))
+
+    if cuts.has_flood:
+        # No cut can divide a flood of copies, so they must be reduced before any shuffle.
+        rows = groups.rows.groupBy(*groups.rows.columns).agg(F.count("*").alias("_copies"))
+    else:
+        key, window = F.struct(*order_by), groups.window()
+        marks = {
+            "_copies": F.count("*").over(window.rangeBetween(0, 0)),
+            "_repeats": F.lag(key).over(window).eqNullSafe(key),
+        }
+        rows = groups.rows.withColumns(marks).where(~F.col("_repeats")).drop("_repeats")
+    rows = rows.withColumnRenamed("_copies", count_copies) if count_copies else rows.drop("_copies")
+    return groups.with_rows(rows)
 
 
 def ordered_summary(summary: DataFrame, order_by: Names, by: Names = ()) -> OrderedGroups:

@@ -145,8 +145,7 @@ def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides booked more than once, and which survive when keeping the first, the last or none."""
     booking = ["rider_id", "vehicle_id", "started_at"]
     rides = read_table(spark, data_dir, "rides", "ride_id", *booking)
-    bookings = ordered(rides, "ride_id", booking)
-    bookings = bookings.with_rows(duplicates.count_copies(bookings.rows))
+    bookings = ordered(rides, "ride_id", booking, count_copies="copies")
     return duplicates.mark_duplicates(bookings).select(
         "ride_id",
         "copies",

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType, TimestampType
 
 from tallyframe.columns import ColumnOrName, as_column, record
+from tallyframe.functions.dates import parse_time
 from tallyframe.functions.text import empty_to_null
 from tallyframe.plans.numbering import number_stored_rows
 from tallyframe.plans.staging import computed_once, stage
@@ -38,6 +40,23 @@ class Layout:
     fields: Sequence[Field]
     separator: str = ","
 
+    @classmethod
+    def of(
+        cls, schema: StructType | str, separator: str = ",", times: str = "yyyy-MM-dd"
+    ) -> Layout:
+        """A layout in which every field is optional and parsed by its declared type.
+
+        `times` is the layout of all dates and times, as for `dates.parse_time`.
+        """
+
+        def parser(kind: DataType) -> Callable[[Column], Column]:
+            if isinstance(kind, (DateType, TimestampNTZType, TimestampType)):
+                return lambda text: parse_time(text, times).cast(kind)
+            return lambda text: text.try_cast(kind)
+
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return cls([Field(field.name, parser(field.dataType)) for field in schema], separator)
+
     @property
     def header(self) -> str:
         return self.separator.join(field.name for field in self.fields)
@@ -47,6 +66,12 @@ class Layout:
         return ~as_column(line).isin("", self.header)
 
 
+def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Every data line of a folder of CSV files, as `read_lines` and `parse_delimited` give it."""
+    lines = read_lines(spark, folder).where(layout.holds_data("raw_line"))
+    return parse_delimited(lines, "raw_line", layout)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder, as `line_id`, `file_name` and `raw_line`.
 

@@ -122,9 +122,14 @@ class Draft:
         frame: DataFrame,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ) -> int:
-        """Make `frame` the whole table. A large partition is written by several tasks."""
-        if partition_by:
+        """Make `frame` the whole table.
+
+        Rows are first gathered by partition, a large one in several tasks, to avoid many small
+        files. Turn off `rebalance` if they already lie that way.
+        """
+        if partition_by and rebalance:
             frame = frame.hint("rebalance", partition_by)
         self.state.tables.pop(table, None)
         return self._write(table, frame, partition_by, file_format)

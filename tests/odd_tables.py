@@ -28,7 +28,8 @@ PAY_METHODS += ["", "\tx", None]
 CODES = [None, None, None, "", "other", "a", "A", "a ", *"bcdefghijklm"]
 VOUCHERS = [None, "a", "a", "b", "z", ""]
 NAMES = [" anna-maria  o'neil\t", "ИВАН\u00a0пЕТРОВ", "rene\u0301e x2y", "\r\n", "", "ⅷ th", None]
-MAILS = [" A@Mail.Example\u00a0", "a@b@c.test", "@x.test", "a@", "none", "я@Почта.test\n", " ", None]
+MAILS = [" A@Mail.Example\u00a0", "a@b@c.test", "@x.test", "a@", "я@Почта.test\n"]
+MAILS += ["none", " ", None]
 BIRTHS = [" 29.02.2000 ", "29.02.1900", "7.3.1990", "01.01.0000", "01.01.0001", "10.10.1582"]
 BIRTHS += ["", None]
 HEIGHTS = ["170", " +1.7e2 ", ".5", "5."]

@@ -149,6 +149,11 @@ def test_merge_can_keep_null_keys_apart(sides):
     assert_rows(merged.where("k IS NULL"), [(None, 1, None), (None, None, 10)])
 
 
+def test_rows_with_and_without_a_match(sides):
+    assert_rows(combining.with_match(*sides, "k"), [("x", 2), ("x", 3)])
+    assert_rows(combining.with_match(*sides, "k", present=False), [(None, 1), ("y", 4)])
+
+
 def test_merge_stops_at_an_unexpected_cardinality(sides):
     assert combining.merge(*sides, "k", validate="m:1").count() == 3
     with pytest.raises(combining.CardinalityError, match="found m:1.*left"):

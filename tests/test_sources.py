@@ -1,14 +1,14 @@
 """Strict readers, lossless files and the store. All records are made up, many broken on purpose."""
 
 import itertools
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tallyframe.jobs.app_events import PAYLOAD_SCHEMA
 from tallyframe.operators.reshaping import flatten
-from tallyframe.sources.delimited import Field, Layout, parse_delimited, read_lines
+from tallyframe.sources.delimited import Field, Layout, parse_delimited, read_csv, read_lines
 from tallyframe.sources.files import FORMATS, read_files, write_files
 from tallyframe.sources.json_lines import parse_json_lines
 from tallyframe.sources.store import Store
@@ -20,7 +20,7 @@ ACCEPTED_JSON = {
     '{"Device":1,"device":{"OS":1,"app":null},"flags":null}': {},
     '{"device":{"os":"\\u0041\\n\\"\\\\\\ud83d\\ude42"}}': {"device_os": 'A\n"\\🙂'},
     '{"\\u0064evice":{"os":""}}': {"device_os": ""},
-    '{"device":{"os":"a b\\/"}}': {"device_os": "a b/"},
+    '{"device":{"os":"a\u2028b\\/"}}': {"device_os": "a\u2028b/"},
     '{"device":7,"device":{"os":"last"}}': {"device_os": "last"},
     '{"device":{"os":"first"},"device":{}}': {},
     '{"latency_ms":5,"latency_ms":null}': {},
@@ -31,7 +31,8 @@ ACCEPTED_JSON = {
     '{"trace":"' + "x\\n" * 100_000 + '","latency_ms":1}': {"latency_ms": 1},
 }
 MALFORMED_JSON = [
-    *(None, "", " ", "null", "5", '"{}"', "[]", "[{}]", "{} {}", "{},{}", "{}x", "{}]", '{},"end"]'),
+    *(None, "", " ", "null", "5", '"{}"', "[]", "[{}]"),
+    *("{} {}", "{},{}", "{}x", "{}]", '{},"end"]'),
     *('{"a":1', '{"a":"cut', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}'),
     *('{"a":"\\x"}', '{"a":1}//', '{},{"end":"end"}]'),
 ]
@@ -68,10 +69,22 @@ def test_delimited_lines(spark):
         ('"a" |1', "stray or unclosed quote", None, None),
         ('a|1|"', "stray or unclosed quote", None, None),
     ]
-    parsed = parse_delimited(table(spark, "line string", [row[0] for row in expected]), "line", layout)
+    lines = table(spark, "line string", [row[0] for row in expected])
+    parsed = parse_delimited(lines, "line", layout)
     assert_rows(parsed.select("line", "reason", "name", "n"), expected)
 
 
+def test_a_folder_is_read_by_a_declared_schema(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("day;n\n31.12.2024;4\n\n2024-12-31;4\n;four\n")
+    found = read_csv(spark, str(tmp_path), Layout.of("day date, n int", ";", "dd.MM.yyyy"))
+    expected = [
+        (2, None, date(2024, 12, 31), 4),
+        (4, "day is not valid", None, None),
+        (5, "n is not valid", None, None),
+    ]
+    assert_rows(found.select("line_id", "reason", "day", "n"), expected)
+
+
 def test_lines_are_numbered_across_files_and_file_splits(spark, tmp_path):
     files = {"a.csv": [f"line {at}" for at in range(900)], "b.csv": ["", "last"]}
     for name, lines in files.items():
@@ -87,7 +100,8 @@ def test_files_give_back_every_short_text_of_awkward_characters(spark, tmp_path,
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "🙂"]
     texts = ["".join(chars) for n in range(4) for chars in itertools.product(alphabet, repeat=n)]
     times = itertools.cycle([datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), None])
-    rows = [(at, next(times), text) for at, text in enumerate([*texts, "NULL", "null", "\\N", None])]
+    texts += ["NULL", "null", "\\N", None]
+    rows = [(at, next(times), text) for at, text in enumerate(texts)]
     frame, path = table(spark, "id int, at timestamp_ntz, text string", rows), str(tmp_path / "out")
     assert write_files(frame, path, file_format) == len(rows)
     assert_rows(read_files(spark, path, frame.schema, file_format), rows)

@@ -59,11 +59,13 @@ def test_hours_count_each_ride_once_across_batches_and_a_stop(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "rides")
     paid = ride(1, NOON + timedelta(minutes=59), city="A", fare=Decimal("2.50"), duration_s=60)
     inbox.deliver(paid, paid, ride(2))
-    inbox.deliver(paid, ride(3, city="A", fare=Decimal("1.00"), duration_s=9), ride(4, LAST_YEAR, city=""))
+    cheap = ride(3, city="A", fare=Decimal("1.00"), duration_s=9)
+    inbox.deliver(paid, cheap, ride(4, LAST_YEAR, city=""))
     inbox.deliver()
     with stop_before_commit(2), pytest.raises(StreamingQueryException):
         start_hourly_summary(inbox.stream(), inbox.output).awaitTermination()
-    assert_rows(read_hourly_summary(inbox.store).select("city", "rides"), [("A", 1), ("unknown", 1)])
+    so_far = read_hourly_summary(inbox.store).select("city", "rides")
+    assert_rows(so_far, [("A", 1), ("unknown", 1)])
 
     start_hourly_summary(inbox.stream(), inbox.output).awaitTermination()
     expected = [
@@ -92,7 +94,8 @@ def test_a_late_reading_counts_but_replaces_no_newer_value(spark, tmp_path):
     inbox.deliver(reading(5, 1, NOON, battery_pct=NAN, lock_state="riding"), reading(6, 2, NOON))
     start_vehicle_state(inbox.stream(), inbox.output, buckets=3).awaitTermination()
 
-    inbox.deliver(reading(4, 1, NOON, lock_state="locked"), reading(9, 1, LAST_YEAR, battery_pct=80.0))
+    late = reading(9, 1, LAST_YEAR, battery_pct=80.0)
+    inbox.deliver(reading(4, 1, NOON, lock_state="locked"), late)
     cli.main(["stream", "vehicle_state", "--inbox", str(inbox.folder), "--output", inbox.output])
     expected = [(1, 3, NOON, 80.0, LAST_YEAR, "riding"), (2, 1, NOON, None, None, None)]
     assert_rows(read_vehicle_state(inbox.store), expected)
