@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import month_start
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.reshaping import flatten
-from tallyframe.plans.staging import cached
+from tallyframe.plans.staging import staged
 from tallyframe.sources.json_lines import parse_json_lines
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
@@ -36,8 +36,9 @@ def app_log_flatten(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def publish_app_events(log: DataFrame, store: Store) -> None:
     """Publish `events` in folders by month, and `quarantine`. A repeated event counts once."""
-    parsed = parse_json_lines(log.distinct(), "payload", PAYLOAD_SCHEMA)
-    with cached(parsed), store.commit() as draft:
+    checked = parse_json_lines(log.distinct(), "payload", PAYLOAD_SCHEMA)
+    checked = checked.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
+    with staged(checked) as parsed, store.commit() as draft:
         month = month_start("logged_at").alias("log_month")
         good = flatten(parsed.where("accepted").select(*ENVELOPE, "record.*", month))
         draft.replace("events", good, partition_by="log_month")

@@ -12,7 +12,7 @@ from tallyframe.functions.numbers import ratio
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.combining import stack
 from tallyframe.operators.quantiles import quantiles
-from tallyframe.plans.staging import cached
+from tallyframe.plans.staging import staged
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
 
@@ -36,11 +36,11 @@ def chart_tables_publish(
 
 def publish_charts(rides: DataFrame, store: Store) -> None:
     """Publish all charts in one commit, from the rides that have a city and a positive duration."""
-    usable = rides.where(not_null("city") & (F.col("duration_s") > 0)).distinct().drop("ride_id")
-    with cached(usable), store.commit() as draft:
+    usable = rides.where(not_null("city") & (F.col("duration_s") > 0))
+    with staged(usable.distinct().drop("ride_id")) as unique, store.commit() as draft:
         for chart, build in CHARTS.items():
             typed = [F.col(name).cast(kind) for name, kind in CHART_COLUMNS.items()]
-            draft.replace(chart, build(usable).select(*typed))
+            draft.replace(chart, build(unique).select(*typed))
 
 
 def _mean_duration_bars(rides: DataFrame) -> DataFrame:

@@ -24,10 +24,13 @@ def reviews_export_round_trip(
 
 
 def export_in_all_formats(frame: DataFrame, partition_by: str, store: Store) -> None:
-    """Publish one table per file format, named after it, in place of an earlier export."""
+    """Publish one table per file format, named after it, in place of an earlier export.
+
+    Rows are not shuffled, so `partition_by` should have only a few values.
+    """
     with store.commit() as draft:
         for name in FORMATS:
-            draft.replace(name, frame, partition_by, file_format=name)
+            draft.replace(name, frame, partition_by, file_format=name, rebalance=False)
 
 
 REVIEWS_EXPORT_ROUND_TRIP_SQL = """

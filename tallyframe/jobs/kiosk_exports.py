@@ -12,7 +12,7 @@ from tallyframe.jobs.publishing import account_for_rows, output_store
 from tallyframe.operators.duplicates import drop_duplicates
 from tallyframe.operators.quantiles import quantiles
 from tallyframe.plans.joins import balanced_join
-from tallyframe.plans.staging import cached, stage
+from tallyframe.plans.staging import stage, staged
 from tallyframe.sources.delimited import Field, Layout, parse_delimited, read_lines
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
@@ -49,8 +49,9 @@ def ingest_lines(lines: DataFrame, store: Store) -> None:
     """Publish `rentals` in folders by start month, `quarantine`, and the `counts` of both."""
     holds_data = KIOSK_LAYOUT.holds_data("raw_line")
     read, skipped = lines.agg(F.count("*"), F.count_if(~holds_data)).first()
-    parsed = parse_delimited(lines.where(holds_data), "raw_line", KIOSK_LAYOUT)
-    with cached(parsed), store.commit() as draft:
+    checked = parse_delimited(lines.where(holds_data), "raw_line", KIOSK_LAYOUT)
+    checked = checked.withColumn("raw_line", F.when(~F.col("accepted"), F.col("raw_line")))
+    with staged(checked) as parsed, store.commit() as draft:
         month = month_start("started").alias("start_month")
         good = parsed.where("accepted").select("line_id", *FIELDS, month)
         bad = parsed.where("NOT accepted").select("line_id", "file_name", "raw_line", "reason")
@@ -65,7 +66,7 @@ WITH split AS (
            [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
             FOR f IN regexp_extract_all(raw_line || ';', '("(?:[^"]|"")*"|[^";]*);', 1)] AS f
     FROM export_lines WHERE raw_line NOT IN ('', 'ticket;started;station;minutes;fare;remark')
-), judged AS (
+), checked AS (
     SELECT *, try_strptime(f[2], '%d.%m.%Y %H:%M') AS started,
            CASE WHEN NOT well_quoted THEN 'stray or unclosed quote'
                 WHEN len(f) <> 6 THEN 'expected 6 fields, found ' || len(f)
@@ -80,12 +81,12 @@ WITH split AS (
 ), typed AS (
     SELECT line_id, f[1] AS ticket, started, f[3] AS station, f[4]::INTEGER AS minutes,
            replace(f[5], ',', '.')::DECIMAL(10, 2) AS fare, f[6] AS remark
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
 )"""
 
 EXPORT_INGEST_SQL = f"""{_PARSED_LINES_SQL}
 SELECT line_id, reason IS NULL AS accepted, reason, typed.* EXCLUDE (line_id)
-FROM judged LEFT JOIN typed USING (line_id)
+FROM checked LEFT JOIN typed USING (line_id)
 """
 
 

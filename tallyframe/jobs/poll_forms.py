@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.reshaping import pivot, rows_of_repeated_cells
-from tallyframe.plans.staging import cached
+from tallyframe.plans.staging import staged
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
 
@@ -28,11 +28,11 @@ def publish_forms(answers: DataFrame, store: Store, strict: bool = False) -> Non
 
     Exact copies of a row are not a second answer.
     """
-    answers = answers.where(F.col("question").isin(*QUESTIONS)).distinct()
-    with cached(answers), store.commit() as draft:
-        forms = pivot(answers, "response_id", "question", "answer", QUESTIONS, strict)
+    asked = answers.where(F.col("question").isin(*QUESTIONS))
+    with staged(asked.distinct()) as unique, store.commit() as draft:
+        forms = pivot(unique, "response_id", "question", "answer", QUESTIONS, strict)
         draft.replace("forms", forms)
-        repeated = rows_of_repeated_cells(answers, "response_id", "question")
+        repeated = rows_of_repeated_cells(unique, "response_id", "question")
         draft.replace("repeated_answers", repeated)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import Names
 from tallyframe.sources.files import read_files, write_files
-from tallyframe.sources.folders import Folder
+from tallyframe.sources.folders import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"tallyframe-{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def stage(frame: DataFrame, partition_by: Names = ()) -> DataFrame:
@@ -45,18 +42,17 @@ def stage(frame: DataFrame, partition_by: Names = ()) -> DataFrame:
 
 def stage_counted(frame: DataFrame, partition_by: Names = ()) -> tuple[DataFrame, int]:
     """Like `stage`, and count the rows while they are written."""
-    path = f"{scratch_folder(frame.sparkSession, 'stage')}/rows"
-    rows = write_files(frame, path, "parquet", partition_by)
-    return read_files(frame.sparkSession, path, frame.schema), rows
+    return _stage_in(scratch_folder(frame.sparkSession, "stage"), frame, partition_by)
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for the length of a block. Lost parts are computed again."""
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, but the scratch table is removed as soon as the block ends."""
+    folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "stage")
     try:
-        yield frame.persist()
+        yield _stage_in(folder.path, frame)[0]
     finally:
-        frame.unpersist()
+        folder.remove()
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -66,3 +62,8 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     it uses, as often as it is used. It leaves the output of a generator alone.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def _stage_in(folder: str, frame: DataFrame, partition_by: Names = ()) -> tuple[DataFrame, int]:
+    rows = write_files(frame, f"{folder}/rows", "parquet", partition_by)
+    return read_files(frame.sparkSession, f"{folder}/rows", frame.schema), rows

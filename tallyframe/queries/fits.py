@@ -45,8 +45,8 @@ def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chance of four or five stars changes with top speed, per vehicle kind."""
     rated = read_table(spark, data_dir, "rides").where(F.col("rating").between(1, 5))
-    judged = rated.withColumn("is_good", F.col("rating") >= 4)
-    fits = trends.logistic_trend(judged, "top_speed", "is_good", "vehicle_kind")
+    marked = rated.withColumn("is_good", F.col("rating") >= 4)
+    fits = trends.logistic_trend(marked, "top_speed", "is_good", "vehicle_kind")
     return fits.withColumnRenamed("n_true", "n_good")
 
 

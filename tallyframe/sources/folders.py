@@ -27,13 +27,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith("."))
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(self._location, name))
         try:
@@ -52,3 +45,16 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(hidden, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in `parent`, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tallyframe-{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.columns import Names, aliased, as_names
-from tallyframe.plans.staging import cached
+from tallyframe.plans.staging import staged
 from tallyframe.sources.files import read_files, write_files
 from tallyframe.sources.folders import Folder
 
@@ -156,12 +156,10 @@ class Draft:
         the partitions that it touches are read and rewritten, each by one task, so choose a
         partitioning that keeps them small.
         """
-        with cached(changes):
-            rows = changes
+        with staged(changes) as rows:
             if table in self.state.tables:
-                touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-                stored = self.read(table).where(F.col(partition_by).isin(touched))
-                rows = stored.unionByName(changes)
+                touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
+                rows = rows.unionByName(self.read(table).where(F.col(partition_by).isin(touched)))
             groups = rows.repartition(partition_by).groupBy(partition_by, *as_names(keys))
             return self.replace_partitions(table, groups.agg(*aliased(combine)), partition_by)
 

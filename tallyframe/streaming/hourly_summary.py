@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import HOUR, floor_time, month_start, wall_clock
 from tallyframe.operators.inspection import value_ranges
-from tallyframe.plans.staging import cached
+from tallyframe.plans.staging import staged
 from tallyframe.sources.store import Draft, Store
 from tallyframe.streaming.live import fold_into_store
 
@@ -30,7 +30,7 @@ def _add_rides(batch: DataFrame, draft: Draft) -> None:
         "revenue": F.sum("revenue").cast("decimal(20,2)"),
         "longest_s": F.max("longest_s"),
     }
-    with cached(_unseen(batch, draft)) as rides:
+    with staged(_unseen(batch, draft)) as rides:
         hours = rides.fillna({"city": "unknown"}).groupBy(
             month_start("started_at").alias("month"),
             "city",
