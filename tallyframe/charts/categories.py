@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, as_names, not_null, record
-from tallyframe.functions.missing import is_missing
+from tallyframe.functions.missing import is_missing, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
 from tallyframe.operators.sorting import descending, first_rows
@@ -39,15 +39,18 @@ def top_categories(
     return bars.withColumn("share", ratio("total", sums.agg(F.sum("total")).scalar()))
 
 
-def stacked_counts(frame: DataFrame, bar: str, segment: str, levels: Sequence) -> DataFrame:
+def stacked_bars(
+    frame: DataFrame, bar: str, segment: str, levels: Sequence, weight: str | None = None
+) -> DataFrame:
     """For each bar a segment per level, stacked in the given order; other values are left out.
 
     A segment has its height `n` and base `n_below`, and both as `share` and `share_below` of the
-    bar, for a chart that ends at 100%.
+    bar, for a chart that ends at 100%. Heights count the rows, or else sum their `weight`.
     """
     levels = list(levels)
     used = frame.where(not_null(bar) & F.col(segment).isin(levels))
-    counts = used.groupBy(bar, segment).agg(F.count("*").alias("n"))
+    height = F.sum(known(frame, weight)) if weight else F.count("*")
+    counts = used.groupBy(bar, segment).agg(height.alias("n"))
     cells = fill_levels(counts, bar, segment, F.lit(levels)).fillna({"n": 0})
     whole = Window.partitionBy(bar)
     below = F.sum("n").over(whole.orderBy(F.array_position(F.lit(levels), F.col(segment))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, as_names, not_null, record
 from tallyframe.functions import statistics
-from tallyframe.functions.categories import Bins
+from tallyframe.functions.categories import Bins, EvenBins
 from tallyframe.functions.missing import finite, measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
@@ -31,29 +31,33 @@ KERNEL_REACH = 14
 MIN_DENSITY = 1e-12
 
 
-def histogram(frame: DataFrame, column: str, bins: int | Bins, by: Names = ()) -> DataFrame:
+def histogram(
+    frame: DataFrame, column: str, bins: int | Sequence[float], by: Names = ()
+) -> DataFrame:
     """Counts `n` per group on shared bins, empty ones included, with density and cumulative share.
 
-    A number of bins spans all values, which takes one more pass. Given `Bins`, values outside
-    them are left out.
+    A number of `bins` spans all values evenly, which takes one more pass. Given their edges
+    instead, values outside them are left out.
     """
     by = as_names(by)
     used = measured(frame, by, column)
-    if isinstance(bins, Bins):
-        used = used.where(F.col(column).between(bins.low, bins.high))
+    if isinstance(bins, int):
+        axis = EvenBins.spanning(*value_ranges(used, column).get(column, (0, 0)), bins)
     else:
-        bins = Bins.spanning(*value_ranges(used, column).get(column, (0, 0)), bins)
-    counts = used.groupBy(*by, bins.index(column).alias("bin")).agg(F.count("*").alias("n"))
-    cells = fill_levels(counts, by, "bin", range(bins.count)).fillna({"n": 0})
+        axis = Bins(bins)
+        used = used.where(axis.holds(column))
+    counts = used.groupBy(*by, axis.index(column).alias("bin")).agg(F.count("*").alias("n"))
+    cells = fill_levels(counts, by, "bin", range(axis.count)).fillna({"n": 0})
     group = Window.partitionBy(*by)
     total = F.sum("n").over(group)
+    low, high = axis.edge("bin"), axis.edge(F.col("bin") + 1)
     return cells.select(
         *by,
         "bin",
-        bins.lower_edge("bin").alias("bin_low"),
-        (bins.lower_edge("bin") + bins.width).alias("bin_high"),
+        low.alias("bin_low"),
+        high.alias("bin_high"),
         "n",
-        ratio("n", total * bins.width).alias("density"),
+        ratio("n", total * (high - low)).alias("density"),
         ratio(F.sum("n").over(group.orderBy("bin")), total).alias("cumulative_share"),
     )
 
@@ -65,7 +69,7 @@ def pair_histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> Data
     """
     numbers = frame.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
     ranges = value_ranges(numbers, *columns)
-    axes = {name: Bins.spanning(*ranges.get(name, (0, 0)), bins) for name in columns}
+    axes = {name: EvenBins.spanning(*ranges.get(name, (0, 0)), bins) for name in columns}
     pairs = list(combinations(columns, 2))
 
     binned = numbers.select(*(axes[name].index(name).alias(name) for name in columns))
@@ -81,8 +85,8 @@ def pair_histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> Data
             y=F.lit(y),
             x_bin=x_bin,
             y_bin=y_bin,
-            x_low=axes[x].lower_edge(x_bin),
-            y_low=axes[y].lower_edge(y_bin),
+            x_low=axes[x].edge(x_bin),
+            y_low=axes[y].edge(y_bin),
         )
         for at, (x, y) in enumerate(pairs)
     ]

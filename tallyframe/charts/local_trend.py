@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.charts.trends import scatter_points
 from tallyframe.columns import doubles
 from tallyframe.functions import statistics
-from tallyframe.functions.categories import Bins
+from tallyframe.functions.categories import EvenBins
 from tallyframe.functions.numbers import clip, ratio
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.operators.quantiles import accumulate_counts, value_at
@@ -34,22 +35,32 @@ def local_trend(
     sums = stage(rows.groupBy("_x").agg(F.count("*").alias("count"), F.sum("_y").alias("_y")))
     low, high = value_ranges(sums, "_x").get("_x", (0.0, 0.0))
     grid = low + np.arange(points) * (high - low) / (points - 1)
-    radii = _radii(sums, grid, share)
-
-    near = sums.select("*", F.posexplode(doubles(grid)).alias("point", "x"))
-    near = near.withColumn("radius", F.get(doubles(radii), "point"))
-    u = F.col("_x") - F.col("x")
-    near = near.withColumn("_w", F.when(F.abs(u) < F.col("radius"), _tricube(u / F.col("radius"))))
-    w, count, y_sum = F.col("_w"), F.col("count"), F.col("_y")
+    near = _at_each_point(sums, grid)
+    near = near.withColumn("radius", _per_point(_radii(sums, grid, share)))
+    offset = F.col("_x") - F.col("x")
+    weight = F.when(F.abs(offset) < F.col("radius"), _tricube(offset / F.col("radius")))
+    lines = near.withColumn("_w", weight).groupBy("point", "x", "radius")
+    w, count = F.col("_w"), F.col("count")
 
     def mean(term: Column) -> Column:
         return ratio(F.sum(w * term), F.sum(w * count))
 
-    mean_u, mean_y = mean(count * u), mean(y_sum)
-    slope = ratio(mean(y_sum * u) - mean_u * mean_y, mean(count * u * u) - mean_u * mean_u)
-    has_line = statistics.varies(F.when(w > 0, F.col("_x")))
-    fitted = F.when(has_line, mean_y - F.coalesce(slope, F.lit(0.0)) * mean_u)
-    return near.groupBy("point", "x", "radius").agg(fitted.alias("fitted"))
+    # A first pass finds each line's centre, so that the sums of the second cancel no digits.
+    centres = sorted(lines.agg(F.coalesce(mean(count * F.col("_x")), F.lit(0.0))).collect())
+    centre = _per_point(row[-1] for row in centres)
+    u = F.col("_x") - centre
+    mean_u, mean_y = mean(count * u), mean(F.col("_y"))
+    slope = ratio(mean(F.col("_y") * u) - mean_u * mean_y, mean(count * u * u) - mean_u * mean_u)
+    fitted = mean_y + slope * (F.col("x") - centre - mean_u)
+    return lines.agg(F.when(statistics.varies(F.when(w > 0, F.col("_x"))), fitted).alias("fitted"))
+
+
+def _at_each_point(sums: DataFrame, grid: np.ndarray) -> DataFrame:
+    return sums.select("*", F.posexplode(doubles(grid)).alias("point", "x"))
+
+
+def _per_point(values: Iterable[float]) -> Column:
+    return F.get(doubles(values), "point")
 
 
 def _tricube(offset: Column) -> Column:
@@ -63,7 +74,7 @@ def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
     A histogram of x brackets the distance. Clipping all distances to that bracket leaves the
     answer as it is, and collapses nearly all of them to two values before the shuffle.
     """
-    bins = Bins.spanning(grid[0], grid[-1], BRACKET_BINS)
+    bins = EvenBins.spanning(grid[0], grid[-1], BRACKET_BINS)
     histogram = sums.groupBy(bins.index("_x")).agg(F.min("_x"), F.max("_x"), F.sum("count"))
     _, starts, ends, counts = (column.to_numpy() for column in histogram.toArrow().columns)
     if not len(counts):
@@ -79,10 +90,9 @@ def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
     if np.array_equal(least, most):
         return most
 
-    spread = sums.select("*", F.posexplode(doubles(grid)).alias("point", "x"))
-    bracket = (F.get(doubles(end), "point") for end in (least, most))
-    distance = clip(F.abs(F.col("_x") - F.col("x")), *bracket)
-    tallies = spread.groupBy("point", distance.alias("value")).agg(F.sum("count").alias("count"))
+    distance = clip(F.abs(F.col("_x") - F.col("x")), _per_point(least), _per_point(most))
+    tallies = _at_each_point(sums, grid).groupBy("point", distance.alias("value"))
+    tallies = tallies.agg(F.sum("count").alias("count"))
     distances = accumulate_counts(tallies, "point").frame
     found = distances.groupBy("point").agg(F.max(value_at(F.lit(wanted - 1))))
     return np.array([radius for _, radius in sorted(found.collect())])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.columns import ColumnOrName, as_column
+from tallyframe.columns import ColumnOrName, as_column, doubles
 
 
 def replace_values(value: ColumnOrName, dictionary: Mapping[Any, Any]) -> Column:
@@ -60,26 +61,37 @@ def cut(
 
 @dataclass(frozen=True)
 class Bins:
-    """Histogram bins of equal width. Each includes its lower edge, and the last one both."""
+    """Histogram bins between rising edges. Each includes its lower edge, and the last one both."""
 
-    low: float
-    high: float
-    count: int
+    edges: Sequence[float]
+
+    @property
+    def count(self) -> int:
+        return len(self.edges) - 1
+
+    def holds(self, value: ColumnOrName) -> Column:
+        return as_column(value).between(self.edges[0], self.edges[-1])
+
+    def index(self, value: ColumnOrName) -> Column:
+        """The bin, from 0, of a value that the bins hold; null for null."""
+        return cut(value, [*self.edges[:-1], math.inf], range(self.count), right=False)
+
+    def edge(self, index: ColumnOrName) -> Column:
+        """The lower edge of a bin, which is the upper edge of the one before."""
+        return F.get(doubles(self.edges), index)
+
+
+class EvenBins(Bins):
+    """Bins of equal width, in which a value is placed by arithmetic, however many there are."""
 
     @classmethod
-    def spanning(cls, low: float, high: float, count: int) -> Bins:
+    def spanning(cls, low: float, high: float, count: int) -> EvenBins:
         """Bins from `low` to `high`; a single value gets a range of width 1 around it."""
         margin = 0.5 if low == high else 0.0
-        return cls(float(low) - margin, float(high) + margin, count)
-
-    @property
-    def width(self) -> float:
-        return (self.high - self.low) / self.count
+        low, high = float(low) - margin, float(high) + margin
+        return cls([*(low + index * (high - low) / count for index in range(count)), high])
 
     def index(self, value: ColumnOrName) -> Column:
-        """The bin, from 0, of a value within the range; null for null."""
-        scaled = ((as_column(value) - self.low) * self.count) / (self.high - self.low)
+        low, high = self.edges[0], self.edges[-1]
+        scaled = ((as_column(value) - low) * self.count) / (high - low)
         return F.when(scaled >= self.count, self.count - 1).otherwise(F.floor(scaled)).cast("int")
-
-    def lower_edge(self, index: ColumnOrName) -> Column:
-        return self.low + as_column(index) * self.width

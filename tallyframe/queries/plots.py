@@ -49,7 +49,7 @@ FROM codes GROUP BY place
 def stacked_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of star ratings in each city, for a grouped, stacked or 100% bar chart."""
     rides = unique_rides(spark, data_dir, "city", "rating")
-    return categories.stacked_counts(rides, "city", "rating", STARS)
+    return categories.stacked_bars(rides, "city", "rating", STARS)
 
 
 STACKED_BAR_SQL = """

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,7 @@ class StoredTable:
     file_format: str
     partition_by: str | None
     folders: list[str]
+    appends: int = 0
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,18 @@ class Store:
 
     def latest(self) -> Commit:
         """The newest commit; an empty one numbered 0 if nothing was published yet."""
-        names = self._commits.names()
-        if not names:
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        # Numbers have no gaps, so a few probes replace listing a long-lived stream's commits.
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=is_free)
+        if not newest:
             return Commit()
-        saved = json.loads(self._commits.read_text(names[-1]))
+        saved = json.loads(self._commits.read_text(_commit_name(newest)))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Commit(saved["number"], tables, saved["progress"])
 
@@ -87,15 +97,18 @@ class Store:
         base = self.latest()
         state = Commit(base.number + 1, base.tables, {**base.progress, **progress})
         yield Draft(self, state)
-        self._commits.create_text(f"{state.number:010d}.json", json.dumps(asdict(state)))
+        self._commits.create_text(_commit_name(state.number), json.dumps(asdict(state)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, stopped or still running writes, which no current table reads."""
         unused = []
         for name, stored in self.latest().tables.items():
             table = self.root / name
-            writes = set(table.names()) - {folder.partition("/")[0] for folder in stored.folders}
-            unused += [f"{table.path}/{write}" for write in sorted(writes)]
+            writes = {folder.partition("/")[0] for folder in stored.folders}
+            found = set(table.names()) - writes
+            if stored.partition_by:
+                found |= {f"{write}/{part}" for write in writes for part in _parts(table / write)}
+            unused += [f"{table.path}/{folder}" for folder in sorted(found - set(stored.folders))]
         return unused
 
     def _stored(self, table: str, commit: Commit | None) -> StoredTable:
@@ -135,8 +148,23 @@ class Draft:
         return self._write(table, frame, partition_by, file_format)
 
     def append(self, table: str, frame: DataFrame) -> int:
-        """Add rows to a table without partitions."""
-        return self._write(table, frame, None, "parquet")
+        """Add rows to a table without partitions.
+
+        Like a carry in counting, every tenth append also rewrites the nine before it into its own
+        folder, every hundredth the nine tens as well, and so on. The folders thus stay few.
+        """
+        appends = 1
+        if before := self.state.tables.get(table):
+            appends += before.appends
+            zeros = len(str(appends)) - len(str(appends).rstrip("0"))
+            kept = len(before.folders) - 9 * zeros
+            if zeros:
+                self.state.tables[table] = replace(before, folders=before.folders[kept:])
+                frame = frame.unionByName(self.read(table))
+            self.state.tables[table] = replace(before, folders=before.folders[:kept])
+        rows = self._write(table, frame, None, "parquet")
+        self.state.tables[table] = replace(self.state.tables[table], appends=appends)
+        return rows
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: str) -> int:
         """Swap in the partitions that `frame` has rows for, and keep all others as they are."""
@@ -170,10 +198,18 @@ class Draft:
         folder = self.store.root / f"{table}/{write}"
         rows = write_files(frame, folder.path, file_format, partition_by or ())
 
-        parts = {name for name in folder.names() if "=" in name} if partition_by else set()
+        parts = _parts(folder) if partition_by else set()
         added = [f"{write}/{part}" for part in sorted(parts)] if partition_by else [write]
         before = self.state.tables[table].folders if table in self.state.tables else []
         kept = [name for name in before if name.partition("/")[2] not in parts]
         schema = frame.schema.jsonValue()
         self.state.tables[table] = StoredTable(schema, file_format, partition_by, kept + added)
         return rows
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _parts(write: Folder) -> set[str]:
+    return {name for name in write.names() if "=" in name}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallyframe.charts import clustering, distributions, trends
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.charts.local_trend import local_trend
-from tallyframe.functions.categories import Bins
 from tallyframe.operators.quantiles import approximate_quantiles
 from tallyframe.operators.sampling import sample_fraction, sample_rows
 from tallyframe.queries import fits, groups, overview, plots
@@ -240,7 +239,9 @@ def test_the_station_tree_ends_with_all_stations(spark, odd_dir):
 def test_box_and_histogram_of_hand_worked_values(spark):
     frame = table(spark, "v double", [1.0, 2.0, 3.0, 4.0, 5.0, 100.0])
     assert_rows(distributions.box_plot(frame, "v"), [(6, 2.25, 3.5, 4.75, 1.0, 5.0, 1, [100.0])])
-    within = distributions.histogram(frame, "v", Bins(0, 8, 4)).select("bin", "n")
+    within = distributions.histogram(frame, "v", [0, 2, 4, 6, 8]).select("bin", "n")
     assert_rows(within, [(0, 1), (1, 2), (2, 2), (3, 0)])
+    uneven = distributions.histogram(frame, "v", [1, 2, 5]).select("n", "density")
+    assert_rows(uneven, [(1, 1 / 5), (4, 4 / 15)])
     constant = distributions.histogram(frame.where("v = 3"), "v", 2).select("bin_low", "n")
     assert_rows(constant, [(2.5, 0), (3.0, 1)])

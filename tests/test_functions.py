@@ -93,7 +93,7 @@ CASES = {
     ),
     "bin_index": (
         "double",
-        lambda v: categories.Bins(0, 10, 5).index(v),
+        lambda v: categories.EvenBins.spanning(0, 10, 5).index(v),
         [(0.0, 0), (2.0, 1), (2.5, 1), (10.0, 4), (None, None)],
     ),
 }

@@ -138,6 +138,17 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, tmp_path):
     assert_rows(store.read("t"), [("{a}*", 1), ("b", 20), ("c", 30), (None, 3)])
     assert len(set(store.paths("t")) & set(store.paths("t", before))) == 2
     assert store.read("t", before).count() == 3
+    assert [Path(folder).name for folder in store.unused_folders()] == ["part=b"]
+
+
+def test_appends_are_gathered_into_few_folders(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(21):
+        with store.commit() as draft:
+            draft.append("t", spark.range(number, number + 1, numPartitions=1))
+        assert store.latest().number == number + 1
+    assert len(store.paths("t")) == 3
+    assert_rows(store.read("t"), spark.range(21))
 
 
 def test_the_second_of_two_overlapping_commits_is_refused(spark, tmp_path):
