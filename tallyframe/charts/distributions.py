@@ -1,15 +1,14 @@
-"""Histograms, box plots, density curves and cumulative curves.
+"""Histograms, box plots and cumulative curves.
 
 Rows with a null group key are left out, and so are values that are not finite.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, as_names, not_null, record
@@ -21,14 +20,6 @@ from tallyframe.operators.grids import fill_levels
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.operators.quantiles import distribution, with_quantiles
 from tallyframe.plans import folds
-from tallyframe.plans.staging import stage
-
-# A density curve runs this many bandwidths past the outermost values.
-CURVE_MARGIN = 3
-# Beyond this many bandwidths, the normal density is below 1e-43 of its peak.
-KERNEL_REACH = 14
-# Smaller densities are returned as 0.
-MIN_DENSITY = 1e-12
 
 
 def histogram(
@@ -124,72 +115,38 @@ def box_plot(
     by = as_names(by)
     values = distribution(measured(frame, by, column), column, by)
     values = with_quantiles(values, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    value, reach = F.col("value"), (F.col("q3") - F.col("q1")) * whisker
+    value, reach = F.col("_value"), (F.col("q3") - F.col("q1")) * whisker
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
 
     # Each slice nominates its own most extreme outliers, so a group collects few.
     outlier = F.when(~inside, record(nearness=-F.abs(value - F.col("median")), value=value))
     extremity = Window.partitionBy(*values.slice_keys).orderBy(outlier.asc_nulls_last())
     marked = values.rows.withColumn("_nominated", F.row_number().over(extremity) <= max_fliers)
-    copies = F.array_repeat(value, F.least("count", F.lit(max_fliers)).cast("int"))
+    copies = F.array_repeat(value, F.least("_count", F.lit(max_fliers)).cast("int"))
     nominee = F.when(F.col("_nominated") & ~inside, record(outlier=outlier, copies=copies))
     fliers = F.flatten(F.sort_array(F.collect_list(nominee)).getField("copies"))
     return marked.groupBy(*by).agg(
-        F.sum("count").alias("n"),
+        F.sum("_count").alias("n"),
         *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
         F.min(F.when(inside, value)).alias("whisker_low"),
         F.max(F.when(inside, value)).alias("whisker_high"),
-        statistics.total(F.when(~inside, F.col("count"))).alias("n_outliers"),
+        statistics.total(F.when(~inside, F.col("_count"))).alias("n_outliers"),
         F.slice(fliers, 1, max_fliers).alias("fliers"),
     )
 
 
-def density_curve(
-    frame: DataFrame, column: str, bandwidth: float, by: Names = (), points: int = 200
-) -> DataFrame:
-    """The Gaussian kernel `density` of each group at evenly spaced `x`, on one shared grid.
-
-    Equal values are counted first, and each reaches only the grid points that it can affect.
-    """
-    by = as_names(by)
-    used = measured(frame, by, column)
-    counts = stage(used.groupBy(*by, F.col(column).cast("double").alias("_value")).count())
-    lowest, highest = value_ranges(counts, "_value").get("_value", (0.0, 0.0))
-    low, high = lowest - CURVE_MARGIN * bandwidth, highest + CURVE_MARGIN * bandwidth
-    x = low + F.col("point") * (high - low) / (points - 1)
-
-    def nearest_point(offset: float) -> Column:
-        exact = (F.col("_value") + offset - low) / (high - low) * (points - 1)
-        return F.rint(F.least(F.greatest(exact, F.lit(0)), F.lit(points - 1))).cast("int")
-
-    reach = KERNEL_REACH * bandwidth
-    reached = counts.withColumn(
-        "point", F.explode(F.sequence(nearest_point(-reach), nearest_point(reach)))
-    )
-    z = (x - F.col("_value")) / bandwidth
-    sums = reached.groupBy(*by, "point").agg(
-        F.sum(F.col("count") * F.exp(-z * z / 2)).alias("_kernels"),
-        F.sum(F.when(F.col("point") == nearest_point(0), F.col("count"))).alias("_values"),
-    )
-    n = F.sum("_values").over(Window.partitionBy(*by))
-    density = ratio("_kernels", n * bandwidth * math.sqrt(2 * math.pi))
-    curve = fill_levels(sums, by, "point", range(points)).withColumn("density", density)
-    shown = F.when(F.col("density") >= MIN_DENSITY, F.col("density")).otherwise(0.0)
-    return curve.select(*by, "point", x.alias("x"), shown.alias("density"))
-
-
 def concentration_curve(frame: DataFrame, column: str, by: Names = ()) -> DataFrame:
     """Each distinct `value` with its `count`, and the shares of the rows and of the sum up to it.
 
     `row_share` alone is the cumulative distribution; against `sum_share` it is the Lorenz curve.
     """
     by = as_names(by)
-    amount = folds.total(F.col("value") * F.col("count").cast("decimal(15,0)"))
+    amount = folds.total(F.col("_value") * F.col("_count").cast("decimal(15,0)"))
     values = distribution(measured(frame, by, column), column, by)
     return values.scan(running={"_so_far": amount}, whole={"_all": amount}).select(
         *by,
-        "value",
-        "count",
-        ratio("up_to", "total").alias("row_share"),
+        F.col("_value").alias("value"),
+        F.col("_count").alias("count"),
+        ratio("_up_to", "_total").alias("row_share"),
         ratio("_so_far", "_all").alias("sum_share"),
     )

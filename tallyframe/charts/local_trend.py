@@ -32,7 +32,7 @@ def local_trend(
     tricube weights. Weights depend on x alone, so rows with equal x are summed first.
     """
     rows = scatter_points(frame, x, y)
-    sums = stage(rows.groupBy("_x").agg(F.count("*").alias("count"), F.sum("_y").alias("_y")))
+    sums = stage(rows.groupBy("_x").agg(F.count("*").alias("_count"), F.sum("_y").alias("_y")))
     low, high = value_ranges(sums, "_x").get("_x", (0.0, 0.0))
     grid = low + np.arange(points) * (high - low) / (points - 1)
     near = _at_each_point(sums, grid)
@@ -40,7 +40,7 @@ def local_trend(
     offset = F.col("_x") - F.col("x")
     weight = F.when(F.abs(offset) < F.col("radius"), _tricube(offset / F.col("radius")))
     lines = near.withColumn("_w", weight).groupBy("point", "x", "radius")
-    w, count = F.col("_w"), F.col("count")
+    w, count = F.col("_w"), F.col("_count")
 
     def mean(term: Column) -> Column:
         return ratio(F.sum(w * term), F.sum(w * count))
@@ -75,7 +75,7 @@ def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
     answer as it is, and collapses nearly all of them to two values before the shuffle.
     """
     bins = EvenBins.spanning(grid[0], grid[-1], BRACKET_BINS)
-    histogram = sums.groupBy(bins.index("_x")).agg(F.min("_x"), F.max("_x"), F.sum("count"))
+    histogram = sums.groupBy(bins.index("_x")).agg(F.min("_x"), F.max("_x"), F.sum("_count"))
     _, starts, ends, counts = (column.to_numpy() for column in histogram.toArrow().columns)
     if not len(counts):
         return np.zeros(len(grid))
@@ -91,8 +91,8 @@ def _radii(sums: DataFrame, grid: np.ndarray, share: Fraction) -> np.ndarray:
         return most
 
     distance = clip(F.abs(F.col("_x") - F.col("x")), _per_point(least), _per_point(most))
-    tallies = _at_each_point(sums, grid).groupBy("point", distance.alias("value"))
-    tallies = tallies.agg(F.sum("count").alias("count"))
+    tallies = _at_each_point(sums, grid).groupBy("point", distance.alias("_value"))
+    tallies = tallies.agg(F.sum("_count").alias("_count"))
     distances = accumulate_counts(tallies, "point").frame
     found = distances.groupBy("point").agg(F.max(value_at(F.lit(wanted - 1))))
     return np.array([radius for _, radius in sorted(found.collect())])

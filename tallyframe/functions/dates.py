@@ -16,6 +16,10 @@ MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+MONTH_NAMES = """January February March April May June
+    July August September October November December""".split()
+
 # The parts of a time layout, from year to second, and the value of a part that is left out.
 _LAYOUT_PARTS = {"yyyy": 1970, "MM": 1, "dd": 1, "HH": 0, "mm": 0, "ss": 0}
 
@@ -38,6 +42,15 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(date_of(time), "week")
 
 
+def day_name(time: ColumnOrName) -> Column:
+    """A lookup, which is many times faster than `date_format`."""
+    return F.get(F.lit(DAY_NAMES), F.weekday(date_of(time)))
+
+
+def month_name(time: ColumnOrName) -> Column:
+    return F.get(F.lit(MONTH_NAMES), F.month(date_of(time)) - 1)
+
+
 def days_in_month(time: ColumnOrName) -> Column:
     return F.dayofmonth(F.last_day(date_of(time)))
 

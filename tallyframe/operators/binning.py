@@ -45,9 +45,9 @@ def fit_rank_scores(frame: DataFrame, columns: Sequence[str], levels: int) -> di
     so the rows themselves are never sorted.
     """
     values = distribution(frame.unpivot([], list(columns), "name", "x"), "x", "name").frame
-    twice_rank = 2 * F.col("up_to") - F.col("count") + 1
+    twice_rank = 2 * F.col("_up_to") - F.col("_count") + 1
     starts = [
-        F.min(F.when(twice_rank * levels > F.col("total") * 2 * level, F.col("value")))
+        F.min(F.when(twice_rank * levels > F.col("_total") * 2 * level, F.col("_value")))
         for level in range(1, levels)
     ]
     found = dict(values.groupBy("name").agg(F.array_compact(F.array(*starts))).collect())

@@ -8,10 +8,11 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.columns import aliased, record
+from tallyframe.columns import aliased, not_null, record
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import finite
-from tallyframe.operators.ranking import mean_place
+from tallyframe.functions.numbers import ratio
+from tallyframe.operators.ranking import factorize, mean_place
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.ordered import ordered_summary
@@ -47,6 +48,43 @@ def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _correlate(ranked, pairs).select("x", "y", "n", F.col("r").alias("rho"))
 
 
+def kendall(frame: DataFrame, ordinal: str, columns: Sequence[str]) -> DataFrame:
+    """`n` and Kendall's `tau` (tau-b) of `ordinal` with each column `x` that has a row with it.
+
+    Tau compares all pairs of rows, but none are formed here. The values of `ordinal` are numbered,
+    and two numbers are told apart by their highest differing bit. For each bit, running counts
+    along `x` give how many of those pairs agree in order. The cost grows with the number of bits,
+    so `ordinal` should be the column with the fewest values.
+    """
+    numbers = _finite_doubles(frame, [ordinal, *columns]).withColumnRenamed(ordinal, "_y")
+    points = numbers.unpivot(["_y"], list(columns), "x", "_x").where(not_null("_x", "_y"))
+    cells = stage(points.groupBy("x", "_x", "_y").agg(F.count("*").cast("double").alias("_n")))
+
+    coded = factorize(cells, "_y", "_code")
+    bits = max((coded.agg(F.max("_code")).first()[0] or 0).bit_length(), 1)
+    is_high = F.getbit("_code", "_bit")
+    steps = (
+        coded.withColumn("_bit", F.explode(F.lit(list(range(bits)))))
+        .groupBy("x", "_bit", F.expr("shiftright(_code, _bit + 1)").alias("_shared_bits"), "_x")
+        .agg(
+            F.sum(F.col("_n") * is_high).alias("_high"),
+            F.sum(F.col("_n") * (1 - is_high)).alias("_low"),
+        )
+    )
+    so_far = {"_highs": folds.total("_high"), "_lows": folds.total("_low")}
+    steps = ordered_summary(steps, "_x", ["x", "_bit", "_shared_bits"]).scan(running=so_far).frame
+    agreement = F.col("_high") * F.col("_lows") - F.col("_low") * F.col("_highs")
+    scores = steps.groupBy("x").agg(F.sum(agreement).alias("_score"))
+
+    def untied_pairs(axis: str) -> DataFrame:
+        ties = cells.groupBy("x", axis).agg(F.sum("_n").alias("_n"))
+        untied = (F.sum("_n") ** 2 - F.sum(F.col("_n") ** 2)) / 2
+        return ties.groupBy("x").agg(F.sum("_n").cast("long").alias("n"), untied.alias(axis))
+
+    totals = scores.join(untied_pairs("_x"), "x").join(untied_pairs("_y"), ["x", "n"])
+    return totals.select("x", "n", ratio("_score", F.sqrt("_x") * F.sqrt("_y")).alias("tau"))
+
+
 def _finite_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.columns import Names, aliased, as_names, not_null, record
+from tallyframe.columns import Names, aliased, all_of, as_names, not_null, record
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import finite, is_floating, is_missing, known
 from tallyframe.functions.numbers import ratio
@@ -58,7 +58,7 @@ def profile(frame: DataFrame) -> DataFrame:
 
     number, text = value_of(T.NumericType, "double"), value_of(T.StringType, "string")
     time = value_of(_TIME_TYPES, "timestamp_ntz")
-    is_null = F.least(F.lit(True), *(F.col(slot).isNull() for slot in slots))
+    is_null = all_of(F.col(slot).isNull() for slot in slots)
     tallies = {
         "n_rows": F.sum("count"),
         "n_null": rows_where(is_null),

@@ -34,42 +34,42 @@ def distribution(
 ) -> OrderedGroups:
     """The sorted frequency table of each group's known values.
 
-    Each distinct `value` has its `count` and the number of the group's values `up_to` and including
-    it. Every row repeats the group's `total` number of values, their `sum`, and its `size`, which
-    without `dropna` includes the missing values. `only_for` lists all the quantiles that will be
-    read, so that stretches of a large group that hold none of them are left out and never sorted.
+    Each distinct `_value` has its `_count` and the number of the group's values `_up_to` and
+    including it. Every row repeats the group's `_total` number of values, their `_sum`, and its
+    `_size`, which without `dropna` includes the missing values. `only_for` lists all the quantiles
+    that will be read; stretches of a large group that hold none are left out and never sorted.
     """
     used = frame.where(~is_missing(frame, column)) if dropna else frame
-    counts = used.groupBy(*as_names(by), known(frame, column).alias("value")).count()
-    return accumulate_counts(counts, by, only_for)
+    values = used.groupBy(*as_names(by), known(frame, column).alias("_value"))
+    return accumulate_counts(values.agg(F.count("*").alias("_count")), by, only_for)
 
 
 def accumulate_counts(
     counts: DataFrame, by: Names, only_for: Iterable[float] | None = None
 ) -> OrderedGroups:
-    """`distribution` for a table that already has one `count` per group and `value`."""
-    values = folds.total(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0))
+    """`distribution` for a table that already has one `_count` per group and `_value`."""
+    values = folds.total(F.when(F.col("_value").isNotNull(), F.col("_count")).otherwise(0))
     whole = {
-        "total": values,
-        "sum": folds.total(F.col("value").cast("double") * F.col("count")),
-        "size": folds.total("count"),
+        "_total": values,
+        "_sum": folds.total(F.col("_value").cast("double") * F.col("_count")),
+        "_size": folds.total("_count"),
     }
 
     def holds_a_quantile(own: Column, others: Column) -> Column:
-        start = F.coalesce(others["up_to"], F.lit(0))
-        total = own["total"] + F.coalesce(others["total"], F.lit(0))
-        end = start + own["total"]
+        start = F.coalesce(others["_up_to"], F.lit(0))
+        total = own["_total"] + F.coalesce(others["_total"], F.lit(0))
+        end = start + own["_total"]
         return F.exists(doubles(only_for), lambda p: _position(p, total).between(start - 1, end))
 
     keep_slice = None if only_for is None else holds_a_quantile
-    groups = ordered_summary(counts, "value", by)
-    return groups.scan(running={"up_to": values}, whole=whole, keep_slice=keep_slice)
+    groups = ordered_summary(counts, "_value", by)
+    return groups.scan(running={"_up_to": values}, whole=whole, keep_slice=keep_slice)
 
 
 def value_at(place: Column) -> Column:
     """On a distribution: the value if it covers `place`, counted from 0; else null."""
-    covers = (F.col("up_to") - F.col("count") <= place) & (place < F.col("up_to"))
-    return F.when(covers, F.col("value"))
+    covers = (F.col("_up_to") - F.col("_count") <= place) & (place < F.col("_up_to"))
+    return F.when(covers, F.col("_value"))
 
 
 def quantile(p: float | Column) -> Column:
@@ -80,7 +80,12 @@ def quantile(p: float | Column) -> Column:
 
 def weighted_mean() -> Column:
     """Aggregate of a distribution: the mean."""
-    return ratio(F.max("sum"), F.max("total"))
+    return ratio(F.max("_sum"), F.max("_total"))
+
+
+def group_size() -> Column:
+    """Aggregate of a distribution: the number of rows that it was made from."""
+    return F.max("_size")
 
 
 def with_quantiles(values: OrderedGroups, wanted: Mapping[str, float]) -> OrderedGroups:
@@ -97,7 +102,7 @@ def quantiles(
     frame: DataFrame, column: str, wanted: Mapping[str, float], by: Names = ()
 ) -> DataFrame:
     """Per group with known values: their number `n` and the named exact quantiles."""
-    results = {"n": F.max("total"), **{name: quantile(p) for name, p in wanted.items()}}
+    results = {"n": F.max("_total"), **{name: quantile(p) for name, p in wanted.items()}}
     values = distribution(frame, column, by, only_for=wanted.values())
     return values.frame.groupBy(*as_names(by)).agg(*aliased(results))
 
@@ -108,7 +113,7 @@ def quantile_rows(frame: DataFrame, column: str, ps: Sequence[float], by: Names
     spread = values.select("*", F.explode(doubles(ps)).alias("p"))
     near = spread.where(F.coalesce(*_neighbours(F.col("p"))).isNotNull())
     return near.groupBy(*as_names(by), "p").agg(
-        F.max("total").alias("n"), quantile(F.col("p")).alias("quantile")
+        F.max("_total").alias("n"), quantile(F.col("p")).alias("quantile")
     )
 
 
@@ -127,7 +132,7 @@ def approximate_quantiles(
     return paired.select(*as_names(by), "n", F.inline(F.arrays_zip("p", "estimate")))
 
 
-def _position(p: float | Column, total: ColumnOrName = "total") -> Column:
+def _position(p: float | Column, total: ColumnOrName = "_total") -> Column:
     if not isinstance(p, Column) and not 0 <= p <= 1:
         raise ValueError(f"a quantile must lie between 0 and 1; got {p}")
     return (as_column(total) - 1).cast("double") * p

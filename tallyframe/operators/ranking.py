@@ -64,10 +64,10 @@ def factorize(frame: DataFrame, column: str, name: str) -> DataFrame:
 def rank_table(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Each known value of `column` with its average rank, stored and ready to be looked up."""
     values = distribution(frame, column)
-    return stage(values.select(F.col("value").alias(column), mean_place().alias(name)))
+    return stage(values.select(F.col("_value").alias(column), mean_place().alias(name)))
 
 
-def mean_place(up_to: str = "up_to", count: str = "count") -> Column:
+def mean_place(up_to: str = "_up_to", count: str = "_count") -> Column:
     """On a distribution: the mean of the places, from 1, that a value occupies."""
     return F.col(up_to) - (F.col(count) - 1) / 2
 
@@ -133,7 +133,7 @@ def _surroundings(groups: OrderedGroups) -> DataFrame:
 
     def continued(own_end: str, offset: int) -> Column:
         neighbour = F.lag(f"{own_end}_meets", offset).over(forward)
-        is_tied = neighbour["value"] == F.col(f"{own_end}.value")
+        is_tied = neighbour["_value"] == F.col(f"{own_end}.value")
         return F.when(is_tied, neighbour["rows"]).otherwise(0)
 
     slices = slices.withColumns(

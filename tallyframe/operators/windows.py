@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import aliased, choose, record
 from tallyframe.functions.dates import MICROSECOND, epoch_micros
 from tallyframe.functions.missing import is_floating, known
-from tallyframe.functions.numbers import ratio
+from tallyframe.functions.numbers import clip, ratio
 from tallyframe.functions.statistics import sorted_quantile
 from tallyframe.operators.running_median import running_median
 from tallyframe.plans import folds
@@ -115,6 +115,26 @@ def rolling(
     return _name_statistics(summed, quantiles, into, size if min_periods is None else min_periods)
 
 
+def rolling_correlation(
+    groups: OrderedGroups, x: str, y: str, size: int, name: str, min_periods: int | None = None
+) -> OrderedGroups:
+    """Add Pearson's r over each row and the `size - 1` rows before it.
+
+    It is null with fewer than `min_periods` complete pairs, by default `size`, or a constant side.
+    """
+    a, b = known(groups.rows, x), known(groups.rows, y)
+
+    def build(window: WindowSpec) -> dict[str, Column]:
+        sums = {"_n": F.regr_count, "_xy": F.regr_sxy, "_xx": F.regr_sxx, "_yy": F.regr_syy}
+        span = window.rowsBetween(1 - size, 0)
+        return {column: moment(b, a).over(span) for column, moment in sums.items()}
+
+    r = clip(ratio("_xy", F.sqrt("_xx") * F.sqrt("_yy")), -1.0, 1.0)
+    has_enough = F.col("_n") >= (size if min_periods is None else min_periods)
+    summed = groups.windowed(build, before=size - 1)
+    return summed.with_columns({name: F.when(has_enough, r)}).drop("_n", "_xy", "_xx", "_yy")
+
+
 def expanding(
     groups: OrderedGroups, column: str, /, *, min_periods: int = 1, **into: str
 ) -> OrderedGroups:

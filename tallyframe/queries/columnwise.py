@@ -235,8 +235,8 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         "weekday_no": F.weekday(day),
         "iso_week": F.weekofyear(day),
         "days_in_month": dates.days_in_month(day),
-        "day_name": F.date_format(day, "EEEE"),
-        "month_name": F.date_format(day, "MMMM"),
+        "day_name": dates.day_name(day),
+        "month_name": dates.month_name(day),
         "date_label": F.date_format(day, "dd.MM.yyyy"),
         "hour_floor": dates.floor_time(start, dates.HOUR),
         "hour_ceil": dates.ceil_time(start, dates.HOUR),

@@ -250,3 +250,10 @@ SPEARMAN_MATRIX_SQL = f"""{_MEASURE_PAIRS_SQL}, ranked AS (
 SELECT x, y, count(a) AS n, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS rho
 FROM ranked GROUP BY x, y
 """
+
+
+def rating_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau of the star rating with each other measure: what goes with better ratings."""
+    rated = read_table(spark, data_dir, "rides").where(F.col("rating").between(1, 5))
+    others = [name for name in MEASURES if name != "rating"]
+    return correlation.kendall(rated, "rating", others).withColumnRenamed("x", "measure")

@@ -36,7 +36,7 @@ def nation_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # The first rounding removes the noise of summation, which would tip exact halves at random.
     mean = F.round(F.round(quantiles.weighted_mean(), 7), 2)
     return prices.groupBy(*by).agg(
-        F.max("size").alias("n_orders"),
+        quantiles.group_size().alias("n_orders"),
         mean.alias("mean_price"),
         quantiles.quantile(0.5).alias("median_price"),
     )

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.charts import categories, clustering, distributions, quantile_plots, timelines
+from tallyframe.charts import (
+    categories,
+    clustering,
+    densities,
+    distributions,
+    quantile_plots,
+    timelines,
+)
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.columns import not_null
 from tallyframe.functions.dates import DAY, HOUR
@@ -344,7 +351,7 @@ def normal_quantile_plot(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of top speed per vehicle kind, for density and violin plots."""
     rides = read_table(spark, data_dir, "rides")
-    return distributions.density_curve(rides, "top_speed", bandwidth=0.8, by="vehicle_kind")
+    return densities.density_curve(rides, "top_speed", bandwidth=0.8, by="vehicle_kind")
 
 
 DENSITY_CURVE_SQL = """
@@ -362,6 +369,29 @@ SELECT vehicle_kind, point, x, if(d < 1e-12, 0, d) AS density FROM curve
 """
 
 
+def density_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint density of temperature and battery level on a 50 by 50 grid, for a contour plot."""
+    readings = read_table(spark, data_dir, "telemetry")
+    return densities.density_surface(readings, "temp_c", "battery_pct", bandwidths=(1.0, 2.0))
+
+
+DENSITY_CONTOURS_SQL = """
+WITH readings AS (
+    SELECT temp_c AS a, battery_pct AS b, min(a) OVER () - 3 AS a_lo, max(a) OVER () + 3 AS a_hi,
+           min(b) OVER () - 6 AS b_lo, max(b) OVER () + 6 AS b_hi
+    FROM telemetry WHERE isfinite(temp_c) AND isfinite(battery_pct)
+), spread AS (
+    SELECT a, b, cell // 50 AS x_point, cell % 50 AS y_point,
+           a_lo + x_point * (a_hi - a_lo) / 49 AS x, b_lo + y_point * (b_hi - b_lo) / 49 AS y
+    FROM (SELECT *, unnest(range(2500)) AS cell FROM readings)
+)
+SELECT x_point, y_point, x, y, if(d < 1e-12, 0, d) AS density
+FROM (SELECT x_point, y_point, x, y,
+             avg(exp(-(pow(x - a, 2) + pow((y - b) / 2, 2)) / 2)) / (4 * pi()) AS d
+      FROM spread GROUP BY ALL)
+"""
+
+
 def sunburst_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides by city, district and station, each with its share of its parent and of the whole."""
     rides = unique_rides(spark, data_dir, "station_id")

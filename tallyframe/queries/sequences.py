@@ -165,6 +165,29 @@ FROM (
 """
 
 
+def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely voltage follows battery level over each vehicle's last 20 readings, given 10.
+
+    A drop points to a failing sensor or cell.
+    """
+    sensors = ("battery_pct", "voltage")
+    return (
+        sensor_series(spark, data_dir, *sensors)
+        .transform(windows.rolling_correlation, *sensors, size=20, name="r", min_periods=10)
+        .select("reading_id", "vehicle_id", "r")
+    )
+
+
+ROLLING_CORRELATION_SQL = """
+SELECT reading_id, vehicle_id,
+       CASE WHEN regr_count(a, b) OVER w >= 10 AND isfinite(corr(a, b) OVER w)
+            THEN corr(a, b) OVER w END AS r
+FROM (SELECT *, if(isfinite(battery_pct), battery_pct, NULL) AS a,
+             if(isfinite(voltage), voltage, NULL) AS b FROM telemetry)
+WINDOW w AS (PARTITION BY vehicle_id ORDER BY read_at, reading_id ROWS 19 PRECEDING)
+"""
+
+
 def rolling_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every ride, the rider's number of rides and spending over the trailing seven days."""
     rides = read_table(spark, data_dir, "rides", "rider_id", *RIDE_ORDER, "fare")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.charts import clustering, distributions, trends
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.charts.local_trend import local_trend
+from tallyframe.operators.correlation import kendall
 from tallyframe.operators.quantiles import approximate_quantiles
 from tallyframe.operators.sampling import sample_fraction, sample_rows
 from tallyframe.queries import fits, groups, overview, plots
@@ -127,6 +128,27 @@ def test_the_normal_quantile_plot_equals_numpy(spark, odd_dir, any_group_size):
     assert_rows(plots.normal_quantile_plot(spark, odd_dir), expected)
 
 
+def tau_from_all_pairs(x, y):
+    by_x, by_y = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
+    return (by_x * by_y).sum() / math.sqrt((by_x**2).sum() * (by_y**2).sum())
+
+
+def test_the_concordance_of_ratings_equals_comparing_all_pairs(spark, odd_dir, any_group_size):
+    sql = """SELECT measure, v, rating
+             FROM rides UNPIVOT (v FOR measure IN (distance_km, duration_s, fare, top_speed))
+             WHERE isfinite(v) AND rating BETWEEN 1 AND 5"""
+    measures = arrays_by_group(odd_dir, sql)
+    expected = [(name, len(x), tau_from_all_pairs(x, y)) for name, (x, y) in measures.items()]
+    assert_rows(groups.rating_concordance(spark, odd_dir), expected)
+
+
+def test_tau_of_a_column_with_many_values_and_of_a_constant(spark):
+    x, noise = np.random.default_rng(6).integers(0, 70, (2, 300)).astype(float)
+    frame = table(spark, "a double, b double", list(zip(x, noise - x))).withColumn("c", F.lit(1))
+    expected = [("a", 300, tau_from_all_pairs(x, noise - x)), ("c", 300, None)]
+    assert_rows(kendall(frame, "b", ["a", "c"]), expected)
+
+
 def test_sigma_clipping_equals_a_plain_loop(spark, odd_dir, any_group_size):
     sql = "SELECT vehicle_kind, distance_km FROM rides WHERE isfinite(distance_km)"
     expected = []

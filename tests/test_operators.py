@@ -71,6 +71,11 @@ def test_quantiles_agree_with_pandas(spark, any_group_size):
     assert_rows(found, [(450, *map(float, values.quantile(list(wanted.values()))))])
 
 
+def test_a_group_key_may_be_named_like_a_statistic(spark):
+    frame = table(spark, "size int, value int", [(2, 1), (2, 2), (4, 9)])
+    assert_rows(quantiles(frame, "value", {"median": 0.5}, "size"), [(2, 2, 1.5), (4, 1, 9.0)])
+
+
 def test_bins_of_a_constant_column(spark):
     frame = table(spark, "v int", [4, 4, None])
     bins = fit_bins(frame, "v")

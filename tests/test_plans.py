@@ -1,6 +1,8 @@
 """Hot groups are split, and splitting changes no result."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +12,7 @@ from tallyframe.plans import folds
 from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.ordered import SLICE, ordered
 from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, MAX_SLICES, SplitRule
-from tallyframe.plans.staging import shared_folder, stage, stage_counted
+from tallyframe.plans.staging import shared_folder, stage, stage_counted, staged
 from tests.support import NAN, assert_rows, physical_plan, rows_of, settings, table
 
 
@@ -130,6 +132,31 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(loads) < 75_000
 
 
+def lose_every_other_map_output(spark) -> int:
+    """Make Spark forget half of all shuffle files, as when an executor dies."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, here = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles, lost = tracker.shuffleStatuses().toList().iterator(), 0
+    while shuffles.hasNext():
+        status = shuffles.next()._2()
+        for task in range(0, len(status.mapStatuses()), 2):
+            status.removeMapOutput(task, here)
+            lost += 1
+    return lost
+
+
+def test_salted_and_sliced_work_survives_lost_shuffle_files(spark, skewed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = spark.range(20_000).toDF("other")
+        joined = balanced_join(skewed.distinct(), keys, {"key": "other"})
+        numbered = ordered(joined, "id", "other").scan(running={"place": folds.size()})
+        result = numbered.frame.where("other = 0").select("id", "place")
+        expected = [(3 * at, at + 1) for at in range(100_000)]
+        assert sorted(rows_of(result)) == expected
+        assert lose_every_other_map_output(spark) > 0
+        assert sorted(rows_of(result)) == expected
+
+
 def test_a_small_table_is_broadcast_without_salt(spark, skewed):
     plan = physical_plan(balanced_join(skewed, spark.range(9).toDF("other"), {"key": "other"}))
     assert "BroadcastHashJoin" in plan
@@ -137,6 +164,13 @@ def test_a_small_table_is_broadcast_without_salt(spark, skewed):
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):
-    staged = stage(spark.range(5))
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
-    assert stage_counted(staged.where("id > 9").distinct())[1] == 0
+    kept = stage(spark.range(5))
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in kept.inputFiles())
+    assert stage_counted(kept.where("id > 9").distinct())[1] == 0
+
+
+def test_a_table_staged_for_a_block_is_gone_after_it(spark):
+    with staged(spark.range(5)) as rows:
+        path = Path(urlparse(rows.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists()
