@@ -18,7 +18,7 @@ from tallyframe.plans.points import LocalPoints, Points, solve_groups
 
 # How many quantiles of its values each part reports in one pass of a selection.
 _PIVOTS_PER_PART = 64
-_MAX_PIVOTS = 1024
+_MAX_PIVOTS = 128
 
 
 def apply_to_column(

@@ -14,6 +14,7 @@ from tallyframe.functions import statistics
 from tallyframe.functions.missing import finite, is_floating, is_missing, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.quantiles import quantiles
+from tallyframe.plans.sizing import MAX_SKETCHES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # 2^15 registers give a standard error of 0.6%, in a sketch of 16 KB.
@@ -161,7 +162,8 @@ def approximate_distinct(frame: DataFrame, columns: Sequence[str], by: Names) ->
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), hashed), SKETCH_BITS)
         return record(column_name=F.lit(name), n_present=F.count(value), sketch=sketch)
 
-    wide = frame.groupBy(*by).agg(F.array(*map(summary, columns)).alias("_columns"))
+    groups = frame.coalesce(MAX_SKETCHES).groupBy(*by)
+    wide = groups.agg(F.array(*map(summary, columns)).alias("_columns"))
     long = wide.select(*by, F.inline("_columns"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return long.groupingSets([["column_name", *by], ["column_name"]], "column_name", *by).agg(

@@ -19,9 +19,7 @@ from tallyframe.functions.numbers import ratio
 from tallyframe.functions.statistics import interpolate
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import OrderedGroups, ordered_summary
-
-# A group's sketches, one per reading task, are merged by one task; this bounds their number.
-MAX_SKETCHES = 8192
+from tallyframe.plans.sizing import MAX_SKETCHES
 
 
 def distribution(

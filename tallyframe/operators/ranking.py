@@ -74,15 +74,15 @@ def mean_place(up_to: str = "_up_to", count: str = "_count") -> Column:
 
 def _with_places(groups: OrderedGroups) -> DataFrame:
     """Rank each slice on its own, then shift the ranks by what lies outside the slice."""
-    piece = Window.partitionBy(*groups.slice_keys)
-    by_value = piece.orderBy("_value")
+    by_value = Window.partitionBy(*groups.slice_keys).orderBy("_value")
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = groups.rows.withColumn("_own", F.row_number().over(groups.window()))
     rows = rows.withColumns(
         {
             "_low": F.rank().over(by_value),
             "_high": F.count("*").over(by_value),
             "_dense": F.dense_rank().over(by_value),
-            "_rows": F.count("*").over(piece),
+            "_rows": F.count("*").over(whole),
         }
     )
     parts = ("own", "low", "high", "dense", "rows")

@@ -19,6 +19,9 @@ MIN_SPLIT_ROWS = 20_000
 MIN_SPLIT_SUMMARY_ROWS = 200_000
 # Slices grow rather than multiply beyond this number, which bounds every per-slice table.
 MAX_SLICES = 65_536
+# A group's sketches, one per reading task, are merged by one task; this bounds their number.
+MAX_SKETCHES = 8192
+# Several slices per task even out the chance collisions of hash partitioning.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 SAMPLE_SEED = 7

@@ -9,15 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.charts import clustering, distributions, trends
+from tallyframe.charts import categories, clustering, distributions, trends
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.charts.local_trend import local_trend
 from tallyframe.operators.correlation import kendall
 from tallyframe.operators.quantiles import approximate_quantiles
 from tallyframe.operators.sampling import sample_fraction, sample_rows
-from tallyframe.queries import fits, groups, overview, plots
+from tallyframe.queries import category_charts, fits, groups, overview, value_charts
 from tallyframe.sources.tables import schema_of
-from tests.support import assert_rows, rows_of, run_sql, table
+from tests.support import NAN, assert_rows, rows_of, run_sql, table
 
 
 def arrays_by_group(data_dir, sql):
@@ -43,7 +43,7 @@ def test_scatter_points_mirror_the_vehicle_kinds(spark, sample_dir):
     sql = """SELECT DISTINCT ride_id, distance_km, fare, vehicle_kind FROM rides
              WHERE isfinite(distance_km) AND fare IS NOT NULL"""
     points = rows_of(run_sql(sample_dir, sql))
-    chosen = rows_of(plots.scatter_sample(spark, sample_dir))
+    chosen = rows_of(value_charts.scatter_sample(spark, sample_dir))
     assert len(set(chosen)) == len(chosen) == 2000 and set(chosen) <= set(points)
     sampled = Counter(row[3] for row in chosen)
     for kind, n in Counter(row[3] for row in points).items():
@@ -101,7 +101,7 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, request, table
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, sample_dir):
     sql = "SELECT city, rating FROM (SELECT DISTINCT * FROM rides) WHERE rating BETWEEN 1 AND 5"
     cities = arrays_by_group(sample_dir, sql)
-    found = rows_of(plots.bootstrap_error_bars(spark, sample_dir))
+    found = rows_of(category_charts.bootstrap_error_bars(spark, sample_dir))
     assert len(found) == len(cities)
     for city, n, mean, low, high in found:
         (ratings,) = cities[city]
@@ -125,7 +125,7 @@ def test_the_normal_quantile_plot_equals_numpy(spark, odd_dir, any_group_size):
         for kind, speeds in arrays_by_group(odd_dir, sql).items()
         for p in (percent / 100 for percent in range(1, 100))
     ]
-    assert_rows(plots.normal_quantile_plot(spark, odd_dir), expected)
+    assert_rows(value_charts.normal_quantile_plot(spark, odd_dir), expected)
 
 
 def tau_from_all_pairs(x, y):
@@ -252,12 +252,20 @@ def test_average_linkage_equals_recomputing_every_distance(spark):
 
 def test_the_station_tree_ends_with_all_stations(spark, odd_dir):
     ((stations,),) = rows_of(run_sql(odd_dir, "SELECT count(DISTINCT station_id) FROM rides"))
-    joins = sorted(rows_of(plots.clustered_heat_map(spark, odd_dir)))
+    joins = sorted(rows_of(category_charts.clustered_heat_map(spark, odd_dir)))
     heights = [height for *_, height in joins]
     assert (len(joins), joins[-1][3]) == (stations - 1, stations)
     assert heights == sorted(heights)
 
 
+def test_bars_can_stack_sums_in_any_order_of_levels(spark):
+    rows = [("a", "low", 1.0), ("a", "high", 3.0), ("a", "high", NAN), ("a", "other", 9.0)]
+    frame = table(spark, "bar string, part string, v double", rows)
+    found = categories.stacked_bars(frame, "bar", "part", ["low", "mid", "high"], weight="v")
+    expected = [("low", 1.0, 0.0), ("mid", 0.0, 0.25), ("high", 3.0, 0.25)]
+    assert_rows(found.select("part", "n", "share_below"), expected)
+
+
 def test_box_and_histogram_of_hand_worked_values(spark):
     frame = table(spark, "v double", [1.0, 2.0, 3.0, 4.0, 5.0, 100.0])
     assert_rows(distributions.box_plot(frame, "v"), [(6, 2.25, 3.5, 4.75, 1.0, 5.0, 1, [100.0])])

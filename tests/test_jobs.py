@@ -178,6 +178,20 @@ def test_the_daily_summary_resumes_and_rewrites_only_what_it_must(spark, odd_dir
     assert store.latest() == finished
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        kiosk_exports.export_ingest,
+        kiosk_exports.export_city_report,
+        rides_clean_publish,
+        accounts.riders_upsert,
+        daily_summary.daily_summary_refresh,
+    ],
+)
+def test_a_job_on_empty_tables_gives_an_empty_result(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, {})).count() == 0
+
+
 def test_the_command_line_lists_runs_and_publishes(spark, odd_dir, output, capsys):
     cli.main(["list"])
     assert "box_plot" in capsys.readouterr().out

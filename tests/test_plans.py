@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -169,6 +170,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert stage_counted(kept.where("id > 9").distinct())[1] == 0
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_table_staged_for_a_block_is_gone_after_it(spark):
     with staged(spark.range(5)) as rows:
         path = Path(urlparse(rows.inputFiles()[0]).path)
