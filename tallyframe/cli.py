@@ -55,8 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
-    for name, runnable in runnables().items():
-        print(f"{name:<27}{inspect.getdoc(runnable).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in runnables().items()}
+    print("".join(f"{name:<27}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:

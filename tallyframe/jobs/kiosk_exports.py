@@ -159,4 +159,5 @@ def _city_report(tickets: DataFrame) -> DataFrame:
         statistics.mean("minutes").alias("mean_minutes"),
     )
     report = totals.join(quantiles(tickets, "fare", {"median_fare": 0.5}, by), by, "left")
-    return report.select(*by, "tickets", "priced", "revenue", "median_fare", "mean_minutes")
+    figures = ["tickets", "priced", "revenue", "median_fare", "mean_minutes"]
+    return report.select(*by, *figures).orderBy(*by)

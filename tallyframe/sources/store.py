@@ -194,7 +194,7 @@ class Draft:
     def _write(
         self, table: str, frame: DataFrame, partition_by: str | None, file_format: str
     ) -> int:
-        write = f"written=c{self.state.number + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"written=c{self.state.number}-{uuid.uuid4().hex[:12]}"
         folder = self.store.root / f"{table}/{write}"
         rows = write_files(frame, folder.path, file_format, partition_by or ())
 
