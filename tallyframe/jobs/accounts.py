@@ -44,7 +44,7 @@ def riders_upsert(
 
 
 def create_accounts(riders: DataFrame, store: Store) -> None:
-    """Store the accounts in buckets by rider, each small enough for one task to rewrite."""
+    """Store the accounts in buckets by rider, so that a batch rewrites only those it touches."""
     buckets = max(math.ceil(riders.count() / max_group_rows(store.spark)), MIN_BUCKETS)
     never = {"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
     with store.commit(buckets=buckets) as draft:

@@ -52,7 +52,7 @@ def refresh_summary(rides: DataFrame, store: Store, loaded_up_to: datetime) -> N
             in_those_months = F.col("ride_month").isin({day.replace(day=1) for day in days})
             others = draft.read("summary").where(in_those_months & ~_is_on(days, "ride_date"))
             rows = rows.unionByName(others)
-        draft.replace_partitions("summary", rows.repartition("ride_month"), "ride_month")
+        draft.replace_partitions("summary", rows, "ride_month")
 
 
 def summarise_days(rides: DataFrame) -> DataFrame:

@@ -199,6 +199,8 @@ def smooth_exponentially(
 ) -> OrderedGroups:
     """Add the mean of the known values so far, where the one k values back weighs `decay ** k`.
 
+    As in `cumulative`, it is null on a row whose own value is missing.
+
     Within a block of values, the weighted sum is a running sum of rescaled values. Each block
     hands its total on to the following ones, until its weight is too small for a double to hold.
     """
@@ -212,10 +214,11 @@ def smooth_exponentially(
         return F.pow(F.lit(decay), F.lit(steps_back))
 
     counted = groups.scan(running={"_n": folds.count(value)}).rows
-    offset = (F.col("_n") - 1) % length
-    rows = counted.withColumns(
-        {"_block": F.floor((F.col("_n") - 1) / length), "_term": value * weight(-offset)}
-    )
+    place = F.col("_n") - 1
+    offset = place % length
+    # Rows without a value could swell a block without limit, so they stay apart, by slice.
+    number = F.when(value.isNull(), -1 - F.col(SLICE)).otherwise(F.floor(place / length))
+    rows = counted.withColumns({"_block": number, "_term": value * weight(-offset)})
 
     blocks = rows.groupBy(*groups.by, "_block").agg(
         F.sum("_term").alias("_term"), F.count("_term").alias("_values")

@@ -168,7 +168,7 @@ class Draft:
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: str) -> int:
         """Swap in the partitions that `frame` has rows for, and keep all others as they are."""
-        return self._write(table, frame, partition_by, "parquet")
+        return self._write(table, frame.hint("rebalance", partition_by), partition_by, "parquet")
 
     def merge(
         self,
@@ -180,15 +180,14 @@ class Draft:
     ) -> int:
         """Fold `changes` into the table by aggregating stored and new rows with equal keys.
 
-        `changes` has one row per key, and its non-null `partition_by` follows from the key. Only
-        the partitions that it touches are read and rewritten, each by one task, so choose a
-        partitioning that keeps them small.
+        `partition_by` must follow from the key and never be null. Only the partitions that the
+        changes touch are read and rewritten.
         """
         with staged(changes) as rows:
             if table in self.state.tables:
                 touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
                 rows = rows.unionByName(self.read(table).where(F.col(partition_by).isin(touched)))
-            groups = rows.repartition(partition_by).groupBy(partition_by, *as_names(keys))
+            groups = rows.groupBy(partition_by, *as_names(keys))
             return self.replace_partitions(table, groups.agg(*aliased(combine)), partition_by)
 
     def _write(

@@ -11,6 +11,7 @@ from tallyframe.operators import windows
 from tallyframe.operators.asof import Match, merge_asof
 from tallyframe.operators.custom_groups import apply_to_groups
 from tallyframe.operators.custom_values import aggregate_with
+from tallyframe.operators.filling import Carry, fill_along
 from tallyframe.operators.ranking import rank
 from tallyframe.plans.ordered import ordered
 from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING
@@ -72,7 +73,9 @@ def test_exponential_smoothing(spark, series, any_group_size, decay):
     groups = ordered(to_spark(spark, series), "t", "k")
     found = windows.smooth_exponentially(groups, "v", decay, "s")
     expected = series.groupby("k")["v"].ewm(alpha=1 - decay, ignore_na=True).mean()
-    assert_columns(found.frame, {"s": expected})
+    found = fill_along(found, "s", carried=Carry("forward"))
+    has_value = series["v"].notna().to_numpy()[expected.index.get_level_values(-1)]
+    assert_columns(found.frame, {"s": expected.where(has_value), "carried": expected})
 
 
 @pytest.mark.parametrize("descending", [False, True])
