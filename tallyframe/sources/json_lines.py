@@ -17,7 +17,13 @@ from tallyframe.plans.staging import computed_once
 
 _MARK = "s"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark skips a member that has a syntax error and reads on; only this field gives that away.
+_DAMAGE = "damage"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 # Holds no marker, so no record can spell it.
 _END = "end"
 
@@ -34,12 +40,13 @@ def parse_json_lines(
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     marked = F.regexp_replace(column, _JSON_STRING, f'"{_MARK}$1')
     # Inside a list with a known last element, trailing text and second records come to light.
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":0}}]'))
-    reader = _Reader(frame)
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":0}}]}}'))
     listed = T.ArrayType(_members_as_text(schema).add(_END, T.StringType()))
-    items = reader.hold(F.from_json(wrapped, listed, _STANDARD_JSON))
-    members, last = F.get(items, 0), F.get(items, 1)
-    is_object = (F.array_size(items) == 2) & members.isNotNull() & last[_END].isNotNull()
+    envelope = T.StructType().add("items", listed).add(_DAMAGE, T.StringType())
+    reader = _Reader(frame)
+    parsed = reader.hold(F.from_json(wrapped, envelope, _STANDARD_JSON))
+    members, last = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+    is_object = parsed[_DAMAGE].isNull() & members.isNotNull() & last[_END].isNotNull()
     value = reader.read_members(members, schema, prefix="")
 
     reason = F.when(F.col(column).isNull(), "no record")

@@ -1,6 +1,5 @@
 """What the jobs write, and how they behave when rerun or stopped. All rows are made up."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 
@@ -19,6 +18,7 @@ from tallyframe.operators.reshaping import RepeatedCellError
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import SchemaError, read_table
 from tests.odd_tables import write_tables
+from tests.payloads import flatten_by_hand
 from tests.support import assert_rows, rows_of, run_sql, settings, stop_before_commit, table
 
 KIOSK_FILE = """ticket;started;station;minutes;fare;remark
@@ -92,30 +92,6 @@ def test_charts_are_not_built_from_a_mistyped_table(spark, tmp_path):
         chart_tables_publish(spark, str(tmp_path))
 
 
-def flatten_by_hand(payload):
-    """The leaves of a payload, or None if it must be refused."""
-
-    def member(parent, name, *types):
-        value = (parent or {}).get(name)
-        if value is not None and type(value) not in types:
-            raise ValueError(name)
-        return value
-
-    try:
-        top = member({"top": json.loads(payload)}, "top", dict)
-        device, geo = member(top, "device", dict), member(top, "geo", dict)
-        app, flags = member(device, "app", dict), member(top, "flags", list)
-        place = [member(geo, name, int, float) for name in ("lat", "lon")]
-        return (
-            *(member(device, "os", str), member(app, "version", str), member(app, "build", int)),
-            *(None if degrees is None else float(degrees) for degrees in place),
-            member(top, "latency_ms", int),
-            flags and [member({"flag": flag}, "flag", str) for flag in flags],
-        )
-    except (TypeError, ValueError):
-        return None
-
-
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_the_flat_log_equals_reading_each_payload_by_hand(spark, request, output, tables):
     data_dir = request.getfixturevalue(tables)

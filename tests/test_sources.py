@@ -1,6 +1,7 @@
 """Strict readers, lossless files and the store. All records are made up, many broken on purpose."""
 
 import itertools
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tallyframe.sources.files import FORMATS, read_files, write_files
 from tallyframe.sources.json_lines import parse_json_lines
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import SchemaError, require_schema, schema_of
+from tests.payloads import flatten_by_hand
 from tests.support import assert_rows, rows_of, settings, table
 
 ACCEPTED_JSON = {
@@ -56,6 +58,21 @@ def test_json_records_are_accepted_only_if_well_formed_and_well_typed(spark):
         assert {k: v for k, v in row.items() if v is not None} == ACCEPTED_JSON.get(line, {}), line
 
 
+def test_randomly_damaged_records_are_read_as_python_reads_them(spark):
+    whole = '{"device":{"os":"a\\"b","app":{"build":40}},"geo":{"lat":-3.5},"flags":["x",null]}'
+    pieces = [*'{}[]",:\\/ \n\t.-+eE019sé', "", "", "null", "true", '"os"', '"end"', '"geo":{},']
+    chance, lines = random.Random(9), set()
+    while len(lines) < 30_000:
+        line = whole
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(line))
+            line = line[:at] + chance.choice(pieces) + line[at + chance.choice([0, 0, 1, 2, 4]) :]
+        lines.add(line)
+    parsed = parse_json_lines(table(spark, "line string", lines), "line", PAYLOAD_SCHEMA)
+    found = flatten(parsed.where("accepted").select("line", "record.*"))
+    assert_rows(found, [(line, *leaves) for line in lines if (leaves := flatten_by_hand(line))])
+
+
 def test_delimited_lines(spark):
     layout = Layout([Field("name", required=True), Field("n", lambda t: t.try_cast("int"))], "|")
     long = 'x""' * 50_000
@@ -74,6 +91,22 @@ def test_delimited_lines(spark):
     assert_rows(parsed.select("line", "reason", "name", "n"), expected)
 
 
+def test_every_short_line_of_quotes_and_separators(spark):
+    lines = ["".join(chars) for n in range(9) for chars in itertools.product('a";', repeat=n)]
+    texts = [line for line in lines if len(line) <= 7]
+    spellings = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    spellings |= {"a" * n: "a" * n for n in range(8)}
+    expected = [
+        (line, spellings[line[:at]] or None, spellings[line[at + 1 :]] or None)
+        for line in lines
+        for at, character in enumerate(line)
+        if character == ";" and line[:at] in spellings and line[at + 1 :] in spellings
+    ]
+    layout = Layout([Field("x"), Field("y")], ";")
+    parsed = parse_delimited(table(spark, "line string", lines), "line", layout)
+    assert_rows(parsed.where("accepted").select("line", "x", "y"), expected)
+
+
 def test_a_folder_is_read_by_a_declared_schema(spark, tmp_path):
     (tmp_path / "days.csv").write_text("day;n\n31.12.2024;4\n\n2024-12-31;4\n;four\n")
     found = read_csv(spark, str(tmp_path), Layout.of("day date, n int", ";", "dd.MM.yyyy"))
