@@ -68,15 +68,15 @@ def robust_trend(frame: DataFrame, x: str, y: str, threshold: float, by: Names =
     def huber(fitted: np.ndarray, actual: np.ndarray) -> Loss:
         miss = fitted - actual
         pull = np.clip(miss, -threshold, threshold)
-        bound = threshold / np.maximum(np.abs(miss), threshold)
-        return Loss(pull * (miss - pull / 2), pull, pull == miss, bound)
+        stiffness = threshold / np.maximum(np.abs(miss), threshold)
+        return Loss(pull * (miss - pull / 2), pull, pull == miss, stiffness)
 
     def fit(points: Points) -> list:
         parts = points.measure(lambda x, y, n: [n.sum(), n @ x, n @ y, x.min(), x.max()])
         n, sum_x, sum_y = parts[:, :3].sum(axis=0)
         if parts[:, 3].min() == parts[:, 4].max():
             return [int(n), None, None, None]
-        return [int(n), *_best_line(points, huber, n, centre=sum_x / n, level=sum_y / n)]
+        return [int(n), *_best_line(points, huber, n, _Line(sum_x / n, sum_y / n))]
 
     schema = "n bigint, intercept double, slope double, mean_loss double"
     fits = solve_groups(scatter_points(frame, x, y, by), by, ["_x", "_y"], fit, schema)
@@ -94,7 +94,7 @@ def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> Da
         chance, against = np.exp(-if_true), np.exp(-if_false)
         is_true = actual == 1
         loss, slope = np.where(is_true, if_true, if_false), np.where(is_true, -against, chance)
-        return Loss(loss, slope, chance * against, np.full(len(odds), 0.25))
+        return Loss(loss, slope, chance * against, chance * against)
 
     def overview(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> list[float]:
         sides = [sign * x[y == value] for sign in (1, -1) for value in (0, 1)]
@@ -106,8 +106,8 @@ def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> Da
         lowest, highest = parts[:, 3:5].min(axis=0), -parts[:, 5:].min(axis=0)
         if highest[0] <= lowest[1] or highest[1] <= lowest[0]:
             return [int(n), int(n_true), None, None, None]
-        level = np.log(n_true / (n - n_true))
-        return [int(n), int(n_true), *_best_line(points, log_loss, n, sum_x / n, level)]
+        flat = _Line(sum_x / n, np.log(n_true / (n - n_true)))
+        return [int(n), int(n_true), *_best_line(points, log_loss, n, flat)]
 
     rows = frame.withColumn("_outcome", F.col(outcome).cast("int"))
     schema = "n bigint, n_true bigint, intercept double, slope double, log_loss double"
@@ -128,58 +128,61 @@ def evenly_spaced(low: Column, high: Column, points: int) -> Column:
 class Loss(NamedTuple):
     """A convex loss per point, with its first two derivatives in the fitted value.
 
-    `bound` is the curvature of a parabola that touches the loss and nowhere falls below it.
+    `stiffness` is a positive stand-in for the curvature, which is added to it to shorten a step.
     """
 
     value: np.ndarray
     slope: np.ndarray
     curvature: np.ndarray
-    bound: np.ndarray
+    stiffness: np.ndarray
+
+
+class _Line(NamedTuple):
+    """A line by its `level` at x = `centre`; sums around a good centre cancel few digits."""
+
+    centre: float
+    level: float
+    slope: float = 0.0
 
 
 def _best_line(
-    points: Points,
-    loss: Callable[[np.ndarray, np.ndarray], Loss],
-    n: float,
-    centre: float,
-    level: float,
+    points: Points, loss: Callable[[np.ndarray, np.ndarray], Loss], n: float, line: _Line
 ) -> tuple[float, float, float]:
-    """The intercept, slope and mean loss of the best line, starting from a flat one at `level`.
+    """The intercept, slope and mean loss of the best line, by damped Newton steps from `line`.
 
-    Each pass gathers nine sums. A Newton step converges fast but can overshoot, while a step by
-    the bounding parabolas always descends. The two are blended, with less caution after every
-    step that succeeds and more after one that fails.
+    Each pass gathers nine sums. The damping falls after a step that lowers the loss, and rises
+    after one that does not.
     """
 
-    def evaluate(line: np.ndarray) -> np.ndarray:
+    def evaluate(line: _Line) -> list[np.ndarray]:
         def sums(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[float]:
-            u = x - centre
-            at = loss(line[0] + line[1] * u, y)
+            u = x - line.centre
+            at = loss(line.level + line.slope * u, y)
             powers = (counts, counts * u, counts * u * u)
-            terms = ((at.value, 1), (at.slope, 2), (at.curvature, 3), (at.bound, 3))
+            terms = ((at.value, 1), (at.slope, 2), (at.curvature, 3), (at.stiffness, 3))
             return [(term * power).sum() for term, used in terms for power in powers[:used]]
 
-        return points.measure(sums).sum(axis=0) / n
+        return np.split(points.measure(sums).sum(axis=0) / n, [1, 3, 6])
 
-    line, caution = np.array([level, 0.0]), 1.0
-    best = evaluate(line)
+    state, damping = evaluate(line), 0.1
     for _ in range(MAX_PASSES):
-        gradient = best[1:3]
-        a, b, c = (1 - caution) * best[3:6] + caution * best[6:9]
-        scale = np.sqrt([a, c])
-        balanced = np.array([[a, b], [b, c]]) / np.outer(scale, scale)
-        step = np.linalg.lstsq(balanced, gradient / scale)[0] / scale
-        if gradient @ step <= 1e-22 * (1 + best[0]):
-            break
-        tried = evaluate(line - step)
+        (mean_loss,), gradient, curvature, stiffness = state
+        weight, first, second = curvature + damping * stiffness
+        shift = first / weight
+        spread = max(second - shift * first, 1e-15 * second)
+        tilt = (gradient[1] - shift * gradient[0]) / spread
+        drop = gradient[0] / weight
+        gain = drop * drop * weight + tilt * tilt * spread
+        if gain <= 1e-22 * (1 + mean_loss):
+            return float(line.level - line.slope * line.centre), float(line.slope), float(mean_loss)
+
+        level = line.level + line.slope * shift
+        moved = _Line(line.centre + shift, level - drop, line.slope - tilt)
+        (new_loss,), new_gradient, *_ = tried = evaluate(moved)
         # Near the optimum the gain is below rounding, and the gradient must decide instead.
-        is_flatter = abs(tried[1:3] @ step) < 1e-2 * (gradient @ step) < 1e-13 * best[0]
-        if tried[0] < best[0] or is_flatter:
-            line, best, caution = line - step, tried, caution / 10
-        elif caution < 1:
-            caution = min(caution * 4, 1.0)
+        is_flatter = gain < 1e-12 * mean_loss and abs(new_gradient @ [drop, tilt]) < gain / 2
+        if new_loss < mean_loss or is_flatter:
+            line, state, damping = moved, tried, damping / 10
         else:
-            break
-    else:
-        raise RuntimeError(f"The trend line did not settle within {MAX_PASSES} passes")
-    return float(line[0] - line[1] * centre), float(line[1]), float(best[0])
+            damping = max(damping, 1e-6) * 4
+    raise RuntimeError(f"The trend line did not settle within {MAX_PASSES} passes")
