@@ -156,15 +156,15 @@ class OrderedGroups:
             for _, name, fold in wanted:
                 both = fold.merge(F.col("_others")[name], F.col(name))
                 merged[name] = both.cast(rows.schema[name].dataType)
-            slices = F.broadcast(self._slice_folds(wanted))
+            slices = self._slice_folds(wanted)
             if keep_slice is None:
-                rows = join_on_keys(rows, slices, self.slice_keys)
+                rows = join_on_keys(rows, F.broadcast(slices), self.slice_keys)
             else:
-                is_kept = F.col("_own").isNull() | keep_slice(F.col("_own"), F.col("_others"))
-                kept = join_on_keys(self.rows, slices, self.slice_keys).where(is_kept)
-                rows = kept.withColumns(inside)
+                slices = slices.withColumn("_keep", keep_slice(F.col("_own"), F.col("_others")))
+                rows = join_on_keys(self.rows, F.broadcast(slices), self.slice_keys)
+                rows = rows.where(F.coalesce("_keep", F.lit(True))).withColumns(inside)
         finished = {name: fold.finish(merged[name]) for _, name, fold in wanted}
-        return self.with_rows(rows.withColumns(finished).drop("_own", "_others"))
+        return self.with_rows(rows.withColumns(finished).drop("_own", "_others", "_keep"))
 
     def windowed(
         self, build: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
