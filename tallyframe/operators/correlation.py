@@ -16,7 +16,7 @@ from tallyframe.operators.ranking import factorize, mean_place
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.ordered import ordered_summary
-from tallyframe.plans.staging import stage
+from tallyframe.plans.staging import stage, stage_apart
 
 
 def pearson(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,11 +36,12 @@ def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbers = _finite_doubles(frame, columns)
     ranks = _ranks_per_partner(numbers)
+    # Stored apart, the ranks of a column with few values are seen to be small enough to broadcast.
+    tables = stage_apart(ranks, "_index")
     ranked = numbers
-    for name in columns:
-        own = ranks.where(F.col("_column") == name)
-        own = own.select(F.col("_value").alias(name), F.col("_ranks").alias(f"_ranks_{name}"))
-        ranked = lookup(ranked, own, name, sample_from=numbers)
+    for index, name in enumerate(columns, 1):
+        own = tables.get(index, ranks.drop("_index").limit(0))
+        ranked = lookup(ranked, own.toDF(name, f"_ranks_{name}"), name, sample_from=numbers)
     pairs = {
         (x, y): (F.col(f"_ranks_{x}")[y], F.col(f"_ranks_{y}")[x])
         for x, y in combinations(columns, 2)
@@ -90,7 +91,7 @@ def _finite_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _ranks_per_partner(numbers: DataFrame) -> DataFrame:
-    """For each column and distinct value, its rank among the rows that each other column has."""
+    """Per column `_index`, from 1, and `_value`: its ranks among the rows each other column has."""
     columns = numbers.columns
     present = {f"_with_{name}": F.col(name).isNotNull() for name in columns}
     cells = numbers.withColumns(present).unpivot(list(present), columns, "_column", "_value")
@@ -100,8 +101,8 @@ def _ranks_per_partner(numbers: DataFrame) -> DataFrame:
         running={f"_up_to_{name}": folds.total(f"_with_{name}") for name in columns}
     )
     ranks = record(**{name: mean_place(f"_up_to_{name}", f"_with_{name}") for name in columns})
-    # In folders of their own, the ranks of a column with few values are seen to be small.
-    return stage(added.select("_value", ranks.alias("_ranks"), "_column"), partition_by="_column")
+    index = F.array_position(F.lit(columns), F.col("_column"))
+    return added.select(index.alias("_index"), "_value", ranks.alias("_ranks"))
 
 
 def _correlate(frame: DataFrame, pairs: dict[tuple[str, str], tuple[Column, Column]]) -> DataFrame:

@@ -49,8 +49,8 @@ class Cuts:
         for level in reversed(range(len(self.places).bit_length())):
             texts = ",".join(text for _, text in self.places[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{texts}]"), kind, FULL_PRECISION_TIMES), name)
-            has_passed = F.coalesce((pivot <= F.col("_place")).cast("int"), F.lit(0))
-            numbered = numbered.withColumn(name, 2 * F.col(name) + has_passed)
+            has_passed = (pivot <= F.col("_place")).eqNullSafe(True).cast("int")
+            numbered = numbered.withColumn(name, F.shiftleft(name, 1).bitwiseOR(has_passed))
         return computed_once(numbered, name, F.col(name)).drop("_place")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tallyframe.columns import Names, as_names
 from tallyframe.plans.joins import join_on_keys, lookup
 from tallyframe.plans.sizing import max_group_rows
-from tallyframe.plans.staging import stage, stage_counted
+from tallyframe.plans.staging import stage, stage_apart, stage_counted
 
 CONCURRENT_GROUPS = 8
 # A large group starts as this many files; Spark merges or splits them to a good size.
@@ -85,14 +85,13 @@ def solve_groups(
     sizes = points.groupBy(*by).agg(F.count("*").alias("_points"))
     group_id = F.monotonically_increasing_id().alias("_large")
     large = stage(sizes.where(F.col("_points") > limit).select(*by, group_id))
-    ids = [row[0] for row in large.select("_large").collect()]
-    if not ids:
+    if large.isEmpty():
         return _solve_in_tasks(points, by, routine, fields)
 
     labelled = lookup(points, large, by, null_safe=True)
     small = labelled.where(F.col("_large").isNull()).drop("_large")
     spread = labelled.where(F.col("_large").isNotNull()).drop(*by)
-    solved = join_on_keys(large, _solve_spread(spread, ids, routine, schema), "_large")
+    solved = join_on_keys(large, _solve_spread(spread, routine, schema), "_large")
     return _solve_in_tasks(small, by, routine, fields).unionByName(solved.drop("_large"))
 
 
@@ -109,17 +108,16 @@ def _solve_in_tasks(points: DataFrame, by: list[str], routine: Callable, fields:
     return points.groupBy(*by).applyInArrow(solve, result)
 
 
-def _solve_spread(points: DataFrame, ids: list[int], routine: Callable, schema: str) -> DataFrame:
+def _solve_spread(points: DataFrame, routine: Callable, schema: str) -> DataFrame:
     # In a folder of many files per group, a pass reads only its own group, and in parallel.
     dealt = points.withColumn("_file", F.pmod(F.hash(*points.columns), F.lit(FILES_PER_GROUP)))
-    stored = stage(dealt.hint("rebalance", "_large", "_file").drop("_file"), partition_by="_large")
+    stored = stage_apart(dealt.hint("rebalance", "_large", "_file").drop("_file"), "_large")
 
     def solve(group: int) -> list:
-        own = stored.where(F.col("_large") == group).drop("_large")
-        return [group, *routine(SpreadPoints(own))]
+        return [group, *routine(SpreadPoints(stored[group]))]
 
     with ThreadPoolExecutor(CONCURRENT_GROUPS) as pool:
-        rows = list(pool.map(solve, ids))
+        rows = list(pool.map(solve, stored))
     result = StructType.fromDDL(f"_large bigint, {schema}")
     table = pa.table([list(column) for column in zip(*rows)], schema=to_arrow_schema(result))
     return points.sparkSession.createDataFrame(table, result)

@@ -9,9 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.columns import Names
 from tallyframe.sources.files import read_files, write_files
-from tallyframe.sources.folders import TemporaryFolder
+from tallyframe.sources.folders import Folder, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,18 +30,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
-def stage(frame: DataFrame, partition_by: Names = ()) -> DataFrame:
+def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch Parquet table and return that table.
 
     The copy outlives any executor and cuts the lineage. Its real size is known afterwards, which
     lets a following join decide whether it may be broadcast.
     """
-    return stage_counted(frame, partition_by)[0]
+    return stage_counted(frame)[0]
 
 
-def stage_counted(frame: DataFrame, partition_by: Names = ()) -> tuple[DataFrame, int]:
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like `stage`, and count the rows while they are written."""
-    return _stage_in(scratch_folder(frame.sparkSession, "stage"), frame, partition_by)
+    return _stage_in(scratch_folder(frame.sparkSession, "stage"), frame)
+
+
+def stage_apart(frame: DataFrame, key: str) -> dict[int, DataFrame]:
+    """Like `stage`, but into a table of its own for each value of the integer column `key`."""
+    spark, schema = frame.sparkSession, frame.drop(key).schema
+    folder = Folder(spark, scratch_folder(spark, "stage")) / "rows"
+    write_files(frame, folder.path, partition_by=key)
+    parts = (name.partition("=")[2] for name in folder.names() if "=" in name)
+    return {int(part): read_files(spark, f"{folder.path}/{key}={part}", schema) for part in parts}
 
 
 @contextmanager
@@ -64,6 +72,6 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def _stage_in(folder: str, frame: DataFrame, partition_by: Names = ()) -> tuple[DataFrame, int]:
-    rows = write_files(frame, f"{folder}/rows", "parquet", partition_by)
+def _stage_in(folder: str, frame: DataFrame) -> tuple[DataFrame, int]:
+    rows = write_files(frame, f"{folder}/rows")
     return read_files(frame.sparkSession, f"{folder}/rows", frame.schema), rows
