@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null, record
 from tallyframe.functions import statistics
-from tallyframe.functions.dates import date_of, epoch_micros, floor_time, month_start, months_apart
+from tallyframe.functions.dates import (
+    Step,
+    date_of,
+    epoch_micros,
+    floor_time,
+    month_start,
+    months_apart,
+)
 from tallyframe.functions.missing import finite, known, measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
@@ -53,7 +59,7 @@ def downsample_line(
 
 
 def candles(
-    frame: DataFrame, time: str, value: str, tie_break: str, step: timedelta, by: Names = ()
+    frame: DataFrame, time: str, value: str, tie_break: str, step: Step, by: Names = ()
 ) -> DataFrame:
     """The `open`, `high`, `low` and `close` of the `n` finite values in each step that has any."""
     by, order = as_names(by), [time, tie_break]

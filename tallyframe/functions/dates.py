@@ -9,7 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tallyframe.columns import ColumnOrName, as_column, constant
+from tallyframe.columns import ColumnOrName, as_column, choose, constant
+from tallyframe.functions.numbers import floor_divide
+
+# A fixed length, or a calendar "week" (from Monday), "month", "quarter" or "year".
+Step = timedelta | str
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
@@ -20,6 +24,8 @@ DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 MONTH_NAMES = """January February March April May June
     July August September October November December""".split()
 
+_FIRST_MONDAY = date(1969, 12, 29)
+_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 # The parts of a time layout, from year to second, and the value of a part that is left out.
 _LAYOUT_PARTS = {"yyyy": 1970, "MM": 1, "dd": 1, "HH": 0, "mm": 0, "ss": 0}
 
@@ -71,24 +77,34 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return F.call_function("div", elapsed, F.lit(MICROSECOND))
 
 
-def step_number(time: ColumnOrName, step: timedelta) -> Column:
-    """The number of the step that holds `time`, counting steps from 1970-01-01 00:00."""
-    micros, length = epoch_micros(time), F.lit(step // MICROSECOND)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+def step_number(time: ColumnOrName, step: Step) -> Column:
+    """The number of the step that holds `time`; step 0 holds 1970-01-01 00:00."""
+    if isinstance(step, timedelta):
+        return floor_divide(epoch_micros(time), F.lit(step // MICROSECOND))
+    if step == "week":
+        return floor_divide(F.datediff(date_of(time), F.lit(_FIRST_MONDAY)), F.lit(7))
+    months = months_apart(F.lit(EPOCH.date()), date_of(time))
+    return floor_divide(months, F.lit(choose(_MONTHS_IN, step, "step")))
 
 
-def step_start(number: ColumnOrName, step: timedelta) -> Column:
+def step_start(number: ColumnOrName, step: Step) -> Column:
     """The time at which a step numbered by `step_number` begins."""
-    return wall_clock(EPOCH) + F.lit(step) * as_column(number)
+    number = as_column(number)
+    if isinstance(step, timedelta):
+        return wall_clock(EPOCH) + F.lit(step) * number
+    if step == "week":
+        return wall_clock(_FIRST_MONDAY) + F.lit(7 * DAY) * number
+    months = (number * choose(_MONTHS_IN, step, "step")).cast("int")
+    return F.add_months(F.lit(EPOCH.date()), months).cast("timestamp_ntz")
 
 
-def floor_time(time: ColumnOrName, step: timedelta) -> Column:
+def floor_time(time: ColumnOrName, step: Step) -> Column:
     return step_start(step_number(time, step), step)
 
 
-def ceil_time(time: ColumnOrName, step: timedelta) -> Column:
+def ceil_time(time: ColumnOrName, step: Step) -> Column:
     """Round up to a whole step; a time on a step stays as it is."""
-    return floor_time(as_column(time) + F.lit(step - MICROSECOND), step)
+    return step_start(step_number(as_column(time) - F.lit(MICROSECOND), step) + 1, step)
 
 
 def parse_time(text: ColumnOrName, layout: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null
-from tallyframe.functions.dates import step_number, step_start
+from tallyframe.functions.dates import Step, step_number, step_start, wall_clock
 from tallyframe.operators.grouping import aggregates
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import ordered_summary
@@ -22,15 +22,14 @@ def date_range(
     spark: SparkSession, start: datetime, end: datetime, step: timedelta, name: str = "time"
 ) -> DataFrame:
     """The wall-clock times from `start` to `end` at the latest, `step` apart."""
-    first = F.lit(start.isoformat()).cast("timestamp_ntz")
     steps = spark.range(max((end - start) // step + 1, 0))
-    return steps.select((first + F.lit(step) * F.col("id")).alias(name))
+    return steps.select((wall_clock(start) + F.lit(step) * F.col("id")).alias(name))
 
 
 def resample(
     frame: DataFrame,
     time: str,
-    step: timedelta,
+    step: Step,
     by: Names = (),
     /,
     *,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.charts import timelines
-from tallyframe.functions.dates import DAY, HOUR
+from tallyframe.functions.dates import DAY, HOUR, date_of
 from tallyframe.functions.missing import finite
 from tallyframe.operators.resampling import resample
+from tallyframe.operators.windows import compare_rows
 from tallyframe.plans.ordered import ordered_summary
 from tallyframe.queries.inputs import money, unique_rides
 from tallyframe.sources.tables import read_table
@@ -120,6 +121,34 @@ FROM hours
 """
 
 
+def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's revenue in every calendar month, and its change on the month and year before."""
+    rides = unique_rides(spark, data_dir, "city", "started_at", "fare")
+    months = resample(rides, "started_at", "month", "city", revenue=("fare", "sum"))
+    changes = {"on_month": ("pct_change", 1), "on_year": ("pct_change", 12)}
+    return (
+        ordered_summary(months, "started_at", "city")
+        .transform(compare_rows, "revenue", **changes)
+        .select("city", date_of("started_at").alias("start_month"), "revenue", *changes)
+    )
+
+
+MONTHLY_GROWTH_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, date_trunc('month', started_at) AS month, fare FROM rides
+    WHERE city IS NOT NULL
+), months AS (
+    SELECT city, month::DATE AS start_month, coalesce(sum(fare), 0) AS revenue
+    FROM (SELECT city, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+          FROM r GROUP BY city)
+    LEFT JOIN r USING (city, month) GROUP BY ALL
+)
+SELECT *, revenue::DOUBLE / nullif(lag(revenue) OVER w, 0)::DOUBLE - 1 AS on_month,
+       revenue::DOUBLE / nullif(lag(revenue, 12) OVER w, 0)::DOUBLE - 1 AS on_year
+FROM months WINDOW w AS (PARTITION BY city ORDER BY start_month)
+"""
+
+
 def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each city's hourly demand repeats itself after hours, days and a week."""
     rides = unique_rides(spark, data_dir, "city", "started_at")

@@ -68,6 +68,16 @@ CASES = {
         lambda v: dates.ceil_time(v, dates.HOUR),
         [(BEFORE_1970, datetime(1970, 1, 1)), (datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 5))],
     ),
+    "floor_week": (
+        "timestamp_ntz",
+        lambda v: dates.floor_time(v, "week"),
+        [(BEFORE_1970, datetime(1969, 12, 29)), (datetime(2024, 3, 10, 23), datetime(2024, 3, 4))],
+    ),
+    "ceil_quarter": (
+        "timestamp_ntz",
+        lambda v: dates.ceil_time(v, "quarter"),
+        [(BEFORE_1970, datetime(1970, 1, 1)), (datetime(2024, 4, 1, 0, 1), datetime(2024, 7, 1))],
+    ),
     "title_case": (
         "string",
         text.title_case,
