@@ -1,17 +1,17 @@
-"""Gaussian kernel densities in one and two dimensions, from all finite values.
-
-Equal values are counted first, and each reaches only the grid points that it can affect.
-"""
+"""Gaussian kernel densities in one and two dimensions, from all finite values."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.columns import ColumnOrName, Names, as_column, as_names
+from tallyframe.columns import Names, as_names
 from tallyframe.functions.missing import measured
 from tallyframe.functions.numbers import clip, ratio
 from tallyframe.operators.grids import fill_levels
@@ -29,12 +29,25 @@ MIN_DENSITY = 1e-12
 def density_curve(
     frame: DataFrame, column: str, bandwidth: float, by: Names = (), points: int = 200
 ) -> DataFrame:
-    """The `density` of each group at evenly spaced `x`, on one shared grid; no null groups."""
-    by = as_names(by)
-    counts = _count_values(measured(frame, by, column), by, _x=column)
-    axis = _Axis.around(value_ranges(counts, "_x").get("_x"), bandwidth, points)
-    curve = fill_levels(axis.smooth(counts, "_x", "point"), by, "point", range(points))
+    """The `density` of each group at evenly spaced `x`, on one shared grid; no null groups.
+
+    Equal values are counted first, and each reaches only the grid points that it can affect.
+    """
+    by, value = as_names(by), F.col("_value")
+    values = measured(frame, by, column).groupBy(*by, F.col(column).cast("double").alias("_value"))
+    counts = stage(values.agg(F.count("*").alias("_rows")))
+    axis = _Axis.around(value_ranges(counts, "_value").get("_value"), bandwidth, points)
+
+    reach = KERNEL_REACH * bandwidth
+    reached = F.sequence(axis.nearest(value - reach), axis.nearest(value + reach))
+    spread = counts.withColumn("_home", axis.nearest(value)).withColumn("point", F.explode(reached))
+    z = (axis.at("point") - value) / bandwidth
+    sums = spread.groupBy(*by, "point").agg(
+        (F.sum(F.col("_rows") * F.exp(-z * z / 2)) * axis.peak).alias("_mass"),
+        F.sum(F.when(F.col("point") == F.col("_home"), F.col("_rows"))).alias("_rows"),
+    )
     n = F.sum("_rows").over(Window.partitionBy(*by))
+    curve = fill_levels(sums, by, "point", range(points))
     return curve.select(*by, "point", axis.at("point").alias("x"), _density(n))
 
 
@@ -43,24 +56,29 @@ def density_surface(
 ) -> DataFrame:
     """The joint `density` at each `x` and `y` of a square grid, for a contour plot.
 
-    The kernel is a product of two, so the counts are smoothed along one axis and then the other.
+    The kernel is a product of one per axis, so a batch of rows adds up to the whole grid in one
+    matrix product. Only each task's grid is shuffled.
     """
-    counts = _count_values(measured(frame, [], x, y), [], _x=x, _y=y)
-    ranges = value_ranges(counts, "_x", "_y")
-    across = _Axis.around(ranges.get("_x"), bandwidths[0], points)
-    up = _Axis.around(ranges.get("_y"), bandwidths[1], points)
-    smoothed = up.smooth(across.smooth(counts, "_x", "x_point"), "_y", "y_point")
-
-    grid = frame.sparkSession.range(points * points if ranges else 0).select(
-        F.floor(F.col("id") / points).cast("int").alias("x_point"),
-        (F.col("id") % points).cast("int").alias("y_point"),
-    )
-    return grid.join(F.broadcast(smoothed), grid.columns, "left").select(
-        *grid.columns,
-        across.at("x_point").alias("x"),
-        up.at("y_point").alias("y"),
-        _density(counts.agg(F.sum("_rows")).scalar()),
-    )
+    rows = measured(frame, [], x, y).select(F.col(x).cast("double"), F.col(y).cast("double"))
+    ranges = value_ranges(rows, x, y)
+    across = _Axis.around(ranges.get(x), bandwidths[0], points)
+    up = _Axis.around(ranges.get(y), bandwidths[1], points)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass, seen = np.zeros((points, points)), 0
+        for batch in batches:
+            mass += across.kernels(batch[x].to_numpy()) @ up.kernels(batch[y].to_numpy()).T
+            seen += len(batch)
+        if seen:
+            x_point, y_point = np.indices(mass.shape, dtype="int32").reshape(2, -1)
+            sums = {"_mass": mass.ravel(), "_rows": np.full(mass.size, seen)}
+            yield pa.record_batch({"x_point": x_point, "y_point": y_point, **sums})
+
+    grids = rows.mapInArrow(add_up, "x_point int, y_point int, _mass double, _rows bigint")
+    cell = ["x_point", "y_point"]
+    grid = grids.groupBy(*cell).agg(F.sum("_mass").alias("_mass"), F.sum("_rows").alias("_rows"))
+    place = [across.at("x_point").alias("x"), up.at("y_point").alias("y")]
+    return grid.select(*cell, *place, _density(F.col("_rows")))
 
 
 @dataclass(frozen=True)
@@ -75,34 +93,22 @@ class _Axis:
         lowest, highest = extremes or (0.0, 0.0)
         return cls(lowest - MARGIN * bandwidth, highest + MARGIN * bandwidth, bandwidth, points)
 
-    def at(self, point: ColumnOrName) -> Column:
-        return self.low + as_column(point) * (self.high - self.low) / (self.points - 1)
+    @property
+    def peak(self) -> float:
+        """The height of the kernel at its centre."""
+        return 1 / (self.bandwidth * math.sqrt(2 * math.pi))
+
+    def at(self, point: str) -> Column:
+        return self.low + F.col(point) * (self.high - self.low) / (self.points - 1)
 
     def nearest(self, value: Column) -> Column:
         exact = (value - self.low) / (self.high - self.low) * (self.points - 1)
         return F.rint(clip(exact, 0, self.points - 1)).cast("int")
 
-    def smooth(self, masses: DataFrame, column: str, point: str) -> DataFrame:
-        """Replace `column` by the grid's `point`, spreading `_mass` by the kernel.
-
-        `_rows` moves whole to the nearest point, so that its sum stays the number of rows.
-        """
-        value, reach = F.col(column), KERNEL_REACH * self.bandwidth
-        reached = F.sequence(self.nearest(value - reach), self.nearest(value + reach))
-        homed = masses.withColumn("_home", self.nearest(value))
-        spread = homed.withColumn(point, F.explode(reached))
-        z = (self.at(point) - value) / self.bandwidth
-        kernel = F.exp(-z * z / 2) / (self.bandwidth * math.sqrt(2 * math.pi))
-        return spread.groupBy(*masses.drop(column, "_mass", "_rows").columns, point).agg(
-            F.sum(F.col("_mass") * kernel).alias("_mass"),
-            F.sum(F.when(F.col(point) == F.col("_home"), F.col("_rows"))).alias("_rows"),
-        )
-
-
-def _count_values(frame: DataFrame, by: list[str], **coordinates: str) -> DataFrame:
-    values = (F.col(column).cast("double").alias(name) for name, column in coordinates.items())
-    counts = stage(frame.groupBy(*by, *values).agg(F.count("*").alias("_rows")))
-    return counts.withColumn("_mass", F.col("_rows"))
+    def kernels(self, values: np.ndarray) -> np.ndarray:
+        """The kernel of each value, in columns, at each grid point, in rows."""
+        z = (np.linspace(self.low, self.high, self.points)[:, None] - values) / self.bandwidth
+        return np.exp(-z * z / 2, out=np.zeros_like(z), where=abs(z) < KERNEL_REACH) * self.peak
 
 
 def _density(rows: Column) -> Column:
