@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions import statistics
 from tallyframe.functions.dates import month_start, parse_time
 from tallyframe.functions.numbers import parse_amount, parse_count
 from tallyframe.jobs.publishing import account_for_rows, output_store
 from tallyframe.operators.duplicates import drop_duplicates
-from tallyframe.operators.quantiles import quantiles
+from tallyframe.operators.grouping import group_aggregate
 from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.staging import stage, staged
 from tallyframe.sources.delimited import Field, Layout, parse_delimited, read_lines
@@ -152,12 +151,12 @@ def _kiosk_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataF
 
 def _city_report(tickets: DataFrame) -> DataFrame:
     by = ["city", "start_month"]
-    totals = tickets.groupBy(*by).agg(
-        F.count("*").alias("tickets"),
-        F.count("fare").alias("priced"),
-        statistics.total("fare").alias("revenue"),
-        statistics.mean("minutes").alias("mean_minutes"),
-    )
-    report = totals.join(quantiles(tickets, "fare", {"median_fare": 0.5}, by), by, "left")
-    figures = ["tickets", "priced", "revenue", "median_fare", "mean_minutes"]
-    return report.select(*by, *figures).orderBy(*by)
+    return group_aggregate(
+        tickets,
+        by,
+        tickets=("fare", "size"),
+        priced=("fare", "count"),
+        revenue=("fare", "sum"),
+        median_fare=("fare", "median"),
+        mean_minutes=("minutes", "mean"),
+    ).orderBy(*by)

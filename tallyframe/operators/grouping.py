@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tallyframe.columns import Names, aliased, as_names, choose, not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import known
 from tallyframe.functions.numbers import ratio
+from tallyframe.operators.quantiles import quantiles
 from tallyframe.plans import folds
-from tallyframe.plans.joins import lookup
+from tallyframe.plans.joins import join_on_keys, lookup
 from tallyframe.plans.ordered import OrderedGroups
 from tallyframe.plans.staging import stage
 
@@ -30,17 +33,37 @@ def aggregates(frame: DataFrame, named: dict[str, Aggregate]) -> list[Column]:
 
 
 def group_aggregate(
-    frame: DataFrame, by: Names, /, *, dropna: bool = True, **named: Aggregate
+    frame: DataFrame, by: Names, /, *, dropna: bool = True, **named: Aggregate | tuple[str, float]
 ) -> DataFrame:
     """One row per group, with aggregates named as in `revenue=("fare", "sum")`.
 
-    NaN is skipped like null, and a sum of nothing is 0. Rows with a missing key are left out,
-    unless `dropna` is false. With no keys the whole table is one group.
+    Besides the names in `statistics.BY_NAME`, `median` or a fraction asks for that exact quantile,
+    at the cost of one more pass per column. NaN is skipped like null, and a sum of nothing is 0.
+    Rows with a missing key are left out, unless `dropna` is false. With no keys the whole table is
+    one group.
     """
     by = as_names(by)
     rows = frame.withColumns({name: known(frame, name) for name in by})
     rows = rows.where(not_null(*by)) if dropna else rows
-    return rows.groupBy(*by).agg(*aggregates(rows, named))
+
+    plain, fractions = {"_rows": F.count("*")}, defaultdict(dict)
+    for name, wanted in named.items():
+        match wanted:
+            case (column, "median"):
+                fractions[column][name] = 0.5
+            case (column, float(p)):
+                fractions[column][name] = p
+            case _:
+                plain[name] = wanted
+
+    result = rows.groupBy(*by).agg(*aggregates(rows, plain))
+    for column, wanted in fractions.items():
+        found = quantiles(rows, column, wanted, by).select(*by, *wanted)
+        if by:
+            result = join_on_keys(result, found, by)
+        else:
+            result = result.withColumns({name: found.select(name).scalar() for name in wanted})
+    return result.select(*by, *named)
 
 
 def subtotals(frame: DataFrame, dimensions: Names, /, **named: Aggregate) -> DataFrame:

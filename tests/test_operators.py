@@ -41,6 +41,13 @@ def test_grouping_skips_nan_and_null_keys(gappy):
     assert_rows(group_aggregate(gappy, [], rows=("v", "size"), top=("v", "max")), [(7, 4.0)])
 
 
+def test_grouping_with_exact_quantiles(gappy):
+    named = {"middle": ("v", "median"), "n": ("v", "count"), "early": ("t", 0.25)}
+    expected = [("a", 2.0, 2, 1.5), ("b", 4.0, 1, 5.25), ("c", None, 0, 7.0), (None, 2.0, 1, 4.0)]
+    assert_rows(group_aggregate(gappy, "k", dropna=False, **named), expected)
+    assert_rows(group_aggregate(gappy, [], **named), [(2.5, 4, 2.5)])
+
+
 def test_an_unknown_statistic_is_named_with_the_valid_ones(gappy):
     with pytest.raises(ValueError, match="mean.*'average'"):
         group_aggregate(gappy, "k", result=("v", "average"))
