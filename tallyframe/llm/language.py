@@ -100,7 +100,7 @@ def with_languages(
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
     text: ColumnOrName = "text",
     penalty: float = 1.0,
