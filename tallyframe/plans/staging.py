@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,15 +13,15 @@ from tallyframe.sources.folders import Folder, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
+    """The folder that every executor can reach: `spark.checkpoint.dir`, or else the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/tallyframe-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -100,6 +101,33 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """The rows that each shuffle wrote, once the frame has been collected."""
+    nodes, counts = [frame._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [children.apply(at) for at in range(children.size())]
+    return counts
+
+
+def count_jobs(spark, action) -> int:
+    """The number of Spark jobs that calling `action` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _sort_key(row: tuple):
     """Exact values decide first, so that rounding cannot pair up the wrong rows."""
     inexact = (float, Decimal, type(None))
