@@ -1,36 +1,48 @@
 """An analyst's own table-to-table function, applied to each ordered group.
 
-A function that walks through its rows cannot simply be run on the slices of a hot group, because
-each slice depends on the one before. The caller therefore says which rows the function needs to
-see again in order to go on: its context. All slices are first run in parallel on a guessed
-context, and a slice is run again only if the context that reaches it turns out to be another.
+A function that walks through its rows usually needs only a few of the earlier ones to go on: its
+context. Given that, a group streams through the function in batches of bounded size. Given also a
+mergeable summary of a stretch of rows, the slices of a hot group run in parallel: their summaries
+are chained to find the context that reaches each of them.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyframe.plans.ordered import SLICE, OrderedGroups
-from tallyframe.plans.sizing import max_group_rows
-from tallyframe.plans.staging import stage
 
-# After this many parallel passes, guessing is not paying off and slices are settled one by one.
-GUESSED_PASSES = 3
+OUTPUT_BATCH_ROWS = 10_000
 
 GroupFunction = Callable[[pd.DataFrame], pd.DataFrame]
 Context = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
-SliceId = tuple[str, int]
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What a stretch of rows does to any context that reaches it, as a small picklable value.
+
+    `of` summarises consecutive rows, and `merge` joins the summaries of two adjacent stretches.
+    `context` gives the context after a stretch that began at the start of its group.
+    """
+
+    of: Callable[[pd.DataFrame], Any]
+    merge: Callable[[Any, Any], Any]
+    context: Callable[[Any], pd.DataFrame]
 
 
 def apply_to_groups(
@@ -38,104 +50,96 @@ def apply_to_groups(
     function: GroupFunction,
     schema: StructType | str,
     context: Context | None = None,
+    summary: Summary | None = None,
 ) -> DataFrame:
     """Call `function` with each group's rows in order, and return all the rows that it gives.
 
     `context(rows, result)` returns the few input rows that, put in front of further rows, make
-    the function continue as if it had seen everything. With it, a group may be of any size; the
-    function must then never revise output that it gave for earlier rows. Without it, a group of
-    more than `spark.tallyframe.maxGroupRows` rows is an error.
+    the function continue as if it had seen everything; it must then never revise earlier output.
+    Without a context the function gets each group whole. Without a `summary` as well, each group
+    passes through one task.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
-    spark = groups.rows.sparkSession
-    if groups.is_sliced and context is None:
-        groups = _unsliced(groups)
-    label = F.to_json(F.struct(F.lit(0), *groups.by)) if groups.is_sliced else F.lit("")
-    groups = groups.with_columns({"_group": label})
-    walk = _Walk(function, context)
-    contexts = spark.sparkContext.broadcast(_settle(groups, walk) if groups.is_sliced else {})
-
-    def results(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        outputs = [walk.output(rows, contexts.value.get(at)) for at, rows in _slices(table, starts)]
-        outputs = [output for output in outputs if len(output)]
-        if not outputs:
-            return arrow_schema.empty_table()
-        return pa.Table.from_pandas(pd.concat(outputs), arrow_schema, preserve_index=False)
-
-    return groups.map_slices(results, schema)
-
-
-@dataclass(frozen=True)
-class _Walk:
-    """The caller's two functions, applied to one slice and the context that reaches it."""
-
-    function: GroupFunction
-    context: Context | None
-
-    def output(self, rows: pd.DataFrame, received: pd.DataFrame | None) -> pd.DataFrame:
-        result = self.function(_joined(received, rows))
-        return result if received is None else result.iloc[len(self.function(received.copy())) :]
-
-    def handed_on(self, rows: pd.DataFrame, received: pd.DataFrame | None) -> pd.DataFrame | None:
-        rows = _joined(received, rows)
-        needed = self.context(rows, self.function(rows.copy()))
-        return needed.reset_index(drop=True) if len(needed) else None
-
-
-def _settle(groups: OrderedGroups, walk: _Walk) -> dict[SliceId, pd.DataFrame | None]:
-    """Find the context that truly reaches each slice. Only these contexts leave the cluster."""
-    hot = groups.rows.where(groups.hot).repartition(*groups.slice_keys).sortWithinPartitions(SLICE)
-    stored = stage(hot)
-    received: dict[SliceId, pd.DataFrame | None] = {}
-    handed_on = _hand_on(groups.with_rows(stored), walk, received)
-    links = [(a, b) for a, b in pairwise(sorted(handed_on)) if a[0] == b[0]]
-
-    passes = 0
-    while stale := [(a, b) for a, b in links if not _same(handed_on[a], received.get(b))]:
-        passes += 1
-        if passes > GUESSED_PASSES:
-            stale = [next(of_group) for _, of_group in groupby(stale, lambda link: link[0][0])]
-        redo = {b: handed_on[a] for a, b in stale}
-        rows = stored.where(F.col(SLICE).isin([number for _, number in redo]))
-        redone = _hand_on(groups.with_rows(rows), walk, redo)
-        received.update(redo)
-        handed_on.update({at: redone[at] for at in redo})
-    return received
-
-
-def _hand_on(groups: OrderedGroups, walk: _Walk, received: dict) -> dict:
-    """Run the given slices in one job, and fetch the context that each would hand on."""
-
-    def run(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        found = {at: walk.handed_on(rows, received.get(at)) for at, rows in _slices(table, starts)}
-        return pa.table({"contexts": [pickle.dumps(found)]})
-
-    parts = groups.map_slices(run, "contexts binary").collect()
-    return {at: rows for part in parts for at, rows in pickle.loads(part.contexts).items()}
-
-
-def _slices(table: pa.Table, starts: np.ndarray) -> Iterator[tuple[SliceId, pd.DataFrame]]:
-    ids = zip(*(table[name].take(starts).to_pylist() for name in ("_group", SLICE)))
-    # Integers with nulls stay Python objects; as floats, large ids would lose digits.
-    rows = table.drop_columns(["_group", SLICE]).to_pandas(integer_object_nulls=True)
-    for at, (start, stop) in zip(ids, pairwise([*starts, len(rows)])):
-        yield at, rows.iloc[start:stop]
-
-
-def _joined(received: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame:
-    if received is None:
-        return rows.reset_index(drop=True)
-    return pd.concat([received, rows], ignore_index=True)
-
-
-def _same(a: pd.DataFrame | None, b: pd.DataFrame | None) -> bool:
-    return a is b if a is None or b is None else a.equals(b)
-
-
-def _unsliced(groups: OrderedGroups) -> OrderedGroups:
-    sizes = groups.rows.where(groups.hot).groupBy(*groups.by).agg(F.count("*").alias("_rows"))
-    largest = sizes.agg(F.max("_rows")).first()[0] or 0
-    if largest > max_group_rows(groups.rows.sparkSession):
-        raise ValueError(f"A group of {largest} rows is too large for one task; pass a context")
-    return OrderedGroups(groups.rows.withColumn(SLICE, F.lit(0)), groups.by, groups.order_by, None)
+    arrow_schema, columns = to_arrow_schema(schema), groups.frame.columns
+    marked = groups.with_columns({"_is_context": F.lit(False)})
+    if groups.is_sliced and context and summary:
+        # Context rows are earlier rows of the group, so they sort to the front of their slice.
+        contexts = _contexts(groups, summary).withColumn("_is_context", F.lit(True))
+        marked = marked.with_rows(marked.rows.unionByName(contexts))
+    else:
+        marked = OrderedGroups(marked.rows, groups.by, groups.order_by, None)
+
+    def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried = None
+        for part in parts if context else [pd.concat(parts)]:
+            seen, rows = int(part["_is_context"].sum()), part[columns].reset_index(drop=True)
+            if carried:
+                earlier = context(*carried)
+                seen, rows = seen + len(earlier), pd.concat([earlier, rows], ignore_index=True)
+            result = function(rows.copy())
+            yield result.iloc[len(function(rows[:seen].copy())) :] if seen else result
+            carried = rows, result
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched((out for parts in _slices(batches) for out in walk(parts)), arrow_schema)
+
+    return marked.stream(run, schema)
+
+
+def _contexts(groups: OrderedGroups, summary: Summary) -> DataFrame:
+    """The rows that each slice of a hot group must see first, labelled with that slice."""
+    keys, columns = groups.slice_keys, groups.frame.columns
+    schema = StructType([groups.rows.schema[key] for key in keys]).add("_summary", "binary")
+    summary_schema, row_schema = to_arrow_schema(schema), to_arrow_schema(groups.rows.schema)
+
+    def summarise_slice(parts: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        first = next(parts)
+        later = (summary.of(part[columns]) for part in parts)
+        merged = reduce(summary.merge, later, summary.of(first[columns]))
+        return first[keys][:1].assign(_summary=[pickle.dumps(merged)])
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(map(summarise_slice, _slices(batches)), summary_schema)
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for parts in _slices(batches):
+            so_far = None
+            for part in parts:
+                for own, following in zip(map(pickle.loads, part["_summary"]), part["_next"]):
+                    so_far = own if so_far is None else summary.merge(so_far, own)
+                    yield summary.context(so_far).assign(**{SLICE: following})
+
+    summaries = groups.with_rows(groups.rows.where(groups.hot)).stream(summarise, schema)
+    following = F.lead(SLICE).over(Window.partitionBy(*groups.by).orderBy(SLICE))
+    links = summaries.withColumn("_next", following).where(F.col("_next").isNotNull())
+    chains = OrderedGroups(links, groups.by, [SLICE], None)
+    return chains.stream(lambda batches: _batched(hand_on(batches), row_schema), groups.rows.schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pd.DataFrame]]:
+    """Each slice as a stream of parts, none of them larger than a batch."""
+
+    def numbered_parts() -> Iterator[tuple[int, pd.DataFrame]]:
+        number = 0
+        for batch in batches:
+            opens = batch["_opens"].to_numpy(zero_copy_only=False)
+            # Integers with nulls stay Python objects; as floats, large ids would lose digits.
+            rows = batch.drop_columns("_opens").to_pandas(integer_object_nulls=True)
+            for start, stop in pairwise(np.union1d(np.flatnonzero(opens), [0, len(rows)])):
+                number += int(opens[start])
+                yield number, rows.iloc[start:stop]
+
+    return (map(itemgetter(1), parts) for _, parts in groupby(numbered_parts(), itemgetter(0)))
+
+
+def _batched(frames: Iterable[pd.DataFrame], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Convert many small frames at a time, which is much faster than one by one."""
+    pending, rows = [], 0
+    for frame in filter(len, frames):
+        pending.append(frame)
+        rows += len(frame)
+        if rows >= OUTPUT_BATCH_ROWS:
+            yield pa.RecordBatch.from_pandas(pd.concat(pending), schema, preserve_index=False)
+            pending, rows = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pandas(pd.concat(pending), schema, preserve_index=False)

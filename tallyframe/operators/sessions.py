@@ -12,6 +12,8 @@ from tallyframe.columns import not_null, record
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import SLICE, OrderedGroups
 
+FUNNEL_BLOCK_ROWS = 4096
+
 
 def sessionize(groups: OrderedGroups, gap: timedelta, name: str) -> OrderedGroups:
     """Add the time at which each row's session began. A pause of more than `gap` ends a session.
@@ -62,28 +64,37 @@ def transitions(groups: OrderedGroups, column: str, gap: timedelta) -> DataFrame
 
 
 def funnel_depth(
-    groups: OrderedGroups, session: str, event: str, stages: Sequence[str]
+    groups: OrderedGroups,
+    session: str,
+    event: str,
+    stages: Sequence[str],
+    block_rows: int = FUNNEL_BLOCK_ROWS,
 ) -> DataFrame:
     """One row per group and session: the `depth` to which its events pass the stages in order.
 
-    Other events may come before and between them. A session can span slices, so each piece of it
-    is reduced to the depth it ends at for every depth it could start from, and the pieces are then
-    chained.
+    Other events may come before and between them. A session may be of any length: each block of
+    its rows is reduced to the depth it ends at for every depth it could start from. The blocks of
+    a slice are then chained, and then the slices.
     """
-    names = F.lit(list(stages))
+    names, depths = F.lit(list(stages)), F.lit(list(range(len(stages) + 1)))
 
     def advance(depth: Column, step: Column) -> Column:
         return F.when(F.get(names, depth) == step["event"], depth + 1).otherwise(depth)
 
-    step = record(place=F.struct(*groups.order_by), event=event)
-    steps = F.sort_array(F.collect_list(F.when(F.col(event).isin(list(stages)), step)))
-    pieces = groups.rows.groupBy(*groups.slice_keys, session).agg(steps.alias("_steps"))
-    if not groups.is_sliced:
-        depth = F.aggregate("_steps", F.lit(0), advance)
-        return pieces.select(*groups.by, session, depth.alias("depth"))
+    def chained(place: str) -> Column:
+        chain = F.sort_array(F.collect_list(F.struct(place, "_ends")))["_ends"]
+        ends = F.aggregate(chain, depths, lambda at, on: F.transform(at, lambda d: F.get(on, d)))
+        return ends.alias("_ends")
 
-    depths = F.lit(list(range(len(stages) + 1)))
+    rows = groups.rows.withColumn("_place", F.row_number().over(groups.window()))
+    step = F.when(F.col(event).isin(list(stages)), record(place="_place", event=event))
+    block = F.floor(F.col("_place") / block_rows).alias("_block")
+    pieces = rows.groupBy(*groups.slice_keys, session, block).agg(
+        F.sort_array(F.collect_list(step)).alias("_steps")
+    )
     ends = F.transform(depths, lambda start: F.aggregate("_steps", start, advance))
-    chain = F.sort_array(F.collect_list(record(slice=SLICE, ends=ends)))
-    depth = F.aggregate(chain, F.lit(0), lambda at, piece: F.get(piece["ends"], at))
-    return pieces.groupBy(*groups.by, session).agg(depth.alias("depth"))
+    pieces = pieces.withColumn("_ends", ends)
+    pieces = pieces.groupBy(*groups.slice_keys, session).agg(chained("_block"))
+    if groups.is_sliced:
+        pieces = pieces.groupBy(*groups.by, session).agg(chained(SLICE))
+    return pieces.select(*groups.by, session, F.get("_ends", 0).alias("depth"))

@@ -23,7 +23,7 @@ from tallyframe.plans.cuts import choose_cuts
 from tallyframe.plans.folds import Fold
 from tallyframe.plans.joins import join_on_keys
 from tallyframe.plans.sizing import MIN_SPLIT_SUMMARY_ROWS, SplitRule
-from tallyframe.plans.staging import stage_counted
+from tallyframe.plans.staging import stage, stage_counted
 
 SLICE = "_slice"
 
@@ -187,7 +187,8 @@ class OrderedGroups:
     ) -> DataFrame:
         """Call `function` on ordered runs of complete slices, with the row where each one starts.
 
-        Many small groups share one call, and a whole group counts as one slice.
+        Many small groups share one call, and a whole group counts as one slice. Slices grow with a
+        very large table, so cut them to a bounded size first, or use `stream`.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +196,17 @@ class OrderedGroups:
                 starts = np.flatnonzero(table["_opens"].to_numpy())
                 yield from function(table.drop_columns("_opens"), starts).to_batches()
 
+        return self.stream(run, schema)
+
+    def stream(
+        self,
+        function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Pass each task's slices through `function` in order; `_opens` marks their first rows."""
         marked = self.rows.withColumn("_opens", F.row_number().over(self.window()) == 1)
-        return marked.sortWithinPartitions(*self.slice_keys, *self.order_by).mapInArrow(run, schema)
+        in_order = marked.sortWithinPartitions(*self.slice_keys, *self.order_by)
+        return in_order.mapInArrow(function, schema)
 
     def _slice_folds(self, wanted: list[tuple[str, str, Fold]]) -> DataFrame:
         """Per slice of a hot group: its `_own` folds, and those of the `_others` in each span."""
@@ -217,15 +227,31 @@ class OrderedGroups:
     def _lent_rows(self, reach: int, backward: bool) -> DataFrame:
         """Copies of each slice's closing rows, labelled with the following slices that need them.
 
-        A row can go to several slices, because a slice may be shorter than `reach`.
+        A slice may be shorter than `reach`, and then passes rows on. The routes follow from a table
+        with one row per slice, so the rows themselves stay spread out.
         """
         from_end = F.row_number().over(self.window(not backward))
         closing = self.rows.where(self.hot).withColumn("_from_end", from_end)
-        closing = closing.where(F.col("_from_end") <= reach).drop("_from_end")
-        across_slices = self.window(backward).partitionBy(*self.by)
-        ahead = F.collect_set(SLICE).over(across_slices.rowsBetween(1, reach))
-        addressed = closing.withColumn("_needed_by", F.array_remove(ahead, F.col(SLICE)))
-        return addressed.withColumn(SLICE, F.explode("_needed_by")).drop("_needed_by")
+        closing = stage(closing.where(F.col("_from_end") <= reach))
+
+        group = Window.partitionBy(*self.by)
+        along = group.orderBy(F.desc(SLICE) if backward else SLICE)
+        slices = closing.groupBy(*self.slice_keys).agg(F.count("*").alias("_rows"))
+        slices = slices.withColumns(
+            {"_end": F.sum("_rows").over(along), "_borrower": F.lead(SLICE).over(along)}
+        )
+        in_reach = group.orderBy("_end").rangeBetween(1 - reach, 0)
+        lenders = F.collect_list(record(number=SLICE, end="_end")).over(in_reach)
+        routes = slices.withColumn("_lenders", lenders).where(F.col("_borrower").isNotNull())
+        routes = routes.withColumn("_lender", F.explode("_lenders")).select(
+            *self.by,
+            F.col("_lender.number").alias(SLICE),
+            "_borrower",
+            (reach - F.col("_end") + F.col("_lender.end")).alias("_wanted"),
+        )
+        lent = join_on_keys(closing, routes, self.slice_keys, "inner")
+        lent = lent.where(F.col("_from_end") <= F.col("_wanted"))
+        return lent.withColumn(SLICE, F.col("_borrower")).select(self.rows.columns)
 
 
 def _complete_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

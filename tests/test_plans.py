@@ -14,7 +14,7 @@ from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.ordered import SLICE, ordered
 from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, MAX_SLICES, SplitRule
 from tallyframe.plans.staging import shared_folder, stage, stage_counted, staged
-from tests.support import NAN, assert_rows, physical_plan, rows_of, settings, table
+from tests.support import NAN, assert_rows, physical_plan, rows_of, settings, shuffled_rows, table
 
 
 @pytest.fixture
@@ -102,6 +102,14 @@ def test_sliced_scans_and_windows_equal_plain_ones(spark, odd_keys, by, limit):
     assert_rows(sliced.frame, plain)
 
 
+def test_a_long_shift_lends_each_row_about_once(skewed):
+    groups = ordered(skewed, "id")
+    shifted = groups.windowed(lambda window: {"back": F.lag("id", 5000).over(window)}, before=5000)
+    right = shifted.frame.where("back = id - 5000").agg(F.count("*"))
+    assert_rows(right, [(295_000,)])
+    assert sum(shuffled_rows(right)) < 3 * 300_000
+
+
 def test_slices_reach_a_function_whole_across_arrow_batches(spark, odd_keys):
     def openings(rows, starts):
         return rows.take(starts).select(["key", "id"])
@@ -172,10 +180,13 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = "yarn"
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_folder(cluster).startswith("hdfs:///warehouse/")
 
 
 def test_a_table_staged_for_a_block_is_gone_after_it(spark):
