@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.missing import measured
-from tallyframe.functions.numbers import ratio
-from tallyframe.plans.points import Points, solve_groups
+from tallyframe.functions.numbers import clip, ratio
+from tallyframe.plans.passes import SETTLED, Points, weighted_sum
 
 MAX_PASSES = 500
+# The parts of a loss that a pass adds up, and how many powers of x each is weighted by.
+_POWERS = {"value": 1, "slope": 2, "curvature": 3, "stiffness": 3}
+_SUMS = [f"{part}_{power}" for part, powers in _POWERS.items() for power in range(powers)]
+# A line is its level at x = centre, and its tilt. Sums around a good centre cancel few digits.
+_LINE = ["centre", "level", "tilt"]
 
 
 def linear_trend(
@@ -65,22 +69,22 @@ def robust_trend(frame: DataFrame, x: str, y: str, threshold: float, by: Names =
     cannot pull the line away.
     """
 
-    def huber(fitted: np.ndarray, actual: np.ndarray) -> Loss:
+    def huber(fitted: Column, actual: Column) -> Loss:
         miss = fitted - actual
-        pull = np.clip(miss, -threshold, threshold)
-        stiffness = threshold / np.maximum(np.abs(miss), threshold)
-        return Loss(pull * (miss - pull / 2), pull, pull == miss, stiffness)
-
-    def fit(points: Points) -> list:
-        parts = points.measure(lambda x, y, n: [n.sum(), n @ x, n @ y, x.min(), x.max()])
-        n, sum_x, sum_y = parts[:, :3].sum(axis=0)
-        if parts[:, 3].min() == parts[:, 4].max():
-            return [int(n), None, None, None]
-        return [int(n), *_best_line(points, huber, n, _Line(sum_x / n, sum_y / n))]
-
-    schema = "n bigint, intercept double, slope double, mean_loss double"
-    fits = solve_groups(scatter_points(frame, x, y, by), by, ["_x", "_y"], fit, schema)
-    return fits.where(not_null("slope"))
+        pull, size = clip(miss, -threshold, threshold), F.abs(miss)
+        stiffness = threshold / F.greatest(size, F.lit(threshold))
+        return Loss(pull * (miss - pull / 2), pull, (size <= threshold).cast("double"), stiffness)
+
+    points = Points.of(scatter_points(frame, x, y, by), by, ["_x", "_y"])
+    n = F.sum("_count")
+    start = points.summarise(
+        n=n,
+        _centre=weighted_sum(F.col("_x")) / n,
+        _level=weighted_sum(F.col("_y")) / n,
+        _has_fit=statistics.varies("_x"),
+    )
+    fits = _best_lines(points, start, huber).where(not_null("slope"))
+    return fits.select(*as_names(by), "n", "intercept", "slope", F.col("loss").alias("mean_loss"))
 
 
 def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> DataFrame:
@@ -89,29 +93,28 @@ def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> Da
     The fit is null where none exists, because an outcome is absent or x separates the two.
     """
 
-    def log_loss(odds: np.ndarray, actual: np.ndarray) -> Loss:
-        if_true, if_false = np.logaddexp(0, -odds), np.logaddexp(0, odds)
-        chance, against = np.exp(-if_true), np.exp(-if_false)
-        is_true = actual == 1
-        loss, slope = np.where(is_true, if_true, if_false), np.where(is_true, -against, chance)
-        return Loss(loss, slope, chance * against, chance * against)
-
-    def overview(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> list[float]:
-        sides = [sign * x[y == value] for sign in (1, -1) for value in (0, 1)]
-        return [n.sum(), n @ y, n @ x, *(side.min(initial=np.inf) for side in sides)]
-
-    def fit(points: Points) -> list:
-        parts = points.measure(overview)
-        n, n_true, sum_x = parts[:, :3].sum(axis=0)
-        lowest, highest = parts[:, 3:5].min(axis=0), -parts[:, 5:].min(axis=0)
-        if highest[0] <= lowest[1] or highest[1] <= lowest[0]:
-            return [int(n), int(n_true), None, None, None]
-        flat = _Line(sum_x / n, np.log(n_true / (n - n_true)))
-        return [int(n), int(n_true), *_best_line(points, log_loss, n, flat)]
+    def log_loss(odds: Column, actual: Column) -> Loss:
+        sign = 2 * actual - 1
+        margin, small = sign * odds, F.exp(-F.abs(odds))
+        chance_of_other = F.when(margin > 0, small).otherwise(1.0) / (1 + small)
+        curvature = small / ((1 + small) * (1 + small))
+        loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(small)
+        return Loss(loss, -sign * chance_of_other, curvature, curvature)
 
     rows = frame.withColumn("_outcome", F.col(outcome).cast("int"))
-    schema = "n bigint, n_true bigint, intercept double, slope double, log_loss double"
-    return solve_groups(scatter_points(rows, x, "_outcome", by), by, ["_x", "_y"], fit, schema)
+    points = Points.of(scatter_points(rows, x, "_outcome", by), by, ["_x", "_y"])
+    n, n_true = F.sum("_count"), weighted_sum(F.col("_y").cast("long"))
+    if_false, if_true = (F.when(F.col("_y") == value, F.col("_x")) for value in (0, 1))
+    overlap = (F.max(if_false) > F.min(if_true)) & (F.max(if_true) > F.min(if_false))
+    start = points.summarise(
+        n=n,
+        n_true=n_true,
+        _centre=weighted_sum(F.col("_x")) / n,
+        _level=F.ln(ratio(n_true, n - n_true)),
+        _has_fit=overlap.eqNullSafe(True),
+    )
+    fits = _best_lines(points, start, log_loss).withColumnRenamed("loss", "log_loss")
+    return fits.select(*as_names(by), "n", "n_true", "intercept", "slope", "log_loss")
 
 
 def scatter_points(frame: DataFrame, x: str, y: str, by: Names = ()) -> DataFrame:
@@ -131,58 +134,82 @@ class Loss(NamedTuple):
     `stiffness` is a positive stand-in for the curvature, which is added to it to shorten a step.
     """
 
-    value: np.ndarray
-    slope: np.ndarray
-    curvature: np.ndarray
-    stiffness: np.ndarray
-
-
-class _Line(NamedTuple):
-    """A line by its `level` at x = `centre`; sums around a good centre cancel few digits."""
-
-    centre: float
-    level: float
-    slope: float = 0.0
+    value: Column
+    slope: Column
+    curvature: Column
+    stiffness: Column
 
 
-def _best_line(
-    points: Points, loss: Callable[[np.ndarray, np.ndarray], Loss], n: float, line: _Line
-) -> tuple[float, float, float]:
-    """The intercept, slope and mean loss of the best line, by damped Newton steps from `line`.
+def _best_lines(
+    points: Points, start: DataFrame, loss: Callable[[Column, Column], Loss]
+) -> DataFrame:
+    """Add the `intercept`, `slope` and mean `loss` of each group's best line, if it `_has_fit`.
 
-    Each pass gathers nine sums. The damping falls after a step that lowers the loss, and rises
-    after one that does not.
+    The state holds the best line so far with its nine sums, and the line to try next. The search
+    starts from the flat line at `_level`.
     """
+    offset = F.col("_x") - F.col("_centre")
+    at = loss(F.col("_level") + F.col("_tilt") * offset, F.col("_y"))._asdict()
+    powers = [F.lit(1.0), offset, offset * offset]
+    measures = {
+        f"_{part}_{power}": weighted_sum(at[part] * powers[power]) / F.sum("_count")
+        for part, count in _POWERS.items()
+        for power in range(count)
+    }
+    unknown = [*(f"_best_{name}" for name in _LINE + _SUMS), "_gain", "_drop", "_turn"]
+    state = start.withColumns(
+        {
+            **dict.fromkeys(unknown, F.lit(None).cast("double")),
+            "_tilt": F.lit(0.0),
+            "_damping": F.lit(1.0),
+            SETTLED: ~F.col("_has_fit"),
+        }
+    )
+    verdict, step = _verdict(), _newton_step()
+    state = points.settle(
+        state, measures, lambda tried: tried.withColumns(verdict).withColumns(step), MAX_PASSES
+    )
+    intercept = _best("level") - _best("tilt") * _best("centre")
+    return state.withColumns(
+        {"intercept": intercept, "slope": _best("tilt"), "loss": _best("value_0")}
+    )
+
+
+def _verdict() -> dict[str, Column]:
+    """Take a tried line that lowers the loss and ease the damping; otherwise stiffen it."""
+    # Near the optimum the gain is below rounding, and the gradient must decide instead.
+    gradient = F.col("_slope_0") * F.col("_drop") + F.col("_slope_1") * F.col("_turn")
+    gain, best = F.col("_gain"), _best("value_0")
+    is_flatter = (gain < 1e-12 * best) & (F.abs(gradient) < gain / 2)
+    is_better = best.isNull() | (F.col("_value_0") < best) | is_flatter
+    taken = {
+        f"_best_{name}": F.when(is_better, F.col(f"_{name}")).otherwise(_best(name))
+        for name in _LINE + _SUMS
+    }
+    stiffer = F.greatest("_damping", F.lit(1e-6)) * 4
+    return {**taken, "_damping": F.when(is_better, F.col("_damping") / 10).otherwise(stiffer)}
+
+
+def _newton_step() -> dict[str, Column]:
+    """The line that one damped Newton step reaches from the best, and the gain that it promises."""
+    weight, first, second = (
+        _best(f"curvature_{power}") + F.col("_damping") * _best(f"stiffness_{power}")
+        for power in range(3)
+    )
+    shift = first / weight
+    spread = F.greatest(second - shift * first, 1e-15 * second)
+    drop, turn = _best("slope_0") / weight, (_best("slope_1") - shift * _best("slope_0")) / spread
+    gain = drop * drop * weight + turn * turn * spread
+    return {
+        "_centre": _best("centre") + shift,
+        "_level": _best("level") + _best("tilt") * shift - drop,
+        "_tilt": _best("tilt") - turn,
+        "_drop": drop,
+        "_turn": turn,
+        "_gain": gain,
+        SETTLED: gain <= 1e-22 * (1 + _best("value_0")),
+    }
+
 
-    def evaluate(line: _Line) -> list[np.ndarray]:
-        def sums(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[float]:
-            u = x - line.centre
-            at = loss(line.level + line.slope * u, y)
-            powers = (counts, counts * u, counts * u * u)
-            terms = ((at.value, 1), (at.slope, 2), (at.curvature, 3), (at.stiffness, 3))
-            return [(term * power).sum() for term, used in terms for power in powers[:used]]
-
-        return np.split(points.measure(sums).sum(axis=0) / n, [1, 3, 6])
-
-    state, damping = evaluate(line), 0.1
-    for _ in range(MAX_PASSES):
-        (mean_loss,), gradient, curvature, stiffness = state
-        weight, first, second = curvature + damping * stiffness
-        shift = first / weight
-        spread = max(second - shift * first, 1e-15 * second)
-        tilt = (gradient[1] - shift * gradient[0]) / spread
-        drop = gradient[0] / weight
-        gain = drop * drop * weight + tilt * tilt * spread
-        if gain <= 1e-22 * (1 + mean_loss):
-            return float(line.level - line.slope * line.centre), float(line.slope), float(mean_loss)
-
-        level = line.level + line.slope * shift
-        moved = _Line(line.centre + shift, level - drop, line.slope - tilt)
-        (new_loss,), new_gradient, *_ = tried = evaluate(moved)
-        # Near the optimum the gain is below rounding, and the gradient must decide instead.
-        is_flatter = gain < 1e-12 * mean_loss and abs(new_gradient @ [drop, tilt]) < gain / 2
-        if new_loss < mean_loss or is_flatter:
-            line, state, damping = moved, tried, damping / 10
-        else:
-            damping = max(damping, 1e-6) * 4
-    raise RuntimeError(f"The trend line did not settle within {MAX_PASSES} passes")
+def _best(name: str) -> Column:
+    return F.col(f"_best_{name}")

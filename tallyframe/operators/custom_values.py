@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyframe.columns import Names
+from tallyframe.columns import Names, aliased, as_names
 from tallyframe.functions.missing import is_missing
-from tallyframe.plans.points import LocalPoints, Points, solve_groups
+from tallyframe.functions.numbers import ratio
+from tallyframe.operators import quantiles
+from tallyframe.plans.joins import join_on_keys, lookup
+from tallyframe.plans.passes import Points
+from tallyframe.plans.staging import stage
 
-# How many quantiles of its values each part reports in one pass of a selection.
-_PIVOTS_PER_PART = 64
-_MAX_PIVOTS = 128
+Place = int | Column
 
 
 def apply_to_column(
@@ -33,107 +33,106 @@ def apply_to_column(
 
 
 def aggregate_with(
-    frame: DataFrame, column: str, by: Names, /, **functions: Callable[[Values], float]
+    frame: DataFrame, column: str, by: Names, /, **functions: Callable[[Values], Column | float]
 ) -> DataFrame:
-    """Per group: the number `n` of known values, and each named function of those `Values`."""
+    """Per group: the number `n` of known values, and each named function of those `Values`.
 
-    def routine(points: Points) -> list:
-        values = Values(points)
-        return [len(values), *(float(function(values)) for function in functions.values())]
-
-    schema = ", ".join(["n bigint", *(f"`{name}` double" for name in functions)])
-    return solve_groups(frame.where(~is_missing(frame, column)), by, column, routine, schema)
+    A function is called once, and describes its number for all groups. There is one pass over the
+    counted values, and one more for each `Values.map`, however many and large the groups are.
+    """
+    views: list[Values] = []
+    values = Values(F.col("_value"), views)
+    results = {name: F.lit(rule(values)).cast("double") for name, rule in functions.items()}
+
+    present = frame.where(~is_missing(frame, column))
+    points = Points.of(present.withColumn("_value", F.col(column).cast("double")), by, "_value")
+    found = values.measured(points.table, points.keys)
+    for view in views[1:]:
+        found = stage(found)
+        rows = lookup(points.table, found, points.keys, null_safe=True)
+        counts = rows.groupBy(*points.keys, view.value.alias("_value"))
+        further = view.measured(counts.agg(F.sum("_count").alias("_count")), points.keys)
+        found = join_on_keys(found, further.drop("n"), points.keys)
+    return found.select(*as_names(by), "n", *aliased(results))
 
 
-@dataclass(frozen=True)
 class Values:
-    """The values of one group, as a sorted sequence that need not fit in one machine's memory."""
+    """The values of a group in ascending order, which are never gathered in one place.
 
-    points: Points
-    view: Callable[[np.ndarray], np.ndarray] = np.asarray
+    Every statistic is a Spark expression, to be combined like a number. Places count from 0, or
+    from the end if negative, and may be computed from `size`.
+    """
 
-    def __len__(self) -> int:
-        return self._size
+    def __init__(self, value: Column, views: list[Values]):
+        self.value, self._views, self._number = value, views, len(views)
+        self._measures: dict[str, Column] = {}
+        views.append(self)
 
-    def __getitem__(self, place: int) -> float:
-        """The value at a place in ascending order, from 0; negative places count from the end."""
-        place = range(len(self))[place]
-        if isinstance(self.points, LocalPoints):
-            values, counts = _sorted(self.view(self.points.arrays[0]), self.points.arrays[1])
-            return float(values[np.searchsorted(np.cumsum(counts), place, side="right")])
-        return _select(self.points, self.view, place)
+    @property
+    def size(self) -> Column:
+        return F.col("n")
 
-    def map(self, function: Callable[[np.ndarray], np.ndarray]) -> Values:
-        """The values after an element-wise NumPy function."""
-        view = self.view
-        return Values(self.points, lambda values: function(view(values)))
+    def __getitem__(self, place: Place) -> Column:
+        """The value at a place; null beyond the ends."""
+        return self._measure(F.max(quantiles.value_at(self._from_start(place))))
 
-    def sum(self, start: int = 0, stop: int | None = None) -> float:
-        """The sum of the values at the places from `start` up to, but not including, `stop`."""
-        view, places = self.view, range(len(self))[start:stop]
-        if len(places) == len(self):
-            return float(self.points.measure(lambda x, n: [(view(x) * n).sum()]).sum())
-        if not places:
-            return 0.0
-        low, high = self[places[0]], self[places[-1]]
-        if low == high:
-            return low * len(places)
-
-        def around(x: np.ndarray, n: np.ndarray) -> list[float]:
-            x = view(x)
-            return [n[x <= low].sum(), n[x < high].sum(), (x * n)[(low < x) & (x < high)].sum()]
-
-        up_to_low, below_high, between = self.points.measure(around).sum(axis=0)
-        return float(low * (up_to_low - places.start) + between + high * (places.stop - below_high))
-
-    def mean(self, start: int = 0, stop: int | None = None) -> float:
-        return self.sum(start, stop) / len(range(len(self))[start:stop])
-
-    def quantile(self, p: float) -> float:
-        """Interpolated at position p(n-1)."""
-        below, fraction = divmod(p * (len(self) - 1), 1)
-        low = self[int(below)]
-        return low + (self[int(below) + 1] - low) * fraction if fraction else low
+    def map(self, function: Callable[[Column], Column]) -> Values:
+        """The values after a function, which may use statistics of these or earlier values."""
+        return Values(function(self.value).cast("double"), self._views)
 
-    def median(self) -> float:
-        return self.quantile(0.5)
+    def min(self) -> Column:
+        return self[0]
 
-    @cached_property
-    def _size(self) -> int:
-        return int(self.points.measure(lambda x, n: [n.sum()]).sum())
+    def max(self) -> Column:
+        return self[-1]
 
+    def sum(self, start: Place = 0, stop: Place | None = None) -> Column:
+        """The sum of the values at the places from `start` up to, but not including, `stop`."""
+        used = self._used(start, stop)
+        return self._measure(F.sum(F.when(used > 0, used * F.col("_value")).otherwise(0.0)))
 
-def _sorted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    return values[order], counts[order]
+    def mean(self, start: Place = 0, stop: Place | None = None) -> Column:
+        return ratio(self.sum(start, stop), self._measure(F.sum(self._used(start, stop))))
 
+    def std(self, ddof: int = 1) -> Column:
+        mean = self.mean()
+        return F.sqrt(ratio(self.map(lambda value: (value - mean) ** 2).sum(), self.size - ddof))
 
-def _select(points: Points, view: Callable, place: int) -> float:
-    """Find the value at a place without sorting the group, by narrowing a bracket around it.
+    def quantile(self, p: float) -> Column:
+        """Interpolated at position p(n-1)."""
+        return self._measure(quantiles.quantile(p))
 
-    The parts propose pivots from inside the bracket, and then count their values up to each pivot.
-    """
-    low, high = -np.inf, np.inf
-
-    def propose(x: np.ndarray, n: np.ndarray) -> np.ndarray:
-        x = view(x)
-        inside = np.unique(x[(low <= x) & (x <= high)])
-        if not len(inside):
-            return np.full(_PIVOTS_PER_PART, np.nan)
-        return inside[np.linspace(0, len(inside) - 1, _PIVOTS_PER_PART).round().astype(int)]
-
-    def tally(x: np.ndarray, n: np.ndarray) -> np.ndarray:
-        x, n = _sorted(view(x), n)
-        added = np.append(0, np.cumsum(n))
-        return np.append(*(added[np.searchsorted(x, pivots, side)] for side in ("left", "right")))
-
-    while True:
-        proposed = points.measure(propose)
-        pivots = np.unique(proposed[~np.isnan(proposed)])
-        pivots = pivots[::-1][:: 1 + len(pivots) // _MAX_PIVOTS][::-1]
-        below, up_to = points.measure(tally).sum(axis=0).reshape(2, -1)
-        at = np.searchsorted(up_to, place, side="right")
-        if below[at] <= place:
-            return float(pivots[at])
-        low = np.nextafter(pivots[at - 1], np.inf) if at else low
-        high = np.nextafter(pivots[at], -np.inf)
+    def median(self) -> Column:
+        return self.quantile(0.5)
+
+    def measured(self, counts: DataFrame, keys: list[str]) -> DataFrame:
+        """Per group of a table of `_value` and `_count`: `n` and every statistic asked for."""
+        groups = quantiles.accumulate_counts(counts, keys).frame.withColumn("n", F.col("_total"))
+        return groups.groupBy(*keys).agg(F.max("_total").alias("n"), *aliased(self._measures))
+
+    def __array_function__(self, function, types, args, options):
+        """Lets NumPy's reductions, such as `np.median(values)`, stand for the methods."""
+        if function not in (np.min, np.max, np.sum, np.mean, np.std, np.median, np.quantile):
+            return NotImplemented
+        defaults = {"ddof": 0} if function is np.std else {}
+        return getattr(self, function.__name__)(*args[1:], **{**defaults, **options})
+
+    def __array__(self, dtype=None, copy=None):
+        raise TypeError("A group's values stay spread over the cluster; use the methods of Values")
+
+    __iter__ = None
+
+    def _measure(self, aggregate: Column) -> Column:
+        name = f"_measure_{self._number}_{len(self._measures)}"
+        self._measures[name] = aggregate
+        return F.col(name)
+
+    def _from_start(self, place: Place) -> Column:
+        place = F.lit(place)
+        return F.when(place < 0, place + self.size).otherwise(place)
+
+    def _used(self, start: Place, stop: Place | None) -> Column:
+        """How many copies of a value lie between two places."""
+        stop = self.size if stop is None else self._from_start(stop)
+        first = F.greatest(F.col("_up_to") - F.col("_count"), self._from_start(start))
+        return F.greatest(F.least(F.col("_up_to"), stop) - first, F.lit(0))

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyframe.columns import Names
+from tallyframe.columns import Names, as_names
 from tallyframe.functions.missing import measured
-from tallyframe.plans.points import Points, solve_groups
+from tallyframe.plans.passes import SETTLED, Points, weighted_sum
 
-_SCHEMA = """
-    n bigint, n_kept bigint, rounds int, mean double, std double, minimum double, maximum double"""
-
-
-class _Kept(NamedTuple):
-    n: int
-    mean: float
-    std: float | None
-    minimum: float
-    maximum: float
+_RESULTS = ("n", "n_kept", "rounds", "mean", "std", "minimum", "maximum")
 
 
 def sigma_clip(frame: DataFrame, column: str, by: Names = (), sigmas: float = 3.0) -> DataFrame:
@@ -31,33 +22,52 @@ def sigma_clip(frame: DataFrame, column: str, by: Names = (), sigmas: float = 3.
     """
     if sigmas < 1:
         raise ValueError(f"sigmas below 1 could remove every value; got {sigmas}")
-
-    def clip(points: Points) -> list:
-        kept = everything = _remaining(points, _Kept(0, 0.0, np.inf, -np.inf, np.inf), sigmas)
-        removals = 0
-        while kept.std and (rest := _remaining(points, kept, sigmas)).n < kept.n:
-            kept, removals = rest, removals + 1
-        return [everything.n, kept.n, removals, *kept[1:]]
-
-    return solve_groups(measured(frame, by, column), by, column, clip, _SCHEMA)
-
-
-def _remaining(points: Points, before: _Kept, sigmas: float) -> _Kept:
-    """Describe what is left of `before` without its outliers, in one pass."""
-
-    def describe(x: np.ndarray, counts: np.ndarray) -> list[float]:
-        keep = (before.minimum <= x) & (x <= before.maximum)
-        keep &= np.abs(x - before.mean) <= sigmas * before.std
-        x, counts = x[keep], counts[keep]
-        if not len(x):
-            return [0, 0, 0, np.inf, -np.inf]
-        mean = np.average(x, weights=counts)
-        return [counts.sum(), mean, (counts * (x - mean) ** 2).sum(), x.min(), x.max()]
-
-    sizes, means, squares, lows, highs = points.measure(describe).T
-    n, low, high = int(sizes.sum()), float(lows.min()), float(highs.max())
-    if low == high:
-        return _Kept(n, low, 0.0 if n > 1 else None, low, high)
-    mean = float((sizes / n * means).sum())
-    variance = (squares + sizes * (means - mean) ** 2).sum() / (n - 1)
-    return _Kept(n, mean, float(np.sqrt(variance)), low, high)
+    values = measured(frame, by, column).withColumn("_x", F.col(column).cast("double"))
+    points, x = Points.of(values, by, "_x"), F.col("_x")
+    start = points.summarise(
+        n=F.sum("_count"),
+        n_kept=F.lit(0).cast("long"),
+        rounds=F.lit(-1),
+        mean=weighted_sum(x) / F.sum("_count"),
+        std=F.lit(math.inf),
+        minimum=F.min(x),
+        maximum=F.max(x),
+        **{SETTLED: F.lit(False)},
+    )
+
+    is_near = F.abs(x - F.col("mean")) <= sigmas * F.col("std")
+    kept = F.when(x.between(F.col("minimum"), F.col("maximum")) & is_near, x)
+    offset = kept - F.col("_centre")
+    measures = {
+        "_n": weighted_sum(kept.isNotNull().cast("int")),
+        "_offsets": weighted_sum(offset),
+        "_squares": weighted_sum(offset * offset),
+        "_low": F.min(kept),
+        "_high": F.max(kept),
+    }
+    final = points.settle(start.withColumn("_centre", F.col("mean")), measures, _described)
+    return final.select(*as_names(by), *_RESULTS)
+
+
+def _described(state: DataFrame) -> DataFrame:
+    """Describe what a pass has kept, from its sums around `_centre`.
+
+    Removing a huge outlier can leave the centre so far from the rest that those sums cancel. The
+    same values are then measured once more, around their own mean.
+    """
+    n, low, high = F.col("_n"), F.col("_low"), F.col("_high")
+    shift = F.col("_offsets") / n
+    mean = F.when(low == high, low).otherwise(F.col("_centre") + shift)
+    spread = F.col("_squares") - shift * F.col("_offsets")
+    is_precise = (low == high) | (spread * 1e4 >= F.col("_squares")) | (mean == F.col("_centre"))
+    described = {
+        "n_kept": n,
+        "rounds": F.col("rounds") + (n != F.col("n_kept")).cast("int"),
+        "mean": mean,
+        "std": F.when(low < high, F.sqrt(F.abs(spread) / (n - 1))).when(n > 1, 0.0),
+        "minimum": low,
+        "maximum": high,
+        SETTLED: (n == F.col("n_kept")) | (low == high),
+    }
+    taken = {key: F.when(is_precise, new).otherwise(F.col(key)) for key, new in described.items()}
+    return state.withColumns({**taken, "_centre": mean})

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.columns import not_null
 from tallyframe.functions.missing import is_finite
-from tallyframe.operators.custom_groups import apply_to_groups
+from tallyframe.operators.custom_groups import Summary, apply_to_groups
 from tallyframe.operators.custom_values import Values, aggregate_with, apply_to_column
 from tallyframe.operators.windows import number_rows
 from tallyframe.plans.ordered import ordered
@@ -83,24 +84,65 @@ def last_kept_reading(readings: pd.DataFrame, thinned: pd.DataFrame) -> pd.DataF
     return readings[readings["reading_id"] == thinned["reading_id"].iloc[-1]]
 
 
+def summarise_thinning(readings: pd.DataFrame) -> pd.DataFrame:
+    """Each temperature that could be kept first, as `entry`, with the reading then kept last."""
+    temperatures = readings["temp_c"].to_numpy()
+    entries, last_kept = _possible_entries(temperatures), {}
+    for row in entries:
+        trail = []
+        while row not in last_kept:
+            trail.append(row)
+            changes = np.abs(temperatures[row:] - temperatures[row]) >= REAL_CHANGE
+            if not changes.any():
+                last_kept[row] = row
+            row += changes.argmax()
+        last_kept |= dict.fromkeys(trail, last_kept[row])
+    return readings.iloc[[last_kept[row] for row in entries]].assign(entry=temperatures[entries])
+
+
+def merge_thinning(earlier: pd.DataFrame, later: pd.DataFrame) -> pd.DataFrame:
+    """Follow every outcome of the earlier stretch on through the later one."""
+    both = pd.concat([earlier, later], ignore_index=True)
+    entries, outcomes = both["entry"].to_numpy(), np.arange(len(both))
+    for row, anchor in enumerate(earlier["temp_c"]):
+        changes = np.abs(entries[len(earlier) :] - anchor) >= REAL_CHANGE
+        if changes.any():
+            outcomes[row] = len(earlier) + changes.argmax()
+    return both.iloc[outcomes].assign(entry=entries).iloc[_possible_entries(entries)]
+
+
+def _possible_entries(temperatures: np.ndarray) -> np.ndarray:
+    """Only a new high or low can be the first real change, and none once they lie far apart."""
+    high, low = np.maximum.accumulate(temperatures), np.minimum.accumulate(temperatures)
+    is_record = (temperatures[1:] > high[:-1]) | (temperatures[1:] < low[:-1])
+    return np.flatnonzero(np.append(True, is_record & ((high - low)[:-1] <= 2 * REAL_CHANGE)))
+
+
+def context_after(summary: pd.DataFrame) -> pd.DataFrame:
+    """A group's very first reading is kept, so its outcome is the one that holds."""
+    return summary[:1].drop(columns="entry")
+
+
 def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's temperatures thinned to real changes, with the step and the rows skipped."""
     readings = read_table(spark, data_dir, "telemetry", "vehicle_id", *READING_ORDER, "temp_c")
     series = ordered(readings.where(is_finite("temp_c")), READING_ORDER, "vehicle_id")
     schema = "reading_id bigint, vehicle_id bigint, temp_c double, moved double, skipped bigint"
-    return apply_to_groups(number_rows(series, "place"), thin_readings, schema, last_kept_reading)
+    summary = Summary(summarise_thinning, merge_thinning, context_after)
+    numbered = number_rows(series, "place")
+    return apply_to_groups(numbered, thin_readings, schema, last_kept_reading, summary)
 
 
-def trimmed_mean(values: Values) -> float:
+def trimmed_mean(values: Values) -> Column:
     """The mean without the lowest and the highest tenth."""
-    tenth = len(values) // 10
-    return values.mean(tenth, len(values) - tenth)
+    tenth = F.floor(values.size / 10)
+    return values.mean(tenth, values.size - tenth)
 
 
-def median_deviation(values: Values) -> float:
+def median_deviation(values: Values) -> Column:
     """The median of the distances from the median."""
     middle = values.median()
-    return values.map(lambda value: np.abs(value - middle)).median()
+    return values.map(lambda value: F.abs(value - middle)).median()
 
 
 def custom_group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
