@@ -10,15 +10,15 @@ import math
 import sys
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyframe.columns import aliased, choose, record
+from tallyframe.columns import choose
 from tallyframe.functions.dates import MICROSECOND, epoch_micros
 from tallyframe.functions.missing import is_floating, known
 from tallyframe.functions.numbers import clip, ratio
 from tallyframe.functions.statistics import sorted_quantile
-from tallyframe.operators.running_median import running_median
+from tallyframe.operators.running_quantiles import running_quantiles
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import SLICE, OrderedGroups, ordered
 from tallyframe.plans.staging import stage
@@ -93,28 +93,30 @@ def rolling(
 
     def build(window: WindowSpec) -> dict[str, Column]:
         span = window.rowsBetween(1 - size, 0)
-
-        def by_difference(term: Column) -> Column:
-            """Spark adds up a sliding frame anew for every row, but a growing frame only once."""
-            upper, lower = window.rowsBetween(_FIRST, 0), window.rowsBetween(_FIRST, -size)
-            return F.sum(term).over(upper) - F.coalesce(F.sum(term).over(lower), F.lit(0))
-
+        total = exact_moving_sum(value, window, size) if sums_exactly else F.sum(value).over(span)
         return {
-            "_n": by_difference(value.isNotNull().cast("int")),
-            "_sum": by_difference(value) if sums_exactly else F.sum(value).over(span),
+            "_n": exact_moving_sum(value.isNotNull().cast("int"), window, size),
+            "_sum": total,
             "_low": F.min(value).over(span),
             "_high": F.max(value).over(span),
             "_variance": F.var_samp(value).over(span),
             "_sorted": F.sort_array(F.collect_list(value).over(span)),
         }
 
-    fractions = {str(how): how for how in into.values() if not isinstance(how, str)}
-    fractions["median"] = 0.5
-    quantiles = {name: sorted_quantile("_sorted", p) for name, p in fractions.items()}
+    quantiles = {how: sorted_quantile("_sorted", p) for how, p in _fractions(into).items()}
     summed = groups.windowed(build, before=size - 1)
     return _name_statistics(summed, quantiles, into, size if min_periods is None else min_periods)
 
 
+def exact_moving_sum(term: Column, window: WindowSpec, size: int) -> Column:
+    """The sum of integers or decimals over the last `size` rows, as a difference of running sums.
+
+    Spark adds up a sliding frame anew for every row, but a growing frame only once.
+    """
+    upper, lower = window.rowsBetween(_FIRST, 0), window.rowsBetween(_FIRST, -size)
+    return F.sum(term).over(upper) - F.coalesce(F.sum(term).over(lower), F.lit(0))
+
+
 def rolling_correlation(
     groups: OrderedGroups, x: str, y: str, size: int, name: str, min_periods: int | None = None
 ) -> OrderedGroups:
@@ -136,12 +138,12 @@ def rolling_correlation(
 
 
 def expanding(
-    groups: OrderedGroups, column: str, /, *, min_periods: int = 1, **into: str
+    groups: OrderedGroups, column: str, /, *, min_periods: int = 1, **into: str | float
 ) -> OrderedGroups:
     """Add statistics over the group's whole history up to each row.
 
-    Choose from `count`, `sum`, `mean`, `min`, `max`, `median`, `var` and `std`. With fewer than
-    `min_periods` values, all but the count are null.
+    Choose from `count`, `sum`, `mean`, `min`, `max`, `median`, `var` and `std`, or give a fraction
+    for that exact quantile. With fewer than `min_periods` values, all but the count are null.
     """
     value = known(groups.rows, column)
     basics = {
@@ -161,9 +163,12 @@ def expanding(
         .with_columns({"_variance": ratio(around_mean, F.col("_n") - 1)})
         .drop("_origin", *moments)
     )
-    if "median" in into.values():
-        summed = running_median(summed, value, "_median")
-    return _name_statistics(summed, {"median": F.col("_median")}, into, min_periods)
+    fractions = _fractions(into)
+    columns = {how: f"_quantile_{number}" for number, how in enumerate(fractions)}
+    if fractions:
+        summed = running_quantiles(summed, value, {columns[how]: p for how, p in fractions.items()})
+    quantiles = {how: F.col(name) for how, name in columns.items()}
+    return _name_statistics(summed, quantiles, into, min_periods).drop(*columns.values())
 
 
 def rolling_span(
@@ -171,27 +176,40 @@ def rolling_span(
 ) -> OrderedGroups:
     """Add the `size`, `count`, `sum` or `mean` of each row and those less than `span` before it.
 
-    The first order column is the time. A result is the running total at the row minus the one at
-    the start of its span, so the cost does not grow with the number of rows in a span. That is
-    exact for integers and decimals.
+    The first order column is the time, which is cut into blocks as long as the span. A result adds
+    the start of the row's block to the end of the block before, so it costs the same for any span.
+    Nothing is subtracted, and a huge or infinite value affects only the spans that hold it.
     """
-    value = known(groups.rows, column)
-    terms = {"_size": F.lit(1), "_count": value.isNotNull().cast("int"), "_sum": value}
+    time, *tie_break = groups.order_by
+    value, length = known(groups.rows, column), span // MICROSECOND
+    terms = {"size": F.lit(1), "count": value.isNotNull().cast("int"), "sum": value}
+
+    # Each row has a twin in the next block, at the moment when it leaves the span.
+    is_own = F.col("_is_own")
+    rows = stage(groups.rows) if groups.is_sliced else groups.rows
+    both = (
+        rows.withColumnRenamed(SLICE, "_home")
+        .withColumn("_is_own", F.explode(F.lit([False, True])))
+        .withColumn("_at", epoch_micros(time) + F.when(is_own, 0).otherwise(length))
+        .withColumn("_block", F.col("_at") - F.pmod("_at", F.lit(length)))
+    )
+    by, order = [*groups.by, "_block"], ["_at", "_is_own", *tie_break]
     if groups.is_sliced:
-        whole = _span_totals_in_place(groups, groups.rows.where(~groups.hot), terms, span)
-        rows = whole.unionByName(_span_totals_by_probes(groups, terms, span))
+        blocks = ordered(both, order, by)
     else:
-        rows = _span_totals_in_place(groups, groups.rows, terms, span)
+        blocks = OrderedGroups(both.withColumn(SLICE, F.lit(0)), by, order, None)
+    entered = {f"_new_{name}": folds.total(F.when(is_own, term)) for name, term in terms.items()}
+    staying = {f"_old_{name}": folds.total(F.when(~is_own, term)) for name, term in terms.items()}
+    summed = blocks.scan(running=entered, remaining=staying).frame.where(is_own)
 
-    total = F.when(F.col("_count") > 0, F.col("_sum"))
-    options = {
-        "size": F.col("_size"),
-        "count": F.col("_count"),
-        "sum": total,
-        "mean": ratio(total, "_count"),
-    }
-    results = {name: choose(options, how, name) for name, how in into.items()}
-    return groups.with_rows(rows.withColumns(results).drop(*terms))
+    options = {}
+    for name in terms:
+        new, old = F.col(f"_new_{name}"), F.col(f"_old_{name}")
+        options[name] = F.coalesce(new + old, new, old)
+    options["mean"] = ratio(options["sum"], options["count"])
+    results = summed.withColumns({name: choose(options, how, name) for name, how in into.items()})
+    results = results.drop("_is_own", "_at", "_block", *entered, *staying)
+    return groups.with_rows(results.withColumnRenamed("_home", SLICE))
 
 
 def smooth_exponentially(
@@ -262,46 +280,11 @@ def _name_statistics(
     for name, how in into.items():
         result = choose(options, str(how), name)
         results[name] = result if how == "count" else F.when(has_enough, result)
-    working = ("_n", "_sum", "_low", "_high", "_variance", "_sorted", "_median")
+    working = ("_n", "_sum", "_low", "_high", "_variance", "_sorted")
     return summed.with_columns(results).drop(*working)
 
 
-def _span_totals_in_place(
-    groups: OrderedGroups, rows: DataFrame, terms: dict[str, Column], span: timedelta
-) -> DataFrame:
-    """For whole groups, where both running totals are found in the same task."""
-    group = Window.partitionBy(*groups.by)
-    to_row = group.orderBy("_micros", *groups.order_by[1:]).rowsBetween(_FIRST, 0)
-    to_start = group.orderBy("_micros").rangeBetween(_FIRST, -(span // MICROSECOND))
-    timed = rows.withColumn("_micros", epoch_micros(groups.order_by[0]))
-    totals = {
-        name: F.sum(term).over(to_row) - F.coalesce(F.sum(term).over(to_start), F.lit(0))
-        for name, term in terms.items()
-    }
-    return timed.withColumns(totals).drop("_micros")
-
-
-def _span_totals_by_probes(
-    groups: OrderedGroups, terms: dict[str, Column], span: timedelta
-) -> DataFrame:
-    """For hot groups, where a span may start in another slice.
-
-    Each row sends a weightless probe to the start of its span, which reads the running totals
-    there. Row and probe then meet again in an aggregation.
-    """
-    time, *tie_break = groups.order_by
-    is_probe = F.col("_probe")
-    hot_rows = stage(groups.rows.where(groups.hot))
-    both = hot_rows.withColumn("_probe", F.explode(F.lit([False, True])))
-    placed = both.select(
-        *groups.by,
-        F.when(is_probe, F.col(time) - F.lit(span)).otherwise(F.col(time)).alias(time),
-        "_probe",
-        *tie_break,
-        F.struct(*groups.rows.columns).alias("_row"),
-        record(**{name: F.when(~is_probe, term) for name, term in terms.items()}).alias("_terms"),
-    )
-    running = {name: folds.total(F.col("_terms")[name]) for name in terms}
-    scanned = ordered(placed, [time, "_probe", *tie_break], groups.by).scan(running=running)
-    signed = {name: F.sum(F.when(is_probe, -F.col(name)).otherwise(F.col(name))) for name in terms}
-    return scanned.rows.drop(SLICE).groupBy("_row").agg(*aliased(signed)).select("_row.*", *terms)
+def _fractions(into: dict[str, str | float]) -> dict[str, float]:
+    """The quantiles among the statistics asked for."""
+    asked = [how for how in into.values() if how == "median" or not isinstance(how, str)]
+    return {str(how): 0.5 if how == "median" else how for how in asked}

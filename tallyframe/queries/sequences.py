@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.columns import not_null
 from tallyframe.functions.dates import DAY
 from tallyframe.functions.missing import is_finite
+from tallyframe.functions.numbers import ratio
 from tallyframe.operators import ranking, sorting, windows
 from tallyframe.operators.sessions import runs
 from tallyframe.plans import folds
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.ordered import ordered
+from tallyframe.plans.staging import stage
 from tallyframe.queries.inputs import (
     READING_ORDER,
     RIDE_ORDER,
@@ -245,19 +249,22 @@ FROM (
 
 def global_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rides as one series: place, gap, running revenue, moving mean, last rating, fare rank."""
-    rides = read_table(spark, data_dir, "rides", *RIDE_ORDER, "fare", "duration_s", "rating")
+    rides = stage(unique_rides(spark, data_dir, "started_at", "fare", "duration_s", "rating"))
     running = {
         "pos": folds.size(),
         "revenue": folds.total("fare"),
         "last_rating": folds.last_known("rating", RIDE_ORDER),
     }
-    series = (
-        ordered(rides, RIDE_ORDER, drop_copies=True)
-        .transform(windows.compare_rows, "started_at", gap=("diff", 1))
-        .transform(windows.rolling, "duration_s", 100, min_periods=50, moving_duration="mean")
-        .scan(running=running)
-    )
-    fare_ranks = ranking.rank_table(unique_rides(spark, data_dir, "fare"), "fare", "fare_rank")
+
+    def recent(window: WindowSpec) -> dict[str, Column]:
+        duration = F.col("duration_s")
+        n = windows.exact_moving_sum(duration.isNotNull().cast("int"), window, 100)
+        mean = ratio(windows.exact_moving_sum(duration, window, 100), n)
+        gap = F.col("started_at") - F.lag("started_at").over(window)
+        return {"gap": gap, "moving_duration": F.when(n >= 50, mean)}
+
+    series = ordered(rides, RIDE_ORDER).windowed(recent, before=99).scan(running=running)
+    fare_ranks = ranking.rank_table(rides, "fare", "fare_rank")
     return lookup(series.frame, fare_ranks, "fare", sample_from=rides).select(
         "ride_id",
         "pos",
@@ -322,3 +329,25 @@ FROM (SELECT *, count(*) FILTER (changes) OVER (PARTITION BY vehicle_id ORDER BY
             FROM telemetry WINDOW w AS (PARTITION BY vehicle_id ORDER BY read_at, reading_id)))
 GROUP BY ALL
 """
+
+
+def expanding_quantiles(
+    spark: SparkSession, data_dir: str, ps: Sequence[float] = (0.1, 0.25, 0.75, 0.9)
+) -> DataFrame:
+    """Exact percentiles of each rider's durations, from the first ride up to every later one."""
+    rides = read_table(spark, data_dir, "rides", "rider_id", *RIDE_ORDER, "duration_s")
+    named = {"n": "count", **{f"p{100 * p:g}".replace(".", "_"): p for p in ps}}
+    return (
+        rider_histories(rides.where(not_null("rider_id")))
+        .transform(windows.expanding, "duration_s", **named)
+        .select("ride_id", "rider_id", *named)
+    )
+
+
+EXPANDING_QUANTILES_SQL = """
+SELECT ride_id, rider_id, n, q[1] AS p10, q[2] AS p25, q[3] AS p75, q[4] AS p90
+FROM (SELECT ride_id, rider_id, count(duration_s) OVER history AS n,
+             quantile_cont(duration_s::DOUBLE, [0.1, 0.25, 0.75, 0.9]) OVER history AS q
+      FROM (SELECT DISTINCT * FROM rides WHERE rider_id IS NOT NULL)
+      WINDOW history AS (PARTITION BY rider_id ORDER BY started_at, ride_id))
+"""

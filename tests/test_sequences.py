@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators import windows
 from tallyframe.operators.asof import Match, merge_asof
@@ -13,13 +14,16 @@ from tallyframe.operators.custom_groups import apply_to_groups
 from tallyframe.operators.custom_values import aggregate_with
 from tallyframe.operators.filling import Carry, fill_along
 from tallyframe.operators.ranking import rank
+from tallyframe.operators.running_quantiles import locate_windows
+from tallyframe.operators.sessions import funnel_depth
 from tallyframe.plans.ordered import ordered
-from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING
+from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, SLICES_PER_TASK
 from tallyframe.queries import custom
 from tests.odd_tables import write_tables
-from tests.support import NAN, assert_rows, rows_of, run_sql, settings, table
+from tests.support import INF, NAN, assert_rows, count_jobs, rows_of, run_sql, settings, table
 
 START = datetime(2024, 1, 1)
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture
@@ -142,24 +146,40 @@ def test_thinning(spark, odd_dir, any_group_size):
     assert_rows(custom.custom_group_function(spark, odd_dir), thin_by_loop(odd_dir))
 
 
-def test_thinning_a_steady_climb_on_which_no_guess_is_right(spark, tmp_path):
-    readings = [(at, 1, START, None, None, at * 0.3, None, None) for at in range(80)]
+def test_thinning_a_steady_climb_takes_no_more_jobs_for_more_slices(spark, tmp_path):
+    readings = [(at, 1, START, None, None, at * 0.3, None, None) for at in range(640)]
     data_dir = write_tables(tmp_path, {"telemetry": readings})
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "40"}):
+
+    def thin():
         assert_rows(custom.custom_group_function(spark, data_dir), thin_by_loop(data_dir))
 
+    jobs = set()
+    for slices in (16, 64):
+        with settings(spark, {MAX_GROUP_ROWS_SETTING: str(SLICES_PER_TASK * 640 // slices)}):
+            jobs.add(count_jobs(spark, thin))
+    assert len(jobs) == 1
+
+
+@pytest.mark.parametrize("limit", ["200", "5000"])
+def test_thinning_random_walks_in_small_batches(spark, tmp_path, limit):
+    walks = np.random.default_rng(3).normal(0, [0.2, 1, 4], (700, 3)).cumsum(axis=0).round(1)
+    readings = [(at, at % 3, START, None, None, x, None, None) for at, x in enumerate(walks.flat)]
+    data_dir = write_tables(tmp_path, {"telemetry": readings})
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: limit, BATCH_ROWS_SETTING: "17"}):
+        assert_rows(custom.custom_group_function(spark, data_dir), thin_by_loop(data_dir))
 
-def test_a_function_without_context_gets_whole_groups_or_a_clear_error(spark, series):
+
+def test_a_function_gets_whole_groups_or_with_a_context_bounded_batches(spark, series):
     def sizes(rows):
         return pd.DataFrame({"k": rows["k"][:1], "n": len(rows)})
 
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: "50"}):
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "50", BATCH_ROWS_SETTING: "16"}):
         groups = ordered(to_spark(spark, series), "t", "k")
-        with pytest.raises(ValueError, match="120 rows"):
-            apply_to_groups(groups, sizes, "k string, n int")
-    assert groups.is_sliced
-    found = apply_to_groups(groups, sizes, "k string, n int")
-    assert_rows(found, [("drift", 120), ("tied", 91), ("one", 1)])
+        assert groups.is_sliced
+        whole = apply_to_groups(groups, sizes, "k string, n int")
+        assert_rows(whole, [("drift", 120), ("tied", 91), ("one", 1)])
+        batched = apply_to_groups(groups, sizes, "k string, n int", lambda rows, _: rows[:0])
+        assert_rows(batched.selectExpr("max(n)", "sum(n)"), [(16, 212)])
 
 
 def test_own_aggregates(spark, series, any_group_size):
@@ -178,3 +198,50 @@ def test_own_aggregates(spark, series, any_group_size):
         deviation = (values - values.median()).abs().median()
         expected.append((key, n, trimmed, deviation, values.max() - values.min()))
     assert_rows(found, expected)
+
+
+def test_numpy_reductions_work_on_a_groups_values(spark, series):
+    rules = {"median": np.median, "top": lambda v: v.max(), "low": np.min, "spread": np.std}
+    found = aggregate_with(to_spark(spark, series), "v", [], **rules)
+    known = series["v"].dropna().to_numpy()
+    assert_rows(found, [(len(known), *(rule(known) for rule in rules.values()))])
+    with pytest.raises(TypeError, match="spread over the cluster"):
+        aggregate_with(to_spark(spark, series), "v", "k", gathered=np.asarray)
+
+
+@pytest.mark.parametrize("cut_first", [True, False])
+def test_expanding_quantiles_in_slices_and_in_blocks_of_a_slice(spark, series, cut_first):
+    wanted = {"lowest": 0.0, "p10": 0.1, "p75": 0.75, "highest": 1.0}
+    uncut = ordered(to_spark(spark, series), "t", "k")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "20" if cut_first else "5"}):
+        groups = ordered(to_spark(spark, series), "t", "k") if cut_first else uncut
+        found = windows.expanding(groups, "v", **wanted)
+    so_far = series.groupby("k")["v"].expanding()
+    assert_columns(found.frame, {name: so_far.quantile(p) for name, p in wanted.items()})
+
+
+def test_the_requests_for_a_running_median_grow_about_linearly(spark):
+    def requests(blocks):
+        columns = {"_block": F.floor(F.col("id") / 50), "_x": F.xxhash64("id"), "_n": F.lit(1)}
+        counts = spark.range(50 * blocks).withColumns(columns).drop("id")
+        return locate_windows(counts, [], [0.5])[1].count()
+
+    assert requests(256) < 6 * requests(64) < 256**2 / 16
+
+
+def test_a_huge_value_leaves_the_span_without_a_trace(spark, any_group_size):
+    values = [INF, 1.0, 2.0, 1e17, 1.0, 2.0] * 3
+    rows = [(START + timedelta(days=30 * at), value) for at, value in enumerate(values)]
+    groups = ordered(table(spark, "at timestamp_ntz, v double", rows), "at")
+    found = windows.rolling_span(groups, "v", timedelta(days=7), total="sum")
+    assert_rows(found.select("at", "total"), rows)
+
+
+def test_a_visit_of_many_blocks_passes_its_stages_in_order(spark, any_group_size):
+    visits = {1: "c" * 9 + "b" * 9 + "a" + "x" * 9 + "b" + "a" * 9, 2: "xxxxaxxxbxxxxxc", 3: "cbx"}
+    steps = [(visit, event) for visit, events in visits.items() for event in events]
+    log = table(
+        spark, "t int, visit int, event string", [(t, *step) for t, step in enumerate(steps)]
+    )
+    found = funnel_depth(ordered(log, "t"), "visit", "event", "abc", block_rows=2)
+    assert_rows(found, [(1, 2), (2, 3), (3, 0)])
