@@ -6,7 +6,7 @@ line can pass as a good one. Here a line either follows the declared layout or i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,10 @@ from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType,
 from tallyframe.columns import ColumnOrName, as_column, record
 from tallyframe.functions.dates import parse_time
 from tallyframe.functions.text import empty_to_null
+from tallyframe.plans import folds
+from tallyframe.plans.joins import lookup
 from tallyframe.plans.numbering import number_stored_rows
+from tallyframe.plans.ordered import ordered
 from tallyframe.plans.staging import computed_once, stage
 
 
@@ -34,77 +37,133 @@ class Layout:
     """The fields of a line and the single character between them.
 
     A field may be wrapped in double quotes, and may then hold separators and doubled quotes.
-    Nothing is trimmed, backslashes are plain text, and an empty field is null.
+    Nothing is trimmed, backslashes are plain text, and an empty field is null. With
+    `keeps_empty_text`, a pair of quotes is the empty text instead.
     """
 
     fields: Sequence[Field]
     separator: str = ","
+    keeps_empty_text: bool = False
 
     @classmethod
     def of(
-        cls, schema: StructType | str, separator: str = ",", times: str = "yyyy-MM-dd"
+        cls,
+        schema: StructType | str,
+        separator: str = ",",
+        times: str | None = None,
+        keeps_empty_text: bool = False,
     ) -> Layout:
         """A layout in which every field is optional and parsed by its declared type.
 
-        `times` is the layout of all dates and times, as for `dates.parse_time`.
+        `times` is the layout of all dates and times, as for `dates.parse_time`; ISO by default.
         """
 
         def parser(kind: DataType) -> Callable[[Column], Column]:
-            if isinstance(kind, (DateType, TimestampNTZType, TimestampType)):
+            if times and isinstance(kind, (DateType, TimestampNTZType, TimestampType)):
                 return lambda text: parse_time(text, times).cast(kind)
             return lambda text: text.try_cast(kind)
 
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return cls([Field(field.name, parser(field.dataType)) for field in schema], separator)
+        fields = [Field(field.name, parser(field.dataType)) for field in schema]
+        return cls(fields, separator, keeps_empty_text)
 
     @property
     def header(self) -> str:
         return self.separator.join(field.name for field in self.fields)
 
     def holds_data(self, line: ColumnOrName) -> Column:
-        """False for empty lines and header lines."""
+        """False for empty lines, and for lines that are exactly `header`."""
         return ~as_column(line).isin("", self.header)
 
 
-def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Every data line of a folder of CSV files, as `read_lines` and `parse_delimited` give it."""
-    lines = read_lines(spark, folder).where(layout.holds_data("raw_line"))
-    return parse_delimited(lines, "raw_line", layout)
+def read_csv(spark: SparkSession, folder: str, layout: Layout, header: bool = True) -> DataFrame:
+    """Every record of a folder of CSV files, with the columns that `parse_delimited` adds.
+
+    A record has its `file_name`, the `line_no` where it starts, and its `raw_record`. Lines end in
+    LF or CRLF, and a quoted field may hold either. With `header`, each file's first record names
+    its columns: undeclared ones are ignored, and absent ones are null. Otherwise they go by place.
+    """
+    records = _split_cells(stage(_read_records(spark, folder)), "raw_record", layout)
+    if header:
+        names = F.transform("_cells", lambda cell: _unquoted(cell)).alias("_names")
+        headers = stage(records.where("_record = 1").select("_file", names))
+        rows = lookup(records.where("_record > 1"), headers, "_file")
+        places = {field.name: F.array_position("_names", field.name) - 1 for field in layout.fields}
+        typed = _typed(rows, layout, places, F.array_size("_names"))
+    else:
+        typed = _typed_by_place(records, layout)
+    return typed.drop("_file", "_record", "_names")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder, as `line_id`, `file_name` and `raw_line`.
 
-    `line_id` rises with the file's path and then with the place in the file. Large files are read
-    in parallel, and the lines are staged so that their numbers survive a retry.
+    `line_id` rises with the file's path and then with the place in the file.
     """
-    lines = spark.read.text(folder).select(
+    lines = _located(spark.read.text(folder))
+    numbered = number_stored_rows(lines, ["_file", "_block"], "_index", "line_id")
+    return numbered.select("line_id", "file_name", "raw_line")
+
+
+def parse_delimited(frame: DataFrame, column: str, layout: Layout) -> DataFrame:
+    """Add `accepted`, `reason` and one typed column per field; a refused line has null fields."""
+    return _typed_by_place(_split_cells(frame, column, layout), layout)
+
+
+def _located(lines: DataFrame) -> DataFrame:
+    """Large files are read in parallel. The lines are staged, so their places survive a retry."""
+    located = lines.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_index"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("raw_line"),
     )
-    numbered = number_stored_rows(stage(lines), ["_file", "_block"], "_index", "line_id")
-    return numbered.select("line_id", "file_name", "raw_line")
+    return stage(located)
+
+
+def _read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Join lines into records. One begins where its file has had an even number of quotes."""
+    line = F.col("raw_line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_outside, is_blank = (F.col("_quotes") - quotes) % 2 == 0, line.isin("", "\r")
+    lines = (
+        ordered(_located(spark.read.text(folder, lineSep="\n")), ["_block", "_index"], "_file")
+        .scan(running={"_quotes": folds.total(quotes), "line_no": folds.size()})
+        .scan(running={"_record": folds.total((is_outside & ~is_blank).cast("int"))})
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line_no", line)))["raw_line"]
+    text = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "")
+    records = lines.frame.where(~(is_outside & is_blank)).groupBy("_file", "_record", "file_name")
+    return records.agg(F.min("line_no").alias("line_no"), text.alias("raw_record"))
 
 
-def parse_delimited(frame: DataFrame, column: str, layout: Layout) -> DataFrame:
-    """Add `accepted`, `reason` and one typed column per field; a refused line has null fields."""
+def _split_cells(frame: DataFrame, column: str, layout: Layout) -> DataFrame:
+    """Add the list `_cells`, which is null if a quote is out of place."""
     separator = rf"\x{{{ord(layout.separator):x}}}"
     cell = rf'"(?:[^"]++|"")*+"|[^"{separator}]*+'
     closed = F.concat(F.col(column), F.lit(layout.separator))
-    well_quoted = F.coalesce(closed.rlike(rf"\A(?:(?:{cell}){separator})*+\z"), F.lit(False))
+    well_quoted = closed.rlike(rf"\A(?:(?:{cell}){separator})*+\z")
     cells = F.regexp_extract_all(closed, F.lit(rf"\G({cell}){separator}"), 1)
-    frame = computed_once(frame, "_cells", cells)
+    return computed_once(frame, "_cells", F.when(well_quoted, cells))
+
+
+def _typed_by_place(frame: DataFrame, layout: Layout) -> DataFrame:
+    places = {field.name: F.lit(place) for place, field in enumerate(layout.fields)}
+    return _typed(frame, layout, places, F.lit(len(places)))
+
 
-    names = [field.name for field in layout.fields]
-    texts = {name: _unquoted(F.get("_cells", index)) for index, name in enumerate(names)}
+def _typed(
+    frame: DataFrame, layout: Layout, places: Mapping[str, Column], width: Column
+) -> DataFrame:
+    texts = {name: _unquoted(F.get("_cells", place.cast("int"))) for name, place in places.items()}
+    if not layout.keeps_empty_text:
+        texts = {name: empty_to_null(text) for name, text in texts.items()}
     frame = computed_once(frame, "_texts", record(**texts))
 
     found = F.array_size("_cells")
-    reason = F.when(~well_quoted, "stray or unclosed quote").when(
-        found != len(names), F.format_string(f"expected {len(names)} fields, found %d", found)
+    reason = F.when(found.isNull(), "stray or unclosed quote").when(
+        found != width, F.format_string("expected %d fields, found %d", width, found)
     )
     values = {}
     for field in layout.fields:
@@ -113,15 +172,15 @@ def parse_delimited(frame: DataFrame, column: str, layout: Layout) -> DataFrame:
         if field.required:
             reason = reason.when(text.isNull(), f"{field.name} is empty")
         if field.parse:
-            is_bad = text.isNotNull() & F.col("_values")[field.name].isNull()
+            is_bad = (text != "") & F.col("_values")[field.name].isNull()
             reason = reason.when(is_bad, f"{field.name} is not valid")
 
     frame = computed_once(frame, "_values", record(**values)).withColumn("reason", reason)
     accepted = F.col("reason").isNull()
-    fields = {name: F.when(accepted, F.col("_values")[name]) for name in names}
+    fields = {name: F.when(accepted, F.col("_values")[name]) for name in places}
     return frame.withColumns({"accepted": accepted, **fields}).drop("_cells", "_texts", "_values")
 
 
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(cell.startswith('"'), inner).otherwise(cell))
+    return F.when(cell.startswith('"'), inner).when(cell != "", cell)
