@@ -1,13 +1,12 @@
 """The stored account table, kept current from partial, late and repeated updates.
 
 Every field is stored with the time and id of the update that set it. Merging keeps the newest of
-each, so neither the order of the batches nor applying one twice can change the result.
+each, so neither the order of the batches nor applying one twice can change the result. A batch
+writes one row per rider that it changes, and reads nothing of the stored table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +14,10 @@ from tallyframe.columns import aliased, record
 from tallyframe.functions.missing import known
 from tallyframe.jobs.publishing import output_store
 from tallyframe.operators.inspection import value_ranges
-from tallyframe.plans.sizing import max_group_rows
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import read_checked
 
 FIELDS = ("home_city", "tariff", "balance")
-MIN_BUCKETS = 4
 
 
 def riders_upsert(
@@ -44,23 +41,17 @@ def riders_upsert(
 
 
 def create_accounts(riders: DataFrame, store: Store) -> None:
-    """Store the accounts in buckets by rider, so that a batch rewrites only those it touches."""
-    buckets = max(math.ceil(riders.count() / max_group_rows(store.spark)), MIN_BUCKETS)
+    """Store the accounts as they are before any update."""
     never = {"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
-    with store.commit(buckets=buckets) as draft:
-        rows = _versioned(riders.withColumns(never), buckets, listed=True)
-        draft.replace("accounts", rows, partition_by="bucket")
+    with store.commit() as draft:
+        draft.replace("accounts", _versioned(riders.withColumns(never), listed=True))
 
 
 def apply_updates(updates: DataFrame, store: Store, last_update_id: int) -> None:
     """Merge one batch: known riders are updated and new ones inserted, all at once."""
-    progress = store.latest().progress
-    newest = {name: F.max(name) for name in (*FIELDS, "last_changed_at", "listed")}
-    versions = _versioned(updates, progress["buckets"], listed=False)
-    changes = versions.groupBy("bucket", "rider_id").agg(*aliased(newest))
-    applied = max(last_update_id, progress.get("applied_up_to", last_update_id))
+    applied = max(last_update_id, store.latest().progress.get("applied_up_to", last_update_id))
     with store.commit(applied_up_to=applied) as draft:
-        draft.merge("accounts", changes, "rider_id", "bucket", newest)
+        draft.upsert("accounts", _versioned(updates, listed=False), _newest)
 
 
 def read_accounts(store: Store) -> DataFrame:
@@ -71,7 +62,7 @@ def read_accounts(store: Store) -> DataFrame:
         .otherwise("kept")
     )
     values = {name: F.col(name)["value"] for name in FIELDS}
-    return store.read("accounts").select(
+    return _newest(store.read("accounts")).select(
         "rider_id", *aliased(values), "last_changed_at", outcome.alias("outcome")
     )
 
@@ -99,13 +90,17 @@ def _not_yet_applied(updates: DataFrame, store: Store) -> DataFrame:
     return updates if applied is None else updates.where(F.col("update_id") > applied)
 
 
-def _versioned(rows: DataFrame, buckets: int, listed: bool) -> DataFrame:
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = {name: F.max(name) for name in (*FIELDS, "last_changed_at", "listed")}
+    return versions.groupBy("rider_id").agg(*aliased(newest))
+
+
+def _versioned(rows: DataFrame, listed: bool) -> DataFrame:
     def version(name: str) -> Column:
         value = known(rows, name)
         return F.when(value.isNotNull(), record(at="changed_at", id="update_id", value=value))
 
     return rows.select(
-        F.pmod(F.xxhash64("rider_id"), F.lit(buckets)).cast("int").alias("bucket"),
         "rider_id",
         *(version(name).alias(name) for name in FIELDS),
         F.col("changed_at").alias("last_changed_at"),

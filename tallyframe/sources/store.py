@@ -1,4 +1,4 @@
-"""Published tables that change together and at once.
+"""Tables that are kept current step by step, and change together and at once.
 
 A job writes its files to new folders and then adds one numbered commit file, which lists the
 folders that make up each table. Readers follow the newest commit, so they never see a half-written
@@ -16,9 +16,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,13 +33,12 @@ from tallyframe.sources.folders import Folder
 
 @dataclass(frozen=True)
 class StoredTable:
-    """`folders` hold the table's files, and are relative to the table's own folder."""
+    """`folders` lie in the table's own. Without partitions, `rows` has the size of each."""
 
     schema: dict
-    file_format: str
     partition_by: str | None
-    folders: list[str]
-    appends: int = 0
+    folders: list[str] = field(default_factory=list)
+    rows: list[int] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ class Store:
         if not stored.folders:
             return self.spark.createDataFrame([], schema)
         paths, base = self.paths(table, commit), f"{self.root.path}/{table}"
-        rows = read_files(self.spark, paths, schema, stored.file_format, basePath=base)
+        rows = read_files(self.spark, paths, schema, basePath=base)
         return rows.select(*schema.names)
 
     @contextmanager
@@ -129,46 +128,28 @@ class Draft:
         """The table as it will be once this commit is published."""
         return self.store.read(table, self.state)
 
-    def replace(
-        self,
-        table: str,
-        frame: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        rebalance: bool = True,
-    ) -> int:
-        """Make `frame` the whole table.
-
-        Rows are first gathered by partition, a large one in several tasks, to avoid many small
-        files. Turn off `rebalance` if they already lie that way.
-        """
-        if partition_by and rebalance:
-            frame = frame.hint("rebalance", partition_by)
+    def replace(self, table: str, frame: DataFrame) -> int:
+        """Make `frame` the whole table."""
         self.state.tables.pop(table, None)
-        return self._write(table, frame, partition_by, file_format)
+        return self._write(table, frame, None)
 
-    def append(self, table: str, frame: DataFrame) -> int:
-        """Add rows to a table without partitions.
+    def upsert(
+        self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> int:
+        """Store only the changed rows. Readers apply `combine`, which leaves one row per key.
 
-        Like a carry in counting, every tenth append also rewrites the nine before it into its own
-        folder, every hundredth the nine tens as well, and so on. The folders thus stay few.
+        Once changes outnumber the rows that they were added to, they are folded in. Over time a
+        batch therefore costs in proportion to its own size, whatever that of the table.
         """
-        appends = 1
-        if before := self.state.tables.get(table):
-            appends += before.appends
-            zeros = len(str(appends)) - len(str(appends).rstrip("0"))
-            kept = len(before.folders) - 9 * zeros
-            if zeros:
-                self.state.tables[table] = replace(before, folders=before.folders[kept:])
-                frame = frame.unionByName(self.read(table))
-            self.state.tables[table] = replace(before, folders=before.folders[:kept])
-        rows = self._write(table, frame, None, "parquet")
-        self.state.tables[table] = replace(self.state.tables[table], appends=appends)
+        rows = self._write(table, combine(changes), None)
+        base, *added = self.state.tables[table].rows
+        if sum(added) > base:
+            self.replace(table, combine(self.read(table)))
         return rows
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: str) -> int:
         """Swap in the partitions that `frame` has rows for, and keep all others as they are."""
-        return self._write(table, frame.hint("rebalance", partition_by), partition_by, "parquet")
+        return self._write(table, frame.hint("rebalance", partition_by), partition_by)
 
     def merge(
         self,
@@ -190,19 +171,18 @@ class Draft:
             groups = rows.groupBy(partition_by, *as_names(keys))
             return self.replace_partitions(table, groups.agg(*aliased(combine)), partition_by)
 
-    def _write(
-        self, table: str, frame: DataFrame, partition_by: str | None, file_format: str
-    ) -> int:
+    def _write(self, table: str, frame: DataFrame, partition_by: str | None) -> int:
         write = f"written=c{self.state.number}-{uuid.uuid4().hex[:12]}"
         folder = self.store.root / f"{table}/{write}"
-        rows = write_files(frame, folder.path, file_format, partition_by or ())
+        rows = write_files(frame, folder.path, partition_by=partition_by or ())
 
+        schema = frame.schema.jsonValue()
+        before = self.state.tables.get(table, StoredTable(schema, partition_by))
         parts = _parts(folder) if partition_by else set()
         added = [f"{write}/{part}" for part in sorted(parts)] if partition_by else [write]
-        before = self.state.tables[table].folders if table in self.state.tables else []
-        kept = [name for name in before if name.partition("/")[2] not in parts]
-        schema = frame.schema.jsonValue()
-        self.state.tables[table] = StoredTable(schema, file_format, partition_by, kept + added)
+        kept = [name for name in before.folders if name.partition("/")[2] not in parts]
+        sizes = [] if partition_by else [*before.rows, rows]
+        self.state.tables[table] = StoredTable(schema, partition_by, kept + added, sizes)
         return rows
 
 

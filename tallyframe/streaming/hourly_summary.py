@@ -1,4 +1,8 @@
-"""The hourly series behind a live line chart."""
+"""The hourly series behind a live line chart.
+
+A ledger in folders by start day lists the rides that are counted, each with the number of its
+commit. Entries of a commit that never happened are ignored, so the ledger needs no log of its own.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions import statistics
-from tallyframe.functions.dates import HOUR, floor_time, month_start, wall_clock
-from tallyframe.operators.inspection import value_ranges
+from tallyframe.functions.dates import HOUR, date_of, floor_time, month_start
 from tallyframe.plans.staging import staged
+from tallyframe.sources.files import read_files
 from tallyframe.sources.store import Draft, Store
 from tallyframe.streaming.live import fold_into_store
 
+LEDGER = "counted"
+
 
 def start_hourly_summary(rides: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep rides, revenue and the longest ride per city and hour current. A ride counts once."""
@@ -30,7 +36,7 @@ def _add_rides(batch: DataFrame, draft: Draft) -> None:
         "revenue": F.sum("revenue").cast("decimal(20,2)"),
         "longest_s": F.max("longest_s"),
     }
-    with staged(_unseen(batch, draft)) as rides:
+    with staged(not_yet_counted(batch, draft)) as rides:
         hours = rides.fillna({"city": "unknown"}).groupBy(
             month_start("started_at").alias("month"),
             "city",
@@ -42,19 +48,21 @@ def _add_rides(batch: DataFrame, draft: Draft) -> None:
             F.max("duration_s").alias("longest_s"),
         )
         draft.merge("hours", changes, ["city", "hour_start"], "month", combine)
-        ledger = rides.select("ride_id", "started_at").sortWithinPartitions("started_at")
-        draft.append("counted", ledger)
+        commit = F.lit(draft.state.number).cast("long").alias("commit")
+        entries = rides.select("ride_id", commit, date_of("started_at").alias("day"))
+        ledger = draft.store.root / LEDGER
+        entries.hint("rebalance", "day").write.parquet(ledger.path, "append", partitionBy="day")
 
 
-def _unseen(batch: DataFrame, draft: Draft) -> DataFrame:
-    """The batch's rides that are not in the ledger of counted ones.
+def not_yet_counted(batch: DataFrame, draft: Draft) -> DataFrame:
+    """The batch's rides that are not in the ledger.
 
-    Copies share their start time, so only the part of the ledger within the batch's times is read.
+    Copies share their start time, so only the days on which the batch's rides began are read.
     """
-    rides = batch.distinct()
-    if "counted" not in draft.state.tables:
+    rides, ledger = batch.distinct(), draft.store.root / LEDGER
+    days = (f"day={day}" for (day,) in batch.select(date_of("started_at")).distinct().collect())
+    folders = [f"{ledger.path}/{day}" for day in days if ledger.has(day)]
+    if not folders:
         return rides
-    counted = draft.read("counted")
-    if times := value_ranges(batch, "started_at").get("started_at"):
-        counted = counted.where(F.col("started_at").between(*map(wall_clock, times)))
-    return rides.join(counted.select("ride_id"), "ride_id", "anti")
+    counted = read_files(batch.sparkSession, folders, "ride_id bigint, commit bigint")
+    return rides.join(counted.where(F.col("commit") < draft.state.number), "ride_id", "anti")

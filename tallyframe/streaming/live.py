@@ -1,9 +1,9 @@
 """Folding a stream of files into stored tables, exactly once.
 
 No row may be dropped for being late, so no watermark could ever clear Spark's state store. The
-state is therefore the published table itself: each batch is aggregated, and merged into just the
-partitions that it touches. The batch's number is part of the same commit, so a batch that Spark
-delivers again after a stop is recognised and skipped.
+state is therefore the published table itself: each batch is aggregated, and only what it changes
+is written. The batch's number is part of the same commit, so a batch that Spark delivers again
+after a stop is recognised and skipped.
 """
 
 from __future__ import annotations

@@ -15,37 +15,19 @@ TRACKED = ("battery_pct", "lock_state")
 
 
 def start_vehicle_state(
-    readings: DataFrame, output: str, every: str | None = None, buckets: int | None = None
+    readings: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each vehicle's number of readings and its newest known values current.
 
     A value is stored with the time and id of its reading, so a late reading never replaces a newer
-    one. Vehicles are stored in `buckets`, by default one per core, which the first batch fixes.
+    one. A batch writes one row for each vehicle that it has readings of.
     """
-    wanted = buckets or readings.sparkSession.sparkContext.defaultParallelism
-
-    def add_readings(batch: DataFrame, draft: Draft) -> None:
-        count = draft.state.progress.setdefault("buckets", wanted)
-        versions = {}
-        for name in TRACKED:
-            value = known(batch, name)
-            version = record(at="read_at", id="reading_id", value=value)
-            versions[name] = F.when(value.isNotNull(), version)
-        rows = batch.select(
-            F.pmod(F.xxhash64("vehicle_id"), F.lit(count)).cast("int").alias("bucket"),
-            "vehicle_id",
-            *aliased({"readings": F.lit(1), "last_seen": "read_at", **versions}),
-        )
-        combine = {"readings": F.sum("readings"), **{n: F.max(n) for n in ("last_seen", *TRACKED)}}
-        changes = rows.groupBy("bucket", "vehicle_id").agg(*aliased(combine))
-        draft.merge("vehicles", changes, "vehicle_id", "bucket", combine)
-
     columns = ["reading_id", "vehicle_id", "read_at", *TRACKED]
-    return fold_into_store(readings.select(*columns), output, add_readings, every)
+    return fold_into_store(readings.select(*columns), output, _add_readings, every)
 
 
 def read_vehicle_state(store: Store) -> DataFrame:
-    return store.read("vehicles").select(
+    return _per_vehicle(store.read("vehicles")).select(
         "vehicle_id",
         "readings",
         "last_seen",
@@ -53,3 +35,16 @@ def read_vehicle_state(store: Store) -> DataFrame:
         F.col("battery_pct.at").alias("battery_at"),
         F.col("lock_state.value").alias("lock_state"),
     )
+
+
+def _add_readings(batch: DataFrame, draft: Draft) -> None:
+    state = {"readings": F.lit(1), "last_seen": F.col("read_at")}
+    for name in TRACKED:
+        value = known(batch, name)
+        state[name] = F.when(value.isNotNull(), record(at="read_at", id="reading_id", value=value))
+    draft.upsert("vehicles", batch.select("vehicle_id", *aliased(state)), _per_vehicle)
+
+
+def _per_vehicle(states: DataFrame) -> DataFrame:
+    newest = {name: F.max(name) for name in ("last_seen", *TRACKED)}
+    return states.groupBy("vehicle_id").agg(F.sum("readings").alias("readings"), *aliased(newest))

@@ -1,5 +1,6 @@
 """Strict readers, lossless files and the store. All records are made up, many broken on purpose."""
 
+import csv
 import itertools
 import random
 from datetime import date, datetime
@@ -115,7 +116,34 @@ def test_a_folder_is_read_by_a_declared_schema(spark, tmp_path):
         (4, "day is not valid", None, None),
         (5, "n is not valid", None, None),
     ]
-    assert_rows(found.select("line_id", "reason", "day", "n"), expected)
+    assert_rows(found.select("line_no", "reason", "day", "n"), expected)
+
+
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "quoted.csv").write_bytes(b'\xef\xbb\xbf"a","b"\r\n1,"x\r\n\r\n""y"""\r\n2,""')
+    (tmp_path / "other.csv").write_bytes(b'\nb,note\n"a,b",\nshort\n"open,\n')
+    layout = Layout.of("a int, b string", keeps_empty_text=True)
+    expected = [
+        (2, None, 1, 'x\r\n\r\n"y"'),
+        (5, None, 2, ""),
+        (3, None, None, "a,b"),
+        (4, "expected 2 fields, found 1", None, None),
+        (5, "stray or unclosed quote", None, None),
+    ]
+    assert_rows(
+        read_csv(spark, str(tmp_path), layout).select("line_no", "reason", "a", "b"), expected
+    )
+    by_place = read_csv(spark, str(tmp_path / "quoted.csv"), layout, header=False)
+    assert_rows(by_place.select("line_no", "a"), [(1, None), (2, 1), (5, 2)])
+
+
+def test_records_of_many_lines_survive_file_splits(spark, tmp_path, any_group_size):
+    texts = ["".join(chars) for chars in itertools.product('",\n\r\\é', repeat=3)]
+    with open(tmp_path / "texts.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("id", "text"), *enumerate(texts)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        found = read_csv(spark, str(tmp_path), Layout.of("text string, id int"))
+    assert_rows(found.select("id", "text"), list(enumerate(texts)))
 
 
 def test_lines_are_numbered_across_files_and_file_splits(spark, tmp_path):
@@ -164,7 +192,8 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
 def test_replacing_partitions_leaves_the_others_in_place(spark, tmp_path):
     store, schema = Store(spark, str(tmp_path)), "part string, v int"
     with store.commit() as draft:
-        draft.replace("t", table(spark, schema, [("{a}*", 1), ("b", 2), (None, 3)]), "part")
+        rows = [("{a}*", 1), ("b", 2), (None, 3)]
+        draft.replace_partitions("t", table(spark, schema, rows), "part")
     before = store.latest()
     with store.commit() as draft:
         draft.replace_partitions("t", table(spark, schema, [("b", 20), ("c", 30)]), "part")
@@ -174,14 +203,14 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, tmp_path):
     assert [Path(folder).name for folder in store.unused_folders()] == ["part=b"]
 
 
-def test_appends_are_gathered_into_few_folders(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    for number in range(21):
+def test_changes_are_folded_in_once_they_outnumber_the_table(spark, tmp_path):
+    store, folders = Store(spark, str(tmp_path)), []
+    for first, after in [(0, 5), (3, 6), (6, 8), (7, 9), (0, 1)]:
         with store.commit() as draft:
-            draft.append("t", spark.range(number, number + 1, numPartitions=1))
-        assert store.latest().number == number + 1
-    assert len(store.paths("t")) == 3
-    assert_rows(store.read("t"), spark.range(21))
+            draft.upsert("t", spark.range(first, after), lambda rows: rows.distinct())
+        folders.append(len(store.paths("t")))
+    assert folders == [1, 2, 3, 1, 2] and store.latest().number == 5
+    assert_rows(store.read("t").distinct(), spark.range(9))
 
 
 def test_the_second_of_two_overlapping_commits_is_refused(spark, tmp_path):

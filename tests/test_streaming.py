@@ -4,6 +4,7 @@ import itertools
 import os
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +19,11 @@ from tallyframe.streaming.duration_histogram import (
     read_duration_histogram,
     start_duration_histogram,
 )
-from tallyframe.streaming.hourly_summary import read_hourly_summary, start_hourly_summary
+from tallyframe.streaming.hourly_summary import (
+    not_yet_counted,
+    read_hourly_summary,
+    start_hourly_summary,
+)
 from tallyframe.streaming.live import read_arrivals
 from tallyframe.streaming.vehicle_state import read_vehicle_state, start_vehicle_state
 from tests.support import NAN, assert_rows, stop_after_commit, stop_before_commit, table
@@ -76,6 +81,24 @@ def test_hours_count_each_ride_once_across_batches_and_a_stop(spark, tmp_path):
     assert_rows(read_hourly_summary(inbox.store), expected)
 
 
+def test_one_late_ride_reads_and_writes_little_of_a_long_history(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "rides")
+    inbox.deliver(*(ride(day, NOON - timedelta(days=day)) for day in range(120)))
+    start_hourly_summary(inbox.stream(), inbox.output).awaitTermination()
+    before = set(Path(inbox.output).rglob("*.parquet"))
+
+    rows = [(0, NOON), (500, NOON), (501, NOON - timedelta(days=110))]
+    batch = table(spark, "ride_id bigint, started_at timestamp_ntz", rows)
+    with inbox.store.commit() as draft:
+        unseen = not_yet_counted(batch, draft)
+    assert_rows(unseen, rows[1:])
+    assert len(unseen.inputFiles()) == 2
+
+    inbox.deliver(*(ride(*row) for row in rows))
+    start_hourly_summary(inbox.stream(), inbox.output).awaitTermination()
+    assert len(set(Path(inbox.output).rglob("*.parquet")) - before) == 4 < len(before) / 25
+
+
 def test_a_batch_that_is_delivered_again_is_not_counted_twice(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "rides")
     riders = table(spark, "rider_id bigint, tariff string", [(1, "plus"), (2, None)])
@@ -92,7 +115,7 @@ def test_a_batch_that_is_delivered_again_is_not_counted_twice(spark, tmp_path):
 def test_a_late_reading_counts_but_replaces_no_newer_value(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "telemetry")
     inbox.deliver(reading(5, 1, NOON, battery_pct=NAN, lock_state="riding"), reading(6, 2, NOON))
-    start_vehicle_state(inbox.stream(), inbox.output, buckets=3).awaitTermination()
+    start_vehicle_state(inbox.stream(), inbox.output).awaitTermination()
 
     late = reading(9, 1, LAST_YEAR, battery_pct=80.0)
     inbox.deliver(reading(4, 1, NOON, lock_state="locked"), late)
