@@ -20,7 +20,7 @@ from tallyframe.functions.dates import (
 from tallyframe.functions.missing import finite, known, measured
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.grids import fill_levels
-from tallyframe.operators.grouping import Aggregate, aggregates
+from tallyframe.operators.grouping import Aggregate, group_aggregate
 from tallyframe.operators.inspection import value_ranges
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import OrderedGroups
@@ -117,10 +117,9 @@ def week_heat_map(frame: DataFrame, time: str, by: Names = (), /, **named: Aggre
     `group_aggregate`, and are null in empty cells.
     """
     by = as_names(by)
-    used = frame.where(not_null(*by, time))
     cell = F.weekday(date_of(time)) * 24 + F.hour(time)
-    counts = used.groupBy(*by, cell.alias("_cell"))
-    counts = counts.agg(F.count("*").alias("n"), *aggregates(used, named))
+    used = frame.where(not_null(*by, time)).withColumn("_cell", cell)
+    counts = group_aggregate(used, [*by, "_cell"], dropna=False, n=F.count("*"), **named)
     cells = fill_levels(counts, by, "_cell", range(7 * 24)).fillna({"n": 0})
     return cells.select(
         *by,

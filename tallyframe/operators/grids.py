@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, as_names, record
-from tallyframe.plans.joins import lookup
-from tallyframe.plans.staging import stage_counted
-
-LEVELS_PER_BLOCK = 1000
 
 
 def fill_levels(cells: DataFrame, by: Names, column: str, levels: range | Column) -> DataFrame:
@@ -26,20 +20,6 @@ def fill_levels(cells: DataFrame, by: Names, column: str, levels: range | Column
     fields = [field for field in cells.schema if field.name not in by]
     blank = {field.name: F.lit(None).cast(field.dataType) for field in fields}
     listed = cells.groupBy(*by).agg(F.collect_list(F.struct(*blank)).alias("_cells"))
-    absent = F.array_except(levels, F.col("_cells").getField(column))
-    added = F.transform(absent, lambda level: record(**{**blank, column: level}))
+    listed = listed.withColumn("_absent", F.array_except(levels, F.col("_cells").getField(column)))
+    added = F.transform("_absent", lambda level: record(**{**blank, column: level}))
     return listed.select(*by, F.inline(F.concat("_cells", added)))
-
-
-def full_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of a matrix whose axes are the two given tables of labels.
-
-    This is for laying out results, after the data has been aggregated: its size is that of the
-    matrix asked for. The column labels are dealt into blocks, and each row label meets one block
-    at a time, so neither axis has to fit in a task.
-    """
-    columns, levels = stage_counted(columns)
-    blocks = max(math.ceil(levels / LEVELS_PER_BLOCK), 1)
-    dealt = columns.withColumn("_block", F.pmod(F.hash(*columns.columns), F.lit(blocks)))
-    visits = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return lookup(visits, dealt, "_block", "inner").drop("_block")

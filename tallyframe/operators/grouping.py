@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +19,13 @@ from tallyframe.plans.joins import join_on_keys, lookup
 from tallyframe.plans.ordered import OrderedGroups
 from tallyframe.plans.staging import stage
 
-Aggregate = tuple[str, str] | Column
-
-
-def aggregates(frame: DataFrame, named: dict[str, Aggregate]) -> list[Column]:
-    """Resolve pairs of a column and a name from `statistics.BY_NAME`; expressions pass through."""
-
-    def resolve(name: str, wanted: Aggregate) -> Column:
-        if isinstance(wanted, Column):
-            return wanted
-        column, statistic = wanted
-        return choose(statistics.BY_NAME, statistic, name)(known(frame, column))
-
-    return aliased({name: resolve(name, wanted) for name, wanted in named.items()})
+Aggregate = tuple[str, str | float] | Column
 
 
 def group_aggregate(
-    frame: DataFrame, by: Names, /, *, dropna: bool = True, **named: Aggregate | tuple[str, float]
+    frame: DataFrame, by: Names, /, *, dropna: bool = True, **named: Aggregate
 ) -> DataFrame:
-    """One row per group, with aggregates named as in `revenue=("fare", "sum")`.
+    """One row per group, with aggregates named as in `revenue=("fare", "sum")`, or expressions.
 
     Besides the names in `statistics.BY_NAME`, `median` or a fraction asks for that exact quantile,
     at the cost of one more pass per column. NaN is skipped like null, and a sum of nothing is 0.
@@ -46,17 +36,8 @@ def group_aggregate(
     rows = frame.withColumns({name: known(frame, name) for name in by})
     rows = rows.where(not_null(*by)) if dropna else rows
 
-    plain, fractions = {"_rows": F.count("*")}, defaultdict(dict)
-    for name, wanted in named.items():
-        match wanted:
-            case (column, "median"):
-                fractions[column][name] = 0.5
-            case (column, float(p)):
-                fractions[column][name] = p
-            case _:
-                plain[name] = wanted
-
-    result = rows.groupBy(*by).agg(*aggregates(rows, plain))
+    plain, fractions = _resolve(rows, named)
+    result = rows.groupBy(*by).agg(*plain)
     for column, wanted in fractions.items():
         found = quantiles(rows, column, wanted, by).select(*by, *wanted)
         if by:
@@ -66,16 +47,40 @@ def group_aggregate(
     return result.select(*by, *named)
 
 
-def subtotals(frame: DataFrame, dimensions: Names, /, **named: Aggregate) -> DataFrame:
-    """Aggregates for every subset of the dimensions.
+def subtotals(
+    frame: DataFrame,
+    dimensions: Names,
+    subsets: Sequence[Sequence[str]] | None = None,
+    /,
+    **named: Aggregate,
+) -> DataFrame:
+    """Aggregates, named as in `group_aggregate`, for `subsets` of the dimensions; by default all.
 
     `totalled` has one bit per dimension, the first as the highest, which is set where that
-    dimension is totalled over. It tells such rows from those where the value is null.
+    dimension is totalled over. It tells such rows from those where the value is null. The grand
+    total appears even if there are no rows.
     """
     dimensions = as_names(dimensions)
-    totalled = F.grouping_id().cast("int").alias("totalled")
-    cube = frame.cube(*dimensions).agg(totalled, *aggregates(frame, named))
-    return cube.select("totalled", *dimensions, *named)
+    if subsets is None:
+        subsets = [kept for n in range(len(dimensions) + 1) for kept in combinations(dimensions, n)]
+    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
+    masks = [sum(bit for name, bit in bits.items() if name not in kept) for kept in subsets]
+    keys, totalled = ["totalled", *dimensions], F.col("totalled")
+
+    plain, fractions = _resolve(frame, named)
+    sets = frame.groupingSets([list(kept) for kept in subsets], *dimensions)
+    result = sets.agg(F.grouping_id().cast("int").alias("totalled"), *plain)
+    if not all(subsets):
+        of_nothing = frame.limit(0).agg(F.lit(max(masks)).alias("totalled"), *plain)
+        result = result.unionByName(of_nothing.where(~frame.exists()), allowMissingColumns=True)
+    for column, wanted in fractions.items():
+        counts = frame.groupBy(*dimensions, F.col(column).alias("_x")).agg(F.count("*").alias("_n"))
+        repeated = counts.withColumn("totalled", F.explode(F.lit(masks))).withColumns(
+            {name: F.when(totalled.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+        )
+        found = quantiles(repeated, "_x", wanted, keys, weight="_n").select(*keys, *wanted)
+        result = join_on_keys(result, found, keys)
+    return result.select(*keys, *named)
 
 
 def keep_groups(frame: DataFrame, by: Names, condition: Column) -> DataFrame:
@@ -115,3 +120,21 @@ def compare_with_group(groups: OrderedGroups, column: str, /, **into: str) -> Or
         .with_columns({name: choose(options, how, name) for name, how in into.items()})
         .drop(*basics, "_squares")
     )
+
+
+def _resolve(
+    frame: DataFrame, named: Mapping[str, Aggregate]
+) -> tuple[list[Column], dict[str, dict[str, float]]]:
+    """Part named aggregates into plain expressions, and the quantiles asked of each column."""
+    plain, fractions = {"_rows": F.count("*")}, defaultdict(dict)
+    for name, wanted in named.items():
+        match wanted:
+            case Column():
+                plain[name] = wanted
+            case (column, "median"):
+                fractions[column][name] = 0.5
+            case (column, float(p)):
+                fractions[column][name] = p
+            case (column, statistic):
+                plain[name] = choose(statistics.BY_NAME, statistic, name)(known(frame, column))
+    return aliased(plain), fractions

@@ -29,6 +29,7 @@ def distribution(
     *,
     dropna: bool = True,
     only_for: Iterable[float] | None = None,
+    weight: str | None = None,
 ) -> OrderedGroups:
     """The sorted frequency table of each group's known values.
 
@@ -36,10 +37,12 @@ def distribution(
     including it. Every row repeats the group's `_total` number of values, their `_sum`, and its
     `_size`, which without `dropna` includes the missing values. `only_for` lists all the quantiles
     that will be read; stretches of a large group that hold none are left out and never sorted.
+    With `weight`, each row stands for that many.
     """
     used = frame.where(~is_missing(frame, column)) if dropna else frame
     values = used.groupBy(*as_names(by), known(frame, column).alias("_value"))
-    return accumulate_counts(values.agg(F.count("*").alias("_count")), by, only_for)
+    count = F.sum(weight) if weight else F.count("*")
+    return accumulate_counts(values.agg(count.alias("_count")), by, only_for)
 
 
 def accumulate_counts(
@@ -97,11 +100,15 @@ def with_quantiles(values: OrderedGroups, wanted: Mapping[str, float]) -> Ordere
 
 
 def quantiles(
-    frame: DataFrame, column: str, wanted: Mapping[str, float], by: Names = ()
+    frame: DataFrame,
+    column: str,
+    wanted: Mapping[str, float],
+    by: Names = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group with known values: their number `n` and the named exact quantiles."""
     results = {"n": F.max("_total"), **{name: quantile(p) for name, p in wanted.items()}}
-    values = distribution(frame, column, by, only_for=wanted.values())
+    values = distribution(frame, column, by, only_for=wanted.values(), weight=weight)
     return values.frame.groupBy(*as_names(by)).agg(*aliased(results))
 
 

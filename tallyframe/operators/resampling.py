@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, not_null
 from tallyframe.functions.dates import Step, step_number, step_start, wall_clock
-from tallyframe.operators.grouping import aggregates
+from tallyframe.operators.grouping import group_aggregate
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import ordered_summary
 
@@ -34,7 +34,7 @@ def resample(
     /,
     *,
     carry: Mapping[str, str] | None = None,
-    **named: tuple[str, str],
+    **named: tuple[str, str | float],
 ) -> DataFrame:
     """Aggregate each group into every step from its first event to its last, empty ones included.
 
@@ -43,8 +43,8 @@ def resample(
     time are left out.
     """
     by, carry = as_names(by), carry or {}
-    used = frame.where(not_null(*by, time))
-    filled = used.groupBy(*by, step_number(time, step).alias("_step")).agg(*aggregates(used, named))
+    used = frame.where(not_null(*by, time)).withColumn("_step", step_number(time, step))
+    filled = group_aggregate(used, [*by, "_step"], dropna=False, **named)
     steps = ordered_summary(filled, "_step", by)
     steps = steps.windowed(lambda window: {"_next": F.lead("_step").over(window)}, after=1)
     if carry:

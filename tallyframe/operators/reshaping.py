@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.columns import Names, aliased, any_of, as_names, choose, not_null
-from tallyframe.functions import statistics
+from tallyframe.columns import Names, aliased, any_of, as_names, not_null
 from tallyframe.functions.missing import known
 from tallyframe.functions.numbers import ratio
-from tallyframe.operators.grids import full_grid
+from tallyframe.operators.grids import fill_levels
+from tallyframe.operators.grouping import subtotals
+from tallyframe.operators.levels import column_per_level, level_list
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.staging import stage
 
@@ -27,31 +28,40 @@ def pivot_table(
     index: Names,
     columns: str,
     values: str,
-    levels: Sequence[Any],
-    statistic: str = "mean",
+    levels: Sequence[Any] | None = None,
+    statistic: str | float = "mean",
     fill_value: Any = None,
     margins: bool = False,
 ) -> DataFrame:
     """Aggregate `values` into one column `<values>_<level>` per level; `n` counts a row's values.
 
-    Rows with another level, a null index or a missing value are left out. `margins` adds the
-    column `<values>_all` and a row with `is_total`, both computed from the rows, not the cells.
+    `statistic` is any that `group_aggregate` knows. Without `levels`, all in the data are taken and
+    named by `column_per_level`. Rows with another level, a null index or a missing value are left
+    out. `margins` adds the column `<values>_all` and a row with `is_total`, even to an empty
+    table. Both are computed from the rows, not the cells.
     """
     index = as_names(index)
-    aggregate = choose(statistics.BY_NAME, statistic, "statistic")
-    value = known(frame, values)
-    used = frame.where(not_null(*index) & F.col(columns).isin(list(levels)) & value.isNotNull())
-
-    def cell(own: Column) -> Column:
-        return F.when(F.count(own) > 0, aggregate(own)).otherwise(fill_value)
-
-    cells = {f"{values}_{level}": cell(F.when(F.col(columns) == level, value)) for level in levels}
+    level = known(frame, columns)
+    is_wanted = level.isNotNull() if levels is None else level.isin(list(levels))
+    used = frame.where(not_null(*index) & is_wanted & known(frame, values).isNotNull())
+    used = used.select(*index, columns, F.col(values).alias("_value"))
+    subsets = [[*index, columns], *([index, [columns], []] if margins else [])]
+    long = subtotals(used, subsets[0], subsets, _cell=("_value", statistic), _n=F.count("*"))
+    is_margin = F.col("totalled") % 2 == 1
+
+    def cell(is_own: Column) -> Column:
+        return F.coalesce(F.max(F.when(is_own, F.col("_cell"))), F.lit(fill_value))
+
+    if levels is None:
+        long = stage(long)
+        cells = column_per_level(long, columns, lambda own: cell(F.col(columns) == own))
+    else:
+        cells = [cell(F.col(columns) == own).alias(f"{values}_{own}") for own in levels]
+    n = F.sum(F.when(is_margin, 0).otherwise(F.col("_n"))).alias("n")
     if not margins:
-        return used.groupBy(*index).agg(*aliased({**cells, "n": F.count("*")}))
-    cells |= {f"{values}_all": cell(value), "n": F.count("*")}
-    with_total = used.groupingSets([index, []], *index)
-    table = with_total.agg((F.grouping_id() > 0).alias("is_total"), *aliased(cells))
-    return table.select("is_total", *index, *cells)
+        return long.groupBy(*index).agg(*cells, n)
+    rows = long.groupBy((F.col("totalled") > 1).alias("is_total"), *index)
+    return rows.agg(*cells, cell(is_margin).alias(f"{values}_all"), n)
 
 
 def pivot(
@@ -91,13 +101,14 @@ def crosstab(frame: DataFrame, rows: str, columns: str, weight: str | None = Non
     """Counts `n` for all combinations of two columns' known values, empty ones included.
 
     `row_share`, `column_share` and `total_share` normalise them. With `weight`, each input row
-    stands for that many.
+    stands for that many. `columns` may have as many levels as a pivot, and `rows` any number.
     """
     size = F.sum(weight) if weight else F.count("*")
     cells = stage(frame.where(not_null(rows, columns)).groupBy(rows, columns).agg(size.alias("n")))
-    row_totals = cells.groupBy(rows).agg(F.sum("n").alias("_row"))
     column_totals = cells.groupBy(columns).agg(F.sum("n").alias("_column"))
-    grid = full_grid(row_totals, column_totals).join(cells, [rows, columns], "left")
+    grid = fill_levels(cells, rows, columns, level_list(cells, columns))
+    grid = grid.withColumn("_row", F.sum("n").over(Window.partitionBy(rows)))
+    grid = grid.join(F.broadcast(column_totals), columns)
     n = F.coalesce("n", F.lit(0))
     return grid.select(
         rows,

@@ -13,9 +13,12 @@ from tallyframe.functions.dates import DAY, date_of
 from tallyframe.functions.missing import finite, nan_to_null
 from tallyframe.operators import combining, quantiles
 from tallyframe.operators.asof import Match, merge_asof
+from tallyframe.operators.comparison import differences
 from tallyframe.operators.duplicates import drop_duplicates
-from tallyframe.operators.grids import full_grid
-from tallyframe.plans.joins import balanced_join
+from tallyframe.operators.grids import fill_levels
+from tallyframe.operators.levels import level_list
+from tallyframe.plans.joins import balanced_join, lookup
+from tallyframe.plans.staging import stage
 from tallyframe.queries.inputs import READING_ORDER, RIDE_ORDER, unique_rides
 from tallyframe.sources.tables import read_table
 
@@ -138,29 +141,56 @@ WHERE NOT EXISTS (FROM rides WHERE rider_id = a.rider_id
 """
 
 
+def station_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes between listed stations that were ridden, with their traffic and net flow."""
+    stations = read_table(spark, data_dir, "stations", "station_id", "city")
+    return _between_stations(_routes(spark, data_dir), stations)
+
+
+STATION_ROUTES_SQL = """
+WITH routes AS (
+    SELECT a.station_id AS from_id, b.station_id AS to_id, a.city = b.city AS same_city,
+           count(*) AS rides, avg(duration_s) AS mean_duration_s
+    FROM (SELECT DISTINCT * FROM rides) r JOIN stations a ON a.station_id = r.station_id
+    JOIN stations b ON b.station_id = r.end_station_id GROUP BY ALL
+)
+SELECT a.*, a.rides - coalesce(b.rides, 0) AS net_flow
+FROM routes a LEFT JOIN routes b ON a.from_id = b.to_id AND a.to_id = b.from_id
+"""
+
+
 def station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The origin and destination matrix of the stations, with unused routes and net flows."""
-    rides = unique_rides(spark, data_dir, "station_id", "end_station_id", "duration_s")
-    routes = rides.groupBy("station_id", "end_station_id").agg(
-        F.count("*").alias("rides"), statistics.mean("duration_s").alias("mean_duration_s")
-    )
-    outward = routes.toDF("from_id", "to_id", "rides", "mean_duration_s")
-    inward = routes.toDF("to_id", "from_id", "returns", "mean_return_s")
+    """The ridden routes laid out as a full origin and destination matrix, unused cells included.
 
+    Its size is the square of the number of stations; for a large network use `station_routes`.
+    """
     stations = read_table(spark, data_dir, "stations", "station_id", "city")
-    cell = ["from_id", "to_id"]
-    return (
-        full_grid(stations.toDF("from_id", "from_city"), stations.toDF("to_id", "to_city"))
-        .join(outward, cell, "left")
-        .join(inward, cell, "left")
-        .fillna({"rides": 0, "returns": 0})
-        .select(
-            *cell,
-            (F.col("from_city") == F.col("to_city")).alias("same_city"),
-            "rides",
-            "mean_duration_s",
-            (F.col("rides") - F.col("returns")).alias("net_flow"),
-        )
+    diagonal = stations.select(*(F.col("station_id").alias(end) for end in ("from_id", "to_id")))
+    cells = _routes(spark, data_dir, "full").join(diagonal, diagonal.columns, "full")
+    matrix = fill_levels(cells, "from_id", "to_id", level_list(stations, "station_id"))
+    return _between_stations(matrix, stations)
+
+
+def _routes(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
+    """Each ridden route, joined in the given way with the `returns` in the other direction."""
+    rides = unique_rides(spark, data_dir, "station_id", "end_station_id", "duration_s")
+    routes = rides.groupBy("station_id", "end_station_id")
+    routes = routes.agg(F.count("*"), statistics.mean("duration_s"))
+    outward = stage(routes.toDF("from_id", "to_id", "rides", "mean_duration_s"))
+    inward = outward.drop("mean_duration_s").toDF("to_id", "from_id", "returns")
+    return outward.join(inward, ["from_id", "to_id"], how)
+
+
+def _between_stations(routes: DataFrame, stations: DataFrame) -> DataFrame:
+    for end in ("from", "to"):
+        routes = lookup(routes, stations.toDF(f"{end}_id", f"{end}_city"), f"{end}_id", "inner")
+    return routes.fillna({"rides": 0, "returns": 0}).select(
+        "from_id",
+        "to_id",
+        (F.col("from_city") == F.col("to_city")).alias("same_city"),
+        "rides",
+        "mean_duration_s",
+        (F.col("rides") - F.col("returns")).alias("net_flow"),
     )
 
 
@@ -302,3 +332,35 @@ SELECT city, count(*) AS n_days, count(*) FILTER (wet) AS wet_days,
        avg(demand) FILTER (NOT wet) AS dry_mean, nullif(corr(demand, warmth), 'NaN') AS temp_r
 FROM days GROUP BY city
 """
+
+
+def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the accounts differ from each rider's latest update: whole rows, and single cells."""
+    updates = read_table(spark, data_dir, "rider_updates")
+    latest = drop_duplicates(updates, "rider_id", ["changed_at", "update_id"], keep="last")
+    riders = read_table(spark, data_dir, "riders")
+    return differences(riders, latest, "rider_id", ["home_city", "tariff", "balance"])
+
+
+COMPARE_TABLES_SQL = """
+WITH latest AS (
+    FROM rider_updates QUALIFY
+    row_number() OVER (PARTITION BY rider_id ORDER BY changed_at DESC, update_id DESC) = 1
+), pairs AS (
+    SELECT rider_id, l, r, if(isnan(l.balance), NULL, l.balance) AS a,
+           if(isnan(r.balance), NULL, r.balance) AS b
+    FROM riders l JOIN latest r USING (rider_id)
+)
+SELECT rider_id, 'balance' AS column_name, 'cell' AS difference, NULL AS left_text,
+       NULL AS right_text, a AS left_number, b AS right_number
+FROM pairs WHERE a IS DISTINCT FROM b
+UNION ALL
+SELECT rider_id, 'home_city', 'cell', l.home_city, r.home_city, NULL, NULL
+FROM pairs WHERE l.home_city IS DISTINCT FROM r.home_city
+UNION ALL
+SELECT rider_id, 'tariff', 'cell', l.tariff, r.tariff, NULL, NULL
+FROM pairs WHERE l.tariff IS DISTINCT FROM r.tariff
+UNION ALL
+SELECT rider_id, NULL, if(r.rider_id IS NULL, 'left_only', 'right_only'), NULL, NULL, NULL, NULL
+FROM riders l FULL JOIN latest r USING (rider_id) WHERE l.rider_id IS NULL OR r.rider_id IS NULL
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.operators import reshaping
+from tallyframe.operators.levels import levels_of, with_indicators
 from tallyframe.queries.inputs import VEHICLE_KINDS, unique_rides
 from tallyframe.sources.tables import read_table
 
@@ -93,3 +95,49 @@ MELT_SENSORS_SQL = """
 SELECT reading_id, vehicle_id, read_at, sensor, if(isnan(v), NULL, v) AS reading
 FROM telemetry UNPIVOT INCLUDE NULLS (v FOR sensor IN (battery_pct, voltage, temp_c, odometer_km))
 """
+
+
+def pivot_found_levels(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """Each station's rides by every spelling of a payment method that occurs.
+
+    The cells come as one list beside that of the levels, or with `wide` as a column each.
+    """
+    rides = unique_rides(spark, data_dir, "station_id", "pay_method")
+    table = reshaping.pivot_table(
+        rides, "station_id", "pay_method", "ride_id", statistic="size", fill_value=0
+    ).drop("n")
+    return table if wide else _as_lists(table, "station_id", "cells", "bigint")
+
+
+PIVOT_FOUND_LEVELS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rides WHERE station_id IS NOT NULL AND pay_method IS NOT NULL)
+SELECT station_id, levels, [len([m FOR m IN methods IF m = level]) FOR level IN levels] AS cells
+FROM (SELECT station_id, list(pay_method) AS methods,
+             (SELECT list_sort(list(DISTINCT pay_method)) FROM r) AS levels
+      FROM r GROUP BY station_id)
+"""
+
+
+def topic_indicators(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """For each review a 0 or 1 per topic that was ever ticked.
+
+    They come as one list beside that of the levels, or with `wide` as a column each.
+    """
+    reviews = read_table(spark, data_dir, "reviews", "review_id", "topics")
+    table = with_indicators(reviews, "topics").drop("topics")
+    return table if wide else _as_lists(table, "review_id", "indicators", "int")
+
+
+TOPIC_INDICATORS_SQL = """
+SELECT review_id, levels,
+       [coalesce(list_contains(topics, level), false)::INTEGER FOR level IN levels] AS indicators
+FROM (SELECT *, (SELECT list_sort(list_distinct(flatten(list(topics)))) FROM reviews) AS levels
+      FROM reviews)
+"""
+
+
+def _as_lists(table: DataFrame, key: str, name: str, kind: str) -> DataFrame:
+    """A wide table in a fixed schema, whatever its levels."""
+    levels = levels_of(table)
+    listed = F.array(*map(F.lit, levels.values())).cast("array<string>").alias("levels")
+    return table.select(key, listed, F.array(*levels).cast(f"array<{kind}>").alias(name))
