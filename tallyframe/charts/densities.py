@@ -20,25 +20,29 @@ from tallyframe.plans.staging import stage
 
 # A grid runs this many bandwidths past the outermost values.
 MARGIN = 3
-# Beyond this many bandwidths, the normal density is below 1e-42 of its peak.
-KERNEL_REACH = 14
-# Smaller densities are returned as 0.
-MIN_DENSITY = 1e-12
+# Beyond this many bandwidths, the kernel is exactly 0 in double precision.
+UNDERFLOW = math.ceil(math.sqrt(-2 * math.log(math.ulp(0.0))))
 
 
 def density_curve(
-    frame: DataFrame, column: str, bandwidth: float, by: Names = (), points: int = 200
+    frame: DataFrame,
+    column: str,
+    bandwidth: float,
+    by: Names = (),
+    points: int = 200,
+    floor: float = 0.0,
 ) -> DataFrame:
     """The `density` of each group at evenly spaced `x`, on one shared grid; no null groups.
 
     Equal values are counted first, and each reaches only the grid points that it can affect.
+    Densities below `floor` are returned as 0.
     """
     by, value = as_names(by), F.col("_value")
     values = measured(frame, by, column).groupBy(*by, F.col(column).cast("double").alias("_value"))
     counts = stage(values.agg(F.count("*").alias("_rows")))
     axis = _Axis.around(value_ranges(counts, "_value").get("_value"), bandwidth, points)
 
-    reach = KERNEL_REACH * bandwidth
+    reach = UNDERFLOW * bandwidth
     reached = F.sequence(axis.nearest(value - reach), axis.nearest(value + reach))
     spread = counts.withColumn("_home", axis.nearest(value)).withColumn("point", F.explode(reached))
     z = (axis.at("point") - value) / bandwidth
@@ -48,7 +52,7 @@ def density_curve(
     )
     n = F.sum("_rows").over(Window.partitionBy(*by))
     curve = fill_levels(sums, by, "point", range(points))
-    return curve.select(*by, "point", axis.at("point").alias("x"), _density(n))
+    return curve.select(*by, "point", axis.at("point").alias("x"), _density(n, floor))
 
 
 def density_surface(
@@ -108,9 +112,9 @@ class _Axis:
     def kernels(self, values: np.ndarray) -> np.ndarray:
         """The kernel of each value, in columns, at each grid point, in rows."""
         z = (np.linspace(self.low, self.high, self.points)[:, None] - values) / self.bandwidth
-        return np.exp(-z * z / 2, out=np.zeros_like(z), where=abs(z) < KERNEL_REACH) * self.peak
+        return np.exp(-z * z / 2, out=np.zeros_like(z), where=abs(z) < UNDERFLOW) * self.peak
 
 
-def _density(rows: Column) -> Column:
+def _density(rows: Column, floor: float = 0.0) -> Column:
     density = ratio("_mass", rows)
-    return F.when(density >= MIN_DENSITY, density).otherwise(0.0).alias("density")
+    return F.when(density >= floor, density).otherwise(0.0).alias("density")

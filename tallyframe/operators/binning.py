@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.missing import known
+from tallyframe.functions.missing import is_finite, known
 from tallyframe.operators.quantiles import distribution, quantiles
 
 
@@ -24,6 +24,7 @@ class Binning:
         low, high = self.edges[0], self.edges[-1]
         scaled = F.try_divide((self.value.cast("double") - low) * count, F.lit(high - low))
         number = F.least(F.greatest(F.ceil(scaled), F.lit(1)), F.lit(count))
+        number = F.when(self.value > high, count).otherwise(number)
         return F.when(self.value.isNotNull(), number.cast("int"))
 
     def by_frequency(self) -> Column:
@@ -32,9 +33,12 @@ class Binning:
 
 
 def fit_bins(frame: DataFrame, column: str, parts: int = 4) -> Binning:
-    """Find the range of a column and the exact quantiles that divide it into `parts`."""
+    """Find the range of a column's finite values, and the quantiles that divide them into `parts`.
+
+    Infinities fall in the outermost bins.
+    """
     wanted = {f"edge_{part}": part / parts for part in range(parts + 1)}
-    edges = quantiles(frame, column, wanted).select(*wanted).first()
+    edges = quantiles(frame.where(is_finite(column)), column, wanted).select(*wanted).first()
     return Binning(known(frame, column), [edge or 0.0 for edge in edges])
 
 

@@ -30,11 +30,11 @@ def drop_missing(frame: DataFrame, columns: Sequence[str], rule: str | int = "an
     return frame.where(count_present(frame, columns) >= _needed(columns, rule))
 
 
-def count_dropped(frame: DataFrame, columns: Sequence[str], /, **rules: str | int) -> DataFrame:
-    """One row that tells how many rows `drop_missing` would drop under each named rule."""
+def count_dropped(frame: DataFrame, columns: Sequence[str], /, **rules: str | int) -> list[Column]:
+    """Aggregates, for `agg` or `observe`: the rows that `drop_missing` drops under each rule."""
     present = count_present(frame, columns)
     counts = {name: F.count_if(present < _needed(columns, rule)) for name, rule in rules.items()}
-    return frame.agg(*aliased(counts))
+    return aliased(counts)
 
 
 def fill_constants(frame: DataFrame, values: Mapping[str, Any]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,9 @@ from tallyframe.functions import statistics
 from tallyframe.functions.missing import finite, is_floating, is_missing, known
 from tallyframe.functions.numbers import ratio
 from tallyframe.operators.quantiles import quantiles
+from tallyframe.plans.joins import lookup
 from tallyframe.plans.sizing import MAX_SKETCHES
+from tallyframe.plans.staging import stage
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # 2^15 registers give a standard error of 0.6%, in a sketch of 16 KB.
@@ -125,15 +127,14 @@ def value_counts(frame: DataFrame, columns: Names, dropna: bool = False) -> Data
 def modes(frame: DataFrame, column: str, by: Names = ()) -> DataFrame:
     """All most frequent known values of each group, with their count `n` and how many `modes` tie.
 
-    Values are counted first, and each task passes on only its own leaders of a group.
+    Values are counted, and then their counts, so even a column of nothing but ties stays spread.
     """
     by = as_names(by)
     present = frame.where(not_null(*by) & ~is_missing(frame, column))
-    counts = present.groupBy(*by, column).agg(F.count("*").alias("n"))
-    group = Window.partitionBy(*by)
-    ranked = counts.withColumn("_rank", F.rank().over(group.orderBy(F.desc("n"))))
-    leaders = ranked.where(F.col("_rank") == 1).drop("_rank")
-    return leaders.withColumn("modes", F.count("*").over(group))
+    counts = stage(present.groupBy(*by, column).agg(F.count("*").alias("n")))
+    ties = counts.groupBy(*by, "n").agg(F.count("*").alias("modes"))
+    leading = ties.groupBy(*by).agg(F.max("n").alias("n"), F.max_by("modes", "n").alias("modes"))
+    return lookup(counts, leading, [*by, "n"], "inner")
 
 
 def missing_patterns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,7 +152,8 @@ def missing_patterns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_distinct(frame: DataFrame, columns: Sequence[str], by: Names) -> DataFrame:
     """Per column: the exact `n_present` and an `estimate` of how many different values there are.
 
-    There is a row for each group, and one with `is_total` that merges the groups' sketches.
+    There is a row for each group, and always one with `is_total` that merges the groups' sketches.
+    The sketches of the reading tasks are merged in two levels, so there may be any number of them.
     """
     by = as_names(by)
 
@@ -162,12 +164,16 @@ def approximate_distinct(frame: DataFrame, columns: Sequence[str], by: Names) ->
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), hashed), SKETCH_BITS)
         return record(column_name=F.lit(name), n_present=F.count(value), sketch=sketch)
 
-    groups = frame.coalesce(MAX_SKETCHES).groupBy(*by)
-    wide = groups.agg(F.array(*map(summary, columns)).alias("_columns"))
-    long = wide.select(*by, F.inline("_columns"))
+    summaries = F.array(*map(summary, columns)).alias("_columns")
+    teams = frame.withColumn("_team", F.floor(F.spark_partition_id() / MAX_SKETCHES))
+    wide = teams.groupBy(*by, "_team").agg(summaries)
+    wide = wide.unionByName(frame.limit(0).agg(summaries), allowMissingColumns=True)
+    long = wide.select(*by, "_team", F.inline("_columns"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return long.groupingSets([["column_name", *by], ["column_name"]], "column_name", *by).agg(
+    merged = long.groupingSets([["column_name", *by], ["column_name"]], "column_name", *by).agg(
         (F.grouping_id() > 0).alias("is_total"),
         F.sum("n_present").alias("n_present"),
         F.least(estimate, F.sum("n_present")).alias("estimate"),
+        F.count("_team").alias("_teams"),
     )
+    return merged.where(F.col("is_total") | (F.col("_teams") > 0)).drop("_teams")

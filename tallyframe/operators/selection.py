@@ -55,9 +55,9 @@ def coerce(
     return frame.withColumn(into, parse(text)).withColumn(f"{into}_state", state)
 
 
-def count_failures(coerced: DataFrame, *columns: str) -> DataFrame:
-    """One row with the number of values that `coerce` could not convert into each column."""
-    return coerced.agg(*(F.count_if(F.col(f"{c}_state") == "bad").alias(c) for c in columns))
+def count_failures(*columns: str) -> list[Column]:
+    """Aggregates, for `agg` or `observe`: the values that `coerce` could not convert into each."""
+    return [F.count_if(F.col(f"{name}_state") == "bad").alias(f"{name}_failed") for name in columns]
 
 
 def map_through(

@@ -74,11 +74,20 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle, so a hot group sends at most `n` rows per task. It
-    does so for `n` up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 by default.
+    Spark applies a small limit before the shuffle, so a hot group sends at most `n` rows per task.
+    Beyond its threshold for that, the same is done by a first round within salted parts.
     """
-    window = Window.partitionBy(*as_names(by)).orderBy(*_sort_orders(frame, order))
-    return frame.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)
+    by, orders = as_names(by), _sort_orders(frame, order)
+    spark = frame.sparkSession
+
+    def leaders(rows: DataFrame, *keys: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*orders))
+        return rows.withColumn(place, number).where(F.col(place) <= n)
+
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salted = frame.withColumn("_salt", F.spark_partition_id() % shuffle_partitions(spark))
+        frame = leaders(salted, *by, "_salt").drop("_salt")
+    return leaders(frame, *by)
 
 
 def leading_distinct_rows(frame: DataFrame, orders: Mapping[str, Order], n: int) -> DataFrame:

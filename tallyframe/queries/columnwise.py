@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.columns import aliased
@@ -24,8 +22,6 @@ from tallyframe.operators.selection import (
 from tallyframe.queries.inputs import VEHICLE_KINDS, unique_rides
 from tallyframe.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # The known spellings of payment methods, and what they stand for.
 PAY_METHODS = {
     "card": "card",
@@ -77,14 +73,19 @@ WHERE vehicle_kind IN ('scooter', 'ebike') AND duration_s >= 60 AND duration_s <
 """
 
 
-def coerce_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders' typed-in heights and birth dates as numbers and dates; failures are logged."""
+def coerce_text_columns(
+    spark: SparkSession, data_dir: str, report: Observation | str = "failed_conversions"
+) -> DataFrame:
+    """Riders' typed-in heights and birth dates as numbers and dates.
+
+    The same scan counts the failures per column, into the observation or Spark metric `report`.
+    """
     riders = (
         read_table(spark, data_dir, "riders")
         .transform(coerce, "height_text", numbers.parse_number, "height")
         .transform(coerce, "birth_text", lambda t: dates.parse_date(t, "dd.MM.yyyy"), "birth")
+        .observe(report, *count_failures("height", "birth"))
     )
-    log.info("Failed conversions: %s", count_failures(riders, "height", "birth").first().asDict())
     birth_date = F.col("birth").alias("birth_date")
     return riders.select("rider_id", "height", "height_state", birth_date, "birth_state")
 

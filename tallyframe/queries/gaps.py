@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.missing import finite
@@ -16,13 +14,13 @@ from tallyframe.plans.ordered import ordered
 from tallyframe.queries.inputs import READING_ORDER, sensor_series, unique_rides
 from tallyframe.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
-def drop_and_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_and_fill_missing(
+    spark: SparkSession, data_dir: str, report: Observation | str = "dropped_readings"
+) -> DataFrame:
     """Readings with at least three of five values, the gaps filled with a constant per column.
 
-    How many readings each of the usual rules would drop is logged.
+    The same scan counts what each usual rule would drop, into the observation or metric `report`.
     """
     fills = {
         "battery_pct": -1.0,
@@ -35,9 +33,8 @@ def drop_and_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = filling.count_dropped(
         readings, columns, any_missing="any", all_missing="all", fewer_than_three_present=3
     )
-    log.info("Readings that each rule would drop: %s", dropped.first().asDict())
     return (
-        filling.drop_missing(readings, columns, 3)
+        filling.drop_missing(readings.observe(report, *dropped), columns, 3)
         .withColumn("n_present", filling.count_present(readings, columns))
         .transform(filling.fill_constants, fills)
         .select("reading_id", "n_present", *columns)

@@ -82,7 +82,7 @@ def normal_quantile_plot(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of top speed per vehicle kind, for density and violin plots."""
     rides = read_table(spark, data_dir, "rides")
-    return densities.density_curve(rides, "top_speed", bandwidth=0.8, by="vehicle_kind")
+    return densities.density_curve(rides, "top_speed", 0.8, by="vehicle_kind", floor=1e-12)
 
 
 DENSITY_CURVE_SQL = """
@@ -173,8 +173,7 @@ WITH readings AS (
            a_lo + x_point * (a_hi - a_lo) / 49 AS x, b_lo + y_point * (b_hi - b_lo) / 49 AS y
     FROM (SELECT *, unnest(range(2500)) AS cell FROM readings)
 )
-SELECT x_point, y_point, x, y, if(d < 1e-12, 0, d) AS density
-FROM (SELECT x_point, y_point, x, y,
-             avg(exp(-(pow(x - a, 2) + pow((y - b) / 2, 2)) / 2)) / (4 * pi()) AS d
-      FROM spread GROUP BY ALL)
+SELECT x_point, y_point, x, y,
+       avg(exp(-(pow(x - a, 2) + pow((y - b) / 2, 2)) / 2)) / (4 * pi()) AS density
+FROM spread GROUP BY ALL
 """

@@ -11,12 +11,12 @@ from tallyframe.operators import combining, filling, inspection, reshaping, sele
 from tallyframe.operators.binning import fit_bins
 from tallyframe.operators.correlation import pearson, spearman
 from tallyframe.operators.duplicates import drop_duplicates, mark_duplicates
-from tallyframe.operators.grids import full_grid
-from tallyframe.operators.grouping import group_aggregate
+from tallyframe.operators.grouping import group_aggregate, subtotals
+from tallyframe.operators.levels import MAX_LEVELS_SETTING, levels_of, with_indicators
 from tallyframe.operators.quantiles import quantiles
 from tallyframe.operators.resampling import date_range, resample
 from tallyframe.plans.ordered import ordered
-from tests.support import NAN, assert_rows, evaluate, rows_of, table
+from tests.support import INF, NAN, assert_rows, evaluate, physical_plan, rows_of, settings, table
 
 
 @pytest.fixture
@@ -124,7 +124,7 @@ def test_marking_a_large_group_of_duplicates(spark, any_group_size):
 
 def test_rules_for_dropping_rows(gappy):
     counts = filling.count_dropped(gappy, ["k", "v"], any="any", all="all", below_one=1)
-    assert_rows(counts, [(4, 0, 0)])
+    assert_rows(gappy.agg(*counts), [(4, 0, 0)])
     assert_rows(filling.drop_missing(gappy, ["k", "v"]).select("t"), [(1,), (3,), (6,)])
 
 
@@ -143,7 +143,7 @@ def test_rename_can_swap_names_and_notices_typos(gappy):
 def test_failed_conversions_are_counted(spark):
     frame = table(spark, "s string", ["1", "x", "", " 2 ", None])
     coerced = selection.coerce(frame, "s", lambda text: text.try_cast("int"), "n")
-    assert_rows(selection.count_failures(coerced, "n"), [(1,)])
+    assert_rows(coerced.agg(*selection.count_failures("n")), [(1,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
@@ -198,12 +198,69 @@ def test_pivot_table_without_margins(gappy):
     assert_rows(found, [(4.0, -1.0, 2)])
 
 
-def test_a_grid_wider_than_one_block_has_every_cell_once(spark):
-    grid = full_grid(spark.range(3).toDF("row"), spark.range(2500).toDF("column"))
-    assert grid.columns == ["row", "column"]
+def test_a_wide_cross_table_has_every_cell_once(spark):
+    pairs = spark.range(2500).select((F.col("id") % 3).alias("row"), F.col("id").alias("column"))
+    grid = reshaping.crosstab(pairs, "row", "column")
     assert tuple(grid.agg(F.count("*"), F.count_distinct("row", "column")).first()) == (7500, 7500)
 
 
+@pytest.fixture
+def sales(spark):
+    start = datetime(2024, 1, 1)
+    rows = [
+        ("xy"[n % 2], "aAb"[n % 5 % 3], start + n * n * HOUR / 40, n * 7 % 11) for n in range(30)
+    ]
+    return table(spark, "shop string, item string, at timestamp_ntz, v int", rows)
+
+
+@pytest.mark.parametrize("statistic, p", [("median", 0.5), (0.9, 0.9)])
+def test_a_pivot_of_quantiles_on_found_levels_agrees_with_pandas(sales, statistic, p):
+    found = reshaping.pivot_table(sales, "shop", "item", "v", statistic=statistic, margins=True)
+    expected = sales.toPandas().pivot_table(
+        "v", "shop", "item", lambda v: v.quantile(p), margins=True
+    )
+    assert [*levels_of(found).values(), "All"] == list(expected.columns)
+    assert_rows(found.fillna("All").drop("is_total", "n"), expected.itertuples())
+
+
+def test_quantiles_in_subtotals_and_resampling_agree_with_pandas(sales):
+    local = sales.toPandas()
+    by_shop = [(0, *entry) for entry in local.groupby("shop")["v"].median().items()]
+    assert_rows(
+        subtotals(sales, "shop", m=("v", "median")), [*by_shop, (1, None, local["v"].median())]
+    )
+    hourly = local.resample("h", on="at")["v"].median().fillna(-1)
+    assert_rows(
+        resample(sales, "at", HOUR, m=("v", "median")).fillna(-1),
+        [(at.to_pydatetime(), m) for at, m in hourly.items()],
+    )
+
+
+def test_indicators_of_found_levels_agree_with_pandas(spark, sales):
+    expected = pd.get_dummies(sales.toPandas()[["v", "item"]], dtype=int)
+    found = with_indicators(sales.select("v", "item"), "item").drop("item")
+    assert_rows(found, expected.itertuples(index=False))
+    with settings(spark, {MAX_LEVELS_SETTING: "2"}), pytest.raises(ValueError, match="3 levels"):
+        with_indicators(sales, "item")
+
+
+def test_an_infinity_does_not_stretch_the_bins(spark):
+    frame = table(spark, "v double", [-INF, 1.0, 50.0, 100.0, INF])
+    assert rows_of(frame.select(fit_bins(frame, "v").by_width(4))) == [(1,), (1,), (2,), (4,), (4,)]
+
+
+def test_a_column_of_nothing_but_ties_passes_no_window(spark):
+    found = inspection.modes(spark.range(500), "id")
+    assert "Window" not in physical_plan(found)
+    assert_rows(found, [(value, 1, 500) for value in range(500)])
+
+
+def test_a_large_top_of_a_hot_group(spark):
+    rows = spark.range(0, 30_000, 1, 6).withColumn("k", F.lit(1))
+    found = sorting.top_per_group(rows, "k", [sorting.descending("id")], 1500).drop("k")
+    assert_rows(found, [(30_000 - place, place) for place in range(1, 1501)])
+
+
 def test_correlations_use_pairwise_complete_rows(spark):
     rows = [(1.0, 2.0, 4.0), (2.0, 4.0, 3.0), (3.0, None, 2.0), (4.0, 8.0, 1.0)]
     frame = table(spark, "a double, b double, c double", rows)
