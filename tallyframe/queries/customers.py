@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.charts import categories, distributions, timelines
+from tallyframe.charts.dynamics import waterfall
 from tallyframe.columns import not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import date_of, month_start
@@ -15,7 +16,7 @@ from tallyframe.operators.binning import fit_rank_scores
 from tallyframe.operators.sessions import funnel_depth, sessionize, transitions
 from tallyframe.plans.ordered import OrderedGroups, ordered
 from tallyframe.plans.staging import stage
-from tallyframe.queries.inputs import unique_rides
+from tallyframe.queries.inputs import money, unique_rides
 from tallyframe.sources.tables import read_table
 
 # The app events on the way to a finished ride, in order.
@@ -162,3 +163,35 @@ def _app_histories(spark: SparkSession, data_dir: str) -> OrderedGroups:
     events = read_table(spark, data_dir, "app_log", "log_id", "rider_id", "logged_at", "event_name")
     signed_in = events.where(not_null("rider_id"))
     return ordered(signed_in, ["logged_at", "log_id"], "rider_id", drop_copies=True)
+
+
+def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, by new, returning, growing, shrinking and lost riders."""
+    rides = unique_rides(spark, data_dir, "rider_id", "started_at", "fare")
+    bars = waterfall(rides, "rider_id", "started_at", "fare")
+    bars = bars.withColumns({name: money(name) for name in ("amount", "level")})
+    return bars.withColumnRenamed("month", "start_month")
+
+
+REVENUE_WATERFALL_SQL = """
+WITH paid AS (
+    SELECT rider_id, date_trunc('month', started_at)::DATE AS m, sum(fare) AS amount
+    FROM (SELECT DISTINCT * FROM rides WHERE fare > 0) GROUP BY ALL
+), calendar AS (
+    SELECT rider_id, min(m) AS first_month, unnest((
+               SELECT generate_series(min(m), max(m), INTERVAL 1 MONTH) FROM paid))::DATE AS month
+    FROM paid GROUP BY rider_id
+), changes AS (
+    SELECT month, coalesce(amount, 0) AS now,
+           coalesce(lag(amount) OVER (PARTITION BY c.rider_id ORDER BY month), 0) AS earlier,
+           CASE WHEN c.rider_id IS NULL THEN 7 WHEN month = first_month THEN 2 WHEN now = 0 THEN 6
+                WHEN earlier = 0 THEN 3 WHEN now > earlier THEN 4 ELSE 5 END AS kind
+    FROM calendar c LEFT JOIN paid p ON p.rider_id IS NOT DISTINCT FROM c.rider_id AND m = month
+), bars AS (
+    SELECT month AS start_month, step,
+           ['opening', 'new', 'returned', 'grew', 'shrank', 'lost', 'guests'][step] AS step_name,
+           sum(CASE step WHEN 1 THEN earlier WHEN kind THEN now - earlier ELSE 0 END) AS amount
+    FROM (SELECT *, unnest(range(1, 8)) AS step FROM changes) GROUP BY ALL
+)
+SELECT *, sum(amount) OVER (PARTITION BY start_month ORDER BY step) AS level FROM bars
+"""

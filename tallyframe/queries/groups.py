@@ -10,6 +10,7 @@ from tallyframe.functions import statistics
 from tallyframe.functions.dates import month_start
 from tallyframe.functions.missing import finite, is_finite
 from tallyframe.operators import correlation, grouping, quantiles
+from tallyframe.operators.comparison import compare_groups
 from tallyframe.operators.outliers import sigma_clip
 from tallyframe.operators.windows import number_rows
 from tallyframe.plans import folds
@@ -257,3 +258,30 @@ def rating_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = read_table(spark, data_dir, "rides").where(F.col("rating").between(1, 5))
     others = [name for name in MEASURES if name != "rating"]
     return correlation.kendall(rated, "rating", others).withColumnRenamed("x", "measure")
+
+
+def two_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, whether rides with a promo code last longer: by mean, rank and distribution."""
+    rides = unique_rides(spark, data_dir, "city", "promo_code", "duration_s")
+    lasting = rides.where(F.col("duration_s") > 0)
+    return compare_groups(lasting, "duration_s", F.col("promo_code") != "", "city")
+
+
+TWO_GROUP_COMPARISON_SQL = """
+WITH r AS (
+    SELECT city, duration_s AS d, coalesce(promo_code <> '', false) AS a
+    FROM (SELECT DISTINCT * FROM rides) WHERE city IS NOT NULL AND duration_s > 0
+), placed AS (
+    SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS mean_rank,
+           sum(a::INT) OVER w / sum(a::INT) OVER (PARTITION BY city)
+               - sum(1 - a::INT) OVER w / sum(1 - a::INT) OVER (PARTITION BY city) AS gap
+    FROM r WINDOW w AS (PARTITION BY city ORDER BY d)
+)
+SELECT city, count(*) FILTER (a) AS n_a, count(*) FILTER (NOT a) AS n_b,
+       avg(d) FILTER (a) AS mean_a, avg(d) FILTER (NOT a) AS mean_b,
+       sqrt(var_samp(d) FILTER (a) / n_a + var_samp(d) FILTER (NOT a) / n_b) AS std_error,
+       (mean_a - mean_b) / nullif(std_error, 0) AS welch_t,
+       (sum(mean_rank) FILTER (a) - n_a * (n_a + 1) / 2) / nullif(n_a * n_b, 0) AS superiority,
+       if(n_a * n_b > 0, max(abs(gap)), NULL) AS ks_distance
+FROM placed GROUP BY city
+"""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName, as_column
 from tallyframe.functions.missing import finite
@@ -31,6 +34,10 @@ def sensor_series(spark: SparkSession, data_dir: str, *sensors: str) -> OrderedG
     return ordered(readings, READING_ORDER, "vehicle_id")
 
 
+def ride_end() -> Column:
+    return F.col("started_at") + F.lit(timedelta(seconds=1)) * F.col("duration_s")
+
+
 def money(amount: ColumnOrName) -> Column:
     """The type in which sums of fares are reported."""
     return as_column(amount).cast("decimal(20,2)")

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.charts import timelines
+from tallyframe.charts.dynamics import decompose, load_curve
+from tallyframe.columns import not_null
 from tallyframe.functions.dates import DAY, HOUR, date_of
 from tallyframe.functions.missing import finite
+from tallyframe.operators.combining import stack
+from tallyframe.operators.grids import fill_levels
+from tallyframe.operators.grouping import subtotals
+from tallyframe.operators.levels import level_list
 from tallyframe.operators.resampling import resample
 from tallyframe.operators.windows import compare_rows
 from tallyframe.plans.ordered import ordered_summary
-from tallyframe.queries.inputs import money, unique_rides
+from tallyframe.plans.staging import stage
+from tallyframe.queries.inputs import money, ride_end, unique_rides
 from tallyframe.sources.tables import read_table
 
 
@@ -185,3 +192,113 @@ SELECT city, cell // 24 AS weekday_no, cell % 24 AS start_hour, count(ride_id) A
 FROM (SELECT city, unnest(range(168)) AS cell FROM (SELECT DISTINCT city FROM r))
 LEFT JOIN r USING (city, cell) GROUP BY city, cell
 """
+
+
+def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and peak number of rides under way in each city and hour."""
+    rides = unique_rides(spark, data_dir, "city", "started_at", "duration_s")
+    hours = load_curve(rides.withColumn("end", ride_end()), "started_at", "end", HOUR, "city")
+    return hours.withColumnsRenamed({"step_start": "hour_start", "n": "rides"})
+
+
+RIDES_IN_PROGRESS_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, started_at AS s, s + to_seconds(duration_s) AS e
+    FROM rides WHERE city IS NOT NULL AND duration_s > 0
+), parts AS (
+    SELECT city, h, greatest(s, h) AS s, least(e, h + INTERVAL 1 HOUR) AS e
+    FROM (SELECT *, unnest(range(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS h FROM r)
+), peaks AS (
+    SELECT i.city, i.h, count(*) AS peak_active, i.s AS peak_at
+    FROM (SELECT DISTINCT city, h, s FROM parts) i
+    JOIN parts p ON p.city = i.city AND p.h = i.h AND p.s <= i.s AND i.s < p.e
+    GROUP BY i.city, i.h, i.s
+    QUALIFY row_number() OVER (PARTITION BY i.city, i.h ORDER BY peak_active DESC, peak_at) = 1
+), hours AS (
+    SELECT city, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h
+    FROM parts GROUP BY city
+)
+SELECT city, h AS hour_start, count(s) AS rides,
+       coalesce(sum(epoch_us(e) - epoch_us(s)), 0) / 3.6e9 AS mean_active,
+       coalesce(peak_active, 0) AS peak_active, peak_at
+FROM hours LEFT JOIN parts USING (city, h) LEFT JOIN peaks USING (city, h) GROUP BY ALL
+"""
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily rides as the product of a trend, a weekly pattern and a remainder."""
+    rides = unique_rides(spark, data_dir, "city", "started_at")
+    days = resample(rides, "started_at", DAY, "city", rides=("ride_id", "size"))
+    parts = decompose(days, "started_at", "rides", DAY, period=7, by="city")
+    ride_date = date_of("started_at").alias("ride_date")
+    return parts.select("city", ride_date, "rides", "trend", "seasonal", "remainder")
+
+
+SEASONAL_DECOMPOSITION_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, started_at::DATE AS ride_date FROM rides WHERE city IS NOT NULL
+), days AS (
+    SELECT city, ride_date, count(ride_id) AS rides
+    FROM (SELECT city, unnest(generate_series(min(r.ride_date), max(r.ride_date), INTERVAL 1 DAY))
+                           ::DATE AS ride_date FROM r GROUP BY city)
+    LEFT JOIN r USING (city, ride_date) GROUP BY ALL
+), trends AS (
+    SELECT *, isodow(ride_date) AS dow, if(count(*) OVER w = 7, avg(rides) OVER w, NULL) AS trend
+    FROM days
+    WINDOW w AS (PARTITION BY city ORDER BY ride_date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+), factors AS (
+    SELECT city, dow, if(count(*) OVER c = 7, raw / nullif(avg(raw) OVER c, 0), NULL) AS seasonal
+    FROM (SELECT city, dow, avg(rides / trend) AS raw FROM trends WHERE trend > 0 GROUP BY ALL)
+    WINDOW c AS (PARTITION BY city)
+)
+SELECT city, ride_date, rides, trend, seasonal, rides / nullif(trend * seasonal, 0) AS remainder
+FROM trends LEFT JOIN factors USING (city, dow)
+"""
+
+
+def duration_percentile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of duration: a pivot with subtotals, days and a heat map."""
+    rides = unique_rides(spark, data_dir, "city", "vehicle_kind", "started_at", "duration_s")
+    rides = stage(rides.where(not_null("city", "vehicle_kind", "duration_s")).drop("ride_id"))
+    wanted = {"median": ("duration_s", "median"), "p90": ("duration_s", 0.9)}
+    counted = {"n": ("duration_s", "size"), **wanted}
+
+    cube = stage(subtotals(rides, ["city", "vehicle_kind"], **counted))
+    kinds = level_list(cube, "vehicle_kind")
+    days = resample(rides, "started_at", DAY, "city", **counted)
+    cells = timelines.week_heat_map(rides, "started_at", **wanted)
+    sections = {
+        "pivot": fill_levels(cube.where("totalled = 0"), "city", "vehicle_kind", kinds),
+        "subtotal": cube.where("totalled > 0"),
+        "daily": days.withColumn("ride_date", date_of("started_at")),
+        "heat_map": cells.withColumnsRenamed({"weekday": "weekday_no", "hour": "start_hour"}),
+    }
+    dimensions = ["city", "vehicle_kind", "ride_date", "weekday_no", "start_hour"]
+    return stack(sections, "section").fillna({"n": 0}).select("section", *dimensions, *counted)
+
+
+DURATION_PERCENTILE_REPORT_SQL = """
+WITH r AS (
+    SELECT DISTINCT ride_id, city, vehicle_kind, duration_s AS d, started_at::DATE AS ride_date,
+           isodow(started_at) - 1 AS weekday_no, hour(started_at) AS start_hour
+    FROM rides WHERE city IS NOT NULL AND vehicle_kind IS NOT NULL AND duration_s IS NOT NULL
+), members AS (
+    SELECT 'pivot' AS section, city, vehicle_kind, d
+    FROM (SELECT city, unnest((SELECT list(DISTINCT vehicle_kind) FROM r)) AS vehicle_kind
+          FROM r GROUP BY city) LEFT JOIN r USING (city, vehicle_kind)
+    UNION ALL BY NAME SELECT 'subtotal' AS section, city, d FROM r
+    UNION ALL BY NAME SELECT 'subtotal' AS section, vehicle_kind, d FROM r
+    UNION ALL BY NAME SELECT 'subtotal' AS section, d FROM r
+    UNION ALL BY NAME SELECT 'subtotal' AS section
+    UNION ALL BY NAME SELECT 'daily' AS section, city, ride_date, d
+    FROM (SELECT city, unnest(generate_series(min(r.ride_date), max(r.ride_date), INTERVAL 1 DAY))
+                           ::DATE AS ride_date FROM r GROUP BY city)
+    LEFT JOIN r USING (city, ride_date)
+    UNION ALL BY NAME SELECT 'heat_map' AS section, weekday_no, start_hour, d
+    FROM (SELECT i // 24 AS weekday_no, i % 24 AS start_hour FROM range(168) t(i))
+    LEFT JOIN r USING (weekday_no, start_hour)
+)
+SELECT section, city, vehicle_kind, ride_date, weekday_no, start_hour, count(d) AS n,
+       quantile_cont(d::DOUBLE, 0.5) AS median, quantile_cont(d::DOUBLE, 0.9) AS p90
+FROM members GROUP BY ALL
+"""

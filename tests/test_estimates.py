@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 from statistics import NormalDist
 
@@ -9,15 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.charts import categories, clustering, distributions, trends
+from tallyframe.charts import categories, clustering, densities, distributions, trends
+from tallyframe.charts.dynamics import decompose
 from tallyframe.charts.error_bars import bootstrap_means
 from tallyframe.charts.local_trend import local_trend
 from tallyframe.operators.correlation import kendall
+from tallyframe.operators.outliers import sigma_clip
 from tallyframe.operators.quantiles import approximate_quantiles
 from tallyframe.operators.sampling import sample_fraction, sample_rows
 from tallyframe.queries import category_charts, fits, groups, overview, value_charts
 from tallyframe.sources.tables import schema_of
-from tests.support import NAN, assert_rows, rows_of, run_sql, table
+from tests.support import NAN, assert_rows, count_jobs, rows_of, run_sql, table
 
 
 def arrays_by_group(data_dir, sql):
@@ -275,3 +278,38 @@ def test_box_and_histogram_of_hand_worked_values(spark):
     assert_rows(uneven, [(1, 1 / 5), (4, 4 / 15)])
     constant = distributions.histogram(frame.where("v = 3"), "v", 2).select("bin_low", "n")
     assert_rows(constant, [(2.5, 0), (3.0, 1)])
+
+
+def test_a_very_wide_density_surface_integrates_to_one(spark):
+    frame = table(spark, "a double, b double", [(0.0, 0.0), (5.0, 9.0)])
+    surface = densities.density_surface(frame, "a", "b", bandwidths=(1e6, 1e6))
+    assert surface.agg(F.sum("density")).first()[0] * (6e6 / 49) ** 2 == pytest.approx(1, abs=0.01)
+
+
+def test_clipping_a_huge_outlier_costs_no_precision(spark):
+    frame = table(spark, "v double", [1.0, 2.0, 3.0] * 10 + [1e18])
+    assert_rows(sigma_clip(frame, "v"), [(31, 30, 1, 2.0, math.sqrt(20 / 29), 1.0, 3.0)])
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda points: trends.robust_trend(points, "x", "y", 1.0, "k"),
+        lambda points: trends.logistic_trend(points, "x", "is_odd", "k"),
+        lambda points: sigma_clip(points, "y", "k", sigmas=1.5),
+    ],
+)
+def test_a_fit_takes_no_more_jobs_for_more_groups(spark, fit):
+    def jobs(groups):
+        rows = [(k, x, x * x, x % 2) for k in range(groups) for x in range(8)]
+        points = table(spark, "k int, x int, y int, is_odd int", rows)
+        return count_jobs(spark, lambda: fit(points).collect())
+
+    assert jobs(2) == jobs(60)
+
+
+def test_an_even_period_counts_its_outermost_steps_by_half(spark):
+    values = [1, 3, 5, 3, 9, 3, 5, 3]
+    rows = [(datetime(2020 + at // 4, 1 + at % 4 * 3, 1), v) for at, v in enumerate(values)]
+    found = decompose(table(spark, "at timestamp_ntz, v int", rows), "at", "v", "quarter", 4)
+    assert [row.trend for row in sorted(found.collect())] == [None, None, 4, 5, 5, 5, None, None]

@@ -14,14 +14,15 @@ SIZE_DEPENDENT = """
     fill_forward_backward fill_from_group global_order_stats group_pick_rows group_quantiles
     interpolate_gaps keep_groups merge_outer_null_keys nation_year_summary rank_methods
     recode_values resample_hourly rolling_rows rolling_time_span share_of_group shift_diff_change
-    spearman_matrix state_runs
+    spearman_matrix state_runs consistency_audit duration_percentile_report expanding_quantiles
+    group_modes rides_in_progress station_routes two_group_comparison
 """.split()
 
 # A cross-section that is also run on the sample tables, which have realistic sizes and values.
 ON_SAMPLE = """
     app_funnel box_plot chart_tables_publish column_profile density_curve export_city_report
     exponential_smoothing global_order_stats group_moments local_trend_curve nation_year_summary
-    text_search_features tidy_contact_text
+    text_search_features tidy_contact_text expanding_quantiles seasonal_decomposition
 """.split()
 
 
