@@ -7,12 +7,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.catalog import runnables
+from tallyframe.plans.staging import stage
 from tallyframe.session import build_session
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming.duration_histogram import start_duration_histogram
 from tallyframe.streaming.hourly_summary import start_hourly_summary
@@ -72,12 +73,17 @@ def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     if "output" in accepted:
         result = runnable(spark, options.data, output=options.output, **extras)
     else:
-        result = runnable(spark, options.data)
+        reports = {"report": Observation()} if "report" in accepted else {}
+        result = runnable(spark, options.data, **reports)
+        if reports:
+            # The counts are complete only once every row has been computed.
+            result = stage(result)
+            print(reports["report"].get)
         if options.output:
-            store = Store(spark, options.output)
-            with store.commit() as draft:
-                draft.replace(options.name, result)
-            result = store.read(options.name)
+            target = Output(spark, options.output)
+            with target.run() as run:
+                run.write(options.name, result)
+            result = target.read(options.name)
     result.show(options.show)
 
 

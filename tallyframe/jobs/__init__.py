@@ -2,5 +2,5 @@
 
 Each job is a function of `(spark, data_dir, output)` that writes to the location `output` and
 returns its result. Without `output` it is a trial run into a scratch folder. Jobs publish through
-`sources.store`, so they can be stopped and rerun at any time.
+`sources.output`, or `sources.store` if incremental, so they can be stopped and rerun at any time.
 """

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import month_start
-from tallyframe.jobs.publishing import output_store
+from tallyframe.jobs.publishing import output_at
 from tallyframe.operators.reshaping import flatten
 from tallyframe.plans.staging import staged
 from tallyframe.sources.json_lines import parse_json_lines
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 PAYLOAD_SCHEMA = """
@@ -26,20 +26,20 @@ def app_log_flatten(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Returns the payload fields of every event, accepted or not.
     """
-    store = output_store(spark, output)
-    publish_app_events(read_checked(spark, data_dir, "app_log"), store)
-    events = store.read("events")
+    target = output_at(spark, output)
+    publish_app_events(read_checked(spark, data_dir, "app_log"), target)
+    events = target.read("events")
     leaves = events.drop(*ENVELOPE, "log_month").columns
-    both = events.unionByName(store.read("quarantine"), allowMissingColumns=True)
+    both = events.unionByName(target.read("quarantine"), allowMissingColumns=True)
     return both.select("log_id", F.col("reason").isNull().alias("accepted"), "reason", *leaves)
 
 
-def publish_app_events(log: DataFrame, store: Store) -> None:
+def publish_app_events(log: DataFrame, target: Output) -> None:
     """Publish `events` in folders by month, and `quarantine`. A repeated event counts once."""
     checked = parse_json_lines(log.distinct(), "payload", PAYLOAD_SCHEMA)
     checked = checked.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
-    with staged(checked) as parsed, store.commit() as draft:
+    with staged(checked) as parsed, target.run() as run:
         month = month_start("logged_at").alias("log_month")
         good = flatten(parsed.where("accepted").select(*ENVELOPE, "record.*", month))
-        draft.replace("events", good, partition_by="log_month")
-        draft.replace("quarantine", parsed.where("NOT accepted").select(*log.columns, "reason"))
+        run.write("events", good, partition_by="log_month")
+        run.write("quarantine", parsed.where("NOT accepted").select(*log.columns, "reason"))

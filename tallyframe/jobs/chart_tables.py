@@ -9,11 +9,11 @@ from tallyframe.columns import not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import date_of
 from tallyframe.functions.numbers import ratio
-from tallyframe.jobs.publishing import output_store
+from tallyframe.jobs.publishing import output_at
 from tallyframe.operators.combining import stack
 from tallyframe.operators.quantiles import quantiles
 from tallyframe.plans.staging import staged
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 NEEDED_COLUMNS = ("ride_id", "city", "vehicle_kind", "started_at", "duration_s", "fare")
@@ -29,18 +29,18 @@ def chart_tables_publish(
 
     Each has one row per `series` and `x`, with its number of `rides` and the plotted `y`.
     """
-    store = output_store(spark, output)
-    publish_charts(read_checked(spark, data_dir, "rides", *NEEDED_COLUMNS), store)
-    return stack({chart: store.read(chart) for chart in CHARTS}, label="chart")
+    target = output_at(spark, output)
+    publish_charts(read_checked(spark, data_dir, "rides", *NEEDED_COLUMNS), target)
+    return stack({chart: target.read(chart) for chart in CHARTS}, label="chart")
 
 
-def publish_charts(rides: DataFrame, store: Store) -> None:
-    """Publish all charts in one commit, from the rides that have a city and a positive duration."""
+def publish_charts(rides: DataFrame, target: Output) -> None:
+    """Publish all charts in one run, from the rides that have a city and a positive duration."""
     usable = rides.where(not_null("city") & (F.col("duration_s") > 0))
-    with staged(usable.distinct().drop("ride_id")) as unique, store.commit() as draft:
+    with staged(usable.distinct().drop("ride_id")) as unique, target.run() as run:
         for chart, build in CHARTS.items():
             typed = [F.col(name).cast(kind) for name, kind in CHART_COLUMNS.items()]
-            draft.replace(chart, build(unique).select(*typed))
+            run.write(chart, build(unique).select(*typed))
 
 
 def _mean_duration_bars(rides: DataFrame) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.columns import not_null
 from tallyframe.functions import statistics
 from tallyframe.functions.dates import month_start
 from tallyframe.functions.missing import finite
-from tallyframe.jobs.publishing import account_for_rows, output_store
-from tallyframe.operators.combining import stack
+from tallyframe.jobs.publishing import account_for_rows, output_at
 from tallyframe.operators.duplicates import count_copies
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.ordered import ordered
-from tallyframe.sources.store import Store
+from tallyframe.plans.staging import staged
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 
@@ -23,27 +22,31 @@ def rides_clean_publish(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns the repaired columns of every ride, kept or not.
     """
-    store = output_store(spark, output)
+    target = output_at(spark, output)
     stations = read_checked(spark, data_dir, "stations", "station_id", "city")
-    publish_clean_rides(read_checked(spark, data_dir, "rides"), stations, store)
-    rides = store.read("rides").unionByName(store.read("quarantine"), allowMissingColumns=True)
+    publish_clean_rides(read_checked(spark, data_dir, "rides"), stations, target)
+    rides = target.read("rides").unionByName(target.read("quarantine"), allowMissingColumns=True)
     values = ["city", "pay_method", "duration_s", "distance_km", "fare", "rating"]
     accepted = F.col("reason").isNull().alias("accepted")
     return rides.select("ride_id", "copies", "start_month", *values, accepted, "reason")
 
 
-def publish_clean_rides(rides: DataFrame, stations: DataFrame, store: Store) -> None:
-    """Publish `rides` in folders by start month, `quarantine`, and the `counts` of all rows."""
-    repaired = repair_rides(rides, stations)
-    usable = repaired.where(F.col("reason").isNull()).drop("reason")
-    # One shuffle drops the copies and leaves each task a few long runs of a month to write.
-    months = ordered(usable, "ride_id", "start_month", count_copies="copies").frame
-    with store.commit() as draft:
-        kept = draft.replace("rides", months, "start_month", rebalance=False)
-        rejected = draft.replace("quarantine", count_copies(repaired.where(not_null("reason"))))
-        written = stack({name: draft.read(name) for name in ("rides", "quarantine")}, "table")
-        repeated = written.agg(statistics.total(F.col("copies") - 1)).first()[0]
-        account_for_rows(draft, rides.count(), repeated=repeated, rejected=rejected, kept=kept)
+def publish_clean_rides(rides: DataFrame, stations: DataFrame, target: Output) -> None:
+    """Publish `rides` in folders by start month, `quarantine`, and the `counts` of all rows.
+
+    The input is read once: copies are counted first, and both tables come from that one result.
+    """
+    seen = Observation()
+    counted = count_copies(rides).observe(
+        seen, statistics.total("copies").alias("read"), F.count("*").alias("unique")
+    )
+    with staged(counted) as unique, target.run() as run:
+        repaired = repair_rides(unique, stations)
+        usable = repaired.where(F.col("reason").isNull()).drop("reason")
+        kept = run.write("rides", usable, "start_month")
+        rejected = run.write("quarantine", repaired.where(not_null("reason")))
+        read, repeated = seen.get["read"], seen.get["read"] - seen.get["unique"]
+        account_for_rows(run, read, repeated=repeated, rejected=rejected, kept=kept)
 
 
 def repair_rides(rides: DataFrame, stations: DataFrame) -> DataFrame:

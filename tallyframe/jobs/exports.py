@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.missing import finite
-from tallyframe.jobs.publishing import output_store
+from tallyframe.jobs.publishing import output_at
 from tallyframe.operators.combining import stack
 from tallyframe.operators.sorting import descending, number_sorted_files, sort_for_files
 from tallyframe.sources.files import FORMATS
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 
@@ -17,20 +17,20 @@ def reviews_export_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the reviews as CSV, JSON lines and Parquet by language, and read each export back."""
-    store = output_store(spark, output)
+    target = output_at(spark, output)
     columns = ["review_id", "ride_id", "written_at", "lang", "body"]
-    export_in_all_formats(read_checked(spark, data_dir, "reviews", *columns), "lang", store)
-    return stack({name: store.read(name) for name in FORMATS}, label="file_format")
+    export_in_all_formats(read_checked(spark, data_dir, "reviews", *columns), "lang", target)
+    return stack({name: target.read(name) for name in FORMATS}, label="file_format")
 
 
-def export_in_all_formats(frame: DataFrame, partition_by: str, store: Store) -> None:
+def export_in_all_formats(frame: DataFrame, partition_by: str, target: Output) -> None:
     """Publish one table per file format, named after it, in place of an earlier export.
 
     Rows are not shuffled, so `partition_by` should have only a few values.
     """
-    with store.commit() as draft:
+    with target.run() as run:
         for name in FORMATS:
-            draft.replace(name, frame, partition_by, file_format=name, rebalance=False)
+            run.write(name, frame, partition_by, file_format=name, rebalance=False)
 
 
 REVIEWS_EXPORT_ROUND_TRIP_SQL = """
@@ -45,11 +45,11 @@ def sorted_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Returns the rows of those files, each with its position.
     """
-    store = output_store(spark, output)
+    target = output_at(spark, output)
     rides = read_checked(spark, data_dir, "rides", "ride_id", "city", "top_speed").distinct()
-    with store.commit() as draft:
-        draft.replace("rides", sort_for_files(rides, ["city", descending("top_speed"), "ride_id"]))
-    numbered = number_sorted_files(store.read("rides"), "pos")
+    with target.run() as run:
+        run.write("rides", sort_for_files(rides, ["city", descending("top_speed"), "ride_id"]))
+    numbered = number_sorted_files(target.read("rides"), "pos")
     return numbered.withColumn("top_speed", finite("top_speed"))
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions import statistics
 from tallyframe.functions.dates import month_start, parse_time
 from tallyframe.functions.numbers import parse_amount, parse_count
-from tallyframe.jobs.publishing import account_for_rows, output_store
-from tallyframe.operators.duplicates import drop_duplicates
+from tallyframe.jobs.publishing import account_for_rows, output_at
 from tallyframe.operators.grouping import group_aggregate
 from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.staging import stage, staged
 from tallyframe.sources.delimited import Field, Layout, parse_delimited, read_lines
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 KIOSK_LAYOUT = Layout(
@@ -38,25 +38,25 @@ def export_ingest(
     The lines come from the table `export_lines`, or from the folder of CSV `files`. Returns every
     line that is neither empty nor a header.
     """
-    store = output_store(spark, output)
-    ingest_lines(_kiosk_lines(spark, data_dir, files), store)
-    lines = store.read("rentals").unionByName(store.read("quarantine"), allowMissingColumns=True)
+    target = output_at(spark, output)
+    ingest_lines(_kiosk_lines(spark, data_dir, files), target)
+    lines = target.read("rentals").unionByName(target.read("quarantine"), allowMissingColumns=True)
     return lines.select("line_id", F.col("reason").isNull().alias("accepted"), "reason", *FIELDS)
 
 
-def ingest_lines(lines: DataFrame, store: Store) -> None:
+def ingest_lines(lines: DataFrame, target: Output) -> None:
     """Publish `rentals` in folders by start month, `quarantine`, and the `counts` of both."""
     holds_data = KIOSK_LAYOUT.holds_data("raw_line")
     read, skipped = lines.agg(F.count("*"), F.count_if(~holds_data)).first()
     checked = parse_delimited(lines.where(holds_data), "raw_line", KIOSK_LAYOUT)
     checked = checked.withColumn("raw_line", F.when(~F.col("accepted"), F.col("raw_line")))
-    with staged(checked) as parsed, store.commit() as draft:
+    with staged(checked) as parsed, target.run() as run:
         month = month_start("started").alias("start_month")
         good = parsed.where("accepted").select("line_id", *FIELDS, month)
         bad = parsed.where("NOT accepted").select("line_id", "file_name", "raw_line", "reason")
-        kept = draft.replace("rentals", good, partition_by="start_month")
-        rejected = draft.replace("quarantine", bad)
-        account_for_rows(draft, read, kept=kept, rejected=rejected, skipped=skipped)
+        kept = run.write("rentals", good, partition_by="start_month")
+        rejected = run.write("quarantine", bad)
+        account_for_rows(run, read, kept=kept, rejected=rejected, skipped=skipped)
 
 
 _PARSED_LINES_SQL = r"""
@@ -96,37 +96,36 @@ def export_city_report(
 
     The lines come from the table `export_lines`, or from the folder of CSV `files`.
     """
-    store = output_store(spark, output)
+    target = output_at(spark, output)
     stations = read_checked(spark, data_dir, "stations", "station_code", "city")
-    publish_city_report(_kiosk_lines(spark, data_dir, files), stations, store)
-    return store.read("report")
+    publish_city_report(_kiosk_lines(spark, data_dir, files), stations, target)
+    return target.read("report")
 
 
-def publish_city_report(lines: DataFrame, stations: DataFrame, store: Store) -> None:
+def publish_city_report(lines: DataFrame, stations: DataFrame, target: Output) -> None:
     """Publish `report`, and the `counts` of lines that were invalid, superseded or unplaced.
 
     A ticket that was sent several times counts as in its last valid line.
     """
-    seen, matched = Observation(), Observation()
-    parsed = parse_delimited(lines, "raw_line", KIOSK_LAYOUT).observe(
-        seen,
+    # Lines that are not valid have no ticket, and are combined into one row before the shuffle.
+    by_ticket = parse_delimited(lines, "raw_line", KIOSK_LAYOUT).groupBy("ticket")
+    latest = by_ticket.agg(
+        F.max_by(F.struct("started", "station", "minutes", "fare"), "line_id").alias("last"),
         F.count("*").alias("read"),
         F.count_if(KIOSK_LAYOUT.holds_data("raw_line")).alias("with_data"),
         F.count_if("accepted").alias("valid"),
     )
-    valid = parsed.where("accepted").select("line_id", *FIELDS).drop("remark")
-    latest = drop_duplicates(stage(valid), "ticket", "line_id", keep="last")
-    placed = balanced_join(latest, stations, {"station": "station_code"}).observe(
-        matched, F.count("*").alias("tickets"), F.count("station_code").alias("placed")
-    )
-    placed = placed.fillna({"city": "unknown"}).withColumn("start_month", month_start("started"))
-    tickets = stage(placed.select("city", "start_month", "fare", "minutes"))
-
-    counts = {**seen.get, **matched.get}
-    with store.commit() as draft:
-        draft.replace("report", _city_report(tickets), file_format="csv")
+    seen, matched = Observation(), Observation()
+    latest = stage(_totalled(latest, seen, "read", "with_data", "valid"))
+    tickets = latest.where(F.col("ticket").isNotNull()).select("last.*")
+    tickets = balanced_join(tickets, stations, {"station": "station_code"})
+    tickets = tickets.fillna({"city": "unknown"}).withColumn("start_month", month_start("started"))
+    report = _totalled(_city_report(tickets), matched, "tickets", "placed")
+    with target.run() as run:
+        run.write("report", report.drop("placed"), file_format="csv")
+        counts = {**seen.get, **matched.get}
         account_for_rows(
-            draft,
+            run,
             counts["read"],
             skipped=counts["read"] - counts["with_data"],
             invalid=counts["with_data"] - counts["valid"],
@@ -149,6 +148,10 @@ def _kiosk_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataF
     return read_lines(spark, files) if files else read_checked(spark, data_dir, "export_lines")
 
 
+def _totalled(frame: DataFrame, totals: Observation, *columns: str) -> DataFrame:
+    return frame.observe(totals, *(statistics.total(name).alias(name) for name in columns))
+
+
 def _city_report(tickets: DataFrame) -> DataFrame:
     by = ["city", "start_month"]
     return group_aggregate(
@@ -159,4 +162,5 @@ def _city_report(tickets: DataFrame) -> DataFrame:
         revenue=("fare", "sum"),
         median_fare=("fare", "median"),
         mean_minutes=("minutes", "mean"),
+        placed=("station_code", "count"),
     ).orderBy(*by)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.jobs.publishing import output_store
+from tallyframe.jobs.publishing import output_at
 from tallyframe.operators.reshaping import pivot, rows_of_repeated_cells
 from tallyframe.plans.staging import staged
-from tallyframe.sources.store import Store
+from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
 
 QUESTIONS = ("purpose", "frequency", "helmet", "recommend", "wish")
@@ -18,22 +18,22 @@ def pivot_answers_strict(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish the poll with one column per question, refusing forms that answer one twice."""
-    store = output_store(spark, output)
-    publish_forms(read_checked(spark, data_dir, "poll_answers"), store, strict)
-    return store.read("forms")
+    target = output_at(spark, output)
+    publish_forms(read_checked(spark, data_dir, "poll_answers"), target, strict)
+    return target.read("forms")
 
 
-def publish_forms(answers: DataFrame, store: Store, strict: bool = False) -> None:
+def publish_forms(answers: DataFrame, target: Output, strict: bool = False) -> None:
     """Publish `forms`, and the `repeated_answers` for review; if `strict`, these are an error.
 
     Exact copies of a row are not a second answer.
     """
     asked = answers.where(F.col("question").isin(*QUESTIONS))
-    with staged(asked.distinct()) as unique, store.commit() as draft:
+    with staged(asked.distinct()) as unique, target.run() as run:
         forms = pivot(unique, "response_id", "question", "answer", QUESTIONS, strict)
-        draft.replace("forms", forms)
+        run.write("forms", forms)
         repeated = rows_of_repeated_cells(unique, "response_id", "question")
-        draft.replace("repeated_answers", repeated)
+        run.write("repeated_answers", repeated)
 
 
 PIVOT_ANSWERS_STRICT_SQL = """

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans.staging import scratch_folder
-from tallyframe.sources.store import Draft, Store
+from tallyframe.sources.output import Output, Run
+from tallyframe.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -17,17 +18,26 @@ class ReconciliationError(RuntimeError):
     """The rows that a job wrote or set aside do not add up to the rows that it read."""
 
 
-def output_store(spark: SparkSession, output: str | None) -> Store:
-    """The store at `output`, or one in a scratch folder for a trial run."""
-    return Store(spark, output or scratch_folder(spark, "output"))
+def output_at(spark: SparkSession, location: str | None) -> Output:
+    """The tables at `location`, or in a scratch folder for a trial run."""
+    return Output(spark, location or scratch_folder(spark, "output"))
 
 
-def account_for_rows(draft: Draft, read: int, **outcomes: int) -> None:
-    """Write the table `counts`, or stop the commit if some rows that were read have no outcome."""
-    counts = {"read": read, **outcomes}
-    if read != sum(outcomes.values()):
-        raise ReconciliationError(f"Rows do not add up: {counts}")
-    log.info("Rows for %s: %s", draft.store.root.path, counts)
+def output_store(spark: SparkSession, location: str | None) -> Store:
+    """Like `output_at`, for tables that are kept current step by step."""
+    return Store(spark, location or scratch_folder(spark, "output"))
+
+
+def report_counts(run: Run, **counts: int) -> None:
+    """Log the counts, and write them as the JSON table `counts`."""
+    log.info("Counts: %s", counts)
     columns = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
-    row = draft.store.spark.range(1, numPartitions=1).select(*columns)
-    draft.replace("counts", row, file_format="json")
+    row = run.folder.spark.range(1, numPartitions=1).select(*columns)
+    run.write("counts", row, file_format="json")
+
+
+def account_for_rows(run: Run, read: int, **outcomes: int) -> None:
+    """Report the counts, or stop the run if some rows that were read have no outcome."""
+    if read != sum(outcomes.values()):
+        raise ReconciliationError(f"{read} rows were read, but these are accounted for: {outcomes}")
+    report_counts(run, read=read, **outcomes)

@@ -49,6 +49,13 @@ class Folder:
         if self.has(name) or not self._files.rename(hidden, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, into: Folder) -> None:
+        """Move an entry to another folder, which must not hold one of that name."""
+        self._files.mkdirs(into._location)
+        source, target = (self._locate(folder._location, name) for folder in (self, into))
+        if into.has(name) or not self._files.rename(source, target):
+            raise OSError(f"Cannot move {self.path}/{name} to {into.path}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder in `parent`, removed at the latest when the application ends."""

@@ -1,23 +1,34 @@
 """What the jobs write, and how they behave when rerun or stopped. All rows are made up."""
 
+import json
+import math
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe import cli
 from tallyframe.jobs import accounts, daily_summary, kiosk_exports
 from tallyframe.jobs.app_events import app_log_flatten
 from tallyframe.jobs.chart_tables import chart_tables_publish
 from tallyframe.jobs.clean_rides import rides_clean_publish
-from tallyframe.jobs.exports import SORTED_EXPORT_SQL, sorted_export
+from tallyframe.jobs.consistency import consistency_audit
+from tallyframe.jobs.exports import SORTED_EXPORT_SQL, reviews_export_round_trip, sorted_export
 from tallyframe.jobs.poll_forms import pivot_answers_strict
 from tallyframe.jobs.publishing import ReconciliationError, account_for_rows
+from tallyframe.jobs.review_files import read_review_files
+from tallyframe.jobs.rider_overview import rider_overview_publish
+from tallyframe.jobs.usage_map import usage_map_publish
 from tallyframe.operators.reshaping import RepeatedCellError
+from tallyframe.sources.folders import Folder
+from tallyframe.sources.output import Output
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import SchemaError, read_table
-from tests.odd_tables import write_tables
+from tests.odd_tables import odd_rows, write_tables
 from tests.payloads import flatten_by_hand
 from tests.support import assert_rows, rows_of, run_sql, settings, stop_before_commit, table
 
@@ -42,47 +53,129 @@ def kiosk_files(tmp_path):
     return str(tmp_path / "inbox")
 
 
-def counts(store):
-    return store.read("counts").first().asDict()
+def counts(target):
+    return target.read("counts").first().asDict()
 
 
 def test_ingesting_a_folder_twice_doubles_nothing(spark, odd_dir, kiosk_files, output):
     for _ in range(2):
         lines = kiosk_exports.export_ingest(spark, odd_dir, output, kiosk_files)
-    store = Store(spark, output)
+    target = Output(spark, output)
     assert_rows(lines.select("line_id", "ticket"), [(2, "K1"), (4, "K2"), (5, None), (6, "K1")])
-    assert counts(store) == {"read": 6, "kept": 3, "rejected": 1, "skipped": 2}
+    assert counts(target) == {"read": 6, "kept": 3, "rejected": 1, "skipped": 2}
     bad_line = KIOSK_FILE.splitlines()[4]
-    assert_rows(store.read("quarantine"), [(5, "monday.csv", bad_line, "started is not valid")])
-    folders = [Path(path).name for path in store.paths("rentals")]
+    assert_rows(target.read("quarantine"), [(5, "monday.csv", bad_line, "started is not valid")])
+    folders = sorted(path.name for path in Path(output, "rentals").iterdir() if path.is_dir())
     assert folders == ["start_month=2024-01-01", "start_month=2024-02-01"]
 
 
 def test_the_city_report_is_csv_and_accounts_for_every_line(spark, odd_dir, kiosk_files, output):
     report = kiosk_exports.export_city_report(spark, odd_dir, output, kiosk_files)
-    store = Store(spark, output)
+    target = Output(spark, output)
     assert_rows(report.select("priced", "median_fare"), [(1, 50.0), (0, None)])
     outcomes = dict(skipped=2, invalid=1, superseded=1, without_station=1, with_station=1)
-    assert counts(store) == {"read": 6, **outcomes}
-    (written,) = Path(*store.paths("report")).glob("*.csv")
+    assert counts(target) == {"read": 6, **outcomes}
+    (written,) = Path(output, "report").glob("*.csv")
     assert written.read_text().splitlines()[0] == ",".join(report.columns)
 
 
 def test_rows_that_do_not_add_up_are_not_published(spark, output):
-    store = Store(spark, output)
-    with pytest.raises(ReconciliationError), store.commit() as draft:
-        account_for_rows(draft, 5, kept=draft.replace("rows", spark.range(4)))
-    assert not store.latest().tables
+    with pytest.raises(ReconciliationError), Output(spark, output).run() as run:
+        account_for_rows(run, 5, kept=run.write("rows", spark.range(4)))
+    with pytest.raises(FileNotFoundError):
+        Output(spark, output).read("rows")
 
 
-def test_cleaning_rides_after_a_stop(spark, odd_dir, output):
-    store = Store(spark, output)
-    with stop_before_commit(1), pytest.raises(InterruptedError):
-        rides_clean_publish(spark, odd_dir, output)
-    assert not store.latest().tables
+def as_any_reader_sees(spark, location):
+    """The rows in each table's folder, read by Spark's plain readers."""
+    tables = {}
+    for folder in Path(location).glob("[!_]*"):
+        kind = next(folder.rglob("part-*")).suffix[1:]
+        rows = spark.read.load(str(folder), kind, header=True, multiLine=kind == "csv", escape='"')
+        tables[folder.name] = Counter(map(repr, rows_of(rows)))
+    return tables
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        kiosk_exports.export_ingest,
+        kiosk_exports.export_city_report,
+        reviews_export_round_trip,
+        chart_tables_publish,
+        app_log_flatten,
+        rides_clean_publish,
+        sorted_export,
+        pivot_answers_strict,
+        rider_overview_publish,
+        consistency_audit,
+        usage_map_publish,
+    ],
+)
+def test_a_plain_reader_sees_exactly_the_last_finished_run(spark, odd_dir, tmp_path, output, job):
+    smaller = write_tables(tmp_path, {name: rows[:40] for name, rows in odd_rows().items()})
+    job(spark, odd_dir, output)
+    first = as_any_reader_sees(spark, output)
+    with mock.patch.object(Folder, "move", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            job(spark, smaller, output)
+    assert as_any_reader_sees(spark, output) == first
+    (stopped,) = (run for run in Path(output).glob("_runs/*/pending") if any(run.iterdir()))
+
+    job(spark, smaller, output)
+    assert as_any_reader_sees(spark, output) == as_any_reader_sees(spark, stopped) != first
+
+
+def test_cleaning_rides_accounts_for_every_row(spark, odd_dir, output):
     assert rides_clean_publish(spark, odd_dir, output).count() == 500
-    kept, rejected = store.read("rides").count(), store.read("quarantine").count()
-    assert counts(store) == {"read": 550, "repeated": 50, "rejected": rejected, "kept": kept}
+    target = Output(spark, output)
+    kept, rejected = target.read("rides").count(), target.read("quarantine").count()
+    assert counts(target) == {"read": 550, "repeated": 50, "rejected": rejected, "kept": kept}
+
+
+def test_the_audit_stores_every_failure(spark, odd_dir, output):
+    report = consistency_audit(spark, odd_dir, output).where("n_failed > 0").drop("n_checked")
+    failures = Output(spark, output).read("failures").groupBy("rule")
+    assert_rows(failures.agg(F.count_distinct("record_id"), F.min("record_id")), report)
+
+
+def position_by_hand(payload):
+    try:
+        lat, lon = (json.loads(payload)["geo"][name] for name in ("lat", "lon"))
+        return (lat, lon) if abs(lat) <= 85 and abs(lon) <= 180 else None
+    except (TypeError, KeyError, ValueError):
+        return None
+
+
+def test_map_tiles_equal_placing_each_event_by_hand(spark, sample_dir, tmp_path, output):
+    corners = [(0, 0), (85, 180), (-85, -180), (85.1, 0), ('"1"', 1), ("null", 1), (1, 1e999)]
+    payloads = [f'{{"latency_ms":"x","geo":{{"lat":{a},"lon":{b}}}}}' for a, b in corners]
+    log = rows_of(run_sql(sample_dir, "FROM app_log"))
+    log += [(-at, None, datetime(2024, 1, 1), "map", text) for at, text in enumerate(payloads, 1)]
+    tiles, unplaced = defaultdict(list), 0
+    for _, rider, _, _, payload in set(log):
+        unplaced += not (position := position_by_hand(payload))
+        for zoom in range(17) if position else ():
+            x = 2**zoom * (position[1] + 180) / 360
+            y = 2**zoom * (1 - math.asinh(math.tan(math.radians(position[0]))) / math.pi) / 2
+            tiles[zoom, min(int(x), 2**zoom - 1), int(y)].append(rider)
+    most = {z: max(len(own) for tile, own in tiles.items() if tile[0] == z) for z in range(17)}
+    expected = [
+        (*t, len(own), len(set(own) - {None}), len(own) / most[t[0]]) for t, own in tiles.items()
+    ]
+    assert_rows(
+        usage_map_publish(spark, write_tables(tmp_path, {"app_log": log}), output), expected
+    )
+    assert counts(Output(spark, output)) == {"placed": most[0], "no_position": unplaced}
+    assert Path(output, "tiles", "zoom=16").is_dir()
+
+
+def test_a_bad_record_in_a_review_file_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("lang,review_id\nen,1\n")
+    assert_rows(read_review_files(spark, str(tmp_path)), [(1, None, None, "en", None)])
+    (tmp_path / "b.csv").write_text("review_id\n2\nthree\n")
+    with pytest.raises(Exception, match="b.csv, line 3: review_id is not valid"):
+        read_review_files(spark, str(tmp_path)).collect()
 
 
 def test_charts_are_not_built_from_a_mistyped_table(spark, tmp_path):
@@ -99,14 +192,14 @@ def test_the_flat_log_equals_reading_each_payload_by_hand(spark, request, output
     leaves = {log_id: flatten_by_hand(payload) for log_id, payload in payloads.items()}
     expected = [(log_id, bool(own), *(own or [None] * 7)) for log_id, own in leaves.items()]
     assert_rows(app_log_flatten(spark, data_dir, output).drop("reason"), expected)
-    set_aside = Store(spark, output).read("quarantine").select("log_id", "payload")
+    set_aside = Output(spark, output).read("quarantine").select("log_id", "payload")
     assert_rows(set_aside, [(log_id, payloads[log_id]) for log_id in leaves if not leaves[log_id]])
 
 
 def test_sorted_files_are_in_order_by_name(spark, odd_dir, output):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sorted(rows_of(sorted_export(spark, odd_dir, output)))
-    files = sorted(Path(*Store(spark, output).paths("rides")).glob("*.parquet"))
+    files = sorted(Path(output, "rides").glob("*.parquet"))
     stored = [ride for path in files for ride in pq.ParquetFile(path).read()["ride_id"].to_pylist()]
     assert len(files) > 1 and stored == [ride for _, ride, _, _ in numbered]
     assert_rows(numbered, run_sql(odd_dir, SORTED_EXPORT_SQL))
@@ -121,7 +214,7 @@ def test_repeated_poll_answers_are_set_aside_or_stop_a_strict_run(spark, tmp_pat
         pivot_answers_strict(spark, data_dir, output, strict=True)
     forms = pivot_answers_strict(spark, data_dir, output)
     assert_rows(forms.select("response_id", "refused"), [(7, True), (8, False)])
-    assert_rows(Store(spark, output).read("repeated_answers"), twice)
+    assert_rows(Output(spark, output).read("repeated_answers"), twice)
 
 
 def test_the_upsert_resumes_and_ignores_a_replayed_batch(spark, odd_dir, output):
@@ -140,6 +233,16 @@ def test_the_upsert_resumes_and_ignores_a_replayed_batch(spark, odd_dir, output)
     assert store.latest().progress == finished.progress
 
 
+def test_a_small_batch_of_updates_writes_only_its_own_riders(spark, sample_dir, output):
+    store = Store(spark, output)
+    accounts.create_accounts(read_table(spark, sample_dir, "riders"), store)
+    before = store.paths("accounts")
+    batch = read_table(spark, sample_dir, "rider_updates").dropDuplicates(["rider_id"]).limit(3)
+    accounts.apply_updates(batch, store, 0)
+    *unchanged, written = store.paths("accounts")
+    assert unchanged == before and spark.read.parquet(written).count() == 3
+
+
 def test_the_daily_summary_resumes_and_rewrites_only_what_it_must(spark, odd_dir, output):
     store = Store(spark, output)
     with stop_before_commit(2), pytest.raises(InterruptedError):
@@ -160,6 +263,8 @@ def test_the_daily_summary_resumes_and_rewrites_only_what_it_must(spark, odd_dir
         kiosk_exports.export_ingest,
         kiosk_exports.export_city_report,
         rides_clean_publish,
+        rider_overview_publish,
+        usage_map_publish,
         accounts.riders_upsert,
         daily_summary.daily_summary_refresh,
     ],
@@ -173,6 +278,6 @@ def test_the_command_line_lists_runs_and_publishes(spark, odd_dir, output, capsy
     assert "box_plot" in capsys.readouterr().out
     cli.main(["run", "stack_tables", "--data", odd_dir, "--output", output, "--show", "1"])
     assert "party_name" in capsys.readouterr().out
-    assert Store(spark, output).read("stack_tables").count() == 15
+    assert Output(spark, output).read("stack_tables").count() == 15
     with pytest.raises(SystemExit):
         cli.main(["run", "stack_tables", "--data", odd_dir, "--strict"])
