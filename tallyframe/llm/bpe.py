@@ -30,7 +30,7 @@ PORTION_BYTES = 6 * 2**20
 # The two supported ways to split text: one drops white space, the other keeps it before a word.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# All but printable ASCII and the Latin and Cyrillic letters that every Unicode version treats alike.
+# All but printable ASCII and the Latin and Cyrillic letters that all Unicode versions agree on.
 UNUSUAL = r"[^\t\n\r -~\x{C0}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}]"
 
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -186,7 +186,7 @@ def _steps(stage: dict | None) -> list[dict]:
 def _split_pattern(definition: dict) -> str:
     """The pattern that the tokenizer splits by. Kinds that would be encoded wrongly are refused."""
     model, normalizers = definition["model"], _steps(definition["normalizer"])
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in definition["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         options.append(re.search(r"\s", token["content"]))

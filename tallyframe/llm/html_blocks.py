@@ -93,7 +93,7 @@ def parse_page(page: str) -> tuple[list[Element], list[list[Run]]]:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each stretch of text with the tag after it: whether that ends an element, name, attributes."""
+    """Each stretch of text with the tag after it: whether it is an end, its name, attributes."""
     at = 0
     while markup := _MARKUP.search(page, at):
         text, at = page[at : markup.start()], markup.end()

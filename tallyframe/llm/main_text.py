@@ -139,17 +139,24 @@ def _furniture(elements: list[Element], names: dict[Element, set[str]]) -> set[E
     """The elements that surround an article, with all that is inside them.
 
     A form, or an element that is only named like furniture, is spared if it wraps the main part.
+    So are the headings in an article's own header.
     """
     wrappers = set()
     for element in reversed(elements):
         is_headline = element.tag == "h1" and names[element.parent] & CONTENT_WORDS
         if is_headline or element.tag in ("main", "body") or element in wrappers:
             wrappers |= {element, element.parent}
-    found = set()
+    found, in_article, own_headers = set(), set(), set()
     for element in elements:
+        parent = element.parent
+        if element.tag == "article" or parent in in_article:
+            in_article.add(element)
+        if "header" in names[element] and parent in in_article and parent not in found:
+            own_headers.add(element)
+        is_inside = parent in found and not (parent in own_headers and element.tag in HEADINGS)
         is_named = element.tag == "form" or names[element] & FURNITURE_WORDS
         is_certain = element.tag in FURNITURE_TAGS or "<hidden>" in names[element]
-        if element.parent in found or is_certain or (is_named and element not in wrappers):
+        if is_inside or is_certain or (is_named and element not in wrappers):
             found.add(element)
     return found
 

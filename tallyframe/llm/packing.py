@@ -35,7 +35,7 @@ PIECE_COLUMNS = """
 
 
 class Piece(NamedTuple):
-    """A run of one document's `ids`. Pieces sort by length, and then by their place in the input."""
+    """A run of one document's `ids`. Pieces sort by length, then by their place in the input."""
 
     length: int
     row_id: int

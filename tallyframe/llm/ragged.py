@@ -34,7 +34,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive runs of whole texts of about `size` bytes, which bound a task's working memory."""
+    """Consecutive runs of whole texts of about `size` bytes, to bound a task's working memory."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*run_starts(starts // size).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])

@@ -132,7 +132,8 @@ def _candidates(texts: pa.Array) -> pa.Array:
                 is_known = covered_by(match.span() for _, match in known)
                 known += [(kind, match) for kind, match in further if not is_known(*match.span())]
     by_start = (sorted(matches, key=lambda entry: entry[1].start()) for matches in found)
-    return pa.array([[_candidate(*e) for e in matches] for matches in by_start], pa.list_(_CANDIDATE))
+    described = [[_candidate(*entry) for entry in matches] for matches in by_start]
+    return pa.array(described, pa.list_(_CANDIDATE))
 
 
 def _candidate(kind: str, match: re.Match) -> tuple[str, int, int, str, bool]:

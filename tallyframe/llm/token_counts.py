@@ -15,7 +15,7 @@ from tallyframe.llm.ragged import portions
 def with_token_counts(
     docs: DataFrame, tokenizer: str | None = None, text: ColumnOrName = "text"
 ) -> DataFrame:
-    """Add or replace `n_tokens`, by the byte-level BPE in the file `tokenizer`. Nothing is shuffled.
+    """Add or replace `n_tokens`, by the byte-level BPE in the file `tokenizer`, with no shuffle.
 
     Null and empty texts have 0 tokens, and every row is counted on its own.
     """
