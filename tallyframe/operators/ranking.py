@@ -89,7 +89,8 @@ def _with_places(groups: OrderedGroups) -> DataFrame:
     local = {name: F.col(f"_{name}").cast("long") for name in parts}
     places = local
     if groups.is_sliced:
-        rows = join_on_keys(rows, F.broadcast(_surroundings(groups)), groups.slice_keys)
+        surroundings = _surroundings(groups.with_rows(rows))
+        rows = join_on_keys(rows, F.broadcast(surroundings), groups.slice_keys)
         outside = ("rows_before", "values_before", "tied_before", "tied_after")
         zeros = dict.fromkeys(outside, F.lit(0))
         around = F.coalesce("_around", record(rows=local["rows"], **zeros))
@@ -106,13 +107,16 @@ def _with_places(groups: OrderedGroups) -> DataFrame:
 
 
 def _surroundings(groups: OrderedGroups) -> DataFrame:
-    """Per slice of a hot group: the rows and values before it, and the ties across its two ends."""
-    runs = groups.rows.where(groups.hot).groupBy(*groups.slice_keys, "_value")
-    runs = runs.agg(F.count("*").alias("_rows"))
-    run = record(value="_value", rows="_rows")
-    slices = runs.groupBy(*groups.slice_keys).agg(
-        F.sum("_rows").alias("_rows"),
-        F.count("*").alias("_values"),
+    """Per slice of a hot group: the rows and values before it, and the ties across its two ends.
+
+    All of that shows on a ranked slice's first and last row. They are picked by one condition that
+    cannot move below the window, so this reads the ranking's own shuffle again and not the table.
+    """
+    ends = groups.rows.where(F.when(groups.hot, F.col("_own")).isin(F.lit(1), F.col("_rows")))
+    run = record(value="_value", rows=F.col("_high") - F.col("_low") + 1)
+    slices = ends.groupBy(*groups.slice_keys).agg(
+        F.max("_rows").alias("_rows"),
+        F.max("_dense").alias("_values"),
         F.min(run).alias("_opening"),
         F.max(run).alias("_closing"),
     )

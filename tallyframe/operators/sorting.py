@@ -75,7 +75,7 @@ def top_per_group(
     """The first `n` rows of each group, numbered from 1.
 
     Spark applies a small limit before the shuffle, so a hot group sends at most `n` rows per task.
-    Beyond its threshold for that, the same is done by a first round within salted parts.
+    Beyond its threshold for that, the same is done by a first pass within salted parts.
     """
     by, orders = as_names(by), _sort_orders(frame, order)
     spark = frame.sparkSession

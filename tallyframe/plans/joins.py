@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, all_of, as_names
-from tallyframe.plans.sizing import SplitRule, fits_broadcast, group_hash
+from tallyframe.plans.sizing import SplitRule, estimated_rows, fits_broadcast, group_hash
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, on: Names, how: str = "left") -> DataFrame:
@@ -73,7 +73,7 @@ def balanced_join(
 
 def _hot_keys(frame: DataFrame, keys: list[str]) -> tuple[list[int], int]:
     """Hashes of the hot keys, and the number of ways in which the hottest must be split."""
-    rule = SplitRule.for_table(frame.sparkSession, frame.count())
+    rule = SplitRule.for_table(frame.sparkSession, estimated_rows(frame))
     if not rule.may_split:
         return [], 1
     counts = rule.sample(frame.select(*keys)).groupBy(group_hash(keys)).count()

@@ -22,7 +22,7 @@ from tallyframe.columns import ColumnOrName, Names, aliased, as_names, record
 from tallyframe.plans.cuts import choose_cuts
 from tallyframe.plans.folds import Fold
 from tallyframe.plans.joins import join_on_keys
-from tallyframe.plans.sizing import MIN_SPLIT_SUMMARY_ROWS, SplitRule
+from tallyframe.plans.sizing import MIN_SPLIT_SUMMARY_ROWS, SplitRule, estimated_rows
 from tallyframe.plans.staging import stage, stage_counted
 
 SLICE = "_slice"
@@ -41,14 +41,15 @@ def ordered(
     """Group `frame` by `by` and order each group by `order_by`, ascending with nulls first.
 
     `order_by` should tell all rows of a group apart; end it with an id. A null key forms a group
-    like any other. The keys are counted and sampled at once, so stage a costly `frame` first.
+    like any other. The keys are sampled at once, so stage a costly `frame` first.
 
     With `drop_copies`, rows that the order cannot tell apart must be exact copies, and count once.
     That usually costs no shuffle of its own. `count_copies` does the same, and names a column for
     their number.
     """
     by, order_by = as_names(by), as_names(order_by)
-    cuts = choose_cuts(frame, by, order_by, SplitRule.for_table(frame.sparkSession, frame.count()))
+    rule = SplitRule.for_table(frame.sparkSession, estimated_rows(frame))
+    cuts = choose_cuts(frame, by, order_by, rule)
     groups = OrderedGroups(cuts.number_slices(frame, SLICE), by, order_by, cuts.hot)
     if not (drop_copies or count_copies):
         return groups

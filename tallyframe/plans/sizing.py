@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
+from tallyframe.sources.files import parquet_totals
 
 MAX_GROUP_ROWS_SETTING = "spark.tallyframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
@@ -25,6 +26,7 @@ MAX_SKETCHES = 8192
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 SAMPLE_SEED = 7
+SAMPLED_FOOTERS = 8
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -41,6 +43,23 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def estimated_rows(frame: DataFrame) -> int:
+    """Enough of a row count to choose slices by: that of the files, if `frame` only scans them.
+
+    Any other frame is counted, as are files so uneven that a few footers say little of the rest.
+    """
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or str(plan.relation()) != "parquet":
+        return frame.count()
+    files, total_bytes = plan.relation().inputFiles(), plan.relation().sizeInBytes()
+    places = range(0, len(files), max(len(files) // SAMPLED_FOOTERS, 1))
+    rows, size = parquet_totals(frame.sparkSession, [files[place] for place in places])
+    is_typical = size and 2 * size * len(files) >= total_bytes * len(places)
+    return rows * total_bytes // size if is_typical else frame.count()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

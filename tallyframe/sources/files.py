@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +62,22 @@ def read_files(
         # so a marker that no text can spell keeps the two apart from each other and from all else.
         defaults["nullValue"] = uuid.uuid4().hex
     return spark.read.load(as_names(paths), file_format, schema, **{**defaults, **options})
+
+
+def parquet_totals(spark: SparkSession, uris: Sequence[str]) -> tuple[int, int]:
+    """The rows and bytes of some Parquet files, from their footers. No job is run."""
+    path_of, uri_of, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "org.apache.hadoop.fs.Path",
+            "java.net.URI",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    rows = size = 0
+    for uri in uris:
+        file = input_file.fromPath(path_of(uri_of(uri)), spark._jsc.hadoopConfiguration())
+        with closing(reader.open(file)) as footer:
+            rows, size = rows + footer.getRecordCount(), size + file.getLength()
+    return rows, size

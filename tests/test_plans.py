@@ -9,12 +9,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ranking import rank
 from tallyframe.plans import folds
 from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.ordered import SLICE, ordered
-from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, MAX_SLICES, SplitRule
+from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, MAX_SLICES, SplitRule, estimated_rows
 from tallyframe.plans.staging import shared_folder, stage, stage_counted, staged
-from tests.support import NAN, assert_rows, physical_plan, rows_of, settings, shuffled_rows, table
+from tests.support import (
+    NAN,
+    assert_rows,
+    count_jobs,
+    physical_plan,
+    rows_of,
+    settings,
+    shuffled_rows,
+    table,
+)
 
 
 @pytest.fixture
@@ -61,6 +71,20 @@ def test_a_flood_of_copies_is_reduced_before_the_window(skewed):
     assert unique.count() == 200_001
 
 
+def test_a_scan_is_sized_from_its_footers_and_anything_else_is_counted(spark, skewed, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/a table")
+    stored = spark.read.parquet(f"{tmp_path}/a table")
+    assert count_jobs(spark, lambda: estimated_rows(stored.select("key").where("key > 5"))) == 0
+    assert estimated_rows(stored) == pytest.approx(300_000, rel=0.1)
+    assert estimated_rows(stored.select(F.explode(F.array("id", "key")))) == 600_000
+
+
+def test_ranks_across_slices_shuffle_the_rows_once(skewed):
+    highest = rank(skewed, "key", "id", low="min", own="first").agg(F.max("low"), F.max("own"))
+    assert_rows(highest, [(300_000 - 19, 300_000)])
+    assert sum(shuffled_rows(highest)) < 301_000
+
+
 def test_the_number_of_slices_is_bounded_at_any_size(spark):
     rows = 10**13
     rule = SplitRule.for_table(spark, rows)
