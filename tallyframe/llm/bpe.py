@@ -1,7 +1,7 @@
 """Byte-pair encoding of many texts at once, by rank-synchronous merging in flat arrays.
 
 Texts are cut into words, and each distinct word into pre-tokens. The distinct pre-tokens lie end to
-end in one array of symbols. In every round, each of them merges its own lowest-ranked pair, all in
+end in one array of symbols. In every pass, each of them merges its own lowest-ranked pair, all in
 the same few array operations. The symbols that survive are the tokens.
 """
 

@@ -12,7 +12,7 @@ from tallyframe.plans.staging import stage_counted
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: each `node` above its component's smallest, the `root`.
 
-    No step adds edges, and even a long chain needs only logarithmically many rounds. Each is
+    No step adds edges, and even a long chain needs only logarithmically many of them. Each is
     written to shared storage. A node's neighbours are only ever aggregated or joined with salt, so
     a component may be of any size. Null ends, loops and repeated links are ignored.
     """

@@ -21,6 +21,8 @@ from tallyframe.plans.staging import computed_once, stage
 
 # A Poisson count lies this many deviations from its mean less often than 52 random bits can tell.
 DEVIATIONS = 12
+# Above this rate, the copies of a document are made in several tasks, so many in each.
+COPIES_AT_ONCE = 16
 
 
 def repetition_rates(
@@ -75,11 +77,16 @@ def replicate(
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) * 2.0**-52
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance < uniform))
     rows = computed_once(rows, "copies", count).where(F.col("copies") > 0)
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    partitions = shuffle_partitions(docs.sparkSession)
+    first, last = F.lit(0), F.col("copies") - 1
+    if not tables.where(F.col("rate") > COPIES_AT_ONCE).isEmpty():
+        shares = rows.withColumn("first", F.explode(F.sequence(first, last, F.lit(COPIES_AT_ONCE))))
+        rows, first = shares.repartition(partitions, "draw", "first"), F.col("first")
+        last = F.least(last, first + COPIES_AT_ONCE - 1)
+    rows = rows.withColumn("copy", F.explode(F.sequence(first, last)))
     rows = rows.withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("draw", "copy"), 1))
 
     # Keys are uniform, so their leading bits give even ranges without a sampling pass.
-    partitions = shuffle_partitions(docs.sparkSession)
     place = F.shiftright(F.shiftright("shuffle_key", 32) * partitions, 31).cast("int")
     shuffled = rows.repartitionById(partitions, place).sortWithinPartitions("shuffle_key")
     return unwrap_rows(shuffled, *(("rate", "copies", "copy", "shuffle_key") if annotate else ()))

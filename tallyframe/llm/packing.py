@@ -92,6 +92,27 @@ def pack_documents(
     return rows.mapInArrow(pack, schema)
 
 
+def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """A row per sequence: `step_id`, `sequence_id`, `tier`, the pieces' `lengths` and `token_ids`.
+
+    The ids are padded to the tier. The lengths tell a model where attention must stop.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
+    sequences = pieces.groupBy("step_id", "sequence_id", "tier").agg(
+        in_order.alias("pieces"), F.sum("length").alias("tokens")
+    )
+    gap = (F.col("tier") - F.col("tokens")).cast("int")
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), gap))
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return sequences.select(
+        "step_id",
+        "sequence_id",
+        "tier",
+        F.col("pieces.length").alias("lengths"),
+        F.concat(joined, padding).alias("token_ids"),
+    )
+
+
 def plan_steps(
     pools: Iterable[list[Piece]], tiers: Sequence[int], step_tokens: int
 ) -> Iterator[list[Step]]:

@@ -11,7 +11,7 @@ import pytest
 
 from tallyframe.llm import queries
 from tallyframe.llm.bpe import BytePairEncoder
-from tallyframe.llm.packing import Piece, pack_documents, plan_steps
+from tallyframe.llm.packing import Piece, pack_documents, plan_steps, training_sequences
 from tallyframe.llm.token_counts import with_token_counts
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -117,6 +117,18 @@ def test_a_step_holds_sequences_of_like_attention_cost():
     assert sum(sum(map(sum, windows)) < 512 for _, windows in steps) <= 2
 
 
+def test_pieces_are_assembled_into_padded_sequences(spark):
+    texts = ["a b c d e", "f", "g"]
+    (a, b, c, d, e), (f,), (g,) = library_ids(texts)
+    docs = documents(spark, texts).coalesce(1)
+    pieces = pack_documents(docs, end_id=1, tiers=[4, 8], step_tokens=8)
+    found = [
+        (row.lengths, np.frombuffer(row.token_ids, "<u4").tolist())
+        for row in training_sequences(pieces, pad_id=300).collect()
+    ]
+    assert_rows(found, [([6, 2], [a, b, c, d, e, 1, g, 1]), ([2], [f, 1, 300, 300])])
+
+
 def test_null_and_repeated_keys_clashing_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", None], ids=[3, 3, None]))
     assert_rows(with_token_counts(docs).select("doc_id", "n_tokens"), [(3, 2), (3, 2), (None, 0)])
