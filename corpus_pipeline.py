@@ -7,16 +7,20 @@ as empty, texts are read whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.llm.corpus import read_documents
 from tallyframe.llm.exact_dedup import drop_exact_duplicates
 from tallyframe.llm.language import fit_language_model, keep_identified
 from tallyframe.llm.mixing import repetition_rates, replicate
-from tallyframe.llm.packing import pack_documents
+from tallyframe.llm.packing import pack_documents, training_sequences
 from tallyframe.llm.queries import END_OF_DOCUMENT, piece_manifest
 from tallyframe.llm.simhash import drop_near_duplicates
 from tallyframe.plans.staging import stage
+from tallyframe.session import build_session
+from tallyframe.sources.output import Output
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and publish the `sequences` with the `pieces` that they are made of."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="location to publish to")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    pieces = run(spark, options.data)
+    with Output(spark, options.output).run() as publication:
+        publication.write("sequences", training_sequences(pieces))
+        publication.write("pieces", pieces.drop("token_ids"))
+
+
+if __name__ == "__main__":
+    main()
