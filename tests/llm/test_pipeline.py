@@ -7,7 +7,15 @@ import pytest
 
 import corpus_pipeline
 from tallyframe.plans.staging import stage
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, store, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_key,
+    documents,
+    library_ids,
+    prose,
+    store,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -30,9 +38,12 @@ def test_every_stage_takes_effect_and_the_tokens_come_back(spark, tmp_path):
     assert kept["exact_dedup"] - kept["near_dedup"] == {41: 1}
     assert set(kept["mix_sources"]) < set(kept["near_dedup"]) and kept["mix_sources"][45] > 1
 
+    corpus_pipeline.main(["--data", data_dir, "--output", f"{tmp_path}/out"])
+    sequences = by_key(spark.read.parquet(f"{tmp_path}/out/sequences"), "sequence_id")
     tokens = defaultdict(list)
-    for piece in corpus_pipeline.run(spark, data_dir).orderBy("start").collect():
-        tokens[piece.row_id, piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    for piece in spark.read.parquet(f"{tmp_path}/out/pieces").orderBy("start").collect():
+        held = np.frombuffer(sequences[piece.sequence_id]["token_ids"], "<u4")
+        tokens[piece.row_id, piece.doc_id] += held[piece.offset :][: piece.length].tolist()
     assert Counter(key for _, key in tokens) == kept["mix_sources"]
     ids = dict(zip(texts, library_ids(texts.values())))
     assert all(own == [*ids[key], 1] for (_, key), own in tokens.items())
