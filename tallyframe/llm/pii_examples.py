@@ -20,6 +20,8 @@ from tallyframe.llm.span_features import ANCHOR, luhn_sum
 
 Example = tuple[str, list[tuple[str, int, int]]]
 
+EXCERPT_CHARS = 120
+
 # Formats, parted by bars. # is a digit, % a number up to 255, ^ one above, & a hexadecimal digit,
 # ~ a word, * a capitalised word, ! a capital, and ? completes a Luhn sum while ` breaks it.
 FORMATS = {
@@ -61,12 +63,16 @@ ENDINGS = ["", "", "", "", ".", ",", ";", ")", "!!", " |", "***", "\n", ".\n"]
 
 
 def sample_wording(docs: DataFrame, text: ColumnOrName, rows: int) -> list[str]:
-    """A short excerpt from each of at most `rows` documents, chosen by a hash of their text."""
+    """A short excerpt from each of at most `rows` different texts, chosen by their hashes.
+
+    A threshold comes before the limit, so that the tasks together send only about that many.
+    """
     text = or_empty(text)
-    draw = F.xxhash64(text)
-    start = F.pmod(draw, F.greatest(F.length(text) - 120, F.lit(1))) + 1
-    excerpts = docs.select(draw.alias("draw"), F.substring(text, start.cast("int"), 120))
-    return [excerpt for _, excerpt in excerpts.orderBy("draw").limit(rows).collect()]
+    draw = F.pmod(F.xxhash64(text), F.lit(max(docs.count(), 1)))
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
+    excerpts = docs.where(draw < rows).select(F.substring(text, start, EXCERPT_CHARS).alias("text"))
+    chosen = excerpts.distinct().orderBy(F.xxhash64("text")).limit(rows)
+    return [excerpt for (excerpt,) in chosen.collect()]
 
 
 def planted_examples(wording: Sequence[str], count: int, seed: int = 0) -> list[Example]:
