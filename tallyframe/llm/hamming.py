@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import record
 from tallyframe.llm.ragged import run_starts
 from tallyframe.plans.joins import lookup
+from tallyframe.plans.sizing import shuffle_partitions
 from tallyframe.plans.staging import stage
 
 BITS = 64
@@ -42,7 +43,9 @@ def spanning_links(
         record(mask=_long(mask), flips=_longs(_ball(mask, max_distance // segments)))
         for mask in _split(2**BITS - 1, segments)
     ]
-    rows = prints.select("fingerprint", F.inline(F.array(*balls)))
+    # Fingerprints are so small that a file split holds far more than a task should multiply.
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    rows = spread.select("fingerprint", F.inline(F.array(*balls)))
     rows = _addressed(rows.select("fingerprint", "mask", F.explode("flips").alias("flip")))
     # Two fingerprints would find each other; the one with the higher segment does the probing.
     rows = rows.where(F.col("value") <= F.col("fingerprint").bitwiseAND(F.col("mask")))

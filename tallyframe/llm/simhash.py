@@ -6,25 +6,44 @@ linked by multi-index hashing, and a group is everything that links reach.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyframe.columns import ColumnOrName, record
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.corpus import or_empty, unwrap_rows, words_of, wrap_rows
+from tallyframe.llm.corpus import or_empty, unwrap_rows, wrap_rows
 from tallyframe.llm.hamming import BITS, spanning_links
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.staging import computed_once, stage
+from tallyframe.plans.staging import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+HASH_SEED = 42
+# So many votes fit a 16-bit counter, which NumPy adds up fastest.
 VOTES_AT_ONCE = 2**16 - 1
 
 
+def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The bits that are set in over half of the XXH64 hashes of a text's word shingles.
+
+    Words lie between ASCII white space, and only A to Z are lower-cased. A text of fewer words than
+    a shingle is one shingle, and a null or wordless text gives 0.
+    """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
+
+    @F.arrow_udf("bigint")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    return fingerprints(or_empty(text).cast("binary"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     key: str = "doc_id",
@@ -34,11 +53,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: `key`, its 64-bit `fingerprint`, and the smallest key it reaches by links.
 
-    That key is `component_id`. A text of fewer words than a shingle is one shingle. A null or
-    wordless text has the fingerprint 0, which links like any other. Repeated rows stay repeated.
-    A row with a null key links others, but names no component.
+    That key is `component_id`. A null or wordless text has the fingerprint 0, which links like any
+    other. Repeated rows stay repeated. A row with a null key links others, but names no component.
     """
-    signed = _fingerprinted(docs, F.col(key), text, shingle_words)
+    signed = stage(docs.select(key, simhash(text, shingle_words)).toDF("id", "fingerprint"))
     prints = _rooted(signed, max_distance)
     leaders = stage(prints.groupBy("root").agg(F.min("id").alias("component_id")))
     labels = stage(lookup(prints, leaders, "root").select("fingerprint", "component_id"))
@@ -59,40 +77,21 @@ def drop_near_duplicates(
     that share both leave one at most.
     """
     identity = record(is_null=F.col(key).isNull(), key=key, content=F.xxhash64(or_empty(text)))
-    prints = _rooted(_fingerprinted(docs, identity, text, shingle_words), max_distance)
-    keepers = prints.groupBy("root").agg(F.min("id").alias("id"))
+    signed = stage(docs.select(identity, simhash(text, shingle_words)).toDF("id", "fingerprint"))
+    keepers = _rooted(signed, max_distance).groupBy("root").agg(F.min("id").alias("id"))
     rows = wrap_rows(docs, id=identity).dropDuplicates(["id"])
     return unwrap_rows(rows.join(keepers, "id", "semi"))
 
 
-def _fingerprinted(
-    docs: DataFrame, identity: Column, text: ColumnOrName, shingle_words: int
-) -> DataFrame:
-    """`id` and `fingerprint` of every row. Shingles are hashed by XXH64 with the seed 42."""
-    if shingle_words < 1:
-        raise ValueError("shingle_words must be at least 1")
-    texts = docs.select(identity.alias("id"), or_empty(text).alias("text"))
-    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
-    rows = computed_once(texts, "words", words_of(folded))
-    leading = F.slice("words", 1, F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-
-    def shingle_hash(_: Column, place: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", F.slice("words", place + 1, shingle_words)))
-
-    vote = F.arrow_udf(_majority_bits, "bigint")
-    return stage(rows.select("id", vote(F.transform(leading, shingle_hash)).alias("fingerprint")))
-
-
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """For each list of hashes, the bits that are set in more than half of them."""
-    values, bounds = hashes.values.to_numpy(), hashes.offsets.to_numpy()
-    votes = np.zeros((len(hashes), BITS), np.int64)
-    for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        for first in range(start, end, VOTES_AT_ONCE):
-            bits = np.unpackbits(values[first : min(first + VOTES_AT_ONCE, end)].view(np.uint8))
-            votes[row] += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    is_set = 2 * votes > np.diff(bounds)[:, None]
-    return pa.array(np.packbits(is_set, axis=1).view(np.int64).ravel())
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "u8")
+    votes = np.zeros(BITS, np.int64)
+    for first in range(0, len(hashes), VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
 def _rooted(signed: DataFrame, max_distance: int) -> DataFrame:
