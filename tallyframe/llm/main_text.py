@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -17,16 +18,21 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.corpus import or_empty
-from tallyframe.llm.html_blocks import HEADINGS, PARAGRAPHS, Element, parse_page
+from tallyframe.llm.html_blocks import HEADINGS, PARAGRAPHS, Element, Run, parse_page
 
 # What surrounds an article: element names, and words in a class, id or role.
 FURNITURE_TAGS = set("nav menu header footer aside dialog button select template svg".split())
 FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget""".split()
+    disclaimer disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo related replies reply share sharing side sidebar social
+    sponsor sponsored subscribe toolbar widget""".split()
+)
+# Headings that open a box of furniture, whatever that box is called.
+FURNITURE_HEADING = re.compile(
+    r"(?i)(?:\d+ |readers?'? )?(?:comments?|replies|responses)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|advertisement"
 )
 # Names that promise an article.
 CONTENT_WORDS = set("article content entry main post story".split())
@@ -57,7 +63,7 @@ def main_text(page: ColumnOrName) -> Column:
 def extract_article(page: str) -> str:
     elements, runs_by_block = parse_page(page)
     names = {element: _names(element) for element in elements}
-    furniture = _furniture(elements, names)
+    furniture = _furniture(elements, names, _announced(runs_by_block))
 
     blocks, size, linked = [], Counter(), Counter()
     for runs in runs_by_block:
@@ -113,29 +119,47 @@ def _best_with_siblings(
     scores: dict[Element, float],
     link_density: dict[Element, float],
 ) -> set[Element]:
+    """Beside an `article` element, which claims to be complete, only others like it are kept."""
     best = max(scores, key=scores.get)
     if scores[best] <= 0:
         return set()
     enough = max(SIBLING_POINTS, SIBLING_SHARE * scores[best])
     # The best section of an article stands for all of it.
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
+    is_complete = best.tag == "article"
 
-    kept = {best}
+    candidates = set()
     for element, score in scores.items():
         is_alike = (element.tag, element.attributes) == (best.tag, best.attributes)
-        is_sequel = is_alike and (best.attributes or best.tag == "section")
-        if element.parent is best.parent and link_density[element] < PROSE_LINKS:
-            if score >= enough or is_sequel:
-                kept.add(element)
-    for block, text in blocks:
-        if block.parent is best.parent and link_density[block] < PROSE_LINKS:
-            is_prose = block.tag == "p" and (len(text) > 80 or text[-1] in ".!?")
-            if best.tag != "article" and (is_prose or block.tag in HEADINGS):
-                kept.add(block)
-    return kept
+        is_sequel = is_alike and not is_complete and (best.attributes or best.tag == "section")
+        if is_sequel or (score >= enough and (is_alike or not is_complete)):
+            candidates.add(element)
+    for block, text in () if is_complete else blocks:
+        if block.tag in HEADINGS or (block.tag == "p" and (len(text) > 80 or text[-1] in ".!?")):
+            candidates.add(block)
+        # Directly in the body, a boxed headline is more likely the name of the site.
+        if block.tag == "h1" and best.parent and best.parent.tag not in ("", "body"):
+            candidates.add(block.parent)
+    siblings = (element for element in candidates if element.parent is best.parent)
+    return {best, *(element for element in siblings if link_density[element] < PROSE_LINKS)}
+
+
+def _announced(runs_by_block: list[list[Run]]) -> set[Element]:
+    """The containers whose first text is a heading such as "3 comments"."""
+    found, opened = set(), set()
+    for runs in runs_by_block:
+        block, text = runs and runs[0][0].block, "".join(text for _, text in runs).strip()
+        if text:
+            is_title = block.tag in HEADINGS - {"h1"} and block.parent.block not in opened
+            if is_title and FURNITURE_HEADING.fullmatch(text):
+                found.add(block.parent.block)
+            opened.update(list(takewhile(lambda element: element not in opened, _lineage(block))))
+    return found
 
 
-def _furniture(elements: list[Element], names: dict[Element, set[str]]) -> set[Element]:
+def _furniture(
+    elements: list[Element], names: dict[Element, set[str]], announced: set[Element]
+) -> set[Element]:
     """The elements that surround an article, with all that is inside them.
 
     A form, or an element that is only named like furniture, is spared if it wraps the main part.
@@ -144,7 +168,7 @@ def _furniture(elements: list[Element], names: dict[Element, set[str]]) -> set[E
     wrappers = set()
     for element in reversed(elements):
         is_headline = element.tag == "h1" and names[element.parent] & CONTENT_WORDS
-        if is_headline or element.tag in ("main", "body") or element in wrappers:
+        if is_headline or element.tag in ("", "body", "main") or element in wrappers:
             wrappers |= {element, element.parent}
     found, in_article, own_headers = set(), set(), set()
     for element in elements:
@@ -154,7 +178,7 @@ def _furniture(elements: list[Element], names: dict[Element, set[str]]) -> set[E
         if "header" in names[element] and parent in in_article and parent not in found:
             own_headers.add(element)
         is_inside = parent in found and not (parent in own_headers and element.tag in HEADINGS)
-        is_named = element.tag == "form" or names[element] & FURNITURE_WORDS
+        is_named = element.tag == "form" or element in announced or names[element] & FURNITURE_WORDS
         is_certain = element.tag in FURNITURE_TAGS or "<hidden>" in names[element]
         if is_inside or is_certain or (is_named and element not in wrappers):
             found.add(element)
@@ -164,6 +188,9 @@ def _furniture(elements: list[Element], names: dict[Element, set[str]]) -> set[E
 def _names(element: Element) -> set[str]:
     """The tag, the words of class, id and role, and `<hidden>` if the element is not shown."""
     names = {element.tag}
+    # In code and tables, classes such as "comment" and "header" only choose a style.
+    if element.block.tag in ("pre", "thead", "tr", "th"):
+        return names
     for name, value in _ATTRIBUTE.findall(element.attributes):
         name = name.lower()
         if name in ("class", "role") or (name == "id" and element.tag not in HEADINGS):

@@ -27,6 +27,9 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact us</table>",
     "form around all": f"<form><main>{STORY}<form><p>Search, here<input></form></main></form>",
     "comments as articles": f"<div>{STORY}</div><ol id=comments><article>{CHATTER}</article></ol>",
+    "comments by heading": f"<div>{STORY}</div><div><h3>9 Comments</h3>{CHATTER}</div>",
+    "chatter beside an article": f"<article>{STORY}</article><div>{CHATTER[:200]}</div>",
+    "boxed headline": f"<div><div><h1>Flood</h1></div><div><p>{FIRST}<p>{SECOND}</div></div>",
     "furniture inside": f"""<article><h1>Flood</h1><p>{FIRST}<div class="ad-slot">Buy, now</div>
         <script>write("<p>no</p>")</script><!-- <p>no</p> --><p hidden>no<p>{SECOND}<ul>{LINKS}""",
     "headline in a header": f"""<article><header><h1>Flood</h1><p>By our staff</p></header>
@@ -48,7 +51,8 @@ def test_the_story_is_found_in_any_layout(layout):
 def test_text_within_the_article_is_decoded_and_complete():
     page = """<article><p title="a > b"> Fish &amp;amp; <b>chi</b>ps&nbsp;&#x1F642;\n for<br>1 < 2
         <ul><li>one<li>two</ul><blockquote>said</blockquote>loose<p><a href=/>See this</a></p>
-        <table><tr><td>a<td>b</table><pre>x  =  &lt;p&gt;</pre></article>"""
+        <table><tr class=header><td>a<td>b</table>
+        <pre>x  =  <i class=comment>&lt;p&gt;</i></pre></article>"""
     blocks = ["Fish &amp; chips 🙂 for 1 < 2", "one", "two", "said", "loose", "See this", "a", "b"]
     assert extract_article(page).split("\n\n") == [*blocks, "x = <p>"]
 
