@@ -19,7 +19,7 @@ from tallyframe.functions.numbers import ratio
 from tallyframe.functions.statistics import interpolate
 from tallyframe.plans import folds
 from tallyframe.plans.ordered import OrderedGroups, ordered_summary
-from tallyframe.plans.sizing import MAX_SKETCHES
+from tallyframe.plans.sizing import MAX_SKETCHES, estimated_tasks
 
 
 def distribution(
@@ -129,12 +129,31 @@ def approximate_quantiles(
 
     The estimate's place among the sorted values is within `rank_error * n` of the exact one.
     """
+    by, present = as_names(by), frame.where(~is_missing(frame, column))
     # The sketch is built for half the allowed error, which leaves room for merging sketches.
-    sketch = F.percentile_approx(column, list(ps), math.ceil(2 / rank_error))
-    present = frame.where(~is_missing(frame, column)).coalesce(MAX_SKETCHES)
-    found = present.groupBy(*as_names(by)).agg(F.count("*").alias("n"), sketch.alias("estimate"))
+    accuracy = math.ceil(2 / rank_error)
+    if estimated_tasks(frame) > MAX_SKETCHES:
+        return _approximate_in_two_levels(present, column, ps, by, 2 * accuracy)
+    sketch = F.percentile_approx(column, doubles(ps), accuracy)
+    found = present.groupBy(*by).agg(F.count("*").alias("n"), sketch.alias("estimate"))
     paired = found.withColumn("p", doubles(ps))
-    return paired.select(*as_names(by), "n", F.inline(F.arrays_zip("p", "estimate")))
+    return paired.select(*by, "n", F.inline(F.arrays_zip("p", "estimate")))
+
+
+def _approximate_in_two_levels(
+    present: DataFrame, column: str, ps: Sequence[float], by: list[str], steps: int
+) -> DataFrame:
+    """Each team of tasks reports evenly spaced quantiles, which then stand in for its values."""
+    grid = F.percentile_approx(column, doubles((k + 0.5) / steps for k in range(steps)), steps)
+    teams = present.withColumn("_team", F.floor(F.spark_partition_id() / MAX_SKETCHES))
+    reports = teams.groupBy(*by, "_team").agg(F.count("*").alias("_n"), grid.alias("_grid"))
+    points = reports.select(*by, "_n", F.posexplode("_grid").alias("_k", "_x"))
+    first, after = (F.floor(F.col("_n") * (F.col("_k") + k) / steps) for k in (0, 1))
+    points = points.withColumn("_n", after - first).where(F.col("_n") > 0)
+    values = distribution(points, "_x", by, only_for=ps, weight="_n")
+    estimate = F.max(value_at(F.floor(_position(F.col("p"))))).alias("estimate")
+    asked = values.select("*", F.explode(doubles(ps)).alias("p")).groupBy(*by, "p")
+    return asked.agg(F.max("_total").alias("n"), estimate).select(*by, "n", "p", "estimate")
 
 
 def _position(p: float | Column, total: ColumnOrName = "_total") -> Column:

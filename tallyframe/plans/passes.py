@@ -1,8 +1,8 @@
 """Estimates that need several passes over each group, for any number and size of groups.
 
 Each group has one row of state. A pass joins that row to the group's points and aggregates them,
-for all unsettled groups at once. The state is staged after every pass, and only the number of
-unsettled groups leaves the cluster.
+for all unsettled groups at once. Between passes the state is staged, or, if it has few enough rows
+to be broadcast anyway, held as a constant table.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names
 from tallyframe.plans.joins import lookup
-from tallyframe.plans.staging import stage
+from tallyframe.plans.sizing import fits_broadcast
+from tallyframe.plans.staging import stage, stage_counted
 
 SETTLED = "_settled"
+MAX_CONSTANT_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,24 @@ class Points:
         together with them, and returns the next state.
         """
         own = [name for name in state.columns if name not in self.keys]
+        aggregates = [*(F.first(name).alias(name) for name in own), *aliased(measures)]
+        state, groups = stage_counted(state)
+        hold = _constant if groups <= MAX_CONSTANT_ROWS and fits_broadcast(state) else stage
         for done in count():
-            progress = Observation()
-            state = stage(state.observe(progress, F.count_if(~F.col(SETTLED)).alias("open")))
-            if not progress.get["open"]:
+            unsettled = state.where(~F.col(SETTLED))
+            if unsettled.isEmpty():
                 return state
             if done == max_passes:
                 raise RuntimeError(f"Some groups did not settle within {max_passes} passes")
-            points = lookup(self.table, state.where(~F.col(SETTLED)), self.keys, "inner")
-            measured = points.groupBy(*self.keys).agg(
-                *(F.first(name).alias(name) for name in own), *aliased(measures)
-            )
-            state = state.where(SETTLED).unionByName(update(measured).select(state.columns))
+            points = lookup(self.table, unsettled, self.keys, "inner")
+            updated = update(points.groupBy(*self.keys).agg(*aggregates)).drop(*measures)
+            state = hold(state.where(SETTLED).unionByName(updated))
 
 
 def weighted_sum(value: Column) -> Column:
     """Aggregate of points: the sum of a value over the rows that they stand for."""
     return F.sum(F.col("_count") * value)
+
+
+def _constant(frame: DataFrame) -> DataFrame:
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)

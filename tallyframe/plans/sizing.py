@@ -20,7 +20,7 @@ MIN_SPLIT_ROWS = 20_000
 MIN_SPLIT_SUMMARY_ROWS = 200_000
 # Slices grow rather than multiply beyond this number, which bounds every per-slice table.
 MAX_SLICES = 65_536
-# A group's sketches, one per reading task, are merged by one task; this bounds their number.
+# A group has a sketch per reading task. One task merges at most this many of them.
 MAX_SKETCHES = 8192
 # Several slices per task even out the chance collisions of hash partitioning.
 SLICES_PER_TASK = 4
@@ -43,6 +43,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def estimated_tasks(frame: DataFrame) -> int:
+    """About how many tasks read `frame`."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) // settings.filesMaxPartitionBytes() + 1
+
+
 def estimated_rows(frame: DataFrame) -> int:
     """Enough of a row count to choose slices by: that of the files, if `frame` only scans them.
 

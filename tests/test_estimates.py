@@ -20,7 +20,7 @@ from tallyframe.operators.quantiles import approximate_quantiles
 from tallyframe.operators.sampling import sample_fraction, sample_rows
 from tallyframe.queries import category_charts, fits, groups, overview, value_charts
 from tallyframe.sources.tables import schema_of
-from tests.support import NAN, assert_rows, count_jobs, rows_of, run_sql, table
+from tests.support import NAN, assert_rows, count_jobs, rows_of, run_sql, settings, table
 
 
 def arrays_by_group(data_dir, sql):
@@ -308,6 +308,23 @@ def test_a_fit_takes_no_more_jobs_for_more_groups(spark, fit):
     assert jobs(2) == jobs(60)
 
 
+def test_a_fit_whose_state_is_too_large_to_broadcast(spark, no_broadcast):
+    rows = [(k, x, y) for k in range(3) for x, y in [(0, 0), (0, 1), (1, 0), *[(1, 1)] * (k + 1)]]
+    found = trends.logistic_trend(table(spark, "k int, x int, y int", rows), "x", "y", "k")
+    expected = [(k, 0.0, math.log(k + 1)) for k in range(3)]
+    assert_rows(found.select("k", "intercept", "slope"), expected)
+
+
+def test_sketches_of_very_many_tasks_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.quantiles.MAX_SKETCHES", 3)
+    n = 200_003
+    places = spark.range(1, n + 1, 1, 20).select(F.col("id").cast("double").alias("v"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = rows_of(approximate_quantiles(places, "v", [0, 0.01, 0.5, 1], rank_error=1e-3))
+    assert len(found) == 4
+    assert all(count == n and abs(estimate - p * n) <= n / 1000 for count, p, estimate in found)
+
+
 def test_an_even_period_counts_its_outermost_steps_by_half(spark):
     values = [1, 3, 5, 3, 9, 3, 5, 3]
     rows = [(datetime(2020 + at // 4, 1 + at % 4 * 3, 1), v) for at, v in enumerate(values)]
