@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.corpus import or_empty, unwrap_rows, wrap_rows
+from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.ragged import bounds_of, portions
 from tallyframe.plans.staging import computed_once, stage
 
@@ -54,7 +55,7 @@ def fit_language_model(
 
     Each task adds up its own counts, and only languages times `BUCKETS` totals are fetched.
     """
-    letters = docs.sparkSession.sparkContext.broadcast(_letter_table())
+    letters = broadcast_model(docs.sparkSession, _letter_table())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
@@ -131,7 +132,7 @@ def _identified(
 
 
 def _mixture(spark: SparkSession, model: LanguageModel, penalty: float) -> Column:
-    shared = spark.sparkContext.broadcast((model, _letter_table()))
+    shared = broadcast_model(spark, (model, _letter_table()))
 
     @F.arrow_udf("array<struct<lang: string, share: double>>")
     def infer_languages(texts: pa.Array) -> pa.Array:

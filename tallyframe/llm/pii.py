@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.pii_examples import Example, planted_examples, sample_wording
 from tallyframe.llm.ragged import portions
 from tallyframe.llm.semi_crf import Candidates, Lesson, SemiCrf, fit_semi_crf
@@ -114,7 +115,7 @@ def with_personal_data(
     Each has `kind`, `start`, `end` and `by_pattern`. The model's spans are left out where they lie
     within a pattern's. Null and empty texts have none. Rows are read on their own, with no shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf(_SPANS)
     def find_personal_data(texts: pa.Array) -> pa.Array:

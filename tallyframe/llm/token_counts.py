@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.bpe import PORTION_BYTES, BytePairEncoder
 from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.ragged import portions
 
 
@@ -19,7 +20,7 @@ def with_token_counts(
 
     Null and empty texts have 0 tokens, and every row is counted on its own.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(tokenizer))
+    encoder = broadcast_model(docs.sparkSession, BytePairEncoder(tokenizer))
 
     @F.arrow_udf("bigint")
     def count_tokens(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,10 @@
 """Array merging gives the ids of the tokenizers library, and packing places each exactly once."""
 
 import json
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -11,6 +14,7 @@ import pytest
 
 from tallyframe.llm import queries
 from tallyframe.llm.bpe import BytePairEncoder
+from tallyframe.llm.models import WithCode
 from tallyframe.llm.packing import Piece, pack_documents, plan_steps, training_sequences
 from tallyframe.llm.token_counts import with_token_counts
 from tests.llm.corpora import (
@@ -51,6 +55,15 @@ def test_every_character_of_the_first_blocks(name):
     assert encoder.encode(arrow_texts(["", ""])).tolist() == [[], []]
 
 
+def test_a_broadcast_encoder_works_where_the_library_is_not_installed():
+    script = """import pickle, sys, pyarrow
+sys.modules["tallyframe"] = None
+print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(["Two words"])).tolist())"""
+    sent = pickle.dumps(WithCode(BytePairEncoder()))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=sent)
+    assert json.loads(printed) == library_ids(["Two words"])
+
+
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
     definition = json.loads(Path(tokenizer_path()).read_text(encoding="utf-8"))
     (tmp_path / "other.json").write_text(json.dumps({**definition, "normalizer": {"type": "NFKD"}}))
