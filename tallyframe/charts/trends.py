@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -165,46 +166,51 @@ def _best_lines(
             SETTLED: ~F.col("_has_fit"),
         }
     )
-    verdict, step = _verdict(), _newton_step()
-    state = points.settle(
-        state, measures, lambda tried: tried.withColumns(verdict).withColumns(step), MAX_PASSES
-    )
+    steps = [*_verdict(), *_newton_step()]
+
+    def update(tried: DataFrame) -> DataFrame:
+        return reduce(lambda rows, columns: rows.withColumns(columns), steps, tried)
+
+    state = points.settle(state, measures, update, MAX_PASSES)
     intercept = _best("level") - _best("tilt") * _best("centre")
     return state.withColumns(
         {"intercept": intercept, "slope": _best("tilt"), "loss": _best("value_0")}
     )
 
 
-def _verdict() -> dict[str, Column]:
+def _verdict() -> Iterator[dict[str, Column]]:
     """Take a tried line that lowers the loss and ease the damping; otherwise stiffen it."""
     # Near the optimum the gain is below rounding, and the gradient must decide instead.
     gradient = F.col("_slope_0") * F.col("_drop") + F.col("_slope_1") * F.col("_turn")
     gain, best = F.col("_gain"), _best("value_0")
     is_flatter = (gain < 1e-12 * best) & (F.abs(gradient) < gain / 2)
-    is_better = best.isNull() | (F.col("_value_0") < best) | is_flatter
-    taken = {
-        f"_best_{name}": F.when(is_better, F.col(f"_{name}")).otherwise(_best(name))
-        for name in _LINE + _SUMS
-    }
+    yield {"_is_better": best.isNull() | (F.col("_value_0") < best) | is_flatter}
+
+    def if_better(new: Column, old: Column) -> Column:
+        return F.when(F.col("_is_better"), new).otherwise(old)
+
+    taken = {f"_best_{name}": if_better(F.col(f"_{name}"), _best(name)) for name in _LINE + _SUMS}
     stiffer = F.greatest("_damping", F.lit(1e-6)) * 4
-    return {**taken, "_damping": F.when(is_better, F.col("_damping") / 10).otherwise(stiffer)}
+    yield {**taken, "_damping": if_better(F.col("_damping") / 10, stiffer)}
 
 
-def _newton_step() -> dict[str, Column]:
+def _newton_step() -> Iterator[dict[str, Column]]:
     """The line that one damped Newton step reaches from the best, and the gain that it promises."""
     weight, first, second = (
         _best(f"curvature_{power}") + F.col("_damping") * _best(f"stiffness_{power}")
         for power in range(3)
     )
-    shift = first / weight
-    spread = F.greatest(second - shift * first, 1e-15 * second)
-    drop, turn = _best("slope_0") / weight, (_best("slope_1") - shift * _best("slope_0")) / spread
-    gain = drop * drop * weight + turn * turn * spread
-    return {
+    spread = F.greatest(second - first / weight * first, 1e-15 * second)
+    yield {"_shift": first / weight, "_spread": spread, "_drop": _best("slope_0") / weight}
+
+    shift, drop = F.col("_shift"), F.col("_drop")
+    torque = _best("slope_1") - shift * _best("slope_0")
+    turn = torque / F.col("_spread")
+    gain = drop * _best("slope_0") + turn * torque
+    yield {
         "_centre": _best("centre") + shift,
         "_level": _best("level") + _best("tilt") * shift - drop,
         "_tilt": _best("tilt") - turn,
-        "_drop": drop,
         "_turn": turn,
         "_gain": gain,
         SETTLED: gain <= 1e-22 * (1 + _best("value_0")),

@@ -63,7 +63,7 @@ class Points:
             if done == max_passes:
                 raise RuntimeError(f"Some groups did not settle within {max_passes} passes")
             points = lookup(self.table, unsettled, self.keys, "inner")
-            updated = update(points.groupBy(*self.keys).agg(*aggregates)).drop(*measures)
+            updated = update(points.groupBy(*self.keys).agg(*aggregates)).select(*self.keys, *own)
             state = hold(state.where(SETTLED).unionByName(updated))
 
 
