@@ -25,6 +25,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 
 
+def decodable(text: ColumnOrName) -> Column:
+    """`or_empty` for text that Python reads: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words_of(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
-from tallyframe.llm.corpus import or_empty, unwrap_rows, wrap_rows
+from tallyframe.llm.corpus import decodable, unwrap_rows, wrap_rows
 from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.ragged import bounds_of, portions
 from tallyframe.plans.staging import computed_once, stage
@@ -70,7 +70,7 @@ def fit_language_model(
             columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
             yield pa.record_batch(columns, ["lang", "bucket", "count"])
 
-    labelled = docs.select(F.col(label).cast("string").alias("lang"), or_empty(text).alias("text"))
+    labelled = docs.select(F.col(label).cast("string").alias("lang"), decodable(text).alias("text"))
     partial = labelled.dropna().mapInArrow(count, "lang string, bucket bigint, count bigint")
     counts = stage(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
     if counts.select("lang").distinct().count() > MAX_LANGUAGES:
@@ -111,7 +111,7 @@ def keep_identified(
     Null and letterless texts go. A model without languages has no ground to reject any others.
     """
     if not model.languages:
-        return docs.where(or_empty(text).rlike(r"\p{L}"))
+        return docs.where(decodable(text).rlike(r"\p{L}"))
     is_wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     rows = _identified(docs, model, text, penalty)
     return unwrap_rows(rows.where(is_wanted & (F.col("score") >= min_score)))
@@ -120,7 +120,7 @@ def keep_identified(
 def _identified(
     docs: DataFrame, model: LanguageModel, text: ColumnOrName, penalty: float
 ) -> DataFrame:
-    rows = wrap_rows(docs, text=or_empty(text))
+    rows = wrap_rows(docs, text=decodable(text))
     rows = computed_once(rows, "languages", _mixture(docs.sparkSession, model, penalty))
     first = F.get("languages", 0)
     return rows.withColumns(

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.html_blocks import HEADINGS, PARAGRAPHS, Element, Run, parse_page
 
 # What surrounds an article: element names, and words in a class, id or role.
@@ -57,7 +57,7 @@ def main_text(page: ColumnOrName) -> Column:
     def extract_articles(pages: pa.Array) -> pa.Array:
         return pa.array([extract_article(page.as_py()) for page in pages], pa.string())
 
-    return extract_articles(or_empty(page))
+    return extract_articles(decodable(page))
 
 
 def extract_article(page: str) -> str:

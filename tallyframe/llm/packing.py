@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.bpe import PORTION_BYTES, BytePairEncoder
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.ragged import portions
 
@@ -73,7 +73,7 @@ def pack_documents(
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive, and a step must hold the longest of them")
     encoder = broadcast_model(docs.sparkSession, BytePairEncoder(tokenizer))
-    rows = docs.select(F.monotonically_increasing_id(), key, or_empty(text))
+    rows = docs.select(F.monotonically_increasing_id(), key, decodable(text))
     rows = rows.toDF("row_id", "key", "text")
     key_field = StructField(key, rows.schema["key"].dataType)
     schema = StructType([key_field, *StructType.fromDDL(PIECE_COLUMNS)])

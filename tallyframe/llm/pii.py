@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.pii_examples import Example, planted_examples, sample_wording
 from tallyframe.llm.ragged import portions
@@ -124,7 +124,7 @@ def with_personal_data(
             found += _spans(texts[part], shared.value)
         return pa.array(found, pa.list_(_SPAN))
 
-    return docs.withColumn("personal_data", find_personal_data(or_empty(text)))
+    return docs.withColumn("personal_data", find_personal_data(decodable(text)))
 
 
 def _spans(texts: pa.Array, model: EntityModel) -> list[list[tuple[str, int, int, bool]]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.span_features import ANCHOR, luhn_sum
 
 Example = tuple[str, list[tuple[str, int, int]]]
@@ -67,7 +67,7 @@ def sample_wording(docs: DataFrame, text: ColumnOrName, rows: int) -> list[str]:
 
     A threshold comes before the limit, so that the tasks together send only about that many.
     """
-    text = or_empty(text)
+    text = decodable(text)
     draw = F.pmod(F.xxhash64(text), F.lit(max(docs.count(), 1)))
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
     excerpts = docs.where(draw < rows).select(F.substring(text, start, EXCERPT_CHARS).alias("text"))

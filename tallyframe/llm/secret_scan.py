@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName, as_column
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.spans import Rule, covered_by, find_matches
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.staging import stage
@@ -94,7 +94,7 @@ def scan_secrets(
     """
     find = F.arrow_udf(_candidates, _CANDIDATES)
     scanned = docs.select(
-        F.col(key), as_column(repository), as_column(owner), find(or_empty(text))
+        F.col(key), as_column(repository), as_column(owner), find(decodable(text))
     ).toDF("key", "repository", "owner", "candidates")
     # Once written, these numbers no longer depend on which attempt of a task made them.
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))

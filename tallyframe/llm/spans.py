@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.columns import ColumnOrName, as_column, record
+from tallyframe.columns import ColumnOrName, record
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
         return pa.array(map(_redact, texts.tolist(), places.tolist()), pa.string())
 
     places = F.transform(spans, lambda s: record(start=s["start"], end=s["end"], kind=s["kind"]))
-    return redact(as_column(text), F.sort_array(places))
+    return redact(F.make_valid_utf8(text), F.sort_array(places))
 
 
 def _redact(text: str | None, spans: list[dict] | None) -> str | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.columns import ColumnOrName
 from tallyframe.llm.bpe import PORTION_BYTES, BytePairEncoder
-from tallyframe.llm.corpus import or_empty
+from tallyframe.llm.corpus import decodable
 from tallyframe.llm.models import broadcast_model
 from tallyframe.llm.ragged import portions
 
@@ -27,4 +27,4 @@ def with_token_counts(
         encoded = (encoder.value.encode(texts[part]) for part in portions(texts, PORTION_BYTES))
         return pa.concat_arrays([ids.value_lengths() for ids in encoded])
 
-    return docs.withColumn("n_tokens", count_tokens(or_empty(text)))
+    return docs.withColumn("n_tokens", count_tokens(decodable(text)))

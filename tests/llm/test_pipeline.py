@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyframe.llm import queries
 from tallyframe.plans.staging import stage
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -57,3 +59,13 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, name, apply):
     assert result.count() > 0
     assert name == "pack" or result.dtypes == docs.dtypes
     assert stage(apply(spark, stage(docs.limit(0)), "")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "query", [queries.document_lengths, queries.document_languages, queries.secrets_report]
+)
+def test_bytes_that_are_not_text_stop_no_job(spark, tmp_path, query):
+    # A made-up credential, with a byte corrupted on purpose.
+    broken = F.lit(b"caf\xe9 token=k8Zq2xPw").cast("string")
+    docs = documents(spark, ["x"] * 3, lang="aa").withColumn("text", broken)
+    assert len(query(spark, store(tmp_path, docs)).collect()) == 3
