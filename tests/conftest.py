@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
