@@ -34,8 +34,8 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs `a`, `b` that connect all values of `fingerprint` within `max_distance` of each other.
 
-    The values must be distinct. Verified matches leave their task as a spanning forest, so a dense
-    cluster gives about as many pairs as it has members. `cell_rows` affects only the balance.
+    The values must be distinct. Verified matches leave their task as a spanning forest, so even a
+    dense cell gives fewer pairs than it has rows. `cell_rows` affects only the balance.
     """
     if not (1 <= segments <= BITS and 0 <= max_distance < BITS):
         raise ValueError(f"segments must be 1 to {BITS}, and max_distance 0 to {BITS - 1}")

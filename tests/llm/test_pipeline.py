@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm import queries
+from tallyframe.llm.packing import training_sequences
 from tallyframe.plans.staging import stage
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -18,7 +19,7 @@ from tests.llm.corpora import (
     store,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import lose_every_other_map_output, rows_of
 
 
 def test_every_stage_takes_effect_and_the_tokens_come_back(spark, tmp_path):
@@ -69,3 +70,13 @@ def test_bytes_that_are_not_text_stop_no_job(spark, tmp_path, query):
     broken = F.lit(b"caf\xe9 token=k8Zq2xPw").cast("string")
     docs = documents(spark, ["x"] * 3, lang="aa").withColumn("text", broken)
     assert len(query(spark, store(tmp_path, docs)).collect()) == 3
+
+
+def test_chained_stages_give_the_same_sequences_after_shuffle_files_are_lost(spark):
+    docs = stage(documents(spark, [prose(seed % 200) for seed in range(600)]).repartition(6))
+    for apply in (corpus_pipeline.exact_dedup, corpus_pipeline.mix_sources, corpus_pipeline.pack):
+        docs = apply(spark, docs, "")
+    sequences = training_sequences(docs)
+    before = sorted(rows_of(sequences))
+    assert lose_every_other_map_output(spark) > 0
+    assert before and sorted(rows_of(sequences)) == before
