@@ -14,8 +14,13 @@ from tallyframe.operators.comparison import compare_groups
 from tallyframe.operators.outliers import sigma_clip
 from tallyframe.operators.windows import number_rows
 from tallyframe.plans import folds
-from tallyframe.plans.ordered import ordered
-from tallyframe.queries.inputs import RIDE_ORDER, money, rider_histories, unique_rides
+from tallyframe.queries.inputs import (
+    RIDE_ORDER,
+    money,
+    rider_histories,
+    riders_and_guests,
+    unique_rides,
+)
 from tallyframe.sources.tables import read_table
 
 MEASURES = ("distance_km", "duration_s", "fare", "rating", "top_speed")
@@ -105,7 +110,7 @@ def share_of_group(spark: SparkSession, data_dir: str) -> DataFrame:
     named = {"rider_total": "sum", "rider_mean": "mean", "share": "share", "z_score": "z_score"}
     shown = (F.when(not_null("rider_id"), F.col(name)).alias(name) for name in named)
     return (
-        ordered(rides, "ride_id", "rider_id", drop_copies=True)
+        riders_and_guests(rides, "ride_id")
         .transform(grouping.compare_with_group, "fare", **named)
         .select("ride_id", "rider_id", *shown)
     )

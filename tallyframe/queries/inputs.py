@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.columns import ColumnOrName, as_column
+from tallyframe.columns import ColumnOrName, Names, as_column
 from tallyframe.functions.missing import finite
 from tallyframe.plans.ordered import OrderedGroups, ordered
 from tallyframe.sources.tables import read_table
@@ -27,6 +27,12 @@ def rider_histories(rides: DataFrame) -> OrderedGroups:
     return ordered(rides, RIDE_ORDER, "rider_id", drop_copies=True)
 
 
+def riders_and_guests(rides: DataFrame, order_by: Names = RIDE_ORDER) -> OrderedGroups:
+    """Like `rider_histories`, with each guest's ride on its own, so guests form no hot group."""
+    marked = rides.withColumn("guest_ride", F.when(F.isnull("rider_id"), F.col("ride_id")))
+    return ordered(marked, order_by, ["rider_id", "guest_ride"], drop_copies=True)
+
+
 def sensor_series(spark: SparkSession, data_dir: str, *sensors: str) -> OrderedGroups:
     """Each vehicle's readings in time order, with the given sensors null unless finite."""
     readings = read_table(spark, data_dir, "telemetry", "vehicle_id", *READING_ORDER, *sensors)

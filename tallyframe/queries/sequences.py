@@ -22,6 +22,7 @@ from tallyframe.queries.inputs import (
     RIDE_ORDER,
     money,
     rider_histories,
+    riders_and_guests,
     sensor_series,
     unique_rides,
 )
@@ -98,7 +99,7 @@ def cumulative_by_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, fare totals and rating product along each rider's rides; null for guests."""
     rides = read_table(spark, data_dir, "rides", "rider_id", *RIDE_ORDER, "fare", "rating")
     histories = (
-        rider_histories(rides)
+        riders_and_guests(rides)
         .with_columns({"approval": F.when(F.col("rating").between(1, 5), F.col("rating") / 5)})
         .transform(
             windows.cumulative,

@@ -1,7 +1,7 @@
 """The hourly series behind a live line chart.
 
 A ledger in folders by start day lists the rides that are counted, each with the number of its
-commit. Entries of a commit that never happened are ignored, so the ledger needs no log of its own.
+batch. A batch that is run again ignores its own entries, so the ledger needs no commits.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tallyframe.functions import statistics
 from tallyframe.functions.dates import HOUR, date_of, floor_time, month_start
 from tallyframe.plans.staging import staged
 from tallyframe.sources.files import read_files
+from tallyframe.sources.folders import Folder
 from tallyframe.sources.store import Draft, Store
 from tallyframe.streaming.live import fold_into_store
 
@@ -36,7 +37,8 @@ def _add_rides(batch: DataFrame, draft: Draft) -> None:
         "revenue": F.sum("revenue").cast("decimal(20,2)"),
         "longest_s": F.max("longest_s"),
     }
-    with staged(not_yet_counted(batch, draft)) as rides:
+    ledger, number = draft.store.root / LEDGER, draft.state.progress["batch"]
+    with staged(not_yet_counted(batch, ledger, number)) as rides:
         hours = rides.fillna({"city": "unknown"}).groupBy(
             month_start("started_at").alias("month"),
             "city",
@@ -48,21 +50,20 @@ def _add_rides(batch: DataFrame, draft: Draft) -> None:
             F.max("duration_s").alias("longest_s"),
         )
         draft.merge("hours", changes, ["city", "hour_start"], "month", combine)
-        commit = F.lit(draft.state.number).cast("long").alias("commit")
-        entries = rides.select("ride_id", commit, date_of("started_at").alias("day"))
-        ledger = draft.store.root / LEDGER
+        entries = rides.select("ride_id", date_of("started_at").alias("day"))
+        entries = entries.withColumn("batch", F.lit(number).cast("long"))
         entries.hint("rebalance", "day").write.parquet(ledger.path, "append", partitionBy="day")
 
 
-def not_yet_counted(batch: DataFrame, draft: Draft) -> DataFrame:
-    """The batch's rides that are not in the ledger.
+def not_yet_counted(batch: DataFrame, ledger: Folder, number: int) -> DataFrame:
+    """The batch's rides that no batch before `number` has entered in the ledger.
 
     Copies share their start time, so only the days on which the batch's rides began are read.
     """
-    rides, ledger = batch.distinct(), draft.store.root / LEDGER
+    rides = batch.distinct()
     days = (f"day={day}" for (day,) in batch.select(date_of("started_at")).distinct().collect())
     folders = [f"{ledger.path}/{day}" for day in days if ledger.has(day)]
     if not folders:
         return rides
-    counted = read_files(batch.sparkSession, folders, "ride_id bigint, commit bigint")
-    return rides.join(counted.where(F.col("commit") < draft.state.number), "ride_id", "anti")
+    counted = read_files(batch.sparkSession, folders, "ride_id bigint, batch bigint")
+    return rides.join(counted.where(F.col("batch") < number), "ride_id", "anti")

@@ -19,6 +19,7 @@ from tests.support import (
     NAN,
     assert_rows,
     count_jobs,
+    lose_every_other_map_output,
     physical_plan,
     rows_of,
     settings,
@@ -165,19 +166,6 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(loads) < 75_000
 
 
-def lose_every_other_map_output(spark) -> int:
-    """Make Spark forget half of all shuffle files, as when an executor dies."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, here = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    shuffles, lost = tracker.shuffleStatuses().toList().iterator(), 0
-    while shuffles.hasNext():
-        status = shuffles.next()._2()
-        for task in range(0, len(status.mapStatuses()), 2):
-            status.removeMapOutput(task, here)
-            lost += 1
-    return lost
-
-
 def test_salted_and_sliced_work_survives_lost_shuffle_files(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         keys = spark.range(20_000).toDF("other")

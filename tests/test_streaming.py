@@ -20,6 +20,7 @@ from tallyframe.streaming.duration_histogram import (
     start_duration_histogram,
 )
 from tallyframe.streaming.hourly_summary import (
+    LEDGER,
     not_yet_counted,
     read_hourly_summary,
     start_hourly_summary,
@@ -89,8 +90,7 @@ def test_one_late_ride_reads_and_writes_little_of_a_long_history(spark, tmp_path
 
     rows = [(0, NOON), (500, NOON), (501, NOON - timedelta(days=110))]
     batch = table(spark, "ride_id bigint, started_at timestamp_ntz", rows)
-    with inbox.store.commit() as draft:
-        unseen = not_yet_counted(batch, draft)
+    unseen = not_yet_counted(batch, inbox.store.root / LEDGER, number=1)
     assert_rows(unseen, rows[1:])
     assert len(unseen.inputFiles()) == 2
 
