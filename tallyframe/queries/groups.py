@@ -202,7 +202,7 @@ def subtotals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         rides=("rides", "sum"),
         riders=("rider_id", "nunique"),
         revenue=money(statistics.total("fares")),
-    )
+    ).where("rides > 0")
 
 
 SUBTOTALS_CUBE_SQL = """

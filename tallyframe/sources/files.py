@@ -78,6 +78,7 @@ def parquet_totals(spark: SparkSession, uris: Sequence[str]) -> tuple[int, int]:
     rows = size = 0
     for uri in uris:
         file = input_file.fromPath(path_of(uri_of(uri)), spark._jsc.hadoopConfiguration())
-        with closing(reader.open(file)) as footer:
-            rows, size = rows + footer.getRecordCount(), size + file.getLength()
+        if file.getLength():
+            with closing(reader.open(file)) as footer:
+                rows, size = rows + footer.getRecordCount(), size + file.getLength()
     return rows, size

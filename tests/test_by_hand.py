@@ -414,6 +414,11 @@ def test_total_rows_appear_without_rides(run):
     assert_rows(run("approx_distinct"), [(name, "all", 0, 0) for name in schema_of("rides").names])
 
 
+def test_without_records_every_rule_is_reported_and_no_combination_occurs(run):
+    assert_rows(run("consistency_audit").drop("rule"), [(0, 0, None)] * 5)
+    assert_rows(run("subtotals_cube"), [])
+
+
 def test_reports_come_with_the_scan_itself(run):
     failures, dropped = Observation(), Observation()
     run(
