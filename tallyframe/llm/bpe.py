@@ -25,7 +25,7 @@ from tallyframe.llm.ragged import bounds_of, flat_bytes, run_starts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Text encoded in one go. More of it repeats more words, and takes more memory.
-PORTION_BYTES = 6 * 2**20
+PORTION_BYTES = 3 * 2**20
 
 # The two supported ways to split text: one drops white space, the other keeps it before a word.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
