@@ -16,6 +16,7 @@ BLOCKS = PARAGRAPHS | set(
     form header hgroup hr main menu nav ol section table tbody td tfoot th thead tr ul""".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+MENUS = {"header", "menu", "nav"}
 NOT_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe"}
 CLOSED_BY_START_OF = {
     "li": {"li"},
@@ -39,13 +40,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`block` is the nearest block element, which may be this one."""
+    """`block` is the nearest block element, which may be this one. Not all have an end tag."""
 
     tag: str
     attributes: str
     parent: Element | None
     block: Element | None = None
     in_link: bool = False
+    has_end_tag: bool = False
 
 
 Run = tuple[Element, str]
@@ -57,12 +59,13 @@ def parse_page(page: str) -> tuple[list[Element], list[list[Run]]]:
     root.block = root
     elements, blocks, current, open_tags = [root], [[]], root, Counter()
 
-    def close(tag: str) -> None:
+    def close(tag: str, is_end: bool = False) -> None:
         nonlocal current
         while open_tags[tag]:
             closed, current = current, current.parent
             open_tags[closed.tag] -= 1
             if closed.tag == tag:
+                closed.has_end_tag = is_end
                 return
 
     is_after_break = False
@@ -79,7 +82,7 @@ def parse_page(page: str) -> tuple[list[Element], list[list[Run]]]:
         elif is_end:
             # A stray end of an inline element must not close the block around it.
             if tag in BLOCKS or current is not current.block:
-                close(tag)
+                close(tag, is_end=True)
         elif tag:
             while tag in CLOSED_BY_START_OF.get(current.block.tag, ()):
                 close(current.block.tag)
@@ -89,9 +92,21 @@ def parse_page(page: str) -> tuple[list[Element], list[list[Run]]]:
                 current.block = current if tag in BLOCKS else current.parent.block
                 elements.append(current)
                 open_tags[tag] += 1
+    _end_open_menus(elements)
     return elements, blocks
 
 
+def _end_open_menus(elements: list[Element]) -> None:
+    """A menu or header that was never closed ends where the article begins."""
+    outside = {}
+    for element in elements[1:]:
+        if element.tag in ("article", "main"):
+            element.parent = outside.get(element.parent, element.parent)
+        is_list = element.parent in outside and element.tag in ("ul", "ol", "li")
+        if not element.has_end_tag and (element.tag in MENUS or is_list):
+            outside[element] = outside.get(element.parent, element.parent)
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of text with the tag after it: whether it is an end, its name, attributes."""
     at = 0

@@ -21,7 +21,10 @@ from tallyframe.llm.corpus import decodable
 from tallyframe.llm.html_blocks import HEADINGS, PARAGRAPHS, Element, Run, parse_page
 
 # What surrounds an article: element names, and words in a class, id or role.
-FURNITURE_TAGS = set("nav menu header footer aside dialog button select template svg".split())
+FURNITURE_TAGS = set(
+    """aside audio button canvas dialog footer header menu nav object select svg template
+    video""".split()
+)
 FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
@@ -36,13 +39,20 @@ FURNITURE_HEADING = re.compile(
 )
 # Names that promise an article.
 CONTENT_WORDS = set("article content entry main post story".split())
+# Names of the frame around a page, and the furniture that they mention, as in "page-sidebar-left".
+FRAME_WORDS = set("container content layout main page site wrap wrapper".split())
+LAYOUT_WORDS = set("ad ads banner footer header menu nav navbar side sidebar".split())
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 PROSE_LINKS, MENU_LINKS = 0.25, 0.5
+PROSE_LENGTH = 80
 
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as "has-sidebar" and "comments-open" do not say what the element itself is.
+_REMARK = re.compile(r"\b(?:(?:has|with|no|tag|category)-\S+|comments-(?:open|enabled)\b)")
+_HIDING_STYLE = re.compile(r"(?i)(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 
 
 def main_text(page: ColumnOrName) -> Column:
@@ -63,7 +73,10 @@ def main_text(page: ColumnOrName) -> Column:
 def extract_article(page: str) -> str:
     elements, runs_by_block = parse_page(page)
     names = {element: _names(element) for element in elements}
-    furniture = _furniture(elements, names, _announced(runs_by_block))
+    announced, wrappers = _announced(runs_by_block), _wrappers(elements, names)
+    furniture = _furniture(elements, names, announced, wrappers)
+    if not wrappers and furniture.issuperset(prose := _prose(runs_by_block)):
+        furniture = _furniture(elements, names, announced, _frames(elements, names, prose))
 
     blocks, size, linked = [], Counter(), Counter()
     for runs in runs_by_block:
@@ -135,7 +148,8 @@ def _best_with_siblings(
         if is_sequel or (score >= enough and (is_alike or not is_complete)):
             candidates.add(element)
     for block, text in () if is_complete else blocks:
-        if block.tag in HEADINGS or (block.tag == "p" and (len(text) > 80 or text[-1] in ".!?")):
+        is_prose = block.tag == "p" and (len(text) > PROSE_LENGTH or text[-1] in ".!?")
+        if is_prose or block.tag in HEADINGS:
             candidates.add(block)
         # Directly in the body, a boxed headline is more likely the name of the site.
         if block.tag == "h1" and best.parent and best.parent.tag not in ("", "body"):
@@ -157,19 +171,57 @@ def _announced(runs_by_block: list[list[Run]]) -> set[Element]:
     return found
 
 
+def _wrappers(elements: list[Element], names: dict[Element, set[str]]) -> set[Element]:
+    """What the page marks as its main part or its headline, and the elements around that."""
+    found = set()
+    for element in reversed(elements):
+        is_headline = element.tag == "h1" and names[element.parent] & CONTENT_WORDS
+        if is_headline or element.tag == "main" or "<main>" in names[element] or element in found:
+            found |= {element, element.parent}
+    return found
+
+
+def _prose(runs_by_block: list[list[Run]]) -> list[Element]:
+    """The element of each block that has more than a line of text outside its links."""
+    return [
+        runs[0][0].block
+        for runs in runs_by_block
+        if sum(len(text.strip()) for element, text in runs if not element.in_link) > PROSE_LENGTH
+    ]
+
+
+def _frames(
+    elements: list[Element], names: dict[Element, set[str]], prose: list[Element]
+) -> set[Element]:
+    """The forms and layout elements, outside any article, that hold most of several paragraphs."""
+    held = Counter(prose)
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+    # All that hold more than half lie inside one another.
+    holders = (element for element in elements if held[element] > max(len(prose) / 2, 1))
+    return {
+        element
+        for element in takewhile(lambda holder: holder.tag != "article", holders)
+        if element.tag == "form" or names[element] & FRAME_WORDS
+        if names[element] & FURNITURE_WORDS <= LAYOUT_WORDS
+    }
+
+
 def _furniture(
-    elements: list[Element], names: dict[Element, set[str]], announced: set[Element]
+    elements: list[Element],
+    names: dict[Element, set[str]],
+    announced: set[Element],
+    wrappers: set[Element],
 ) -> set[Element]:
     """The elements that surround an article, with all that is inside them.
 
-    A form, or an element that is only named like furniture, is spared if it wraps the main part.
-    So are the headings in an article's own header.
+    A form, or an element that is only named like furniture, is spared if it is one of the
+    `wrappers` or holds the body. So are the headings in an article's own header.
     """
-    wrappers = set()
+    bodies = set()
     for element in reversed(elements):
-        is_headline = element.tag == "h1" and names[element.parent] & CONTENT_WORDS
-        if is_headline or element.tag in ("", "body", "main") or element in wrappers:
-            wrappers |= {element, element.parent}
+        if element.tag in ("", "body") or element in bodies:
+            bodies |= {element, element.parent}
     found, in_article, own_headers = set(), set(), set()
     for element in elements:
         parent = element.parent
@@ -180,24 +232,26 @@ def _furniture(
         is_inside = parent in found and not (parent in own_headers and element.tag in HEADINGS)
         is_named = element.tag == "form" or element in announced or names[element] & FURNITURE_WORDS
         is_certain = element.tag in FURNITURE_TAGS or "<hidden>" in names[element]
-        if is_inside or is_certain or (is_named and element not in wrappers):
+        is_spared = element in wrappers or element in bodies
+        if is_inside or is_certain or (is_named and not is_spared):
             found.add(element)
     return found
 
 
 def _names(element: Element) -> set[str]:
-    """The tag, the words of class, id and role, and `<hidden>` if the element is not shown."""
+    """The tag, the words of class, id and role, and the marks `<hidden>` and `<main>`."""
     names = {element.tag}
     # In code and tables, classes such as "comment" and "header" only choose a style.
     if element.block.tag in ("pre", "thead", "tr", "th"):
         return names
     for name, value in _ATTRIBUTE.findall(element.attributes):
-        name = name.lower()
+        name, value = name.lower(), value.strip("\"'")
+        if (name, value) in (("role", "main"), ("itemprop", "articleBody")):
+            names.add("<main>")
         if name in ("class", "role") or (name == "id" and element.tag not in HEADINGS):
-            # Names such as "has-sidebar" and "tag-social" do not say what the element itself is.
-            value = re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", value)
+            value = _REMARK.sub("", value)
             names.update(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", value)))
-        elif name == "hidden" or (name == "style" and re.search(r"display:\s*none", value)):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             names.add("<hidden>")
     return names
 

@@ -39,6 +39,17 @@ LAYOUTS = {
     "sections": f"""<article><h1>Flood</h1><section><p>{FIRST}</section>
         <section><p>{SECOND}</section>""",
     "line breaks": f"<div>Menu</div><div>Flood<br><br>{FIRST}<br> <br>{SECOND}</div>",
+    "frame named after its sidebar": f"""<nav>{LINKS}</nav><div class="layout sidebar-left">
+        <div>{STORY}</div><div class=sidebar><p>About us</div></div><footer>Contact</footer>""",
+    "unmarked story in a form": f"<form id=postback><div>{STORY}</div></form>",
+    "main by its role": f"""<div class=sidebar-right><div role="main"><div>{STORY}</div></div>
+        </div><div><p>{FIRST}</div>""",
+    "open for comments": f"""<article class="post comments-open"><header><h1>Flood</h1></header>
+        <p>{FIRST}<p>{SECOND}</article>""",
+    "menu left open": f"<body><header><nav><ul>{LINKS}<article>{STORY}</article></body>",
+    "teaser in a menu": f"<nav><article>{CHATTER}</article></nav><div>{STORY}</div>",
+    "not shown": f"""<article style="backface-visibility: hidden">{STORY}<video>No player</video>
+        <p style="DISPLAY: NONE">no<p style="color: red; visibility: hidden">no</article>""",
     "cut off": f"<HTML><HEAD><TITLE>Site</TITLE><BODY><DIV>{STORY}<a href='/x",
 }
 
@@ -48,6 +59,17 @@ def test_the_story_is_found_in_any_layout(layout):
     assert extract_article(LAYOUTS[layout]) == f"Flood\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "box", ["div class=sidebar", "div class=comments-wrapper", "form id=newsletter", "aside"]
+)
+def test_furniture_is_no_article_even_if_there_is_no_other(box):
+    assert extract_article(f"<nav>{LINKS}</nav><{box}><div><p>{FIRST}<p>{SECOND}</div>") == ""
+
+
+def test_a_wordy_form_stays_out_of_a_short_article():
+    assert extract_article(f"<article><p>Brief.<form><p>{FIRST}<p>{SECOND}</form>") == "Brief."
+
+
 def test_text_within_the_article_is_decoded_and_complete():
     page = """<article><p title="a > b"> Fish &amp;amp; <b>chi</b>ps&nbsp;&#x1F642;\n for<br>1 < 2
         <ul><li>one<li>two</ul><blockquote>said</blockquote>loose<p><a href=/>See this</a></p>
@@ -69,6 +91,7 @@ def test_commas_win_links_lose_and_a_tie_goes_to_the_first():
 def test_hostile_markup_takes_linear_time():
     assert extract_article("<div>" * 50_000 + "deep") == "deep"
     assert extract_article("<p>x" * 30_000).count("x") == 30_000
+    assert extract_article("<nav>" * 20_000 + "<main>x</main>" * 20_000).count("x") == 20_000
     assert extract_article(f"<p>&#{'9' * 5000};") == "\ufffd"
     for unit in ("<a ", "<!--", '<a b="', "</b>", "<![", "<script>", "<i =' "):
         assert extract_article(unit * 50_000) == ""
