@@ -3,6 +3,9 @@
 Texts are cut into words, and each distinct word into pre-tokens. The distinct pre-tokens lie end to
 end in one array of symbols. In every pass, each of them merges its own lowest-ranked pair, all in
 the same few array operations. The symbols that survive are the tokens.
+
+A sequence needs a pass for each rank in it. Pre-tokens are therefore first parted between bytes
+that no merge joins, which changes no token and spares a very long word thousands of passes.
 """
 
 from __future__ import annotations
@@ -64,6 +67,9 @@ class BytePairEncoder:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.int64)
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int32)
+        self._joinable = np.zeros((256, 256), bool)
+        for a, b in merges:
+            self._joinable[self._letter_bytes[ord(a[-1])], self._letter_bytes[ord(b[0])]] = True
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = "|".join(map(re.escape, longest_first)) or r"[^\s\S]"
@@ -107,10 +113,14 @@ class BytePairEncoder:
 
     def _merge(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The surviving symbols of all pre-tokens end to end, and how many each one has."""
-        count, last = len(bounds) - 1, bounds[1:] - 1
+        last = bounds[1:] - 1
         symbols = self._inner_ids[data]
         symbols[last] = self._final_ids[data[last]]
-        owners = np.repeat(np.arange(count, dtype=np.int32), np.diff(bounds))
+        opens = np.ones(len(data) + 1, bool)
+        opens[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        opens[bounds] = True
+        sequences = np.cumsum(opens, dtype=np.int32)
+        owners = sequences[:-1]
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         settled = [(symbols[:0], owners[:0])]
         while len(symbols):
@@ -130,7 +140,8 @@ class BytePairEncoder:
             touched = np.concatenate([merged, merged[merged > 0] - 1])
             ranks[touched] = self._ranks(symbols, owners, touched)
         symbols, owners = map(np.concatenate, zip(*settled))
-        return symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=count)
+        order = np.argsort(owners, kind="stable")
+        return symbols[order], np.diff(np.searchsorted(owners[order], sequences[bounds]))
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of the given positions."""

@@ -3,6 +3,7 @@
 import json
 import pickle
 import random
+import string
 import subprocess
 import sys
 import zlib
@@ -16,6 +17,7 @@ from tallyframe.llm import queries
 from tallyframe.llm.bpe import BytePairEncoder
 from tallyframe.llm.models import WithCode
 from tallyframe.llm.packing import Piece, pack_documents, plan_steps, training_sequences
+from tallyframe.llm.ragged import run_starts
 from tallyframe.llm.token_counts import with_token_counts
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -55,6 +57,21 @@ def test_every_character_of_the_first_blocks(name):
     assert encoder.encode(arrow_texts(["", ""])).tolist() == [[], []]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_very_long_word_is_not_passed_over_once_per_rank(name, monkeypatch):
+    passed_over = []
+
+    def counted_starts(owners):
+        passed_over.append(len(owners))
+        return run_starts(owners)
+
+    monkeypatch.setattr("tallyframe.llm.bpe.run_starts", counted_starts)
+    word = "".join(random.Random(5).choices(string.ascii_lowercase, k=300_000))
+    found = BytePairEncoder(tokenizer_path(name)).encode(arrow_texts([word])).tolist()
+    assert found == library_ids([word], name)
+    assert sum(passed_over) < 100 * len(word)
+
+
 def test_a_broadcast_encoder_works_where_the_library_is_not_installed():
     script = """import pickle, sys, pyarrow
 sys.modules["tallyframe"] = None
