@@ -77,12 +77,8 @@ def robust_trend(frame: DataFrame, x: str, y: str, threshold: float, by: Names =
         return Loss(pull * (miss - pull / 2), pull, (size <= threshold).cast("double"), stiffness)
 
     points = Points.of(scatter_points(frame, x, y, by), by, ["_x", "_y"])
-    n = F.sum("_count")
     start = points.summarise(
-        n=n,
-        _centre=weighted_sum(F.col("_x")) / n,
-        _level=weighted_sum(F.col("_y")) / n,
-        _has_fit=statistics.varies("_x"),
+        n=F.sum("_count"), _has_fit=statistics.varies("_x"), **_least_squares_start()
     )
     fits = _best_lines(points, start, huber).where(not_null("slope"))
     return fits.select(*as_names(by), "n", "intercept", "slope", F.col("loss").alias("mean_loss"))
@@ -112,6 +108,7 @@ def logistic_trend(frame: DataFrame, x: str, outcome: str, by: Names = ()) -> Da
         n_true=n_true,
         _centre=weighted_sum(F.col("_x")) / n,
         _level=F.ln(ratio(n_true, n - n_true)),
+        _tilt=F.lit(0.0),
         _has_fit=overlap.eqNullSafe(True),
     )
     fits = _best_lines(points, start, log_loss).withColumnRenamed("loss", "log_loss")
@@ -141,13 +138,22 @@ class Loss(NamedTuple):
     stiffness: Column
 
 
+def _least_squares_start() -> dict[str, Column]:
+    """Aggregates of points: their least-squares line, or a flat one where plain sums cancel."""
+    x, y = F.col("_x"), F.col("_y")
+    centre, level, xx, xy = (weighted_sum(term) / F.sum("_count") for term in (x, y, x * x, x * y))
+    spread = xx - centre * centre
+    tilt = F.when(spread > 1e-9 * xx, (xy - centre * level) / spread).otherwise(0.0)
+    return {"_centre": centre, "_level": level, "_tilt": F.nanvl(tilt, F.lit(0.0))}
+
+
 def _best_lines(
     points: Points, start: DataFrame, loss: Callable[[Column, Column], Loss]
 ) -> DataFrame:
     """Add the `intercept`, `slope` and mean `loss` of each group's best line, if it `_has_fit`.
 
     The state holds the best line so far with its nine sums, and the line to try next. The search
-    starts from the flat line at `_level`.
+    starts from the line that `start` gives as `_centre`, `_level` and `_tilt`.
     """
     offset = F.col("_x") - F.col("_centre")
     at = loss(F.col("_level") + F.col("_tilt") * offset, F.col("_y"))._asdict()
@@ -161,7 +167,6 @@ def _best_lines(
     state = start.withColumns(
         {
             **dict.fromkeys(unknown, F.lit(None).cast("double")),
-            "_tilt": F.lit(0.0),
             "_damping": F.lit(1.0),
             SETTLED: ~F.col("_has_fit"),
         }

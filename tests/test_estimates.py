@@ -195,6 +195,13 @@ def test_robust_line_on_special_groups(spark, any_group_size):
     assert_rows(found, [("exact", 2.0), ("pulled", 5.0)], rel=1e-6)
 
 
+def test_points_without_outliers_settle_the_robust_line_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(trends, "MAX_PASSES", 1)
+    rows = [(x, 3 + 40 * x + miss) for x in range(9) for miss in (-1, 1)]
+    frame = table(spark, "x int, y int", rows)
+    assert_rows(trends.robust_trend(frame, "x", "y", 2.0), [(18, 3.0, 40.0, 0.5)])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_the_logistic_fit_has_no_gradient_left(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
