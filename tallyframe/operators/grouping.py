subtotals_cube: count riders without copying them per subtotal

Symptom: subtotals_cube spilled to disk on large ride tables and shuffled over six times what it read.
Evidence: the distinct count copied each rider's cells eight times into one hash table; on 2.5 million rides that stage turned 1.9 million rows into 8.0 million, wrote 236 MB and held 138 MB in a task.
Fix: deal the rows per rider and cell by rider, over partitions that grow with the input, mark each rider's first row in every subtotal, and give the cube one summed row per cell.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1105 -> 371 s, shuffle 3.03 -> 1.76 GB, spill 1.48 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 4382 -> 1318 s, shuffle 19.61 -> 10.80 GB, spill 9.43 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 1476 -> 436 MB; with hot keys, at 1 GB of input CPU 703 -> 378 s, shuffle 2.74 -> 1.62 GB, spill 1.28 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations, compress, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.columns import Names, aliased, as_names, choose, not_null
@@ -83,6 +83,31 @@ def subtotals(
     return result.select(*keys, *named)
 
 
+def mark_first_appearances(
+    frame: DataFrame, column: str, dimensions: Names
+) -> tuple[DataFrame, list[str]]:
+    """Add a 0/1 column per subset of the dimensions, and name them in the order of `totalled`.
+
+    In each group of a subset, one row per known value of `column` has a 1. The marks therefore add
+    up to the group's number of distinct values, and may be summed ahead of `subtotals`. A value's
+    rows meet in one task, so reduce `frame` to one row per value and cell first.
+    """
+    dimensions = as_names(dimensions)
+    is_known = known(frame, column).isNotNull()
+    # One sort serves every subset that its order starts with.
+    rotations = [dimensions[at:] + dimensions[:at] for at in range(len(dimensions))]
+    changes, marks = {}, {}
+    for totalled, keeps in enumerate(product((True, False), repeat=len(dimensions))):
+        kept = list(compress(dimensions, keeps))
+        order = tuple(next((r for r in rotations if set(r[: len(kept)]) == set(kept)), kept))
+        if order not in changes:
+            changes[order] = f"_change_{totalled}"
+            frame = frame.withColumn(changes[order], _first_change(column, order))
+        is_first = is_known & (F.col(changes[order]) <= len(kept))
+        marks[f"_first_{totalled}"] = F.when(is_first, 1).otherwise(0)
+    return frame.withColumns(marks).drop(*changes.values()), list(marks)
+
+
 def keep_groups(frame: DataFrame, by: Names, condition: Column) -> DataFrame:
     """All rows of the groups that meet an aggregate `condition`. A null key forms no group."""
     by = as_names(by)
@@ -122,6 +147,16 @@ def compare_with_group(groups: OrderedGroups, column: str, /, **into: str) -> Or
     )
 
 
+def _first_change(column: str, order: Sequence[str]) -> Column:
+    """The first place in `order`, from 1, at which a row differs from its value's previous row.
+
+    It is 0 on the first row of a value of `column`, and null if nothing differs.
+    """
+    window = Window.partitionBy(column).orderBy(*order)
+    differs = (~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in (column, *order))
+    return F.coalesce(*(F.when(changed, place) for place, changed in enumerate(differs)))
+
+
 def _resolve(
     frame: DataFrame, named: Mapping[str, Aggregate]
 ) -> tuple[list[Column], dict[str, dict[str, float]]]:

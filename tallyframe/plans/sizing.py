@@ -22,6 +22,8 @@ MIN_SPLIT_SUMMARY_ROWS = 200_000
 MAX_SLICES = 65_536
 # A group has a sketch per reading task. One task merges at most this many of them.
 MAX_SKETCHES = 8192
+# Rows take ten times their size in Parquet, or more, once a task sorts or hashes them.
+STORED_BYTES_PER_TASK = 8 * 2**20
 # Several slices per task even out the chance collisions of hash partitioning.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
@@ -49,6 +51,16 @@ def estimated_tasks(frame: DataFrame) -> int:
     return estimated_bytes(frame) // settings.filesMaxPartitionBytes() + 1
 
 
+def partitions_to_hold(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if a task could not hold its share.
+
+    Pass it to `repartition`: left to itself, Spark merges partitions by their compressed size,
+    which gives a task millions of narrow rows. `frame` should come from files, without a join.
+    """
+    needed = math.ceil(estimated_bytes(frame) / STORED_BYTES_PER_TASK)
+    return max(shuffle_partitions(frame.sparkSession), needed)
+
+
 def estimated_rows(frame: DataFrame) -> int:
     """Enough of a row count to choose slices by: that of the files, if `frame` only scans them.
 

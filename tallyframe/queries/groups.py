@@ -14,6 +14,8 @@ from tallyframe.operators.comparison import compare_groups
 from tallyframe.operators.outliers import sigma_clip
 from tallyframe.operators.windows import number_rows
 from tallyframe.plans import folds
+from tallyframe.plans.sizing import partitions_to_hold
+from tallyframe.plans.staging import stage
 from tallyframe.queries.inputs import (
     RIDE_ORDER,
     money,
@@ -190,19 +192,25 @@ def subtotals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, different riders and revenue by city, kind and month, with every subtotal."""
     dimensions = ["city", "vehicle_kind", "start_month"]
     rides = unique_rides(spark, data_dir, "rider_id", "city", "vehicle_kind", "started_at", "fare")
-    # The cube copies its input eight times, so it is given one row per rider and cell.
+    # With one row per rider and cell, even the busiest account is a small group.
     per_rider = (
         rides.withColumn("start_month", month_start("started_at"))
         .groupBy(*dimensions, "rider_id")
         .agg(F.count("*").alias("rides"), F.sum("fare").alias("fares"))
     )
-    return grouping.subtotals(
-        per_rider,
+    by_rider = per_rider.repartition(partitions_to_hold(per_rider), "rider_id")
+    marked, marks = grouping.mark_first_appearances(by_rider, "rider_id", dimensions)
+    # The cube copies its input eight times, so it is given one row per cell.
+    sums = (F.sum(name).alias(name) for name in ("rides", "fares", *marks))
+    cube = grouping.subtotals(
+        stage(marked.groupBy(*dimensions).agg(*sums)),
         dimensions,
         rides=("rides", "sum"),
-        riders=("rider_id", "nunique"),
         revenue=money(statistics.total("fares")),
+        **{mark: (mark, "sum") for mark in marks},
     ).where("rides > 0")
+    riders = F.get(F.array(*marks), "totalled").alias("riders")
+    return cube.select("totalled", *dimensions, "rides", riders, "revenue")
 
 
 SUBTOTALS_CUBE_SQL = """

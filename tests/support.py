@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,22 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return counts
 
 
+def frames_computed_by(query) -> list[DataFrame]:
+    """The frames that calling `query` writes on its way, and then its result, all collected."""
+    save = DataFrameWriter.save
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=save) as saved:
+        result = query()
+    frames = [*(call.args[0]._df for call in saved.call_args_list), result]
+    for frame in frames:
+        frame.collect()
+    return frames
+
+
+def rows_shuffled_by(query) -> int:
+    """The rows that all shuffles of `query` write, those for its staged tables included."""
+    return sum(sum(shuffled_rows(frame)) for frame in frames_computed_by(query))
+
+
 def count_jobs(spark, action) -> int:
     """The number of Spark jobs that calling `action` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

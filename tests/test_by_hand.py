@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from tallyframe.catalog import runnables
 from tallyframe.sources.tables import schema_of
 from tests.odd_tables import write_tables
-from tests.support import INF, NAN, assert_rows
+from tests.support import INF, NAN, assert_rows, rows_shuffled_by
 
 MONDAY = datetime(2024, 1, 1)
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in (1, 2, 3, 4))
@@ -133,6 +133,27 @@ def test_subtotals_tell_a_null_value_from_a_total(run):
     assert_rows(found, expected)
 
 
+def test_subtotals_count_a_copy_once_and_a_guest_as_no_rider(run):
+    rides = dict(
+        ride_id=[1, 1, 2, 3, 4, 5],
+        rider_id=[1, 1, 1, 1, 2, None],
+        city=[None, None, "", "", "", "a"],
+        vehicle_kind=[None, None, "k", None, "k", "g"],
+        started_at=days(0, 0, 0, 40, 40, 70),
+    )
+    found = run("subtotals_cube", rides=rides).where("totalled IN (3, 5, 6, 7)")
+    cities = [(3, None, None, None, 1, 1), (3, "", None, None, 3, 2), (3, "a", None, None, 1, 0)]
+    kinds = [(5, None, None, None, 2, 1), (5, None, "k", None, 2, 2), (5, None, "g", None, 1, 0)]
+    months = [(6, None, None, JAN, 2, 1), (6, None, None, FEB, 2, 2), (6, None, None, MAR, 1, 0)]
+    expected = [*cities, *kinds, *months, (7, None, None, None, 5, 2)]
+    assert_rows(found, [(*row, 0) for row in expected])
+
+
+def test_riders_are_not_shuffled_once_per_subtotal(run):
+    rides = dict(rider_id=list(range(500)), city=["a", "b"] * 250, vehicle_kind="k")
+    assert rows_shuffled_by(lambda: run("subtotals_cube", rides=rides)) < 4 * 500
+
+
 def test_set_operations_with_and_without_copies(run):
     rides = dict(station_id=[1, 1, 1, 2, 1], started_at=days(0, 0, 0, 0, 200))
     both = {"union_all": 4, "intersect_all": 1, "except_all": 2, "union": 1, "intersect": 1}

@@ -1,5 +1,6 @@
 """Table operators on hand-worked rows, and against pandas."""
 
+import random
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -11,7 +12,7 @@ from tallyframe.operators import combining, filling, inspection, reshaping, sele
 from tallyframe.operators.binning import fit_bins
 from tallyframe.operators.correlation import pearson, spearman
 from tallyframe.operators.duplicates import drop_duplicates, mark_duplicates
-from tallyframe.operators.grouping import group_aggregate, subtotals
+from tallyframe.operators.grouping import group_aggregate, mark_first_appearances, subtotals
 from tallyframe.operators.levels import MAX_LEVELS_SETTING, levels_of, with_indicators
 from tallyframe.operators.quantiles import quantiles
 from tallyframe.operators.resampling import date_range, resample
@@ -236,6 +237,19 @@ def test_quantiles_in_subtotals_and_resampling_agree_with_pandas(sales):
     )
 
 
+@pytest.mark.parametrize("dimensions", [["a"], ["a", "b", "c"], ["a", "b", "c", "d"]])
+def test_first_appearances_add_up_to_the_distinct_count_of_every_subtotal(spark, dimensions):
+    pick, numbers = random.Random(5).choice, [None, NAN, -0.0, 0.0, 1.0]
+    choices = [[None, "", "x"], numbers, [None, 1], [1, 2], [*numbers, *map(float, range(2, 20))]]
+    rows = [tuple(map(pick, choices)) for _ in range(300)]
+    frame = table(spark, "a string, b double, c int, d int, v double", rows)
+    marked, marks = mark_first_appearances(frame, "v", dimensions)
+    sums = subtotals(marked, dimensions, **{mark: (mark, "sum") for mark in marks})
+    found = sums.select("totalled", *dimensions, F.get(F.array(*marks), "totalled"))
+    assert_rows(found, subtotals(frame, dimensions, n=("v", "nunique")))
+    assert physical_plan(marked).count("Exchange") == 1
+
+
 def test_indicators_of_found_levels_agree_with_pandas(spark, sales):
     expected = pd.get_dummies(sales.toPandas()[["v", "item"]], dtype=int)
     found = with_indicators(sales.select("v", "item"), "item").drop("item")
