@@ -14,8 +14,10 @@ from tallyframe.jobs.publishing import output_at
 from tallyframe.operators.combining import stack
 from tallyframe.operators.windows import compare_rows
 from tallyframe.plans import folds
+from tallyframe.plans.copies import Copies
 from tallyframe.plans.joins import lookup
 from tallyframe.plans.ordered import ordered
+from tallyframe.plans.sizing import partitions_to_hold
 from tallyframe.queries.inputs import READING_ORDER, RIDE_ORDER, ride_end
 from tallyframe.sources.output import Output
 from tallyframe.sources.tables import read_checked
@@ -25,10 +27,11 @@ def consistency_audit(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish how many records break each of five rules, and their ids for review."""
     names = ("rides", "riders", "stations", "reviews", "telemetry")
     rides, riders, stations, reviews, telemetry = (read_checked(spark, data_dir, n) for n in names)
+    copies = Copies.in_table(rides, "ride_id")
     rules = {
-        "ride_before_signup": _ride_before_signup(rides, riders),
-        "station_city": _station_city(rides, stations),
-        "review_before_end": _review_before_end(reviews, rides),
+        "ride_before_signup": _ride_before_signup(rides, riders, copies),
+        "station_city": _station_city(rides, stations, copies),
+        "review_before_end": _review_before_end(reviews, rides, copies),
         "vehicle_overlap": _vehicle_overlap(rides),
         "odometer_falls": _odometer_falls(telemetry),
     }
@@ -65,28 +68,33 @@ def _verdicts(rows: DataFrame, key: str, fails: Column) -> DataFrame:
     return rows.select(F.col(key).alias("record_id"), fails.alias("fails"))
 
 
-def _ride_before_signup(rides: DataFrame, riders: DataFrame) -> DataFrame:
-    signed = lookup(rides, riders.select("rider_id", "signed_up"), "rider_id", "inner")
-    return _verdicts(signed, "ride_id", date_of("started_at") < F.col("signed_up")).distinct()
+def _ride_before_signup(rides: DataFrame, riders: DataFrame, copies: Copies) -> DataFrame:
+    signups = riders.select("rider_id", "signed_up")
+    signed = lookup(rides, signups, "rider_id", "inner", partitions=copies.partitions)
+    verdicts = _verdicts(signed, "ride_id", date_of("started_at") < F.col("signed_up"))
+    return copies.drop(verdicts, "record_id")
 
 
-def _station_city(rides: DataFrame, stations: DataFrame) -> DataFrame:
+def _station_city(rides: DataFrame, stations: DataFrame, copies: Copies) -> DataFrame:
     cities = stations.select("station_id", F.col("city").alias("station_city"))
-    placed = lookup(rides, cities, "station_id", "inner")
-    return _verdicts(placed, "ride_id", F.col("city") != F.col("station_city")).distinct()
+    placed = lookup(rides, cities, "station_id", "inner", partitions=copies.partitions)
+    verdicts = _verdicts(placed, "ride_id", F.col("city") != F.col("station_city"))
+    return copies.drop(verdicts, "record_id")
 
 
-def _review_before_end(reviews: DataFrame, rides: DataFrame) -> DataFrame:
-    ends = rides.select("ride_id", ride_end().alias("ended_at")).distinct()
-    matched = lookup(reviews, ends, "ride_id", "inner")
+def _review_before_end(reviews: DataFrame, rides: DataFrame, copies: Copies) -> DataFrame:
+    ends = copies.drop(rides.select("ride_id", ride_end().alias("ended_at")), "ride_id")
+    # Null ids match nothing, but as a hot key they would have all rides shuffled a second time.
+    matched = lookup(reviews.where(not_null("ride_id")), ends, "ride_id", "inner")
     return _verdicts(matched, "review_id", F.col("written_at") < F.col("ended_at"))
 
 
 def _vehicle_overlap(rides: DataFrame) -> DataFrame:
     lasting = rides.where(not_null("vehicle_id") & (F.col("duration_s") > 0))
     lasting = lasting.select("vehicle_id", *RIDE_ORDER, ride_end().alias("ended_at"))
+    partitions = partitions_to_hold(rides)
     histories = (
-        ordered(lasting, RIDE_ORDER, "vehicle_id", drop_copies=True)
+        ordered(lasting, RIDE_ORDER, "vehicle_id", drop_copies=True, partitions=partitions)
         .transform(compare_rows, "ended_at", previous_end=("shift", 1))
         .scan(running={"busy_until": folds.highest("previous_end")})
     )
@@ -96,7 +104,12 @@ def _vehicle_overlap(rides: DataFrame) -> DataFrame:
 
 def _odometer_falls(telemetry: DataFrame) -> DataFrame:
     readings = telemetry.select("vehicle_id", *READING_ORDER, "odometer_km")
-    series = ordered(readings.where(is_finite("odometer_km")), READING_ORDER, "vehicle_id")
+    series = ordered(
+        readings.where(is_finite("odometer_km")),
+        READING_ORDER,
+        "vehicle_id",
+        partitions=partitions_to_hold(telemetry),
+    )
     compared = compare_rows(series, "odometer_km", previous=("shift", 1)).frame
     falls = (F.col("odometer_km") < F.col("previous")).eqNullSafe(True)
     return _verdicts(compared, "reading_id", falls)

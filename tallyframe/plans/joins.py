@@ -27,11 +27,14 @@ def lookup(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """`balanced_join` for keys that have the same names on both sides."""
     keys = _private_names(on)
     table = table.withColumnsRenamed(keys)
-    joined = balanced_join(frame, table, keys, how, null_safe=null_safe, sample_from=sample_from)
+    joined = balanced_join(
+        frame, table, keys, how, null_safe=null_safe, sample_from=sample_from, partitions=partitions
+    )
     return joined.drop(*keys.values())
 
 
@@ -43,12 +46,14 @@ def balanced_join(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join, with `keys` mapping left columns to right columns.
 
     `right` is broadcast if its size allows. Otherwise the hot keys of `left` are found from a
     sample and salted, and only the right rows with those keys are repeated. `sample_from` may
-    name a cheaper frame with about the same key frequencies as `left`.
+    name a cheaper frame with about the same key frequencies as `left`. Unless `right` is
+    broadcast, `partitions` fixes the number of tasks that join; see `sizing.partitions_to_hold`.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be inner, left, semi or anti; got {how!r}")
@@ -56,16 +61,19 @@ def balanced_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), condition, how)
 
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(partitions, *by) if partitions else rows
+
     hot, ways = _hot_keys(left if sample_from is None else sample_from, list(keys))
     if not hot:
-        return left.join(right, condition, how)
+        return dealt(left, *keys).join(right, condition, how)
 
     # The number of the sending task spreads even exact copies, and unlike a random salt it is the
     # same when a lost task runs again.
     salt = F.when(group_hash(keys).isin(hot), F.spark_partition_id() % ways)
     as_left_types = [F.col(b).try_cast(left.schema[a].dataType) for a, b in keys.items()]
     last_salt = F.when(group_hash(as_left_types).isin(hot), ways - 1).otherwise(0)
-    salted = left.withColumn("_salt", salt.otherwise(0))
+    salted = dealt(left.withColumn("_salt", salt.otherwise(0)), *keys, "_salt")
     repeated = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     joined = salted.join(repeated, condition & (F.col("_salt") == F.col("_copy")), how)
     return joined.drop("_salt", "_copy")

@@ -37,6 +37,7 @@ def ordered(
     *,
     drop_copies: bool = False,
     count_copies: str | None = None,
+    partitions: int | None = None,
 ) -> OrderedGroups:
     """Group `frame` by `by` and order each group by `order_by`, ascending with nulls first.
 
@@ -46,24 +47,30 @@ def ordered(
     With `drop_copies`, rows that the order cannot tell apart must be exact copies, and count once.
     That usually costs no shuffle of its own. `count_copies` does the same, and names a column for
     their number.
+
+    `partitions` fixes the number of tasks that sort the rows; see `sizing.partitions_to_hold`.
     """
     by, order_by = as_names(by), as_names(order_by)
     rule = SplitRule.for_table(frame.sparkSession, estimated_rows(frame))
     cuts = choose_cuts(frame, by, order_by, rule)
-    groups = OrderedGroups(cuts.number_slices(frame, SLICE), by, order_by, cuts.hot)
+    groups = OrderedGroups(cuts.number_slices(frame, SLICE), by, order_by, cuts.hot, partitions)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return groups.deal(rows) if partitions else rows
+
     if not (drop_copies or count_copies):
-        return groups
+        return groups.with_rows(dealt(groups.rows))
 
     if cuts.has_flood:
         # No cut can divide a flood of copies, so they must be reduced before any shuffle.
-        rows = groups.rows.groupBy(*groups.rows.columns).agg(F.count("*").alias("_copies"))
+        rows = dealt(groups.rows.groupBy(*groups.rows.columns).agg(F.count("*").alias("_copies")))
     else:
         key, window = F.struct(*order_by), groups.window()
         marks = {
             "_copies": F.count("*").over(window.rangeBetween(0, 0)),
             "_repeats": F.lag(key).over(window).eqNullSafe(key),
         }
-        rows = groups.rows.withColumns(marks).where(~F.col("_repeats")).drop("_repeats")
+        rows = dealt(groups.rows).withColumns(marks).where(~F.col("_repeats")).drop("_repeats")
     rows = rows.withColumnRenamed("_copies", count_copies) if count_copies else rows.drop("_copies")
     return groups.with_rows(rows)
 
@@ -89,6 +96,7 @@ class OrderedGroups:
     by: list[str]
     order_by: list[str]
     hot: Column | None
+    partitions: int | None = None
 
     @property
     def frame(self) -> DataFrame:
@@ -104,6 +112,12 @@ class OrderedGroups:
         """Columns that partition the rows into pieces small enough for a task."""
         return [*self.by, SLICE] if self.is_sliced else self.by
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Partition `rows` by slice, into `partitions` or else as many as Spark chooses."""
+        if self.partitions:
+            return rows.repartition(self.partitions, *self.slice_keys)
+        return rows.repartition(*self.slice_keys)
+
     def window(self, backward: bool = False) -> WindowSpec:
         """The rows of one slice, in order."""
         order = [F.desc(name) if backward else F.asc(name) for name in self.order_by]
@@ -178,7 +192,7 @@ class OrderedGroups:
         for reach, backward in ((before, False), (after, True)):
             if self.is_sliced and reach > 0:
                 # If the rows are already dealt by slice, dealing these alike saves a shuffle.
-                lent = self._lent_rows(reach, backward).repartition(*self.slice_keys)
+                lent = self.deal(self._lent_rows(reach, backward))
                 rows = rows.unionByName(lent.withColumn("_borrowed", F.lit(True)))
         rows = rows.withColumns(dict(build(self.window())))
         return self.with_rows(rows.where(~F.col("_borrowed")).drop("_borrowed"))

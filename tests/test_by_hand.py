@@ -440,6 +440,33 @@ def test_without_records_every_rule_is_reported_and_no_combination_occurs(run):
     assert_rows(run("subtotals_cube"), [])
 
 
+def test_the_audit_counts_copies_once_and_skips_what_it_cannot_check(run, any_group_size):
+    rides = dict(
+        ride_id=[*[1] * 12, 2, 3, 4],
+        rider_id=[*[1] * 12, 2, 3, None],
+        station_id=[*[1] * 12, 1, 1, None],
+        city=[*["b"] * 12, "a", None, "a"],
+        vehicle_id=[*[7] * 12, 7, 7, None],
+        duration_s=[*[120] * 12, 60, None, 60],
+    )
+    found = run(
+        "consistency_audit",
+        rides=rides,
+        riders=dict(signed_up=[FEB, JAN, None]),
+        stations=dict(city=["a"]),
+        reviews=dict(ride_id=[2, 1, 1, 3, 9, None], written_at=minutes(1)[0]),
+        telemetry=dict(vehicle_id=7, odometer_km=[5.0, NAN, 4.0, None]),
+    )
+    expected = [
+        ("ride_before_signup", 2, 1, 1),
+        ("station_city", 2, 1, 1),
+        ("review_before_end", 3, 2, 2),
+        ("vehicle_overlap", 2, 1, 2),
+        ("odometer_falls", 2, 1, 3),
+    ]
+    assert_rows(found, expected)
+
+
 def test_reports_come_with_the_scan_itself(run):
     failures, dropped = Observation(), Observation()
     run(

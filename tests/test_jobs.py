@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -24,13 +25,23 @@ from tallyframe.jobs.review_files import read_review_files
 from tallyframe.jobs.rider_overview import rider_overview_publish
 from tallyframe.jobs.usage_map import usage_map_publish
 from tallyframe.operators.reshaping import RepeatedCellError
+from tallyframe.plans import sizing
 from tallyframe.sources.folders import Folder
 from tallyframe.sources.output import Output
 from tallyframe.sources.store import Store
 from tallyframe.sources.tables import SchemaError, read_table
 from tests.odd_tables import odd_rows, write_tables
 from tests.payloads import flatten_by_hand
-from tests.support import assert_rows, rows_of, run_sql, settings, stop_before_commit, table
+from tests.support import (
+    assert_rows,
+    frames_computed_by,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    stop_before_commit,
+    table,
+)
 
 KIOSK_FILE = """ticket;started;station;minutes;fare;remark
 K1;31.01.2024 18:05;S1;14;102,00;"late; fee waived"
@@ -139,6 +150,18 @@ def test_the_audit_stores_every_failure(spark, odd_dir, output):
     assert_rows(failures.agg(F.count_distinct("record_id"), F.min("record_id")), report)
 
 
+def test_the_audit_sorts_shares_that_follow_the_input_and_hashes_no_rides(spark, odd_dir, output):
+    with mock.patch.object(sizing, "STORED_BYTES_PER_TASK", 1000):
+        needed = sizing.partitions_to_hold(read_table(spark, odd_dir, "rides"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            failures, *_ = frames_computed_by(lambda: consistency_audit(spark, odd_dir, output))
+    plan = physical_plan(failures)
+    assert "HashAggregate" not in plan
+    assert needed > sizing.shuffle_partitions(spark)
+    dealt_by = set(re.findall(rf"Exchange hashpartitioning\((\w+)#\w+, {needed}\)", plan))
+    assert dealt_by >= {"rider_id", "station_id", "record_id", "ride_id", "vehicle_id"}
+
+
 def position_by_hand(payload):
     try:
         lat, lon = (json.loads(payload)["geo"][name] for name in ("lat", "lon"))

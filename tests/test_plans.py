@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import rank
-from tallyframe.plans import folds
+from tallyframe.plans import folds, sizing
+from tallyframe.plans.copies import Copies
 from tallyframe.plans.joins import balanced_join
 from tallyframe.plans.ordered import SLICE, ordered
 from tallyframe.plans.sizing import MAX_GROUP_ROWS_SETTING, MAX_SLICES, SplitRule, estimated_rows
@@ -80,6 +81,33 @@ def test_a_scan_is_sized_from_its_footers_and_anything_else_is_counted(spark, sk
     assert estimated_rows(stored.select(F.explode(F.array("id", "key")))) == 600_000
 
 
+@pytest.mark.parametrize("stored, partitions", [(0, 8), (2**30, 128), (2**40, 131_072)])
+def test_partitions_grow_with_the_table(skewed, stored, partitions):
+    with mock.patch.object(sizing, "estimated_bytes", return_value=stored):
+        assert sizing.partitions_to_hold(skewed) == partitions
+
+
+def test_dropping_copies_equals_distinct(odd_keys, any_group_size):
+    rows = odd_keys.select("key", "time")
+    assert_rows(Copies.in_table(rows, "key").drop(rows, "key"), rows.distinct())
+
+
+def test_a_flood_of_one_id_is_dropped_before_the_shuffle(skewed):
+    rows = skewed.select(F.when(F.col("key") == 0, 0).otherwise(F.col("id")).alias("id"), "key")
+    kept = Copies.in_table(rows, "id").drop(rows, "id").agg(F.count("*"))
+    assert_rows(kept, [(200_001,)])
+    assert sum(shuffled_rows(kept)) < 201_000
+
+
+def test_slices_in_a_given_number_of_partitions_are_shuffled_once(skewed):
+    groups = ordered(skewed, "id", "key", drop_copies=True, partitions=13)
+    shifted = groups.windowed(lambda window: {"back": F.lag("id").over(window)}, before=1).frame
+    placed = shifted.withColumn("task", F.spark_partition_id())
+    found = placed.agg(F.max("task"), F.count_if(F.expr("key = 0 AND back = id - 3")))
+    assert_rows(found, [(12, 99_999)])
+    assert sum(shuffled_rows(found)) < 301_000
+
+
 def test_ranks_across_slices_shuffle_the_rows_once(skewed):
     highest = rank(skewed, "key", "id", low="min", own="first").agg(F.max("low"), F.max("own"))
     assert_rows(highest, [(300_000 - 19, 300_000)])
@@ -166,6 +194,18 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(loads) < 75_000
 
 
+@pytest.mark.parametrize("lowest_key, rows", [(0, 300_000), (1, 200_000)])
+def test_a_join_is_spread_over_a_given_number_of_partitions(spark, skewed, lowest_key, rows):
+    left, right = skewed.where(F.col("key") >= lowest_key), spark.range(20_000).toDF("other")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = balanced_join(left, right, {"key": "other"}, partitions=13)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        loads = [load for _, load in rows_of(per_task)]
+    assert (len(loads), sum(loads)) == (13, rows)
+    assert max(loads) < 75_000
+    assert sum(shuffled_rows(per_task)) < rows + 21_000
+
+
 def test_salted_and_sliced_work_survives_lost_shuffle_files(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         keys = spark.range(20_000).toDF("other")
