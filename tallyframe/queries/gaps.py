@@ -11,6 +11,7 @@ from tallyframe.operators.combining import patch
 from tallyframe.operators.duplicates import drop_duplicates
 from tallyframe.operators.filling import Carry
 from tallyframe.plans.ordered import ordered
+from tallyframe.plans.staging import stage
 from tallyframe.queries.inputs import READING_ORDER, sensor_series, unique_rides
 from tallyframe.sources.tables import read_table
 
@@ -85,8 +86,9 @@ def fill_from_group(spark: SparkSession, data_dir: str) -> DataFrame:
     similar = ["station_id", "vehicle_kind"]
     rides = unique_rides(spark, data_dir, *similar, "distance_km")
     rides = rides.withColumn("distance_km", finite("distance_km"))
+    # The statistics and the filling both read the rides; staged, their copies are dropped once.
     filled = filling.fill_from_group(
-        rides, "distance_km", similar, by_mean="mean", by_median="median"
+        stage(rides), "distance_km", similar, by_mean="mean", by_median="median"
     )
     was_missing = F.col("distance_km").isNull().alias("was_missing")
     return filled.select("ride_id", was_missing, "by_mean", "by_median")

@@ -84,6 +84,26 @@ def test_gaps_are_filled_from_similar_rides(run):
     assert_rows(found, expected)
 
 
+def test_copies_and_rides_without_a_group_do_not_feed_a_fill(run):
+    rides = dict(
+        ride_id=[1, 1, 1, 2, 3, 3, 4, 5],
+        vehicle_kind=[*[""] * 6, None, None],
+        distance_km=[1.0, 1.0, 1.0, 4.0, -INF, -INF, 7.0, None],
+    )
+    known = [(1, False, 1.0, 1.0), (2, False, 4.0, 4.0), (4, False, 7.0, 7.0)]
+    expected = [*known, (3, True, 2.5, 2.5), (5, True, None, None)]
+    assert_rows(run("fill_from_group", rides=dict(station_id=1, **rides)), expected)
+
+
+def test_without_rides_nothing_is_filled(run):
+    assert_rows(run("fill_from_group"), [])
+
+
+def test_rides_are_shuffled_once_to_fill_their_gaps(run):
+    rides = dict(station_id=1, vehicle_kind="bike", distance_km=[1.0, 2.0, 3.0, 4.0, None] * 100)
+    assert rows_shuffled_by(lambda: run("fill_from_group", rides=rides)) < 550
+
+
 def test_shares_and_standard_scores(run):
     found = run("share_of_group", rides=dict(rider_id=[1, 1, 1, 1, 2], fare=[2, 4, 6, None, 0]))
     own = [(1, 1 / 6, -1.0), (2, 1 / 3, 0.0), (3, 0.5, 1.0), (4, None, None)]
